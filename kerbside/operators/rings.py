@@ -1,0 +1,105 @@
+"""Finding the places where polygon edges meet.
+
+Edges become rows and are joined on the cells of a grid, so only neighbouring edges are compared and one long ring
+is spread over many tasks.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from kerbside.functions.documents import once
+from kerbside.functions.geometry import is_flat, is_open, is_short, ring_edges, tidy_ring, turn
+from kerbside.functions.numbers import array_mean
+
+RING_KEY = ["shape_id", "ring_no"]
+
+
+def explode_rings(shapes: DataFrame) -> DataFrame:
+    """One row per ring of each ``shape``, outer rings and holes alike."""
+    return shapes.select("shape_id", F.posexplode(F.flatten("shape")).alias("ring_no", "ring"))
+
+
+def span(edge: Column, axis: str) -> tuple[Column, Column]:
+    """The least and greatest coordinate of an edge along an axis."""
+    ends = edge["start"][axis], edge["end"][axis]
+    return F.least(*ends), F.greatest(*ends)
+
+
+def meeting_edges(outlines: DataFrame, keys: Sequence[str], among: Column | None = None) -> DataFrame:
+    """The pairs ``a``, ``b`` of one row's ``edges`` that share a point, once for every grid cell that holds both.
+
+    Each edge gains its ``number`` and the ``count`` of edges in its row; ``among`` can rule pairs out by them.
+    """
+
+    def squared_length(edge: Column) -> Column:
+        return F.pow(edge["end"]["x"] - edge["start"]["x"], 2) + F.pow(edge["end"]["y"] - edge["start"]["y"], 2)
+
+    def cells(axis: str) -> Column:
+        return F.explode(F.sequence(*(F.floor(end / F.col("cell_size")) for end in span(F.col("edge"), axis))))
+
+    # With cells as wide as the root mean square edge, the edges cover at most nine cells each on average.
+    edge = F.struct("number", "count", "edge.start", "edge.end")
+    placed = (
+        outlines.withColumn("cell_size", F.sqrt(array_mean(F.transform("edges", squared_length))))
+        .withColumn("count", F.size("edges"))
+        .select(*keys, "cell_size", "count", F.posexplode("edges").alias("number", "edge"))
+        .withColumn("cell_x", cells("x"))
+        .withColumn("cell_y", cells("y"))
+        .select(*keys, "cell_x", "cell_y", edge.alias("edge"))
+    )
+    a, b = F.col("a"), F.col("b")
+    condition = a["number"] < b["number"] if among is None else (a["number"] < b["number"]) & among
+    for axis in "xy":
+        (a_low, a_high), (b_low, b_high) = span(a, axis), span(b, axis)
+        condition &= (a_low <= b_high) & (b_low <= a_high)
+
+    def reaches_across(pair: Column) -> Column:
+        line, other = pair[0], pair[1]
+        sides = F.transform(F.array(other["start"], other["end"]), lambda end: turn(line["start"], line["end"], end))
+        return F.aggregate(sides, F.lit(1.0), lambda product, side: product * side) <= 0
+
+    # The planner cannot see how many rows the edges come to, so it must not broadcast them.
+    return (
+        placed.withColumnRenamed("edge", "a")
+        .join(placed.withColumnRenamed("edge", "b").hint("merge"), [*keys, "cell_x", "cell_y"])
+        .where(condition & F.forall(F.array(F.array(a, b), F.array(b, a)), reaches_across))
+        .select(*keys, "a", "b")
+    )
+
+
+def self_contacts(tidy_rings: DataFrame) -> DataFrame:
+    """The keys, possibly repeated, of the tidy rings in which two edges meet that do not follow one another."""
+    outlines = tidy_rings.select(*RING_KEY, once(ring_edges(F.col("ring"))).alias("edges"))
+    steps_apart = F.col("b.number") - F.col("a.number")
+    return meeting_edges(outlines, RING_KEY, steps_apart.between(2, F.col("a.count") - 2)).select(*RING_KEY)
+
+
+def ring_faults(shapes: DataFrame) -> DataFrame:
+    """For each distinct ``shape_id``, its rings and how many are open, short, flat or crossing.
+
+    A ring is at most one of short, flat and crossing, in that order of precedence, and may be open besides.
+    """
+    ring = F.col("ring")
+    rings = (
+        explode_rings(shapes)
+        .select(*RING_KEY, is_open(ring).alias("open"), once(tidy_ring(ring)).alias("tidy"))
+        .withColumnRenamed("tidy", "ring")
+        .withColumn("fault", F.when(is_short(ring), "short").when(is_flat(ring), "flat"))
+    )
+    crossing = self_contacts(rings.where(F.isnull("fault"))).distinct().withColumn("fault", F.lit("crossing"))
+    return (
+        rings.unionByName(crossing, allowMissingColumns=True)
+        .groupBy("shape_id")
+        .agg(
+            F.count("open").cast("int").alias("rings"),
+            F.count_if("open").cast("int").alias("open_rings"),
+            *(
+                F.count_if(F.col("fault") == fault).cast("int").alias(f"{fault}_rings")
+                for fault in ("short", "flat", "crossing")
+            ),
+        )
+    )
