@@ -7,7 +7,7 @@ WITH points AS (
 SELECT road_category, day_of_week, hour_of_day, is_weekend,
        count(*) AS incident_points,
        count(DISTINCT incident_id) AS incidents,
-       avg(nullif(abs(pk_end - pk_start), 'NaN'::DOUBLE)) AS mean_stretch_km,
+       avg(abs(pk_end - pk_start)) FILTER (NOT isnan(pk_end - pk_start)) AS mean_stretch_km,
        first(cause ORDER BY same_cause DESC, cause) AS top_cause
 FROM points
 GROUP BY ALL

@@ -1,6 +1,7 @@
 SELECT DISTINCT operator_id,
        year,
-       nullif(COLUMNS('^(?:gwh|millones|intensidad|gastos|consumo|generacion|porcentaje)_.*'), 'NaN'::DOUBLE) AS '\0',
+       CASE WHEN NOT isnan(COLUMNS(* EXCLUDE (operator_id, year, ingest_date)))
+            THEN COLUMNS(* EXCLUDE (operator_id, year, ingest_date)) END AS '\0',
        ingest_date
 FROM environmental_indicators
 WHERE ingest_date = (SELECT max(ingest_date) FROM environmental_indicators) AND year IS NOT NULL
