@@ -47,22 +47,18 @@ def _big_endian_int(content: Column, offset: int) -> Column:
 
 
 def image_header(content: Column) -> Column:
-    """``struct<format, width, height>`` of an image, or null if its size header is not all there.
+    """``struct<width, height, format>`` of an image, or null if its size header is not all there.
 
     The format goes by the first bytes, since PNG files are often saved under ``.jpg`` names. Only JPEG bytes are
     sent to Python, because their header has no fixed place.
     """
     size_at = len(_PNG_START)
     is_png = F.startswith(content, F.lit(_PNG_START)) & (F.length(content) >= size_at + 8)
-    png = F.struct(
-        F.lit("PNG").alias("format"),
-        _big_endian_int(content, size_at).alias("width"),
-        _big_endian_int(content, size_at + 4).alias("height"),
-    )
-    jpeg_sizes = F.arrow_udf(_jpeg_sizes, "width int, height int")
-    size = jpeg_sizes(F.when(F.startswith(content, F.lit(_JPEG_START)), content))
-    jpeg = F.struct(F.lit("JPEG").alias("format"), size["width"].alias("width"), size["height"].alias("height"))
-    return F.when(is_png, png).when(size["width"].isNotNull(), jpeg)
+    width, height = _big_endian_int(content, size_at), _big_endian_int(content, size_at + 4)
+    png = F.struct(width.alias("width"), height.alias("height"))
+    jpeg = F.arrow_udf(_jpeg_sizes, "width int, height int")(F.when(F.startswith(content, F.lit(_JPEG_START)), content))
+    size = F.when(is_png, png).when(jpeg["width"].isNotNull(), jpeg)
+    return size.withField("format", F.when(is_png, "PNG").when(~is_png, "JPEG"))
 
 
 def dimensions(width: Column, height: Column) -> Column:

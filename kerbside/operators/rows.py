@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from kerbside.functions.numbers import percent
 
+_SALTS_PER_TASK = 8
+
 
 def nulls_last(*keys: Column) -> Column:
     """One sortable value that orders by several keys, each ascending with nulls last."""
@@ -54,6 +56,11 @@ def only_new(rows: DataFrame, known: DataFrame, key: str) -> DataFrame:
     return rows.join(known.select(key).join(rows.select(key), key, "left_semi"), key, "left_anti").select(rows.columns)
 
 
+def with_salt(rows: DataFrame, identity: Sequence[str]) -> DataFrame:
+    """Add a ``_salt`` that is the same whenever a task is retried. Several salts per task even out collisions."""
+    return rows.withColumn("_salt", F.pmod(F.xxhash64(*identity), F.lit(_SALTS_PER_TASK * shuffle_partitions(rows))))
+
+
 def salted_lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -66,7 +73,7 @@ def salted_lookup(
     Rows are salted by their ``identity`` columns, which spreads a popular or null key over all tasks, and an entry
     is copied only for the salts that ask for it. ``describe`` may add costly columns to just the entries found.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*identity), F.lit(shuffle_partitions(rows))))
+    salted = with_salt(rows, identity)
     found = table.join(salted.select(key, "_salt").distinct(), key)
     return salted.join(describe(found) if describe else found, [key, "_salt"], "left").drop("_salt")
 

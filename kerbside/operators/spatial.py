@@ -9,12 +9,11 @@ from pyspark.sql import functions as F
 
 from kerbside.functions.earth import great_circle_m, is_position, to_cartesian
 from kerbside.functions.geometry import ring_edges
+from kerbside.operators.rows import with_salt
 from kerbside.session import materialize
 
 # The zone index holds at most six copies of each 32-byte edge, which keeps this many to some tens of megabytes.
 MAX_BROADCAST_EDGES = 200_000
-# Into how many parts the points of one cell are split when a join has to shuffle them.
-CELL_SALTS = 16
 
 
 def points_in_zones(
@@ -129,6 +128,6 @@ def points_near(sites: DataFrame, points: DataFrame, on: Sequence[str], radius_m
 
 def _salted_join(points: DataFrame, others: DataFrame, cell: Sequence[str]) -> DataFrame:
     """Inner join that spreads a crowded cell over several tasks, copying ``others`` only to the salts in use."""
-    salted = points.withColumn("_salt", F.pmod(F.xxhash64(*points.columns), F.lit(CELL_SALTS)))
+    salted = with_salt(points, points.columns)
     copies = others.hint("merge").join(salted.select(*cell, "_salt").distinct(), cell)
     return salted.join(copies.hint("merge"), [*cell, "_salt"]).drop("_salt")

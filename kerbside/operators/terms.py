@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions.text import clean_text, mark_words
+from kerbside.session import materialize
 
 MAX_INLINE_TERMS = 2_000
 
@@ -53,6 +54,8 @@ class TermLists:
 
     def _find_by_join(self, posts: DataFrame, list_name: str, text: str) -> DataFrame:
         """Cut each text into all its pieces that are as long as some needle, and look those up."""
+        # The posts are read twice, and would otherwise be worked out twice as often with every further list.
+        posts = materialize(posts)
         terms = self._terms.where(F.col("list_name") == list_name).distinct()
         lengths = terms.select(F.collect_set(F.length("needle"))).scalar()
 

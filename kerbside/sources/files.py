@@ -25,7 +25,11 @@ def read_table(
     spark: SparkSession, path: str, file_format: str = "parquet", schema: str | StructType | None = None
 ) -> DataFrame:
     """Scan a table in any format that the cluster has a connector for."""
-    return spark.read.load(path, file_format, schema, **FORMAT_OPTIONS.get(file_format, {}))
+    reader = spark.read.options(**FORMAT_OPTIONS.get(file_format, {}))
+    if file_format == "csv":
+        # Unless null is given a spelling of its own, the reader takes quoted empty text for null too.
+        reader = reader.option("nullValue", "\0")
+    return reader.load(path, file_format, schema)
 
 
 def read_delimited(spark: SparkSession, path: str, schema: str, separator: str = ";") -> DataFrame:

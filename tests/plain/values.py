@@ -89,3 +89,15 @@ def image_size(content):
             return "JPEG", int.from_bytes(rest[7:9]), int.from_bytes(rest[5:7])
         rest = rest[2 + int.from_bytes(rest[2:4]) :]
     return None
+
+
+def regions(cells):
+    """Sets of cells joined by edges or corners."""
+    region_of = {cell: {cell} for cell in cells}
+    for x, y in cells:
+        for neighbour in ((x + 1, y - 1), (x + 1, y), (x + 1, y + 1), (x, y + 1)):
+            small, large = sorted((region_of[x, y], region_of.get(neighbour, set())), key=len)
+            if small is not large:
+                large |= small
+                region_of.update(dict.fromkeys(small, large))
+    return list({id(region): region for region in region_of.values()}.values())

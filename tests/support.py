@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import struct
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import UTC, datetime
@@ -114,3 +115,13 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+def png(width: int, height: int) -> bytes:
+    """The first bytes of a PNG file."""
+    return b"\x89PNG\r\n\x1a\n\x00\x00\x00\x0dIHDR" + struct.pack(">II", width, height) + bytes(9)
+
+
+def jpeg(width: int, height: int, marker: int = 0xC0) -> bytes:
+    """A JPEG file with nothing but a frame header."""
+    return b"\xff\xd8\xff" + struct.pack(">BHBHH", marker, 11, 8, height, width) + bytes(4) + b"\xff\xd9"
