@@ -6,8 +6,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # At most 308 leading digits, so that every match is finite as a double.
-_DECIMAL = r"\A *[+-]?[0-9]{1,308}(?:\.[0-9]+)? *\z"
-_INTEGER = r"\A *[+-]?[0-9]+ *\z"
+_NUMBER = r" *+[+-]?+[0-9]{1,308}+(?:\.[0-9]++)?+ *+"
+_DECIMAL = rf"\A{_NUMBER}\z"
+_DECIMALS = rf"\A{_NUMBER}(?:;{_NUMBER})*+\z"
+_INTEGER = r"\A *+[+-]?+[0-9]++ *+\z"
 
 
 def parse_decimal(text: Column) -> Column:
@@ -15,6 +17,12 @@ def parse_decimal(text: Column) -> Column:
     return F.when(text.rlike(_DECIMAL), text.try_cast("double"))
 
 
+def parse_decimals(texts: Column) -> Column:
+    """:func:`parse_decimal` for an array. One match clears the usual sound array, several times faster than many."""
+    all_sound = F.array_join(texts, ";").rlike(_DECIMALS)
+    return F.when(all_sound, texts.try_cast("array<double>")).otherwise(F.transform(texts, parse_decimal))
+
+
 def parse_integer(text: Column) -> Column:
     """A whole number that fits a bigint."""
     return F.when(text.rlike(_INTEGER), text.try_cast("bigint"))

@@ -21,12 +21,12 @@ def words(text: Column) -> Column:
 
 
 def mark_words(cleaned: Column) -> Column:
-    """Put a bar on both sides of every word of a cleaned text: ``night bus`` becomes ``|night| |bus|``.
+    """Put every word of a cleaned text in brackets: ``night bus`` becomes ``<night> <bus>``.
 
-    Cleaned text has no bars of its own, so a phrase occurs in a text as whole words exactly when the marked
+    Cleaned text has no brackets of its own, so a phrase occurs in a text as whole words exactly when the marked
     phrase is a substring of the marked text.
     """
-    return F.concat(F.lit("|"), F.regexp_replace(cleaned, r"(?U)\s", "|$0|"), F.lit("|"))
+    return F.concat(F.lit("<"), F.regexp_replace(cleaned, r"(?U)\s", ">$0<"), F.lit(">"))
 
 
 def strip(text: Column) -> Column:

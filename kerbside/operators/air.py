@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.functions.numbers import array_mean, parse_decimal
+from kerbside.functions.numbers import array_mean, array_total, parse_decimal, parse_decimals
 from kerbside.functions.text import fingerprint
 from kerbside.functions.times import month_key, parse_day
 from kerbside.operators.rows import last_per_key
@@ -24,13 +24,12 @@ DISTINCT_READING = f"day date, nom_estacio string, content binary, mean double,
 
 _POSITION = ["latitud", "longitud"]
 _LABELS = ["contaminant", "unitats", "municipi", "area_urbana", "codi_eoi"]
-_HOUR_SEPARATOR = ";"
 
 
 def reading_mean(hours: Sequence[str] = HOURS, skip_missing: bool = False) -> Column:
     """The mean of a reading's hours. Unless ``skip_missing``, an unfinished day has none."""
-    values = F.transform(F.array(*hours), parse_decimal)
-    return array_mean(F.array_compact(values) if skip_missing else values)
+    values = parse_decimals(F.array(*hours))
+    return array_mean(F.array_compact(values)) if skip_missing else array_total(values) / len(hours)
 
 
 def _attributable(readings: DataFrame) -> DataFrame:
@@ -72,14 +71,9 @@ def station_days(distinct: DataFrame, keys: Sequence[str] = STATION_DAY_KEY) ->
 
 def latest_hours(readings: DataFrame) -> DataFrame:
     """The last delivery for each day, station and pollutant, its ``hours`` an array with null for bad values."""
-    # The hours cross the shuffle as one text, and only those of the deliveries that remain are parsed.
-    unambiguous = F.transform(F.array(*HOURS), lambda hour: F.when(~hour.contains(_HOUR_SEPARATOR), hour))
     keys = [*STATION_DAY_KEY, "contaminant"]
-    packed = _attributable(readings).select(
-        *keys, "unitats", "reading_id", F.array_join(unambiguous, _HOUR_SEPARATOR, "").alias("hours")
-    )
-    latest = last_per_key(packed, keys, "reading_id")
-    return latest.withColumn("hours", F.transform(F.split("hours", _HOUR_SEPARATOR), parse_decimal))
+    hours = parse_decimals(F.array(*HOURS)).alias("hours")
+    return last_per_key(_attributable(readings).select(*keys, "unitats", "reading_id", hours), keys, "reading_id")
 
 
 def pollutant_daily_means(readings: DataFrame) -> DataFrame:

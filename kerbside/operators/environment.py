@@ -31,23 +31,23 @@ def clean_indicators(indicators: DataFrame) -> DataFrame:
     return dated.withColumns({name: nan_to_null(F.col(name)) for name in INDICATORS}).distinct()
 
 
-def _with_previous_year(series: DataFrame, tie_break: str, values: Mapping[str, Column]) -> DataFrame:
+def _with_previous_year(series: DataFrame, by: str, tie_break: str, values: Mapping[str, Column]) -> DataFrame:
     order = nulls_last(F.col("year"), F.col("co2_intensity"), F.col(tie_break))
-    return with_previous(series, ["operator_id"], order, F.col("year"), values)
+    return with_previous(series, [by], order, F.col("year"), values)
 
 
-def co2_trends(indicators: DataFrame) -> DataFrame:
-    """Intensity and energy with their change from the operator's previous row. A gap repeats the last value."""
+def co2_trends(indicators: DataFrame, by: str = "operator_id") -> DataFrame:
+    """Intensity and energy with their change from the series' previous row. A gap repeats the last value."""
     intensity, energy = F.col("co2_intensity"), F.col("total_energy_gwh")
     series = indicators.select(
-        "operator_id", "year", F.col(INTENSITY).alias("co2_intensity"), F.col("gwh_total").alias("total_energy_gwh")
+        by, "year", F.col(INTENSITY).alias("co2_intensity"), F.col("gwh_total").alias("total_energy_gwh")
     )
 
     def change(value: Column, previous: str) -> Column:
         return (F.try_divide(F.coalesce(value, previous), previous) - 1) * 100
 
     previous = {"last_intensity": intensity, "last_energy": energy}
-    return _with_previous_year(series, "total_energy_gwh", previous).select(
+    return _with_previous_year(series, by, "total_energy_gwh", previous).select(
         *series.columns,
         (intensity * energy * 1_000_000).alias("estimated_total_co2_kg"),
         change(intensity, "last_intensity").alias("co2_intensity_change_pct"),
@@ -70,24 +70,21 @@ def energy_mix(indicators: DataFrame) -> DataFrame:
     )
 
 
-def investment_return(indicators: DataFrame) -> DataFrame:
+def investment_return(indicators: DataFrame, by: str = "operator_id") -> DataFrame:
     """The fall in intensity since the previous row, and that fall per million invested.
 
-    An operator's earliest year has nothing to be compared with and is left out.
+    A series' earliest year has nothing to be compared with and is left out.
     """
     investment = F.col("environmental_investment")
     series = indicators.select(
-        "operator_id",
-        "year",
-        F.col(INVESTMENT).alias("environmental_investment"),
-        F.col(INTENSITY).alias("co2_intensity"),
+        by, "year", F.col(INVESTMENT).alias("environmental_investment"), F.col(INTENSITY).alias("co2_intensity")
     )
-    earliest = series.groupBy("operator_id").agg(F.min("year").alias("year"))
+    earliest = series.groupBy(by).agg(F.min("year").alias("year"))
     reduction = F.col("previous.co2_intensity") - F.col("co2_intensity")
     per_million = F.when((reduction > 0) & (investment > 0), F.try_divide(reduction, investment) * 1_000_000)
     return (
-        _with_previous_year(series, "environmental_investment", {"previous": F.struct("co2_intensity")})
-        .join(earliest, ["operator_id", "year"], "left_anti")
+        _with_previous_year(series, by, "environmental_investment", {"previous": F.struct("co2_intensity")})
+        .join(earliest, [by, "year"], "left_anti")
         .select(
             *series.columns,
             F.round(reduction, 2).alias("co2_reduction"),

@@ -30,9 +30,13 @@ def positions(messages: DataFrame) -> DataFrame:
     return placed.select(*POINT_KEY, "lat", "lon", "arrival", utc_month(F.col("point_time")).alias("year_month"))
 
 
-def moves(batch: DataFrame, earlier: DataFrame) -> DataFrame:
-    """The points for which a batch has the latest position, each with what it adds to its cluster's totals."""
-    latest = last_per_key(batch, POINT_KEY, "arrival")
+def latest_positions(batch: DataFrame) -> DataFrame:
+    """The last of each point's :func:`positions` in a batch."""
+    return last_per_key(batch, POINT_KEY, "arrival")
+
+
+def moves(latest: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The positions that supersede all earlier ones, each with what it adds to its cluster's totals."""
     known = (
         earlier.join(latest.select(POINT_KEY), POINT_KEY, "left_semi")
         .groupBy(POINT_KEY)

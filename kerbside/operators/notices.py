@@ -12,18 +12,12 @@ def notice_fields(notices: DataFrame) -> DataFrame:
     return notices.select("payload_id", F.col("item_index").alias("notice_index"), field, "year_month")
 
 
-def lifetimes(notices: DataFrame) -> DataFrame:
-    """One row per ``link``: when and how often it was listed, and what became of its title."""
-    link, title = (F.col("notice")[key].alias(key) for key in ("link", "title"))
-    return (
-        notices.select("payload_id", "received_at", "item_index", F.inline(F.array(F.struct(link, title))))
-        .where(F.col("link") != "")
-        .groupBy("link")
-        .agg(
-            F.min("received_at").alias("first_seen"),
-            F.max("received_at").alias("last_seen"),
-            F.count_distinct("payload_id").alias("polls"),
-            F.count_distinct("title").alias("title_versions"),
-            F.max_by("title", F.struct("payload_id", "item_index")).alias("last_title"),
-        )
+def lifetimes(listings: DataFrame) -> DataFrame:
+    """One row per ``link``: when and how often it was listed, and what became of its ``title``."""
+    return listings.groupBy("link").agg(
+        F.min("received_at").alias("first_seen"),
+        F.max("received_at").alias("last_seen"),
+        F.count_distinct("payload_id").alias("polls"),
+        F.count_distinct("title").alias("title_versions"),
+        F.max_by("title", F.struct("payload_id", "item_index")).alias("last_title"),
     )

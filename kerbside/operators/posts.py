@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from kerbside.functions.documents import once
 from kerbside.functions.text import base_name, clean_text, mark_words
+from kerbside.functions.times import utc_day
 from kerbside.operators.rows import all_present, first_per_key, top_k
 from kerbside.operators.terms import TermLists
 
@@ -77,6 +78,15 @@ def category_counts(classified: DataFrame) -> DataFrame:
     return totals.unpivot([], totals.columns, "category", "post_count")
 
 
+def daily_counts(classified: DataFrame) -> DataFrame:
+    """Posts, posts with an image and likes, by day of arrival, source and category."""
+    return classified.groupBy(utc_day(F.col("received_at")).alias("day"), "source", "category").agg(
+        F.count("*").alias("post_count"),
+        F.count("image_url").alias("posts_with_image"),
+        F.zeroifnull(F.sum("likes")).alias("likes"),
+    )
+
+
 def top_accounts(posts: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` accounts with the most posts."""
     accounts = posts.groupBy(F.col("source").alias("account")).agg(F.count("*").alias("post_count"))

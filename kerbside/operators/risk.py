@@ -34,26 +34,22 @@ def _measured_air(air_days: DataFrame) -> DataFrame:
     return measured.withColumnsRenamed({"longitud": "lon", "latitud": "lat"})
 
 
-def score_districts(districts: DataFrame, air_days: DataFrame, clusters: DataFrame) -> DataFrame:
-    """Add the risk columns to every district. Districts of the same name pool what lies in them.
+def locate(air_days: DataFrame, clusters: DataFrame) -> DataFrame:
+    """What counts towards the risk, summed per position. A cluster counts as a whole, at its mean position."""
+    air = _measured_air(air_days).groupBy("lon", "lat")
+    stations = air.agg(F.sum("average_contaminant").alias("pollution"), F.count("*").alias("station_days"))
+    return union_drifting([stations, clusters.select("lon", "lat", "incident_count")])
 
-    A cluster counts as a whole towards the districts that hold its mean position.
-    """
-    observations = union_drifting(
-        [
-            _measured_air(air_days).select("lon", "lat", "average_contaminant"),
-            clusters.select("lon", "lat", "incident_count"),
-        ]
-    )
-    matches, pollution = F.col("matches"), F.col("average_contaminant")
-    metrics = (
-        points_in_zones(observations, districts, "nom")
-        .groupBy("nom")
-        .agg(
-            (F.sum(pollution * matches) / F.sum(F.when(pollution.isNotNull(), matches))).alias("avg_aq"),
-            F.sum(F.col("incident_count") * matches).alias("total_incidents"),
-        )
-    )
+
+def score_districts(districts: DataFrame, located: DataFrame) -> DataFrame:
+    """Add the risk columns to every district from what :func:`locate` found in it and in its namesakes."""
+
+    def total(name: str) -> Column:
+        return F.sum(F.col(name) * F.col("matches"))
+
+    avg_aq = total("pollution") / total("station_days")
+    by_name = points_in_zones(located, districts, "nom").groupBy("nom")
+    metrics = by_name.agg(avg_aq.alias("avg_aq"), total("incident_count").alias("total_incidents"))
     return districts.join(metrics, "nom", "left").select(
         "*",
         F.col("codi_ua").alias("district_code"),

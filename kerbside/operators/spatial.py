@@ -7,13 +7,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kerbside.functions.documents import once
 from kerbside.functions.earth import great_circle_m, is_position, to_cartesian
 from kerbside.functions.geometry import ring_edges
 from kerbside.operators.rows import with_salt
 from kerbside.session import materialize
 
-# The zone index holds at most six copies of each 32-byte edge, which keeps this many to some tens of megabytes.
-MAX_BROADCAST_EDGES = 200_000
+# On average an edge lies in at most three bands and two columns, which keeps an index of this many under 200 MB.
+MAX_BROADCAST_EDGES = 100_000
+
+_CELL = ["_band", "_column"]
 
 
 def points_in_zones(
@@ -33,36 +36,55 @@ def points_in_zones(
         F.avg(F.col("y2") - F.col("y1")).alias("band_height"),
         F.max(F.col("east") - F.col("west")).alias("column_width"),
     ).first()
+    band_height, column_width = extent.band_height or 1.0, extent.column_width or 1.0
 
     def band(y: Column) -> Column:
-        return F.floor(y / (extent.band_height or 1.0))
+        return F.floor(y / band_height)
 
     def column(x: Column) -> Column:
-        return F.floor(x / (extent.column_width or 1.0))
+        return F.floor(x / column_width)
 
-    cell = ["_band", "_column"]
-    reach = [F.min("_west").alias("_west"), F.max("_east").alias("_east")]
-    index = (
-        edges.withColumn("_band", F.explode(F.sequence(band(F.col("y1")), band(F.col("y2")))))
-        .withColumn("_column", F.explode(F.sequence(column(F.col("west")), column(F.col("east")))))
-        .withColumns({"_west": F.least("x1", "x2"), "_east": F.greatest("x1", "x2")})
-        .repartition(*cell)
-        .groupBy(*cell, label, "polygon", "ring_no")
-        .agg(F.collect_list(F.struct("x1", "y1", "x2", "y2")).alias("edges"), *reach)
-        .groupBy(*cell, label)
-        .agg(F.collect_list(F.struct("polygon", "ring_no", "edges")).alias("_rings"), *reach)
-    )
+    bands = F.explode(F.sequence(band(F.col("y1")), band(F.col("y2"))))
+    columns = F.explode(F.sequence(column(F.col("west")), column(F.col("east"))))
+    index = _index(edges.withColumn("_band", bands).withColumn("_column", columns), label, band_height)
     lon, lat = F.col("lon"), F.col("lat")
     placed = points.where(is_position(lon, lat)).withColumns({"_band": band(lat), "_column": column(lon)})
     if extent.edges <= max_broadcast_edges:
-        candidates = placed.join(F.broadcast(index), cell)
+        candidates = placed.join(F.broadcast(index), _CELL)
     else:
-        candidates = _salted_join(placed, index, cell)
+        candidates = _salted_join(placed, index, _CELL)
+    in_clearing = (lon > F.col("_clear_from")) & (lon < F.col("_clear_to"))
+    rings = F.col("_rings")
+    matches = F.when(rings.isNull(), F.col("_clear_matches")).otherwise(_containing_zones(rings, lon, lat))
     return (
         candidates.where((lon > F.col("_west")) & (lon < F.col("_east")))
-        .withColumn("matches", _containing_zones(F.col("_rings"), lon, lat))
+        .withColumn("_rings", F.when(~in_clearing, rings))
+        .select(*points.columns, label, once(matches).alias("matches"))
         .where(F.col("matches") > 0)
-        .select(*points.columns, label, "matches")
+    )
+
+
+def _index(placed_edges: DataFrame, label: str, band_height: float) -> DataFrame:
+    """One row per cell and label, with the edges of each ring there and how far they reach.
+
+    The stretch of the band around its middle that no edge enters is its *clearing*. All points there lie in the
+    same zones, so that is worked out once, and most points need no test of their own.
+    """
+    edges, middle = F.flatten("_rings.edges"), (F.col("_west") + F.col("_east")) / 2
+    reach = [F.min("_west").alias("_west"), F.max("_east").alias("_east")]
+    clearing = {
+        "_clear_from": F.array_max(F.filter(edges, lambda edge: edge["_west"] <= middle)["_east"]),
+        "_clear_to": F.array_min(F.filter(edges, lambda edge: edge["_east"] >= middle)["_west"]),
+        "_clear_matches": _containing_zones(F.col("_rings"), middle, (F.col("_band") + 0.5) * band_height),
+    }
+    return (
+        placed_edges.withColumns({"_west": F.least("x1", "x2"), "_east": F.greatest("x1", "x2")})
+        .repartition(*_CELL, label)
+        .groupBy(*_CELL, label, "polygon", "ring_no")
+        .agg(F.collect_list(F.struct("x1", "y1", "x2", "y2", "_west", "_east")).alias("edges"), *reach)
+        .groupBy(*_CELL, label)
+        .agg(F.collect_list(F.struct("polygon", "ring_no", "edges")).alias("_rings"), *reach)
+        .withColumns(clearing)
     )
 
 
@@ -89,7 +111,7 @@ def _containing_zones(rings: Column, x: Column, y: Column) -> Column:
         return (
             F.when(~y.between(y1, y2), inside)
             .when(side > 0, inside != (y < y2))
-            .when((side < 0) | ~x.between(F.least(x1, x2), F.greatest(x1, x2)), inside)
+            .when((side < 0) | ~x.between(edge["_west"], edge["_east"]), inside)
         )
 
     def decides(ring: Column) -> Column:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from kerbside.operators import boundaries, incidents, ridership, risk
 from kerbside.plans.trusted_zone import TrustedZone
+from kerbside.session import concurrently, materialize
 from kerbside.sources.lake import Lake
 from kerbside.sources.shapefiles import read_archives
 
@@ -67,9 +68,14 @@ def risk_map_features(spark: SparkSession, input_dir: str, lake_dir: str | None
     """Export the risk map's districts, air stations and incident clusters as GeoJSON lines, a folder per layer."""
     lake = Lake(spark, input_dir, lake_dir)
     zone = TrustedZone(lake)
-    features = lake.table("exploitation/risk_map").replace(
-        risk.map_features(_scored(zone), zone.air_days(), incidents.clusters(zone.incident_points()))
-    )
+    layers = [
+        zone.districts,
+        lambda: materialize(zone.air_days()),
+        lambda: materialize(incidents.clusters(zone.incident_points())),
+    ]
+    districts, air_days, clusters = concurrently(spark, layers)
+    scored = risk.score_districts(districts, risk.locate(air_days, clusters))
+    features = lake.table("exploitation/risk_map").replace(risk.map_features(scored, air_days, clusters))
     lake.table("exploitation/risk_map_geojson", "feature string, layer string", ["layer"], "text").write(features)
     return features
 
@@ -81,4 +87,8 @@ def air_near_incidents(spark: SparkSession, input_dir: str, lake_dir: str | None
 
 
 def _scored(zone: TrustedZone) -> DataFrame:
-    return risk.score_districts(zone.districts(), zone.air_days(), incidents.clusters(zone.incident_points()))
+    def locate() -> DataFrame:
+        return materialize(risk.locate(zone.air_days(), incidents.clusters(zone.incident_points())))
+
+    # Preparing the few shapes takes many short stages, during which the cluster can get on with the large tables.
+    return risk.score_districts(*concurrently(zone.lake.spark, [zone.districts, locate]))

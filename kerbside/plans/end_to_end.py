@@ -1,131 +1,82 @@
-"""Jobs that carry data through all three zones, each zone reading what the one before has stored."""
+"""Jobs that carry one kind of raw delivery through the zones, each zone reading what the one before has stored.
 
-from __future__ import annotations
+Their tables are kept in ``from_raw`` folders, apart from those that are made from the already landed input tables.
+"""
 
-import logging
-import time
-from collections.abc import Callable
-from functools import partial
+from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.functions.times import utc_month
-from kerbside.operators import air, incidents, posts, risk, sentiment
-from kerbside.operators.rows import union_drifting
+from kerbside.operators import air, boundaries, environment, incidents, posts, ridership, risk, sentiment
+from kerbside.operators.rows import split_rejects
+from kerbside.operators.snapshots import latest_snapshot
 from kerbside.operators.terms import TermLists
-from kerbside.plans import districts, file_loads, images, rail, roads, routes, social, trusted
+from kerbside.plans import file_loads, trusted
 from kerbside.plans.trusted_zone import TrustedZone
-from kerbside.session import concurrently
-from kerbside.sources.lake import Lake, Table
+from kerbside.session import concurrently, materialize
+from kerbside.sources.lake import Lake
 from kerbside.streaming import landing, publishing
 
-log = logging.getLogger(__name__)
-
-Job = Callable[[SparkSession, str, str], DataFrame]
-
-# The jobs of a zone depend only on earlier zones, so they run side by side.
-ZONES: dict[str, tuple[Job, ...]] = {
-    "landing": (
-        file_loads.indicator_sheet_landing,
-        file_loads.passenger_csv_landing,
-        file_loads.boundary_archive_landing,
-        routes.route_congestion_landing,
-        images.search_image_landing,
-        images.tweet_landing,
-        landing.post_stream_landing,
-        landing.air_stream_landing,
-        landing.incident_stream_landing,
-        landing.notice_stream_landing,
-    ),
-    "trusted": (
-        trusted.trusted_boundaries,
-        trusted.trusted_indicators,
-        trusted.trusted_passenger_volume,
-        trusted.trusted_incident_points,
-        trusted.trusted_air_days,
-        trusted.trusted_posts,
-    ),
-    "exploitation": (
-        rail.kpi_summary,
-        roads.incident_clusters,
-        districts.district_risk,
-        social.post_topic_split,
-        social.transport_sentiment_export,
-    ),
-}
-OUTCOME = "job string, zone string, status string, row_count bigint, error string, seconds double, ended_at timestamp"
-
-
-def all_zones_run(spark: SparkSession, input_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Run the landing, trusted and exploitation jobs in that order, and return how many rows each has stored.
-
-    If the last run on this lake did not finish, this resumes it and skips the jobs that succeeded then.
-    """
-    lake = Lake(spark, input_dir, lake_dir)
-    runs = lake.batch_table("audit/zone_runs", OUTCOME)
-    run_no = runs.finished_batches()
-    outcomes = [
-        outcome
-        for zone, jobs in ZONES.items()
-        for outcome in concurrently(spark, (partial(_run_once, lake, run_no, zone, job) for job in jobs))
-    ]
-    return runs.batch(run_no).replace(union_drifting(outcomes).hint("rebalance")).select("job", "zone", "row_count")
-
-
-def _run_once(lake: Lake, run_no: int, zone: str, job: Job) -> DataFrame:
-    """Run a job unless it has succeeded in this run already, and return the record of its success."""
-    started = time.monotonic()
-
-    def record(status: str) -> Table:
-        return lake.table(f"audit/jobs/{run_no}/{job.__name__}/{status}", OUTCOME)
-
-    def note(status: str, **facts: object) -> None:
-        facts |= {"job": job.__name__, "zone": zone, "status": status, "seconds": time.monotonic() - started}
-        log.info("%s", facts)
-        outcome = lake.spark.range(1, numPartitions=1).withColumns({name: F.lit(fact) for name, fact in facts.items()})
-        record(status).write(outcome.withColumn("ended_at", F.current_timestamp()))
-
-    if not record("succeeded").exists():
-        try:
-            row_count = job(lake.spark, lake.input_dir, lake.root).count()
-        except Exception as error:
-            note("failed", error=str(error))
-            raise
-        note("succeeded", row_count=row_count)
-    return record("succeeded").read()
-
 
 def raw_feeds_to_district_risk(spark: SparkSession, input_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Work out the districts' risk index from nothing but the raw incident and air deliveries and the boundaries."""
     lake = Lake(spark, input_dir, lake_dir)
 
-    def boundaries() -> DataFrame:
+    def store_districts() -> DataFrame:
         trusted.trusted_boundaries(spark, input_dir, lake.root)
         return TrustedZone(lake).districts()
 
-    def air_days() -> DataFrame:
+    def store_air_days() -> DataFrame:
         landed = landing.air_stream_landing(spark, input_dir, lake.root)
         days = air.station_days(air.distinct_readings(landed, F.struct("payload_id", "item_index")))
-        return lake.table("trusted/from_feeds/air_days").replace(days)
+        return lake.table("trusted/from_raw/air_days").replace(days)
 
-    def incident_clusters() -> DataFrame:
+    def store_clusters() -> DataFrame:
         published = publishing.incident_feed_publish(spark, input_dir, lake.root)
         by_month = published.withColumn("year_month", utc_month(F.col("timestamp")))
-        landed = lake.table("landing/from_feeds/road_incidents", split_by=["year_month"]).replace(by_month)
+        landed = lake.table("landing/from_raw/road_incidents", split_by=["year_month"]).replace(by_month)
         points = incidents.to_points(landed, F.struct("payload_id", "feature_index"))
-        points = lake.table("trusted/from_feeds/incident_points").replace(points)
-        return lake.table("exploitation/from_feeds/incident_clusters").replace(incidents.clusters(points))
+        points = lake.table("trusted/from_raw/incident_points").replace(points)
+        return lake.table("exploitation/from_raw/incident_clusters").replace(incidents.clusters(points))
 
-    scored = risk.score_districts(*concurrently(spark, [boundaries, air_days, incident_clusters]))
-    return lake.table("exploitation/from_feeds/district_risk").replace(scored.select(risk.DISTRICT_RISK))
+    districts, air_days, clusters = concurrently(spark, [store_districts, store_air_days, store_clusters])
+    scored = risk.score_districts(districts, risk.locate(air_days, clusters))
+    return lake.table("exploitation/from_raw/district_risk").replace(scored.select(risk.DISTRICT_RISK))
 
 
 def raw_events_to_sentiment(spark: SparkSession, input_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Go from raw social network events to each followed account's number of posts and their tone."""
     lake = Lake(spark, input_dir, lake_dir)
     published = publishing.post_feed_publish(spark, input_dir, lake.root)
-    landed = lake.table("landing/from_events/posts").replace(published.withColumnRenamed("payload_id", "row_id"))
-    clean = lake.table("trusted/from_events/posts").replace(posts.clean_posts(landed))
+    landed = lake.table("landing/from_raw/posts").replace(published.withColumnRenamed("payload_id", "row_id"))
+    clean = lake.table("trusted/from_raw/posts").replace(posts.clean_posts(landed))
     scored = sentiment.transport_sentiment(clean, TermLists(lake.input("term_lists")))
-    return lake.table("exploitation/from_events/source_overview").replace(sentiment.source_overview(clean, scored))
+    return lake.table("exploitation/from_raw/source_overview").replace(sentiment.source_overview(clean, scored))
+
+
+def raw_csv_to_station_usage(spark: SparkSession, input_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Go from raw ridership files to each station's usage in the files of the latest day that brought any."""
+    lake = Lake(spark, input_dir, lake_dir)
+    landed = latest_snapshot(file_loads.PASSENGER_FILES.load(lake).read()).drop("payload_id")
+    counts = lake.table("trusted/from_raw/passenger_volume").replace(ridership.clean_counts(landed))
+    return lake.table("exploitation/from_raw/station_usage").replace(ridership.station_usage(counts))
+
+
+def raw_sheets_to_co2_trends(spark: SparkSession, input_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Go from raw environmental sheets to carbon trends. A sheet names no operator, so each is a series of its own."""
+    lake = Lake(spark, input_dir, lake_dir)
+    landed = file_loads.INDICATOR_SHEETS.load(lake).read()
+    indicators = lake.table("trusted/from_raw/environmental_indicators").replace(environment.clean_indicators(landed))
+    return lake.table("exploitation/from_raw/co2_trends").replace(environment.co2_trends(indicators, by="payload_id"))
+
+
+def raw_archives_to_districts(spark: SparkSession, input_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Go from zipped shapefiles to checked and tidied districts in degrees, one for each usable record."""
+    lake = Lake(spark, input_dir, lake_dir)
+    landed = file_loads.BOUNDARY_ARCHIVES.load(lake).read()
+    usable, rejected = split_rejects(materialize(boundaries.screen(landed)))
+    lake.table("quarantine/from_raw/admin_boundaries").write(rejected.select(*landed.columns, "error"))
+    districts = boundaries.to_districts(usable, "address", "record_no")
+    return lake.table("trusted/from_raw/admin_boundaries").replace(districts).drop("shape")

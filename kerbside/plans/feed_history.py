@@ -3,12 +3,24 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kerbside.operators import audit, notices, post_intake
+from kerbside.operators.rows import split_rejects, union_tagged
 from kerbside.session import cached
-from kerbside.sources import feeds, social
+from kerbside.sources import feeds, sheets, social
 from kerbside.sources.lake import Lake
 
+_PARSERS = (
+    ("feed_payloads", "passenger_csv", sheets.parse_passenger_files),
+    ("feed_payloads", "indicator_csv", sheets.parse_indicator_sheets),
+    ("feed_payloads", "incident_gml", feeds.parse_incidents),
+    ("feed_payloads", "air_json", feeds.parse_air_readings),
+    ("feed_payloads", "rail_notices", feeds.parse_notices),
+    ("social_payloads", "post_message", social.parse_post_messages),
+    ("social_payloads", "tweet_search", social.parse_tweets),
+)
+
 
 def ingest_log_history(spark: SparkSession, input_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Unite the run logs, whose shape has drifted, and compare each load with its dataset's previous one."""
@@ -19,7 +31,20 @@ def ingest_log_history(spark: SparkSession, input_dir: str, lake_dir: str | None
 def notice_lifetimes(spark: SparkSession, input_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Collapse the resent rail notices into one row each, with when it was first and last listed."""
     polls = Lake(spark, input_dir, lake_dir).deliveries("feed_payloads", "rail_notices")
-    return notices.lifetimes(feeds.parse_notices(polls))
+    return notices.lifetimes(feeds.parse_notice_listings(polls))
+
+
+def feed_reject_summary(spark: SparkSession, input_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Count what the parser of each raw feed turns away, by reason, with the first and last delivery affected."""
+    lake = Lake(spark, input_dir, lake_dir)
+    parsed = {feed: parse(lake.deliveries(table, feed)).select("payload_id", "error") for table, feed, parse in _PARSERS}
+    _, rejected = split_rejects(union_tagged(parsed, "feed"))
+    return rejected.groupBy("feed", "error").agg(
+        F.count("*").alias("rejects"),
+        F.count_distinct("payload_id").alias("deliveries"),
+        F.min("payload_id").alias("first_payload_id"),
+        F.max("payload_id").alias("last_payload_id"),
+    )
 
 
 def post_failure_log(spark: SparkSession, input_dir: str, lake_dir: str | None = None) -> DataFrame:

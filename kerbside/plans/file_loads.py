@@ -20,7 +20,7 @@ from kerbside.functions.times import utc_day
 from kerbside.operators.rows import shuffle_partitions, split_rejects, union_drifting
 from kerbside.session import cached, concurrently
 from kerbside.sources import sheets
-from kerbside.sources.lake import BatchTable, Lake
+from kerbside.sources.lake import BatchTable, Lake, append_together
 from kerbside.sources.shapefiles import read_archives
 
 LOAD_AUDIT = (
@@ -50,6 +50,7 @@ class FileFeed:
     def load(self, lake: Lake) -> BatchTable:
         """Land the new files, and return the landing table."""
         landing = lake.batch_table(f"landing/{self.dataset}", self.schema, ["ingest_date"])
+        quarantine = lake.batch_table(f"quarantine/{self.dataset}", self.reject_schema)
         started = time.monotonic()
         with (
             lake.new_load(self.dataset, self.offered(lake), self.key) as (files, batch_id),
@@ -64,8 +65,7 @@ class FileFeed:
             }
             counts = accepted.groupBy(self.key).agg(F.count("*").alias("row_count"))
             loads = files.join(counts, self.key, "left").withColumns(facts).fillna(0, ["file_size_bytes", "row_count"])
-            lake.batch_table(f"quarantine/{self.dataset}", self.reject_schema).append(rejected, batch_id)
-            self.audit(lake).append(loads, batch_id)
+            append_together(batch_id, (quarantine, rejected), (self.audit(lake), loads))
         return landing
 
 

@@ -10,7 +10,7 @@ from kerbside.operators import media
 from kerbside.operators.rows import split_rejects
 from kerbside.session import cached
 from kerbside.sources import files, social
-from kerbside.sources.lake import Lake
+from kerbside.sources.lake import Lake, append_together
 
 TWEET_RECORD = (
     "payload_id bigint, item_index int, tweet_id string, username string, author_id string, text string, "
@@ -43,6 +43,8 @@ def search_image_landing(spark: SparkSession, input_dir: str, lake_dir: str | No
     """Land each search query's images once per position, from the first answer whose thumbnail is readable."""
     lake = Lake(spark, input_dir, lake_dir)
     images, stored = lake.asset_table("search_images", SEARCH_IMAGE_RECORD), lake.input("stored_files")
+    failures = lake.batch_table("quarantine/search_images", SEARCH_FAILURE, file_format="json")
+    runs = lake.batch_table("audit/runs/search_images", RUN_COUNTS, file_format="json")
     searches, identity = lake.deliveries("social_payloads", "image_search"), ["payload_id", "hit_index"]
     with (
         lake.new_load("search_images", searches, "payload_id") as (answers, batch_id),
@@ -50,10 +52,9 @@ def search_image_landing(spark: SparkSession, input_dir: str, lake_dir: str | No
         cached(media.sort_search_hits(hits, images.rows.before(batch_id))) as decided,
     ):
         accepted, failed = split_rejects(decided.withColumn("file_size_in_kb", F.round("image_size_kb", 4)))
-        lake.batch_table("quarantine/search_images", SEARCH_FAILURE, file_format="json").append(failed, batch_id)
-        images.append(media.attach_bytes(accepted, stored, "url", identity), batch_id)
         counts = decided.agg(F.count_if(F.isnull("error")).alias("data_count"), F.count("error").alias("fail_count"))
-        lake.batch_table("audit/runs/search_images", RUN_COUNTS, file_format="json").append(counts, batch_id)
+        runs.append(counts, batch_id)
+        append_together(batch_id, (failures, failed), (images, media.attach_bytes(accepted, stored, "url", identity)))
     return images.records()
 
 

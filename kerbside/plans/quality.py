@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import IntegerType, StringType
 
-from kerbside.operators.quality import between, not_null, of_type, scorecard, suggest_rules, validate
+from kerbside.operators.quality import between, not_null, of_type, scorecard, suggest_rules, table_health, validate
 from kerbside.operators.rows import union_drifting
 from kerbside.plans.trusted_zone import TrustedZone
 from kerbside.sources.lake import Lake
@@ -54,6 +54,21 @@ def post_quality_report(spark: SparkSession, input_dir: str, lake_dir: str | Non
     return validate(TrustedZone(Lake(spark, input_dir, lake_dir)).posts(), "trusted_posts", POST_RULES)
 
 
+def trusted_table_health(spark: SparkSession, input_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Count the rows and columns of all six trusted tables and flag the empty ones."""
+    zone = TrustedZone(Lake(spark, input_dir, lake_dir))
+    return table_health(
+        {
+            "trusted_passenger_volume": zone.passenger_volume(),
+            "trusted_indicators": zone.indicators(),
+            "trusted_boundaries": zone.districts().drop("shape"),
+            "trusted_incident_points": zone.incident_points(),
+            "trusted_air_days": zone.air_days(),
+            "trusted_posts": zone.posts(),
+        }
+    )
+
+
 def quality_scorecard(spark: SparkSession, input_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Grade each trusted dataset, and all of them together, by the share of their rules that pass."""
     reports = (structured_quality_report, incident_quality_report, post_quality_report)

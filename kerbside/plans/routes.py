@@ -9,7 +9,7 @@ from kerbside.operators import media, routes
 from kerbside.schemas import column_names
 from kerbside.session import cached
 from kerbside.sources.feeds import parse_route_polls
-from kerbside.sources.lake import AssetTable, BatchTable, Lake
+from kerbside.sources.lake import AssetTable, BatchTable, Lake, append_together
 
 OBSERVATION = (
     "poll_id bigint, received_at timestamp, route_name string, file_name string, origin string, destination string, "
@@ -55,7 +55,8 @@ def _land_new_polls(lake: Lake) -> tuple[AssetTable, BatchTable]:
         cached(routes.decide_outcomes(graded, routes.last_states(observations.rows.before(batch_id)))) as outcomes,
     ):
         runs.append(routes.run_summary(outcomes), batch_id)
-        failures.append(outcomes.where(F.col("outcome") == routes.FAILED), batch_id)
+        failed = outcomes.where(F.col("outcome") == routes.FAILED)
         landed = routes.describe_landed(outcomes.where(F.col("outcome") == routes.LANDED))
-        observations.append(media.attach_bytes(landed, stored, "map_url", ["poll_id"]), batch_id)
+        with_maps = media.attach_bytes(landed, stored, "map_url", ["poll_id"])
+        append_together(batch_id, (failures, failed), (observations, with_maps))
     return observations, runs

@@ -96,7 +96,7 @@ def trusted_zone_refresh(
         .withColumn("removed_rows", F.col("landed_rows") - F.col("trusted_rows"))
         .select("dataset", "snapshot_date", "landed_rows", "trusted_rows", "removed_rows", "status")
     )
-    copies = {name: _dated_copies(table, "ingest_date date").read() for name, table in tables.items()}
+    copies = {name: files.read_table(spark, _copies_dir(table)) for name, table in tables.items()}
     lake.table("audit/expired_copies").write(snapshot_ages(copies).where("expired"))
     return report
 
@@ -115,16 +115,18 @@ def check_published(tables: dict[str, Table]) -> dict[str, DataFrame]:
 def trusted_incident_points(
     spark: SparkSession, input_dir: str, lake_dir: str | None = None, month: str | None = None
 ) -> DataFrame:
-    """Upsert the incidents on the city's roads as points with calendar features; the last message of each wins.
+    """Upsert new messages about the city's roads as points with calendar features; a point's last message wins.
 
     Incomplete messages are set aside. ``month``, as ``yyyy-MM``, confines the upsert to incidents of that month.
     """
     lake = Lake(spark, input_dir, lake_dir)
-    zone, messages = TrustedZone(lake), lake.input("road_incidents")
-    _, incomplete = split_rejects(messages.withColumn("error", incidents.missing_value()))
-    chosen = messages.where(utc_month(F.col("timestamp")) == month) if month else messages
-    quarantine = lake.table("quarantine/incident_points")
-    concurrently(spark, [partial(zone.upsert_incident_points, chosen), partial(quarantine.write, incomplete)])
+    zone, landed = TrustedZone(lake), lake.input("road_incidents")
+    offered = landed.where(utc_month(F.col("timestamp")) == month) if month else landed
+    quarantine = lake.batch_table("quarantine/incident_points", schemas.REJECTED_INCIDENT)
+    with lake.new_load("incident_points", offered, "msg_id") as (messages, batch_id):
+        _, incomplete = split_rejects(messages.withColumn("error", incidents.missing_value()))
+        writes = [partial(zone.upsert_incident_points, messages), partial(quarantine.append, incomplete, batch_id)]
+        concurrently(spark, writes)
     return zone.incident_points()
 
 
@@ -158,7 +160,11 @@ def empty_column_pruning(spark: SparkSession, input_dir: str, lake_dir: str | No
     lake = Lake(spark, input_dir, lake_dir)
     readings = files.read_table(spark, lake.input_path("air_readings"))
     fill = lake.table("audit/air_columns").replace(columns.column_fill(readings, WANTED_AIR_COLUMNS))
-    lake.table("trusted/air_reading_details").write(columns.keep_filled_columns(readings, fill))
+    pruned = columns.keep_filled_columns(readings, fill)
+    if pruned.columns:
+        lake.table("trusted/air_reading_details").write(pruned)
+    else:
+        log.warning("No wanted air column holds a value, so there is nothing to publish.")
     return fill
 
 
@@ -168,11 +174,12 @@ def snapshot_retention(spark: SparkSession, input_dir: str, lake_dir: str | None
     return snapshot_ages({name: lake.input(name) for name in SNAPSHOT_TABLES})
 
 
-def _dated_copies(table: Table, schema: str | None = None) -> Table:
-    return Table(table.spark, f"{table.path}_copies", schema, ["ingest_date"])
+def _copies_dir(table: Table) -> str:
+    return f"{table.path}_copies"
 
 
 def _publish(table: Table, rows: DataFrame, snapshot_date: date) -> DataFrame:
+    """Replace a trusted table and keep a copy of it under its snapshot's date."""
     published = table.replace(rows)
-    _dated_copies(table).replace_partitions(published.withColumn("ingest_date", F.lit(snapshot_date)))
+    Table(table.spark, f"{_copies_dir(table)}/ingest_date={snapshot_date}").write(published.drop("ingest_date"))
     return published

@@ -39,6 +39,7 @@ INCIDENT = (
     "destination string, direction string, description string, latitude double, longitude double, "
     "timestamp timestamp, source string"
 )
+REJECTED_INCIDENT = f"msg_id bigint, received_at timestamp, {INCIDENT}, error string"
 
 HOURS = [f"h{hour:02d}" for hour in range(1, 25)]
 AIR_READING = (

@@ -136,6 +136,18 @@ def parse_notices(deliveries: DataFrame) -> DataFrame:
     )
 
 
+def parse_notice_listings(deliveries: DataFrame) -> DataFrame:
+    """The ``link`` and ``title`` of each notice that has a non-empty text for a link."""
+    sent = F.col("notice.link")
+    link = F.when(F.schema_of_variant(sent) == "STRING", sent.cast("string"))
+    return (
+        explode_items(deliveries, json_array_objects(F.col("body")))
+        .withColumn("notice", once(decode_json(F.col("item"), "link variant, title string")))
+        .select("payload_id", "received_at", "item_index", link.alias("link"), "notice.title")
+        .where(F.col("link") != "")
+    )
+
+
 def measure_deliveries(deliveries: DataFrame) -> DataFrame:
     """For each delivery of a polled feed: its day, whether it is broken, and how many records and bytes it holds."""
     body = F.col("body")

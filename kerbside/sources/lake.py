@@ -11,14 +11,15 @@ import logging
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from kerbside.operators.rows import in_partitions_of, last_per_key, only_new
+from kerbside.operators.rows import in_partitions_of, last_per_key
 from kerbside.schemas import INPUT_TABLES
-from kerbside.session import fresh_dir
+from kerbside.session import concurrently, fresh_dir
 from kerbside.sources import files
 
 log = logging.getLogger(__name__)
@@ -213,9 +214,20 @@ class Lake:
         """
         ledger = self.batch_table(f"control/ledgers/{job}", f"{key} {dict(offered.dtypes)[key]}")
         batch_id = ledger.finished_batches()
-        pending = only_new(offered, ledger.before(batch_id), key) if batch_id else offered
+        new_keys = pending = offered
+        if batch_id > 0:
+            # Only keys are compared with the ledger. Ids rise with arrival, so the least new one skips old files.
+            unknown = offered.select(key).join(ledger.before(batch_id), key, "left_anti")
+            new_keys = self.table(f"control/pending/{job}").replace(unknown)
+            recent = offered.where(F.col(key) >= new_keys.select(F.min(key)).scalar())
+            pending = recent.join(new_keys, key, "left_semi")
         yield pending, batch_id
-        ledger.append(pending, batch_id)
+        ledger.append(new_keys, batch_id)
+
+
+def append_together(batch_id: int, *outputs: tuple[BatchTable | AssetTable, DataFrame]) -> None:
+    """Append a batch's outputs to their tables side by side."""
+    concurrently(outputs[0][1].sparkSession, (partial(table.append, rows, batch_id) for table, rows in outputs))
 
 
 def _empty(spark: SparkSession, schema: str | StructType) -> DataFrame:

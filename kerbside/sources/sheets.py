@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
 from kerbside.functions.documents import csv_fields, once, text_lines
-from kerbside.functions.numbers import parse_decimal, parse_integer, parse_truncated
+from kerbside.functions.numbers import parse_decimals, parse_integer, parse_truncated
 from kerbside.functions.text import normalize_name, strip
 from kerbside.functions.times import parse_iso, utc_day
 from kerbside.operators.columns import TIME_HINTS
@@ -88,7 +88,7 @@ def parse_indicator_sheets(files: DataFrame) -> DataFrame:
     return _for_landing(
         _data_lines(files, strip, headers, F.when(~F.array_contains("header", headers[0]), "No year column"))
         .withColumns({"year": year, "error": F.coalesce("error", F.when(year.isNull(), "No year"))})
-        .withColumn("figures", once(F.transform(F.slice("values", 2, len(INDICATORS)), parse_decimal)))
+        .withColumn("figures", once(parse_decimals(F.slice("values", 2, len(INDICATORS)))))
         .withColumns({name: F.get("figures", index) for index, name in enumerate(INDICATORS)})
         .drop("figures")
     )

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import time
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,16 +10,21 @@ from pyspark.sql import functions as F
 from kerbside import schemas
 from kerbside.functions.times import utc_month
 from kerbside.operators import audit, notices, post_intake
-from kerbside.operators.rows import split_rejects
+from kerbside.operators.rows import split_rejects, union_drifting
 from kerbside.session import cached
 from kerbside.sources import feeds, social
-from kerbside.sources.lake import Lake
-from kerbside.streaming.runner import CATCH_UP, Intake, read_stream, run_stream
+from kerbside.sources.lake import BatchTable, Lake
+from kerbside.streaming.runner import CATCH_UP, Handler, Intake, read_stream, run_stream, with_cached_batch
 
 BATCH_LOG = (
     "dataset string, logged_at timestamp, records_ingested bigint, errors bigint, processing_time_sec double, "
     "previous_record_count bigint, change_percentage double"
 )
+LANDED_INCIDENT = f"msg_id bigint, year_month string, {schemas.INCIDENT}"
+LANDED_READING = f"payload_id bigint, item_index int, {schemas.AIR_READING}"
+LANDED_NOTICE = (
+    "payload_id bigint, item_index int, received_at timestamp, notice map<string, string>, year_month string"
+)
 POST_RECORD = (
     f"payload_id bigint, media_index int, {schemas.POST}, image_url string, image_path string, "
     "image_width int, image_height int, image_size_kb float"
@@ -35,9 +39,10 @@ def incident_stream_landing(
     messages = read_stream(lake, "road_incidents", intake).withColumns(
         {"year_month": utc_month(F.col("timestamp")), "error": F.when(F.isnull("timestamp"), "Missing timestamp")}
     )
-    schema = f"msg_id bigint, year_month string, {schemas.INCIDENT}"
-    rejects = f"{schemas.INPUT_TABLES['road_incidents']}, error string"
-    return _land(lake, "road_incidents", messages, intake, schema, ["year_month"], rejects)
+    landing = lake.batch_table("landing/road_incidents", LANDED_INCIDENT, ["year_month"])
+    land = _lander(lake, "road_incidents", landing, schemas.REJECTED_INCIDENT)
+    run_stream(lake, "road_incidents", messages, land, intake)
+    return landing.read()
 
 
 def air_stream_landing(
@@ -46,7 +51,9 @@ def air_stream_landing(
     """Land the air quality messages as one row per reading, every field exactly as it was sent."""
     lake = Lake(spark, input_dir, lake_dir)
     readings = feeds.parse_air_readings(read_stream(lake, "feed_payloads", intake, "air_json"))
-    return _land(lake, "air_readings", readings, intake, f"payload_id bigint, item_index int, {schemas.AIR_READING}")
+    landing = lake.batch_table("landing/air_readings", LANDED_READING)
+    run_stream(lake, "air_readings", readings, with_cached_batch(_lander(lake, "air_readings", landing)), intake)
+    return landing.read()
 
 
 def notice_stream_landing(
@@ -56,8 +63,9 @@ def notice_stream_landing(
     lake = Lake(spark, input_dir, lake_dir)
     polled = feeds.parse_notices(read_stream(lake, "feed_payloads", intake, "rail_notices"))
     by_month = polled.withColumn("year_month", utc_month(F.col("received_at")))
-    schema = "payload_id bigint, item_index int, received_at timestamp, notice map<string, string>, year_month string"
-    return notices.notice_fields(_land(lake, "rail_notices", by_month, intake, schema, ["year_month"]))
+    landing = lake.batch_table("landing/rail_notices", LANDED_NOTICE, ["year_month"])
+    run_stream(lake, "rail_notices", by_month, with_cached_batch(_lander(lake, "rail_notices", landing)), intake)
+    return notices.notice_fields(landing.read())
 
 
 def post_stream_landing(
@@ -71,6 +79,7 @@ def post_stream_landing(
     posts = lake.asset_table("posts", POST_RECORD)
     failures = lake.batch_table("quarantine/posts", post_intake.FAILURE)
 
+    @with_cached_batch
     def land(batch: DataFrame, batch_id: int) -> None:
         with (
             cached(post_intake.reject_duplicates(batch, posts.rows.before(batch_id))) as messages,
@@ -84,34 +93,23 @@ def post_stream_landing(
     return posts.records().drop("image_path")
 
 
-def _land(
-    lake: Lake,
-    dataset: str,
-    stream: DataFrame,
-    intake: Intake,
-    schema: str,
-    split_by: Sequence[str] = (),
-    reject_schema: str = schemas.REJECT,
-) -> DataFrame:
-    """Land a stream's sound rows, quarantine those with an ``error``, log each batch and return the landed table."""
-    landing = lake.batch_table(f"landing/{dataset}", schema, split_by)
+def _lander(lake: Lake, dataset: str, landing: BatchTable, reject_schema: str = schemas.REJECT) -> Handler:
+    """A handler that lands a batch's sound rows, quarantines those with an ``error`` and logs what it stored."""
     quarantine = lake.batch_table(f"quarantine/{dataset}", reject_schema)
     batch_log = lake.batch_table(f"audit/batches/{dataset}", BATCH_LOG)
 
     def land(batch: DataFrame, batch_id: int) -> None:
         started = time.monotonic()
         accepted, rejected = split_rejects(batch)
-        landing.append(accepted, batch_id)
-        quarantine.append(rejected, batch_id)
+        stored = [landing.batch(batch_id).replace(accepted), quarantine.batch(batch_id).replace(rejected)]
+        records, errors = F.count_if(F.isnull("error")).alias("records_ingested"), F.count("error").alias("errors")
         previous = batch_log.batch(batch_id - 1).read().select("records_ingested").scalar()
-        counts = batch.agg(F.count_if(F.isnull("error")).alias("records_ingested"), F.count("error").alias("errors"))
         facts = {
             "dataset": F.lit(dataset),
             "logged_at": F.current_timestamp(),
             "processing_time_sec": F.lit(time.monotonic() - started),
             **audit.change_columns(F.col("records_ingested"), previous),
         }
-        batch_log.append(counts.withColumns(facts), batch_id)
+        batch_log.append(union_drifting(stored).agg(records, errors).withColumns(facts), batch_id)
 
-    run_stream(lake, dataset, stream, land, intake)
-    return landing.read()
+    return land

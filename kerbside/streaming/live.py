@@ -11,15 +11,16 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbside.functions.times import month_key, utc_day
+from kerbside.functions.times import month_key
 from kerbside.operators import air, audit, incidents, moving_clusters, posts, routes
 from kerbside.operators.rows import in_partitions_of, only_new
 from kerbside.operators.terms import TermLists
 from kerbside.plans.trusted_zone import StationDayStore
 from kerbside.schemas import column_names
+from kerbside.session import cached
 from kerbside.sources import feeds
 from kerbside.sources.lake import Lake
-from kerbside.streaming.runner import CATCH_UP, Intake, read_stream, run_stream
+from kerbside.streaming.runner import CATCH_UP, Intake, read_stream, run_stream, with_cached_batch
 
 _BY_MONTH = ["year_month"]
 _VOLUME = ", ".join(f"{name} bigint" for name in audit.VOLUME)
@@ -28,7 +29,6 @@ ROUTE_CHANGE = (
     "poll_id bigint, route_name string, received_at timestamp, congestion_level string, "
     "duration_in_traffic_sec bigint, previous_level string, previous_traffic_sec bigint"
 )
-SEEN_POST = "uri string, day date, source string, category string, has_image boolean, likes int, year_month string"
 POST_COUNT = (
     "day date, source string, category string, post_count bigint, posts_with_image bigint, likes bigint, "
     "year_month string"
@@ -43,11 +43,12 @@ def stream_incident_clusters(
     clusters = lake.table("live/incident_clusters", incidents.CLUSTER)
     positions = lake.batch_table("live/incident_positions", moving_clusters.MOVE, _BY_MONTH)
 
-    def update(latest: DataFrame, batch_id: int) -> None:
-        earlier = positions.before(batch_id)
-        if batch_id > 0:
-            earlier = earlier.where(in_partitions_of(latest, _BY_MONTH))
-        moves = positions.batch(batch_id).replace(moving_clusters.moves(latest, earlier))
+    def update(batch: DataFrame, batch_id: int) -> None:
+        with cached(moving_clusters.latest_positions(batch)) as latest:
+            earlier = positions.before(batch_id)
+            if batch_id > 0:
+                earlier = earlier.where(in_partitions_of(latest, _BY_MONTH))
+            moves = positions.batch(batch_id).replace(moving_clusters.moves(latest, earlier))
         before, after = (lake.state("incident_clusters", moving_clusters.TOTAL, n) for n in (batch_id - 1, batch_id))
         clusters.write(moving_clusters.means(after.replace(moving_clusters.add_up(before.read(), moves))))
 
@@ -73,6 +74,7 @@ def stream_route_changes(
     lake = Lake(spark, input_dir, lake_dir)
     events = lake.batch_table("live/route_changes", ROUTE_CHANGE)
 
+    @with_cached_batch
     def emit(polls: DataFrame, batch_id: int) -> None:
         before = lake.state("routes", routes.LAST_STATE, batch_id - 1).read()
         changes = events.batch(batch_id).replace(routes.changes(polls, before))
@@ -91,22 +93,18 @@ def stream_post_categories(
     """Keep each account's daily counts of transport and other posts current, counting every post only once."""
     lake = Lake(spark, input_dir, lake_dir)
     terms = TermLists(lake.input("term_lists"))
-    seen = lake.batch_table("live/post_categories_seen", SEEN_POST, _BY_MONTH)
+    seen = lake.batch_table("live/post_categories_seen", "uri string")
+    additions = lake.batch_table("live/post_categories_added", POST_COUNT, _BY_MONTH)
     counts = lake.table("live/post_categories", POST_COUNT, _BY_MONTH)
 
     def count(landed: DataFrame, batch_id: int) -> None:
-        day = utc_day(F.col("received_at"))
-        facts = {"day": day, "has_image": F.isnotnull("image_url"), "year_month": month_key(day)}
-        fresh = only_new(posts.clean_posts(landed), seen.before(batch_id), "uri")
-        added = seen.batch(batch_id).replace(posts.classify(fresh, terms).withColumns(facts))
-        affected = seen.before(batch_id + 1).where(in_partitions_of(added, _BY_MONTH))
-        counts.replace_partitions(
-            affected.groupBy("year_month", "day", "source", "category").agg(
-                F.count("*").alias("post_count"),
-                F.count_if("has_image").alias("posts_with_image"),
-                F.zeroifnull(F.sum("likes")).alias("likes"),
-            )
-        )
+        with cached(only_new(posts.clean_posts(landed), seen.before(batch_id), "uri")) as fresh:
+            daily = posts.daily_counts(posts.classify(fresh, terms)).withColumn("year_month", month_key(F.col("day")))
+            added = additions.batch(batch_id).replace(daily)
+            seen.append(fresh, batch_id)
+        affected = additions.before(batch_id + 1).where(in_partitions_of(added, _BY_MONTH))
+        totals = (F.sum(name).alias(name) for name in ("post_count", "posts_with_image", "likes"))
+        counts.replace_partitions(affected.groupBy("year_month", "day", "source", "category").agg(*totals))
 
     needed = ["row_id", "received_at", "uri", "timestamp", "text", "source", "image_url", "likes"]
     run_stream(lake, "stream_post_categories", read_stream(lake, "posts", intake).select(needed), count, intake)

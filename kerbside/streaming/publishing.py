@@ -17,7 +17,7 @@ from kerbside.operators import post_intake
 from kerbside.operators.rows import split_rejects
 from kerbside.sources import feeds, social
 from kerbside.sources.lake import BatchTable, Lake
-from kerbside.streaming.runner import CATCH_UP, Intake, read_stream, run_stream
+from kerbside.streaming.runner import CATCH_UP, Intake, read_stream, run_stream, with_cached_batch
 
 Forward = Callable[[DataFrame], None]
 
@@ -34,6 +34,7 @@ def incident_feed_publish(
     topic = lake.batch_table("topics/road_incidents", "payload_id bigint, item_index int, value string")
     quarantine = lake.batch_table("quarantine/incident_documents", schemas.REJECT)
 
+    @with_cached_batch
     def publish(batch: DataFrame, batch_id: int) -> None:
         incidents, rejected = split_rejects(batch)
         quarantine.append(rejected, batch_id)
@@ -57,6 +58,7 @@ def post_feed_publish(
     lake = Lake(spark, input_dir, lake_dir)
     topic = lake.batch_table("topics/posts", "payload_id bigint, value string")
 
+    @with_cached_batch
     def publish(batch: DataFrame, batch_id: int) -> None:
         answers = lake.deliveries("social_payloads", "post_thread")
         asked_for = answers.join(batch.select(F.col("uri").alias("request")), "request", "left_semi")

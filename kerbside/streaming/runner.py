@@ -6,8 +6,10 @@ number, so a stop at any point neither loses nor doubles a row. No watermark is
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import wraps
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +18,11 @@ from kerbside.schemas import INPUT_TABLES
 from kerbside.session import cached
 from kerbside.sources.lake import Lake
 
+Handler = Callable[[DataFrame, int], None]
+
+# PySpark sets up its way back from the JVM on first use, which is not safe from several threads at once.
+_FIRST_CALLBACK = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Intake:
@@ -46,17 +53,22 @@ def read_stream(lake: Lake, table: str, intake: Intake, *feeds: str) -> DataFram
     return stream.where(F.col("feed").isin(*feeds)) if feeds else stream
 
 
-def run_stream(
-    lake: Lake, job: str, stream: DataFrame, handle: Callable[[DataFrame, int], None], intake: Intake
-) -> None:
-    """Hand each micro-batch and its number to ``handle``, going on from where the job last stopped."""
+def with_cached_batch(handle: Handler) -> Handler:
+    """For a handler that uses its batch several times, each of which would read and parse the input again."""
 
+    @wraps(handle)
     def handle_cached(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             handle(batch, batch_id)
 
+    return handle_cached
+
+
+def run_stream(lake: Lake, job: str, stream: DataFrame, handle: Handler, intake: Intake) -> None:
+    """Hand each micro-batch and its number to ``handle``, going on from where the job last stopped."""
     trigger = {"processingTime": intake.every} if intake.every else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(handle_cached).trigger(**trigger)
+    with _FIRST_CALLBACK:
+        writer = stream.writeStream.foreachBatch(handle).trigger(**trigger)
     query = writer.option("checkpointLocation", f"{lake.root}/control/checkpoints/{job}").start()
     try:
         query.awaitTermination()

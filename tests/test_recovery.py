@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from kerbside.operators.snapshots import NoSnapshotError
-from kerbside.plans import end_to_end, feed_history, file_loads, images, rail, routes, trusted
+from kerbside.plans import feed_history, file_loads, images, rail, routes, trusted, zones
 from kerbside.sources.lake import Lake, Table
 from kerbside.streaming import landing, live, publishing
 from kerbside.streaming.runner import Intake
@@ -184,17 +184,17 @@ def test_reports_read_what_was_published(spark, small_tables, input_dir, lake_di
 
 def test_a_stopped_run_of_all_zones_resumes_where_it_was(spark, small_tables, lake_dir):
     with stopping("write", before=lambda table: table.path.endswith("trusted/posts")):
-        end_to_end.all_zones_run(spark, small_tables, lake_dir)
+        zones.all_zones_run(spark, small_tables, lake_dir)
     assert spark.read.parquet(f"{lake_dir}/audit/jobs/0/*/failed").select("job").collect() == [("trusted_posts",)]
     finished = spark.read.parquet(f"{lake_dir}/audit/jobs/0/*/succeeded").collect()
 
-    resumed = collect(end_to_end.all_zones_run(spark, small_tables, lake_dir))
+    resumed = collect(zones.all_zones_run(spark, small_tables, lake_dir))
 
     assert len(finished) == 15 and set(finished) < set(spark.read.parquet(f"{lake_dir}/audit/jobs/0/*/succeeded").collect())
     alone = [
         {"job": job.__name__, "zone": zone, "row_count": job(spark, small_tables).count()}
-        for zone, jobs in end_to_end.ZONES.items()
+        for zone, jobs in zones.ZONES.items()
         for job in jobs
     ]
     assert_same_rows(resumed, alone)
-    assert_same_rows(end_to_end.all_zones_run(spark, small_tables, lake_dir), alone)
+    assert_same_rows(zones.all_zones_run(spark, small_tables, lake_dir), alone)
