@@ -63,11 +63,15 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parameters = inspect.signature(job).parameters
     if "model_dir" in parameters and not options.model_dir:
         parser.error(f"{options.job} needs --model-dir")
-    extras = {"model_dir": options.model_dir, "intake": Intake(options.files_per_batch, every=options.every)}
+    extras = {"model_dir": options.model_dir} if options.model_dir else {}
+    if options.files_per_batch or options.every:
+        extras["intake"] = Intake(options.files_per_batch, every=options.every)
+    if not set(extras) <= set(parameters):
+        parser.error(f"{options.job} does not take all of these options")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("kerbside").setLevel(logging.INFO)
     spark = build_session(options.master)
-    result = job(spark, options.input, options.lake, **{name: extras[name] for name in extras if name in parameters})
+    result = job(spark, options.input, options.lake, **extras)
     if options.save_as:
         result.write.parquet(options.save_as)
     else:

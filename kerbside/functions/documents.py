@@ -7,19 +7,12 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from kerbside.functions.evaluation import using
+
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _JSON_OUTPUT = {"ignoreNullFields": "false", "timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
-def once(value: Column) -> Column:
-    """Evaluate a costly expression exactly once per row; at most one may be used in a ``select``.
-
-    Catalyst pushes a filter below a projection by copying the projected expression into it, which would parse a
-    document again for every field that is tested. It never does so through a generator.
-    """
-    return F.explode(F.array(value))
-
-
 def decode_json(text: Column, schema: str) -> Column:
     """Read JSON that is known to be well formed. A field of the wrong type reads as null."""
     return F.from_json(text, schema, _STRICT_JSON)
@@ -65,7 +58,7 @@ def xml_root(text: Column, root: str, schema: str) -> Column:
     def only_root(parsed: Column) -> Column:
         return F.when((F.size(parsed[root]) == 1) & parsed["_VALUE"].isNull(), F.get(parsed[root], 0))
 
-    return F.get(F.transform(F.array(wrapper), only_root), 0)
+    return using(wrapper, only_root)
 
 
 def text_lines(text: Column) -> Column:

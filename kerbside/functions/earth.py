@@ -76,7 +76,8 @@ def is_position(lon: Column, lat: Column) -> Column:
 def to_cartesian(lon: Column, lat: Column) -> list[Column]:
     """A position as metres along three axes from the Earth's centre, which has no seam at poles or date line."""
     from_axis = EARTH_RADIUS_M * F.cos(F.radians(lat))
-    return [from_axis * F.cos(F.radians(lon)), from_axis * F.sin(F.radians(lon)), EARTH_RADIUS_M * F.sin(F.radians(lat))]
+    above_equator = EARTH_RADIUS_M * F.sin(F.radians(lat))
+    return [from_axis * F.cos(F.radians(lon)), from_axis * F.sin(F.radians(lon)), above_equator]
 
 
 def great_circle_m(lon1: Column, lat1: Column, lon2: Column, lat2: Column) -> Column:

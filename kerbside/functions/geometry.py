@@ -11,6 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from kerbside.functions.evaluation import using
 from kerbside.functions.numbers import parse_decimal
 
 SHAPE = "array<array<array<struct<x: double, y: double>>>>"
@@ -122,8 +123,8 @@ def is_open(ring: Column) -> Column:
 
 def is_short(ring: Column) -> Column:
     """Whether a ring has fewer than three distinct vertices."""
-    extremes = F.array(F.struct(F.array_min(ring).alias("low"), F.array_max(ring).alias("high")))
-    return F.forall(extremes, lambda ends: F.forall(ring, lambda v: (v == ends["low"]) | (v == ends["high"])))
+    extremes = F.array(F.array_min(ring), F.array_max(ring))
+    return using(extremes, lambda two: F.forall(ring, lambda v: F.array_contains(two, v)))
 
 
 def is_flat(ring: Column) -> Column:
@@ -143,22 +144,23 @@ def tidy_shape(shape: Column) -> Column:
     return F.transform(polygons, lambda polygon: F.transform(F.filter(polygon, lambda r: ~is_short(r)), tidy_ring))
 
 
-def ring_edges(ring: Column) -> Column:
-    """The edges of a closed ring, each as ``struct<start, end>``."""
-    count = F.size(ring) - 1
+def consecutive_pairs(items: Column) -> Column:
+    """Each item with the next as ``struct<start, end>``. For a closed ring, these are its edges."""
+    count = F.size(items) - 1
     return F.zip_with(
-        F.slice(ring, 1, count), F.slice(ring, 2, count), lambda a, b: F.struct(a.alias("start"), b.alias("end"))
+        F.slice(items, 1, count), F.slice(items, 2, count), lambda a, b: F.struct(a.alias("start"), b.alias("end"))
     )
 
 
 def cross_product(a: Column, b: Column, c: Column) -> Column:
     """Twice the signed area of the triangle abc, worked out in decimals so that collinear points give exactly 0."""
+    coordinates = F.array(*(point[axis] for point in (a, b, c) for axis in "xy"))
 
-    def as_type(kind: str) -> Column:
-        ax, ay, bx, by, cx, cy = (point[axis].try_cast(kind) for point in (a, b, c) for axis in "xy")
+    def product(values: Column) -> Column:
+        ax, ay, bx, by, cx, cy = (F.get(values, index) for index in range(6))
         return ((bx - ax) * (cy - ay) - (by - ay) * (cx - ax)).cast("double")
 
-    return F.coalesce(as_type(_EXACT), as_type("double"))
+    return F.coalesce(using(coordinates.try_cast(f"array<{_EXACT}>"), product), using(coordinates, product))
 
 
 def turn(a: Column, b: Column, c: Column) -> Column:

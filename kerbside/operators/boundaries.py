@@ -6,12 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions import geometry
-from kerbside.functions.documents import once
+from kerbside.functions.crossings import is_tangled, touches_itself
 from kerbside.functions.earth import utm_to_lon_lat
+from kerbside.functions.evaluation import once
 from kerbside.functions.numbers import array_mean, parse_decimal
 from kerbside.functions.text import fingerprint, repair_mojibake
 from kerbside.operators.rebuild import rebuild_shapes
-from kerbside.operators.rings import explode_rings, ring_faults, self_contacts
 from kerbside.operators.rows import first_reason
 from kerbside.schemas import BOUNDARY_ATTRIBUTES
 from kerbside.session import materialize
@@ -26,53 +26,66 @@ def _attribute(name: str) -> Column:
 
 
 def _with_shapes(boundaries: DataFrame) -> DataFrame:
-    """The distinct rows with their number of ``copies``, their parsed ``shape`` and a unique ``shape_id``."""
+    """The distinct rows with their number of ``copies`` and their parsed ``shape``."""
     distinct = boundaries.groupBy(*boundaries.columns).agg(F.count("*").alias("copies"))
-    identity = fingerprint(*(F.col(name).cast("string") for name in boundaries.columns))
-    return distinct.select(
-        "*", identity.alias("shape_id"), once(geometry.parse_wkt(F.col("geometry_wkt"))).alias("shape")
-    )
+    return distinct.withColumn("shape", once(geometry.parse_wkt(F.col("geometry_wkt"))))
 
 
 def validity(boundaries: DataFrame) -> DataFrame:
-    """What is wrong with the shape of each distinct row, before any repair."""
-    shapes = materialize(_with_shapes(boundaries).select("ingest_date", "codi_ua", "shape_id", "shape"))
-    faults = ["open_rings", "short_rings", "flat_rings", "crossing_rings"]
+    """What is wrong with the shape of each distinct row, before any repair.
+
+    A ring is at most one of short, flat and crossing, in that order of precedence, and may be open besides.
+    """
+
+    def fault(ring: Column) -> Column:
+        degenerate = F.when(geometry.is_short(ring), "short").when(geometry.is_flat(ring), "flat")
+        return degenerate.when(touches_itself(ring), "crossing")
+
+    def count(kind: str) -> Column:
+        return F.array_size(F.filter("faults", lambda found: found == kind)).alias(f"{kind}_rings")
+
+    rings = F.flatten("shape")
+    faults = F.concat(
+        F.transform(rings, lambda ring: F.when(geometry.is_open(ring), "open")),
+        F.transform(F.transform(rings, geometry.tidy_ring), fault),
+    )
     return (
-        shapes.withColumn("readable", F.isnotnull("shape"))
-        .join(ring_faults(shapes), "shape_id", "left")
-        .withColumn("is_valid", F.greatest(*faults).eqNullSafe(0))
-        .select("ingest_date", "codi_ua", "readable", "rings", *faults, "is_valid")
+        _with_shapes(boundaries)
+        .withColumn("faults", once(F.array_compact(faults)))
+        .select(
+            "ingest_date",
+            "codi_ua",
+            F.isnotnull("shape").alias("readable"),
+            F.array_size(rings).alias("rings"),
+            *map(count, ("open", "short", "flat", "crossing")),
+            F.array_size("faults").eqNullSafe(0).alias("is_valid"),
+        )
     )
 
 
 def screen(boundaries: DataFrame) -> DataFrame:
-    """Tidy the shape of each distinct row. Adds ``copies``, ``shape``, ``repaired`` and, if it is unusable, ``error``."""
-    shapes = materialize(
-        _with_shapes(boundaries)
-        .withColumn("tidy", once(geometry.tidy_shape(F.col("shape"))))
-        .withColumns({"repaired": F.col("tidy") != F.col("shape"), "shape": F.col("tidy")})
-        .drop("tidy")
-    )
-    return _with_errors(shapes)
+    """Tidy the shape of each distinct row. Adds ``copies``, ``shape``, ``repaired`` and, if unusable, ``error``."""
+    tidied = _with_shapes(boundaries).withColumn("tidy", once(geometry.tidy_shape(F.col("shape"))))
+    changes = {"repaired": F.col("tidy") != F.col("shape"), "shape": F.col("tidy")}
+    return _with_errors(tidied.withColumns(changes).drop("tidy"))
 
 
 def _with_errors(shapes: DataFrame) -> DataFrame:
-    crossing = self_contacts(explode_rings(shapes)).select("shape_id", F.lit(True).alias("crosses")).distinct()
     error = first_reason(
         {
             "Missing shape": F.isnull("geometry_wkt"),
             "Unreadable shape": F.isnull("shape"),
             "The shape encloses nothing": F.size("shape") == 0,
-            TANGLED: F.col("crosses") | F.exists(F.flatten("shape"), geometry.is_flat),
+            TANGLED: F.exists(F.flatten("shape"), is_tangled),
         }
     )
-    return shapes.join(crossing, "shape_id", "left").withColumn("error", error).drop("crosses")
+    return shapes.withColumn("error", once(error))
 
 
 def rebuild_tangled(screened: DataFrame) -> DataFrame:
     """Rebuild the shapes that :func:`screen` found tangled and screen them again. Adds ``rebuilt``."""
-    marked = materialize(screened.withColumn("rebuilt", F.col("error").eqNullSafe(TANGLED)))
+    marks = {"rebuilt": F.col("error").eqNullSafe(TANGLED), "shape_id": F.monotonically_increasing_id()}
+    marked = materialize(screened.withColumns(marks))
     tangled = marked.where("rebuilt")
     nothing = F.array().cast(geometry.SHAPE)
     rebuilt = (
@@ -80,7 +93,7 @@ def rebuild_tangled(screened: DataFrame) -> DataFrame:
         .join(rebuild_shapes(tangled), "shape_id", "left")
         .withColumns({"shape": F.coalesce("shape", nothing), "repaired": F.lit(True)})
     )
-    return marked.where(~F.col("rebuilt")).unionByName(_with_errors(materialize(rebuilt)))
+    return marked.where(~F.col("rebuilt")).unionByName(_with_errors(rebuilt)).drop("shape_id")
 
 
 def to_districts(screened: DataFrame, *keep: str | Column) -> DataFrame:

@@ -8,6 +8,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kerbside.operators.rows import salted_lookup
 from kerbside.session import materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -23,7 +24,7 @@ def least_connected(links: DataFrame) -> DataFrame:
     """
     links = materialize(links.distinct())
     while not _is_settled(links):
-        links = materialize(_small_star(_large_star(links)))
+        links = materialize(_small_star(materialize(_large_star(links))))
     return links
 
 
@@ -41,14 +42,14 @@ def _least_neighbours(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Point every node's greater neighbours at its least one."""
     least = _least_neighbours(links).withColumnRenamed("node", "root")
-    return links.join(least, "root", "left").select("node", F.coalesce("least", "root").alias("root"))
+    return salted_lookup(links, least, ["root"], ["node"]).select("node", F.coalesce("least", "root").alias("root"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Point every node and its lesser neighbours at the least of them."""
     moved = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-    pointed = links.join(_least_neighbours(links), "node").select(moved.alias("node"), F.col("least").alias("root"))
-    return pointed.distinct()
+    compared = salted_lookup(links, _least_neighbours(links), ["node"], ["root"])
+    return compared.select(moved.alias("node"), F.col("least").alias("root")).distinct()
 
 
 def label_regions(cells: DataFrame, tile_width: int = TILE_WIDTH) -> DataFrame:

@@ -42,7 +42,7 @@ def missing_value() -> Column:
 
 
 def on_roads(roads: Sequence[str] = CITY_ROADS, exact: bool = False) -> Column:
-    """Whether a message is about one of the roads. Unless ``exact``, ``A-2`` also admits ``A-2 / B-23`` and ``A-27``."""
+    """Whether a message is about one of the roads. Unless ``exact``, ``A-2`` also admits ``A-27``."""
     return F.col("road").isin(*roads) if exact else contains_any(F.col("road"), roads)
 
 

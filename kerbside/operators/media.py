@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.functions.documents import once
+from kerbside.functions.evaluation import once
 from kerbside.functions.images import dimensions, image_header
 from kerbside.functions.numbers import size_kb
 from kerbside.functions.text import file_stem
@@ -55,7 +55,7 @@ def attach_images(rows: DataFrame, files: DataFrame, url: str, identity: Sequenc
     Only the files asked for are measured. ``identity`` names the columns that tell the rows apart.
     """
     stored = files.select(F.col("address").alias(url), "content")
-    return salted_lookup(rows, stored, url, identity, measure).withColumnRenamed("content", "image_binary")
+    return salted_lookup(rows, stored, [url], identity, measure).withColumnRenamed("content", "image_binary")
 
 
 def attach_measures(rows: DataFrame, files: DataFrame, url: str, identity: Sequence[str]) -> DataFrame:
@@ -66,7 +66,7 @@ def attach_measures(rows: DataFrame, files: DataFrame, url: str, identity: Seque
 def attach_bytes(rows: DataFrame, files: DataFrame, url: str, identity: Sequence[str]) -> DataFrame:
     """Add just ``image_binary``, to the rows that were chosen."""
     stored = files.select(F.col("address").alias(url), F.col("content").alias("image_binary"))
-    return salted_lookup(rows, stored, url, identity)
+    return salted_lookup(rows, stored, [url], identity)
 
 
 def not_downloaded() -> Column:
@@ -87,6 +87,6 @@ def sort_search_hits(hits: DataFrame, landed: DataFrame) -> DataFrame:
     """
     first_readable = F.min(F.when(image_fault().isNull(), F.col("payload_id"))).alias("landing_payload")
     open_names = only_new(hits.groupBy("file_name").agg(first_readable), landed, "file_name")
-    decided = salted_lookup(hits, open_names.withColumn("is_open", F.lit(True)), "file_name", ["payload_id"])
+    decided = salted_lookup(hits, open_names.withColumn("is_open", F.lit(True)), ["file_name"], ["payload_id"])
     in_time = F.isnull("landing_payload") | (F.col("payload_id") <= F.col("landing_payload"))
     return decided.where(F.col("is_open") & in_time).select(*hits.columns, image_fault().alias("error"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from kerbside.functions.times import utc_month
 from kerbside.operators.incidents import POINT_KEY, versions
-from kerbside.operators.rows import last_per_key
+from kerbside.operators.rows import last_per_key, narrowed_to
 
 _COORDINATE = "decimal(37, 14)"
 _CLUSTER = ["road", "cause"]
@@ -37,11 +37,8 @@ def latest_positions(batch: DataFrame) -> DataFrame:
 
 def moves(latest: DataFrame, earlier: DataFrame) -> DataFrame:
     """The positions that supersede all earlier ones, each with what it adds to its cluster's totals."""
-    known = (
-        earlier.join(latest.select(POINT_KEY), POINT_KEY, "left_semi")
-        .groupBy(POINT_KEY)
-        .agg(F.max(F.struct("arrival", "lat", "lon")).alias("was"))
-    )
+    last_known = F.max(F.struct("arrival", "lat", "lon")).alias("was")
+    known = narrowed_to(earlier, latest, POINT_KEY).groupBy(POINT_KEY).agg(last_known)
 
     def shift(axis: str) -> Column:
         return F.col(axis).try_cast(_COORDINATE) - F.zeroifnull(f"was.{axis}").try_cast(_COORDINATE)

@@ -20,7 +20,7 @@ def from_followed_accounts(posts: DataFrame, term_lists: DataFrame) -> DataFrame
 
 def attach_details(posts: DataFrame, details: DataFrame) -> DataFrame:
     """Add each post's author and counts, or nulls if its details never came."""
-    return salted_lookup(posts, details, "uri", ["payload_id"])
+    return salted_lookup(posts, details, ["uri"], ["payload_id"])
 
 
 def reject_duplicates(messages: DataFrame, landed: DataFrame) -> DataFrame:

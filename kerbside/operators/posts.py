@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.functions.documents import once
+from kerbside.functions.evaluation import once
 from kerbside.functions.text import base_name, clean_text, mark_words
 from kerbside.functions.times import utc_day
 from kerbside.operators.rows import all_present, first_per_key, top_k

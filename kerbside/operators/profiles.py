@@ -12,7 +12,7 @@ import json
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.functions.documents import once
+from kerbside.functions.evaluation import once
 from kerbside.functions.numbers import array_total
 from kerbside.operators.quality import MAX_PLAUSIBLE_COUNT
 from kerbside.operators.ridership import flow

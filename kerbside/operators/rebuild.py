@@ -10,10 +10,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbside.functions.documents import once
-from kerbside.functions.geometry import SHAPE, cross_product, ring_edges, vertex
+from kerbside.functions.crossings import meeting_edges
+from kerbside.functions.evaluation import once, using
+from kerbside.functions.geometry import SHAPE, consecutive_pairs, cross_product, vertex
 from kerbside.functions.outlines import assemble_polygons
-from kerbside.operators.rings import meeting_edges, span
 from kerbside.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -24,13 +24,13 @@ _SNAP_PLACES = 7
 
 def rebuild_shapes(shapes: DataFrame) -> DataFrame:
     """A valid ``shape`` for each tidy one, by distinct ``shape_id``. One that encloses nothing gives no row."""
-    edges = F.flatten(F.transform(F.flatten("shape"), ring_edges))
+    edges = F.flatten(F.transform(F.flatten("shape"), consecutive_pairs))
     outlines = shapes.select("shape_id", once(edges).alias("edges"))
     ends = outlines.select("shape_id", F.posexplode("edges").alias("number", "edge")).select(
         "shape_id", "number", "edge.start", F.explode(F.array("edge.start", "edge.end")).alias("point")
     )
     cuts = (
-        meeting_edges(outlines, ["shape_id"])
+        outlines.select("shape_id", F.inline(meeting_edges(F.col("edges"))))
         .withColumn("point", F.explode(_shared_points(F.col("a"), F.col("b"))))
         .withColumn("edge", F.explode(F.array("a", "b")))
         .select("shape_id", "edge.number", "edge.start", "point")
@@ -56,7 +56,8 @@ def rebuild_shapes(shapes: DataFrame) -> DataFrame:
 def _shared_points(a: Column, b: Column) -> Column:
     def ends_on(edge: Column, other: Column) -> Column:
         def lies_on(point: Column) -> Column:
-            within = point["x"].between(*span(other, "x")) & point["y"].between(*span(other, "y"))
+            within = point["x"].between(other["west"], other["east"])
+            within &= point["y"].between(other["south"], other["north"])
             return within & (cross_product(other["start"], other["end"], point) == 0)
 
         return F.filter(F.array(edge["start"], edge["end"]), lies_on)
@@ -67,9 +68,8 @@ def _shared_points(a: Column, b: Column) -> Column:
         return vertex(*(F.round(a["start"][c] + share * (a["end"][c] - a["start"][c]), _SNAP_PLACES) for c in "xy"))
 
     touching = F.concat(ends_on(a, b), ends_on(b, a))
-    return F.when(F.size(touching) > 0, touching).otherwise(
-        F.transform(F.array(F.try_divide(before, before - after)), crossing)
-    )
+    midway = using(F.try_divide(before, before - after), crossing)
+    return F.when(F.size(touching) > 0, touching).otherwise(F.array(midway))
 
 
 def _assemble(outlines: pa.Array) -> pa.Array:

@@ -15,7 +15,7 @@ from kerbside.functions.geometry import point_geojson, shape_geojson
 from kerbside.functions.numbers import parse_decimal
 from kerbside.functions.text import repair_mojibake
 from kerbside.functions.times import utc_day
-from kerbside.operators.rows import all_present, union_drifting
+from kerbside.operators.rows import all_present, salted_lookup, union_drifting
 from kerbside.operators.spatial import points_in_zones, points_near
 from kerbside.session import materialize
 
@@ -123,20 +123,34 @@ def air_near_incidents(air_days: DataFrame, points: DataFrame, radius_m: float =
             *station_day, "average_contaminant", F.col("longitud").alias("site_lon"), F.col("latitud").alias("site_lat")
         )
     )
-    # Stations that share a position search once, and the versions of an incident that stayed put are found once.
     place = ["day", "site_lon", "site_lat"]
-    spots = materialize(points.groupBy(utc_day(F.col("point_time")).alias("day"), "lon", "lat", "incident_id").count())
     nearby = (
-        points_near(sites.select(*place).distinct(), spots, ["day"], radius_m)
+        points_near(sites.select(*place).distinct(), _incident_spots(points), ["day"], radius_m)
         .groupBy(*place)
         .agg(
-            F.sum("count").alias("nearby_points"),
-            F.count_distinct("incident_id").alias("nearby_incidents"),
+            F.sum("points").alias("nearby_points"),
+            (F.sum("fixed_incidents") + F.count_distinct("moving_incident")).alias("nearby_incidents"),
             F.min("distance_m").alias("nearest_m"),
         )
     )
     return (
-        sites.join(nearby, place, "left")
+        salted_lookup(sites, nearby, place, station_day)
         .fillna(0, ["nearby_points", "nearby_incidents"])
         .select(*station_day, "average_contaminant", "nearby_points", "nearby_incidents", "nearest_m")
     )
+
+
+def _incident_spots(points: DataFrame) -> DataFrame:
+    """Points counted per day and position, so that a crowded position is measured from each station only once.
+
+    Only an incident that moved during the day could be counted twice, so only such a one keeps its id.
+    """
+    incident, position = ["day", "incident_id"], ["lon", "lat"]
+    stays = materialize(points.withColumn("day", utc_day(F.col("point_time"))).groupBy(*incident, *position).count())
+    moved = stays.groupBy(*incident).count().where(F.col("count") > 1)
+    moved = moved.select(*incident, F.col("incident_id").alias("moving_incident"))
+    return materialize(
+        salted_lookup(stays, moved, incident, position)
+        .groupBy("day", *position, "moving_incident")
+        .agg(F.sum("count").alias("points"), F.count_if(F.isnull("moving_incident")).alias("fixed_incidents"))
+    )

@@ -14,10 +14,11 @@ from kerbside.operators.sequences import id_block, with_previous
 CONGESTION_LEVELS = {"red": 1.3, "orange": 1.1}
 FREE_FLOWING = "green"
 
-LAST_STATE = "route_name string, poll_id bigint, congestion_level string, duration_in_traffic_sec bigint"
+LAST_STATE = "route_name string, congestion_level string, duration_in_traffic_sec bigint"
 LANDED, UNCHANGED, FAILED = "landed", "unchanged", "failed"
 
 _STATE = ["congestion_level", "duration_in_traffic_sec"]
+_BEFORE_ALL_POLLS = -(2**63)
 
 
 def congestion_level(ratio: Column) -> Column:
@@ -26,20 +27,23 @@ def congestion_level(ratio: Column) -> Column:
     return F.coalesce(*levels, F.when(ratio.isNotNull(), FREE_FLOWING))
 
 
-def last_states(polls: DataFrame) -> DataFrame:
-    """The state of each route in its last poll."""
-    return last_per_key(polls.select("route_name", "poll_id", *_STATE), ["route_name"], "poll_id")
+def last_states(polls: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    """The state of each route in its last poll, or its stored one if it was not polled."""
+    history = polls if stored is None else _after_stored(polls, stored)
+    return last_per_key(history.select("route_name", "poll_id", *_STATE), ["route_name"], "poll_id").drop("poll_id")
+
+
+def _after_stored(polls: DataFrame, stored: DataFrame) -> DataFrame:
+    return polls.unionByName(stored.withColumn("poll_id", F.lit(_BEFORE_ALL_POLLS)), allowMissingColumns=True)
 
 
 def _with_previous_state(polls: DataFrame, stored: DataFrame, counts: Column) -> DataFrame:
-    """Add ``previous``: the state in the route's last earlier poll that ``counts``, going back into stored states."""
+    """Add ``previous``: the state in the route's last earlier poll that ``counts``, or else its stored state."""
     poll_id = F.col("poll_id")
-    seeded = polls.withColumn("_counts", counts).unionByName(
-        stored.withColumns({"_counts": F.lit(True), "_stored": F.lit(True)}), allowMissingColumns=True
-    )
-    state = {"previous": F.when(F.col("_counts"), F.struct(*_STATE))}
-    compared = with_previous(seeded, ["route_name"], poll_id, id_block(poll_id), state)
-    return compared.where(F.isnull("_stored")).drop("_counts", "_stored")
+    is_stored = poll_id == _BEFORE_ALL_POLLS
+    state = {"previous": F.when(is_stored | counts, F.struct(*_STATE))}
+    compared = with_previous(_after_stored(polls, stored), ["route_name"], poll_id, id_block(poll_id), state)
+    return compared.where(~is_stored)
 
 
 def changes(polls: DataFrame, stored: DataFrame) -> DataFrame:

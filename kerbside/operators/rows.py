@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from kerbside.functions.numbers import percent
 
+MAX_BROADCAST_KEYS = 2_000_000
+
 _SALTS_PER_TASK = 8
 
 
@@ -48,12 +50,23 @@ def share_of_total(rows: DataFrame, value: str) -> Column:
     return percent(F.col(value), rows.select(F.sum(value)).scalar())
 
 
-def only_new(rows: DataFrame, known: DataFrame, key: str) -> DataFrame:
-    """The rows, unique by key, whose key is not among the known ones.
+def narrowed_to(
+    history: DataFrame, batch: DataFrame, keys: Sequence[str], max_keys: int = MAX_BROADCAST_KEYS
+) -> DataFrame:
+    """The rows of a history that match a batch by key, and possibly more.
 
-    The known keys are first narrowed to those on offer, so a small batch scans its history without shuffling it.
+    A small batch is broadcast as 8-byte hashes, so that the history is thinned out as it is scanned instead of being
+    shuffled. For a batch of more than ``max_keys`` rows, the history is returned whole.
     """
-    return rows.join(known.select(key).join(rows.select(key), key, "left_semi"), key, "left_anti").select(rows.columns)
+    if history.isEmpty() or batch.count() > max_keys:
+        return history
+    wanted = batch.select(F.xxhash64(*keys).alias("_wanted")).distinct()
+    return history.join(F.broadcast(wanted), F.xxhash64(*keys) == F.col("_wanted"), "left_semi")
+
+
+def only_new(rows: DataFrame, known: DataFrame, key: str) -> DataFrame:
+    """The rows, unique by key, whose key is not among the known ones."""
+    return rows.join(narrowed_to(known.select(key), rows, [key]), key, "left_anti").select(rows.columns)
 
 
 def with_salt(rows: DataFrame, identity: Sequence[str]) -> DataFrame:
@@ -64,7 +77,7 @@ def with_salt(rows: DataFrame, identity: Sequence[str]) -> DataFrame:
 def salted_lookup(
     rows: DataFrame,
     table: DataFrame,
-    key: str,
+    keys: Sequence[str],
     identity: Sequence[str],
     describe: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
@@ -74,8 +87,8 @@ def salted_lookup(
     is copied only for the salts that ask for it. ``describe`` may add costly columns to just the entries found.
     """
     salted = with_salt(rows, identity)
-    found = table.join(salted.select(key, "_salt").distinct(), key)
-    return salted.join(describe(found) if describe else found, [key, "_salt"], "left").drop("_salt")
+    found = table.join(salted.select(*keys, "_salt").distinct(), list(keys))
+    return salted.join(describe(found) if describe else found, [*keys, "_salt"], "left").drop("_salt")
 
 
 def shuffle_partitions(rows: DataFrame) -> int:

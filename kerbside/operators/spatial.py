@@ -7,15 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.functions.documents import once
 from kerbside.functions.earth import great_circle_m, is_position, to_cartesian
-from kerbside.functions.geometry import ring_edges
+from kerbside.functions.evaluation import once
+from kerbside.functions.geometry import consecutive_pairs
 from kerbside.operators.rows import with_salt
-from kerbside.session import materialize
 
 # On average an edge lies in at most three bands and two columns, which keeps an index of this many under 200 MB.
 MAX_BROADCAST_EDGES = 100_000
 
+_EDGES_PER_BAND = 4
 _CELL = ["_band", "_column"]
 
 
@@ -24,16 +24,16 @@ def points_in_zones(
 ) -> DataFrame:
     """Pair each point with every non-null ``label`` whose zones strictly contain it.
 
-    Zones have a ``shape`` of closed rings. A point on an edge or in a hole does not match. ``matches`` counts the
-    containing zones that share the label.
+    Zones have a ``shape`` of closed rings, and are read twice. A point on an edge or in a hole does not match.
+    ``matches`` counts the containing zones that share the label.
 
-    Zones are cut into bands of latitude about as high as an edge, so a point is tested against the few edges in its
+    Zones are cut into bands of latitude a few edges high, so a point is tested against the few edges in its
     band however detailed the zone is. Up to ``max_broadcast_edges`` the points are not shuffled at all.
     """
-    edges = materialize(_zone_edges(zones.where(F.isnotnull(label)), label))
+    edges = _zone_edges(zones.where(F.isnotnull(label)), label)
     extent = edges.agg(
         F.count("*").alias("edges"),
-        F.avg(F.col("y2") - F.col("y1")).alias("band_height"),
+        (_EDGES_PER_BAND * F.avg(F.col("y2") - F.col("y1"))).alias("band_height"),
         F.max(F.col("east") - F.col("west")).alias("column_width"),
     ).first()
     band_height, column_width = extent.band_height or 1.0, extent.column_width or 1.0
@@ -99,7 +99,7 @@ def _zone_edges(zones: DataFrame, label: str) -> DataFrame:
         .select(label, "zone", F.posexplode("shape").alias("polygon_no", "rings"))
         .select(label, F.struct("zone", "polygon_no").alias("polygon"), F.posexplode("rings").alias("ring_no", "ring"))
         .withColumns({"west": F.array_min("ring.x"), "east": F.array_max("ring.x")})
-        .select(*ring, F.inline(ring_edges(F.col("ring"))))
+        .select(*ring, F.inline(consecutive_pairs(F.col("ring"))))
         .select(*ring, low["x"].alias("x1"), low["y"].alias("y1"), high["x"].alias("x2"), high["y"].alias("y2"))
     )
 

@@ -35,9 +35,8 @@ class TermLists:
             .when(kind.isin(*_WHOLE_WORD_LISTS), mark_words(cleaned))
             .when(kind.isin(*_SINGLE_WORD_LISTS) & ~cleaned.rlike(r"(?U)\s"), mark_words(cleaned))
         )
-        self._terms = term_lists.select(
-            kind, cleaned.alias("term"), needle.alias("needle"), F.when(kind == "mute", F.lower("source")).alias("source")
-        ).where(F.isnotnull("needle"))
+        entry = {"term": cleaned, "needle": needle, "source": F.when(kind == "mute", F.lower("source"))}
+        self._terms = term_lists.withColumns(entry).select(kind, *_ENTRY).where(F.isnotnull("needle"))
         head = self._terms.head(max_inline + 1)
         self._inline = list(dict.fromkeys(head)) if len(head) <= max_inline else None
 

@@ -37,7 +37,9 @@ def notice_lifetimes(spark: SparkSession, input_dir: str, lake_dir: str | None =
 def feed_reject_summary(spark: SparkSession, input_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Count what the parser of each raw feed turns away, by reason, with the first and last delivery affected."""
     lake = Lake(spark, input_dir, lake_dir)
-    parsed = {feed: parse(lake.deliveries(table, feed)).select("payload_id", "error") for table, feed, parse in _PARSERS}
+    parsed = {
+        feed: parse(lake.deliveries(table, feed)).select("payload_id", "error") for table, feed, parse in _PARSERS
+    }
     _, rejected = split_rejects(union_tagged(parsed, "feed"))
     return rejected.groupBy("feed", "error").agg(
         F.count("*").alias("rejects"),
@@ -53,12 +55,10 @@ def post_failure_log(spark: SparkSession, input_dir: str, lake_dir: str | None =
     failures = lake.batch_table("audit/post_failures", post_intake.FAILURE)
     seen = lake.batch_table("control/seen_posts", "uri string")
     offered = lake.deliveries("social_payloads", "post_message")
-    with (
-        lake.new_load("post_failures", offered, "payload_id") as (deliveries, batch_id),
-        cached(social.parse_post_messages(deliveries).select("payload_id", "uri", "media", "error")) as parsed,
-    ):
-        seen.append(parsed, batch_id)
-        messages = post_intake.reject_duplicates(parsed, seen.before(batch_id))
-        media = post_intake.fetch_media(messages, lake.input("stored_files"))
-        failures.append(post_intake.failures(messages, media), batch_id)
+    for deliveries, batch_id in lake.new_load("post_failures", offered, "payload_id"):
+        with cached(social.parse_post_messages(deliveries).select("payload_id", "uri", "media", "error")) as parsed:
+            seen.append(parsed, batch_id)
+            messages = post_intake.reject_duplicates(parsed, seen.before(batch_id))
+            media = post_intake.fetch_media(messages, lake.input("stored_files"))
+            failures.append(post_intake.failures(messages, media), batch_id)
     return failures.read()

@@ -52,20 +52,18 @@ class FileFeed:
         landing = lake.batch_table(f"landing/{self.dataset}", self.schema, ["ingest_date"])
         quarantine = lake.batch_table(f"quarantine/{self.dataset}", self.reject_schema)
         started = time.monotonic()
-        with (
-            lake.new_load(self.dataset, self.offered(lake), self.key) as (files, batch_id),
-            cached(self.parse(files)) as rows,
-        ):
-            accepted, rejected = split_rejects(rows)
-            landing.append(accepted, batch_id)
-            facts = {
-                "dataset": F.lit(self.dataset),
-                "target": F.when(F.isnotnull("row_count"), landing.path),
-                "processing_duration_seconds": F.lit(time.monotonic() - started),
-            }
-            counts = accepted.groupBy(self.key).agg(F.count("*").alias("row_count"))
-            loads = files.join(counts, self.key, "left").withColumns(facts).fillna(0, ["file_size_bytes", "row_count"])
-            append_together(batch_id, (quarantine, rejected), (self.audit(lake), loads))
+        for files, batch_id in lake.new_load(self.dataset, self.offered(lake), self.key):
+            with cached(self.parse(files)) as rows:
+                accepted, rejected = split_rejects(rows)
+                landing.append(accepted, batch_id)
+                facts = {
+                    "dataset": F.lit(self.dataset),
+                    "target": F.when(F.isnotnull("row_count"), landing.path),
+                    "processing_duration_seconds": F.lit(time.monotonic() - started),
+                }
+                counts = accepted.groupBy(self.key).agg(F.count("*").alias("row_count"))
+                loads = files.join(counts, self.key, "left").withColumns(facts).fillna(0, ["file_size_bytes", "row_count"])
+                append_together(batch_id, (quarantine, rejected), (self.audit(lake), loads))
         return landing
 
 

@@ -29,13 +29,11 @@ def tweet_landing(spark: SparkSession, input_dir: str, lake_dir: str | None = No
     lake = Lake(spark, input_dir, lake_dir)
     tweets, stored = lake.asset_table("tweets", TWEET_RECORD), lake.input("stored_files")
     searches, identity = lake.deliveries("social_payloads", "tweet_search"), ["payload_id", "item_index"]
-    with (
-        lake.new_load("tweets", searches, "payload_id") as (answers, batch_id),
-        cached(social.parse_tweets(answers)) as parsed,
-    ):
-        accepted, rejected = split_rejects(parsed)
-        lake.batch_table("quarantine/tweets", schemas.REJECT).append(rejected, batch_id)
-        tweets.append(media.attach_images(accepted, stored, "image_url", identity), batch_id)
+    for answers, batch_id in lake.new_load("tweets", searches, "payload_id"):
+        with cached(social.parse_tweets(answers)) as parsed:
+            accepted, rejected = split_rejects(parsed)
+            lake.batch_table("quarantine/tweets", schemas.REJECT).append(rejected, batch_id)
+            tweets.append(media.attach_images(accepted, stored, "image_url", identity), batch_id)
     return tweets.records()
 
 
@@ -46,15 +44,15 @@ def search_image_landing(spark: SparkSession, input_dir: str, lake_dir: str | No
     failures = lake.batch_table("quarantine/search_images", SEARCH_FAILURE, file_format="json")
     runs = lake.batch_table("audit/runs/search_images", RUN_COUNTS, file_format="json")
     searches, identity = lake.deliveries("social_payloads", "image_search"), ["payload_id", "hit_index"]
-    with (
-        lake.new_load("search_images", searches, "payload_id") as (answers, batch_id),
-        cached(media.attach_measures(social.parse_image_hits(answers), stored, "url", identity)) as hits,
-        cached(media.sort_search_hits(hits, images.rows.before(batch_id))) as decided,
-    ):
-        accepted, failed = split_rejects(decided.withColumn("file_size_in_kb", F.round("image_size_kb", 4)))
-        counts = decided.agg(F.count_if(F.isnull("error")).alias("data_count"), F.count("error").alias("fail_count"))
-        runs.append(counts, batch_id)
-        append_together(batch_id, (failures, failed), (images, media.attach_bytes(accepted, stored, "url", identity)))
+    for answers, batch_id in lake.new_load("search_images", searches, "payload_id"):
+        with (
+            cached(media.attach_measures(social.parse_image_hits(answers), stored, "url", identity)) as hits,
+            cached(media.sort_search_hits(hits, images.rows.before(batch_id))) as decided,
+        ):
+            accepted, failed = split_rejects(decided.withColumn("file_size_in_kb", F.round("image_size_kb", 4)))
+            counts = decided.agg(F.count_if(F.isnull("error")).alias("data_count"), F.count("error").alias("fail_count"))
+            runs.append(counts, batch_id)
+            append_together(batch_id, (failures, failed), (images, media.attach_bytes(accepted, stored, "url", identity)))
     return images.records()
 
 

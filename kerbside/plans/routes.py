@@ -49,14 +49,15 @@ def _land_new_polls(lake: Lake) -> tuple[AssetTable, BatchTable]:
     observations, stored = lake.asset_table("route_observations", OBSERVATION), lake.input("stored_files")
     failures = lake.batch_table("quarantine/route_observations", FAILURE, file_format="json")
     runs = lake.batch_table("audit/runs/routes", f"run_at timestamp, {RUN_COUNTS}")
-    with (
-        lake.new_load("route_observations", lake.input("route_polls"), "poll_id") as (polls, batch_id),
-        cached(parse_route_polls(media.attach_measures(polls, stored, "map_url", ["poll_id"]))) as graded,
-        cached(routes.decide_outcomes(graded, routes.last_states(observations.rows.before(batch_id)))) as outcomes,
-    ):
-        runs.append(routes.run_summary(outcomes), batch_id)
-        failed = outcomes.where(F.col("outcome") == routes.FAILED)
-        landed = routes.describe_landed(outcomes.where(F.col("outcome") == routes.LANDED))
-        with_maps = media.attach_bytes(landed, stored, "map_url", ["poll_id"])
-        append_together(batch_id, (failures, failed), (observations, with_maps))
+    for polls, batch_id in lake.new_load("route_observations", lake.input("route_polls"), "poll_id"):
+        states = routes.last_states(observations.rows.before(batch_id))
+        with (
+            cached(parse_route_polls(media.attach_measures(polls, stored, "map_url", ["poll_id"]))) as graded,
+            cached(routes.decide_outcomes(graded, states)) as outcomes,
+        ):
+            runs.append(routes.run_summary(outcomes), batch_id)
+            failed = outcomes.where(F.col("outcome") == routes.FAILED)
+            landed = routes.describe_landed(outcomes.where(F.col("outcome") == routes.LANDED))
+            with_maps = media.attach_bytes(landed, stored, "map_url", ["poll_id"])
+            append_together(batch_id, (failures, failed), (observations, with_maps))
     return observations, runs

@@ -1,5 +1,6 @@
 WITH gaps AS (
-    SELECT *, epoch_us(received_at) - lag(epoch_us(received_at)) OVER (PARTITION BY id ORDER BY received_at, msg_id) AS gap
+    SELECT *,
+           epoch_us(received_at) - lag(epoch_us(received_at)) OVER (PARTITION BY id ORDER BY received_at, msg_id) AS gap
     FROM road_incidents
     WHERE id <> 0
 ), numbered AS (

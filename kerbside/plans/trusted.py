@@ -123,7 +123,7 @@ def trusted_incident_points(
     zone, landed = TrustedZone(lake), lake.input("road_incidents")
     offered = landed.where(utc_month(F.col("timestamp")) == month) if month else landed
     quarantine = lake.batch_table("quarantine/incident_points", schemas.REJECTED_INCIDENT)
-    with lake.new_load("incident_points", offered, "msg_id") as (messages, batch_id):
+    for messages, batch_id in lake.new_load("incident_points", offered, "msg_id"):
         _, incomplete = split_rejects(messages.withColumn("error", incidents.missing_value()))
         writes = [partial(zone.upsert_incident_points, messages), partial(quarantine.append, incomplete, batch_id)]
         concurrently(spark, writes)
@@ -134,7 +134,7 @@ def trusted_air_days(spark: SparkSession, input_dir: str, lake_dir: str | None =
     """Upsert one mean pollution level per station and day, revising the days for which new readings have come."""
     lake = Lake(spark, input_dir, lake_dir)
     zone = TrustedZone(lake)
-    with lake.new_load("air_days", lake.input("air_readings"), "reading_id") as (readings, batch_id):
+    for readings, batch_id in lake.new_load("air_days", lake.input("air_readings"), "reading_id"):
         zone.station_days.add(readings, batch_id)
     return zone.air_days()
 

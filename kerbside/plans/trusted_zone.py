@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from kerbside.functions.times import month_key, utc_month
 from kerbside.operators import air, boundaries, environment, incidents, posts, ridership
-from kerbside.operators.rows import first_per_key, in_partitions_of
+from kerbside.operators.rows import first_per_key, in_partitions_of, narrowed_to
 from kerbside.operators.snapshots import latest_snapshot
 from kerbside.schemas import column_names
 from kerbside.session import materialize
@@ -27,13 +27,13 @@ class StationDayStore:
         self.history = lake.batch_table(f"{name}_readings", f"{air.DISTINCT_READING}, year_month string", _BY_MONTH)
 
     def add(self, readings: DataFrame, batch_id: int) -> None:
-        """Work out anew, and upsert, just the station days that the readings belong to."""
+        """Work out anew, and upsert, the station days that the readings belong to."""
         month = month_key(F.col("day"))
         distinct = air.distinct_readings(readings, F.col("reading_id")).withColumn("year_month", month)
         known = self.history.batch(batch_id).replace(distinct)
         if batch_id > 0:
             earlier = self.history.before(batch_id).where(in_partitions_of(known, _BY_MONTH))
-            earlier = earlier.join(known.select(air.STATION_DAY_KEY), air.STATION_DAY_KEY, "left_semi")
+            earlier = narrowed_to(earlier, known, air.STATION_DAY_KEY)
             known = first_per_key(known.unionByName(earlier), ["content"], "arrival")
         days = air.station_days(known).withColumns({"batch_id": F.lit(batch_id), "year_month": month})
         self.table.upsert(days, air.STATION_DAY_KEY, "batch_id")

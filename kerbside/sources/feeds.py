@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.functions.documents import decode_json, json_array_objects, json_object, once, xml_root
+from kerbside.functions.documents import decode_json, json_array_objects, json_object, xml_root
+from kerbside.functions.evaluation import once, using
 from kerbside.functions.geometry import parse_lon_lat
 from kerbside.functions.numbers import parse_decimal, parse_integer, size_mb
 from kerbside.functions.text import slug
@@ -64,7 +65,7 @@ def _feature_members(body: Column, member_schema: str) -> Column:
     def or_none(collection: Column) -> Column:
         return F.when(collection.isNotNull(), F.coalesce(collection["gml:featureMember"], F.array().cast(members)))
 
-    return F.get(F.transform(F.array(root), or_none), 0)
+    return using(root, or_none)
 
 
 def explode_items(deliveries: DataFrame, items: Column) -> DataFrame:

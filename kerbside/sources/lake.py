@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
@@ -205,12 +204,11 @@ class Lake:
         """
         return self.table(f"control/state/{name}/{batch_id % 2}", schema)
 
-    @contextmanager
     def new_load(self, job: str, offered: DataFrame, key: str) -> Iterator[tuple[DataFrame, int]]:
-        """Give a batch job the offered rows that it has not loaded before, and a batch number to write them under.
+        """Yield the offered rows that a job has not loaded before, with a batch number to write them under.
 
-        The keys enter the job's ledger only when the block succeeds. A failed load is therefore offered the same
-        rows and number again, and overwrites whatever it left behind.
+        Nothing is yielded if nothing is new since the last load. The keys enter the job's ledger only when the
+        caller's loop body has succeeded, so a failed load is offered again and overwrites whatever it left behind.
         """
         ledger = self.batch_table(f"control/ledgers/{job}", f"{key} {dict(offered.dtypes)[key]}")
         batch_id = ledger.finished_batches()
@@ -219,6 +217,8 @@ class Lake:
             # Only keys are compared with the ledger. Ids rise with arrival, so the least new one skips old files.
             unknown = offered.select(key).join(ledger.before(batch_id), key, "left_anti")
             new_keys = self.table(f"control/pending/{job}").replace(unknown)
+            if new_keys.isEmpty():
+                return
             recent = offered.where(F.col(key) >= new_keys.select(F.min(key)).scalar())
             pending = recent.join(new_keys, key, "left_semi")
         yield pending, batch_id

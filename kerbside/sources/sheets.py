@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
-from kerbside.functions.documents import csv_fields, once, text_lines
+from kerbside.functions.documents import csv_fields, text_lines
+from kerbside.functions.evaluation import once
 from kerbside.functions.numbers import parse_decimals, parse_integer, parse_truncated
 from kerbside.functions.text import normalize_name, strip
 from kerbside.functions.times import parse_iso, utc_day

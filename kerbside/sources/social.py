@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.functions.documents import decode_json, encode_json, json_object, once
+from kerbside.functions.documents import decode_json, encode_json, json_object
+from kerbside.functions.evaluation import once
 from kerbside.functions.text import slug, uri_account
 from kerbside.functions.times import iso_second
 from kerbside.operators.rows import first_reason, last_per_key

@@ -14,7 +14,7 @@ from kerbside.operators.rows import split_rejects, union_drifting
 from kerbside.session import cached
 from kerbside.sources import feeds, social
 from kerbside.sources.lake import BatchTable, Lake
-from kerbside.streaming.runner import CATCH_UP, Handler, Intake, read_stream, run_stream, with_cached_batch
+from kerbside.streaming.runner import ALL_AT_ONCE, CATCH_UP, Handler, Intake, read_stream, run_stream, with_cached_batch
 
 BATCH_LOG = (
     "dataset string, logged_at timestamp, records_ingested bigint, errors bigint, processing_time_sec double, "
@@ -69,7 +69,7 @@ def notice_stream_landing(
 
 
 def post_stream_landing(
-    spark: SparkSession, input_dir: str, lake_dir: str | None = None, intake: Intake = CATCH_UP
+    spark: SparkSession, input_dir: str, lake_dir: str | None = None, intake: Intake = ALL_AT_ONCE
 ) -> DataFrame:
     """Land each post once, with a row for each of its images, and log the duplicates and the images that failed.
 

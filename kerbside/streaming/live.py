@@ -20,7 +20,7 @@ from kerbside.schemas import column_names
 from kerbside.session import cached
 from kerbside.sources import feeds
 from kerbside.sources.lake import Lake
-from kerbside.streaming.runner import CATCH_UP, Intake, read_stream, run_stream, with_cached_batch
+from kerbside.streaming.runner import ALL_AT_ONCE, CATCH_UP, Intake, read_stream, run_stream, with_cached_batch
 
 _BY_MONTH = ["year_month"]
 _VOLUME = ", ".join(f"{name} bigint" for name in audit.VOLUME)
@@ -68,7 +68,7 @@ def stream_air_days(
 
 
 def stream_route_changes(
-    spark: SparkSession, input_dir: str, lake_dir: str | None = None, intake: Intake = CATCH_UP
+    spark: SparkSession, input_dir: str, lake_dir: str | None = None, intake: Intake = ALL_AT_ONCE
 ) -> DataFrame:
     """Emit an event whenever a route's congestion level or traffic duration differs from its last."""
     lake = Lake(spark, input_dir, lake_dir)
@@ -78,17 +78,16 @@ def stream_route_changes(
     def emit(polls: DataFrame, batch_id: int) -> None:
         before = lake.state("routes", routes.LAST_STATE, batch_id - 1).read()
         changes = events.batch(batch_id).replace(routes.changes(polls, before))
-        after = routes.last_states(before.unionByName(changes, allowMissingColumns=True))
-        lake.state("routes", routes.LAST_STATE, batch_id).write(after)
+        lake.state("routes", routes.LAST_STATE, batch_id).write(routes.last_states(changes, before))
 
     graded = feeds.parse_route_polls(read_stream(lake, "route_polls", intake))
-    states = graded.where(F.isnull("error")).select("received_at", *column_names(routes.LAST_STATE))
+    states = graded.where(F.isnull("error")).select("poll_id", "received_at", *column_names(routes.LAST_STATE))
     run_stream(lake, "stream_route_changes", states, emit, intake)
     return events.read()
 
 
 def stream_post_categories(
-    spark: SparkSession, input_dir: str, lake_dir: str | None = None, intake: Intake = CATCH_UP
+    spark: SparkSession, input_dir: str, lake_dir: str | None = None, intake: Intake = ALL_AT_ONCE
 ) -> DataFrame:
     """Keep each account's daily counts of transport and other posts current, counting every post only once."""
     lake = Lake(spark, input_dir, lake_dir)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from kerbside import schemas
 from kerbside.functions.documents import decode_json, encode_json
 from kerbside.operators import post_intake
-from kerbside.operators.rows import split_rejects
+from kerbside.operators.rows import narrowed_to, split_rejects
 from kerbside.sources import feeds, social
 from kerbside.sources.lake import BatchTable, Lake
 from kerbside.streaming.runner import CATCH_UP, Intake, read_stream, run_stream, with_cached_batch
@@ -61,7 +61,7 @@ def post_feed_publish(
     @with_cached_batch
     def publish(batch: DataFrame, batch_id: int) -> None:
         answers = lake.deliveries("social_payloads", "post_thread")
-        asked_for = answers.join(batch.select(F.col("uri").alias("request")), "request", "left_semi")
+        asked_for = narrowed_to(answers, batch.select(F.col("uri").alias("request")), ["request"])
         posts = post_intake.attach_details(batch, social.parse_post_details(asked_for))
         _send(posts.withColumn("value", social.encode_post_message()), topic, batch_id, forward)
 

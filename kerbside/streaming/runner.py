@@ -39,7 +39,11 @@ class Intake:
     source: DataFrame | None = None
 
 
-CATCH_UP = Intake()
+# A long backlog is worked off in steps, so that a failure costs only the current one.
+CATCH_UP = Intake(bytes_per_batch=2**37)
+# For jobs whose result depends on the order of rows. A batch is put in order, but one batch follows another by the
+# age of its files, so their backlog should only be split if the files were written in order of arrival.
+ALL_AT_ONCE = Intake()
 
 
 def read_stream(lake: Lake, table: str, intake: Intake, *feeds: str) -> DataFrame:
