@@ -19,12 +19,12 @@ from kerbside.operators.rows import all_present, salted_lookup, union_drifting
 from kerbside.operators.spatial import points_in_zones, points_near
 from kerbside.session import materialize
 
-AIR_WEIGHT = 0.5
-INCIDENT_WEIGHT = 0.5
+# How much the pollution level and the incident count weigh in the risk index.
+WEIGHTS = (0.5, 0.5)
 DISTRICT_RISK = ["district_code", "district_name", "avg_aq", "total_incidents", "risk_index"]
 
 
-def risk_index(air: str, incidents: str, weights: tuple[float, float] = (AIR_WEIGHT, INCIDENT_WEIGHT)) -> Column:
+def risk_index(air: str, incidents: str, weights: tuple[float, float] = WEIGHTS) -> Column:
     """The weighted sum of a pollution level and an incident count, unscaled; a missing one counts as 0."""
     return (weights[0] * F.zeroifnull(air) + weights[1] * F.zeroifnull(incidents)).alias("risk_index")
 
@@ -41,7 +41,7 @@ def locate(air_days: DataFrame, clusters: DataFrame) -> DataFrame:
     return union_drifting([stations, clusters.select("lon", "lat", "incident_count")])
 
 
-def score_districts(districts: DataFrame, located: DataFrame) -> DataFrame:
+def score_districts(districts: DataFrame, located: DataFrame, weights: tuple[float, float] = WEIGHTS) -> DataFrame:
     """Add the risk columns to every district from what :func:`locate` found in it and in its namesakes."""
 
     def total(name: str) -> Column:
@@ -54,7 +54,7 @@ def score_districts(districts: DataFrame, located: DataFrame) -> DataFrame:
         "*",
         F.col("codi_ua").alias("district_code"),
         repair_mojibake(F.col("nom")).alias("district_name"),
-        risk_index("avg_aq", "total_incidents"),
+        risk_index("avg_aq", "total_incidents", weights),
     )
 
 

@@ -43,28 +43,34 @@ class FileFeed:
     schema: str
     reject_schema: str = schemas.REJECT
 
+    def landing(self, lake: Lake) -> BatchTable:
+        """The table of landed rows."""
+        return lake.batch_table(f"landing/{self.dataset}", self.schema, ["ingest_date"])
+
     def audit(self, lake: Lake) -> BatchTable:
         """The table of loaded files."""
         return lake.batch_table(f"audit/loads/{self.dataset}", LOAD_AUDIT)
 
     def load(self, lake: Lake) -> BatchTable:
         """Land the new files, and return the landing table."""
-        landing = lake.batch_table(f"landing/{self.dataset}", self.schema, ["ingest_date"])
-        quarantine = lake.batch_table(f"quarantine/{self.dataset}", self.reject_schema)
-        started = time.monotonic()
         for files, batch_id in lake.new_load(self.dataset, self.offered(lake), self.key):
-            with cached(self.parse(files)) as rows:
-                accepted, rejected = split_rejects(rows)
-                landing.append(accepted, batch_id)
-                facts = {
-                    "dataset": F.lit(self.dataset),
-                    "target": F.when(F.isnotnull("row_count"), landing.path),
-                    "processing_duration_seconds": F.lit(time.monotonic() - started),
-                }
-                counts = accepted.groupBy(self.key).agg(F.count("*").alias("row_count"))
-                loads = files.join(counts, self.key, "left").withColumns(facts).fillna(0, ["file_size_bytes", "row_count"])
-                append_together(batch_id, (quarantine, rejected), (self.audit(lake), loads))
-        return landing
+            self._land(lake, files, batch_id)
+        return self.landing(lake)
+
+    def _land(self, lake: Lake, files: DataFrame, batch_id: int) -> None:
+        landing, quarantine = self.landing(lake), lake.batch_table(f"quarantine/{self.dataset}", self.reject_schema)
+        started = time.monotonic()
+        with cached(self.parse(files)) as rows:
+            accepted, rejected = split_rejects(rows)
+            landing.append(accepted, batch_id)
+            facts = {
+                "dataset": F.lit(self.dataset),
+                "target": F.when(F.isnotnull("row_count"), landing.path),
+                "processing_duration_seconds": F.lit(time.monotonic() - started),
+            }
+            counts = accepted.groupBy(self.key).agg(F.count("*").alias("row_count"))
+            loads = files.join(counts, self.key, "left").withColumns(facts).fillna(0, ["file_size_bytes", "row_count"])
+            append_together(batch_id, (quarantine, rejected), (self.audit(lake), loads))
 
 
 def _delivered(feed: str, lake: Lake) -> DataFrame:

@@ -50,9 +50,13 @@ def search_image_landing(spark: SparkSession, input_dir: str, lake_dir: str | No
             cached(media.sort_search_hits(hits, images.rows.before(batch_id))) as decided,
         ):
             accepted, failed = split_rejects(decided.withColumn("file_size_in_kb", F.round("image_size_kb", 4)))
-            counts = decided.agg(F.count_if(F.isnull("error")).alias("data_count"), F.count("error").alias("fail_count"))
+            counts = decided.agg(
+                F.count_if(F.isnull("error")).alias("data_count"), F.count("error").alias("fail_count")
+            )
             runs.append(counts, batch_id)
-            append_together(batch_id, (failures, failed), (images, media.attach_bytes(accepted, stored, "url", identity)))
+            append_together(
+                batch_id, (failures, failed), (images, media.attach_bytes(accepted, stored, "url", identity))
+            )
     return images.records()
 
 

@@ -1,7 +1,9 @@
-"""Jobs that learn from the data. Models are saved under ``models`` and their scores under ``audit/models``."""
+"""Jobs that learn from the data. Every run saves a new model under ``models`` and its score under ``audit``."""
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,10 +52,10 @@ def learned_roadworks_flag(spark: SparkSession, input_dir: str, lake_dir: str |
 
 def _learn_and_score(lake: Lake, name: str, examples: DataFrame, learner: learning.Learner) -> DataFrame:
     """Fit and save a model, store what the saved copy predicts, and report how it does on the test rows."""
-    path = f"{lake.root}/models/{name}"
+    path = f"{lake.root}/models/{name}/{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
     with cached(examples):
-        learning.fit(examples, learner).write().overwrite().save(path)
+        learning.fit(examples, learner).save(path)
         predictions = learning.predict(examples, LogisticRegressionModel.load(path))
         stored = lake.table(f"exploitation/{name}_predictions").replace(predictions)
-    lake.report(f"models/{name}", learning.evaluate(stored))
+    lake.report(f"models/{name}", learning.evaluate(stored).withColumn("model_path", F.lit(path)))
     return stored

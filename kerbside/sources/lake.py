@@ -89,6 +89,7 @@ class Table:
 
     def _writer(self, rows: DataFrame, overwrite: str) -> DataFrameWriter:
         writer = self._conform(rows).write.format(self.file_format).partitionBy(*self.split_by).mode("overwrite")
+        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         return writer.options(partitionOverwriteMode=overwrite, **files.FORMAT_OPTIONS.get(self.file_format, {}))
 
 

@@ -131,7 +131,9 @@ def validity(boundaries):
 
 
 def attributes(row):
-    return {name: None if row[name] in ("None", "nan") else row[name] for name in ("codi_ua", "nom", "area", "perimetre")}
+    return {
+        name: None if row[name] in ("None", "nan") else row[name] for name in ("codi_ua", "nom", "area", "perimetre")
+    }
 
 
 def districts(boundaries):
@@ -139,8 +141,8 @@ def districts(boundaries):
         landed = read_wkt(row["geometry_wkt"], Fraction) or []
         shape = [[tidy(r) for r in polygon if len(set(r)) >= 3] for polygon in landed if len(set(polygon[0])) >= 3]
         if shape and not any(is_tangled(ring) for polygon in shape for ring in polygon):
-            converted = in_degrees(shape)
-            yield attributes(row) | counts(shape) | bounds(converted) | {"repaired": shape != landed, "shape": converted}
+            degrees = in_degrees(shape)
+            yield attributes(row) | counts(shape) | bounds(degrees) | {"repaired": shape != landed, "shape": degrees}
 
 
 def readable_name(name):
@@ -178,7 +180,9 @@ def archive_records(stored):
             continue
         encoding = "utf-8" if f"{stem}cpg" in archive.namelist() else "latin-1"
         header_size = int.from_bytes(dbf[8:10], "little")
-        widths = {dbf[at : at + 11].strip(b"\0").decode().lower(): dbf[at + 16] for at in range(32, header_size - 1, 32)}
+        widths = {
+            dbf[at : at + 11].strip(b"\0").decode().lower(): dbf[at + 16] for at in range(32, header_size - 1, 32)
+        }
         table = io.BytesIO(dbf[header_size:])
         for number, (offset, _) in enumerate(struct.iter_unpack(">ii", shx[100:]), start=1):
             table.read(1)

@@ -6,6 +6,7 @@ import math
 import os
 import struct
 from collections.abc import Iterable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
@@ -18,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from kerbside.cli import find_jobs
 from kerbside.schemas import INPUT_TABLES
 from kerbside.statements import statement
 
@@ -44,6 +46,13 @@ def collect(frame: DataFrame) -> list[dict]:
     return frame.toArrow().to_pylist()
 
 
+def run_jobs(spark: SparkSession, folder: str | Path, names: Iterable[str]) -> dict[str, Future]:
+    """The rows or the failure of each job. On small tables a job mostly waits, so several are run at a time."""
+    jobs = find_jobs()
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return {name: pool.submit(lambda job: collect(job(spark, str(folder))), jobs[name]) for name in names}
+
+
 def evaluate(spark: SparkSession, expression: Column, values: list, kind: str = "string") -> list:
     """An expression over the column ``value``, for each of the values in order."""
     frame = spark.createDataFrame(list(enumerate(values)), f"position int, value {kind}")
@@ -71,7 +80,9 @@ def _sort_key(row: dict) -> tuple:
     for _, value in sorted(row.items()):
         if isinstance(value, float):
             inexact.append(math.inf if math.isnan(value) else round(value, 6))
-        exact.append("" if isinstance(value, float) else repr(value.timestamp() if isinstance(value, datetime) else value))
+        exact.append(
+            "" if isinstance(value, float) else repr(value.timestamp() if isinstance(value, datetime) else value)
+        )
     return exact, inexact
 
 

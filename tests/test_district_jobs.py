@@ -112,7 +112,9 @@ def test_district_risk(spark, tables, lake_dir, zones):
 def test_risk_from_raw_feeds_is_repeatable(spark, tables, lake_dir, input_dir, zones):
     deliveries = read_rows(tables, "feed_payloads")
     deliver(input_dir, "road_incidents", (row | {"msg_id": n} for n, row in enumerate(feeds.incidents(deliveries))))
-    deliver(input_dir, "air_readings", (row | {"reading_id": n} for n, row in enumerate(feeds.air_readings(deliveries))))
+    deliver(
+        input_dir, "air_readings", (row | {"reading_id": n} for n, row in enumerate(feeds.air_readings(deliveries)))
+    )
     for _ in range(2):
         assert_same_rows(end_to_end.raw_feeds_to_district_risk(spark, tables, lake_dir), plain_risk(zones, input_dir))
 
@@ -153,7 +155,9 @@ def test_mobility_overview(spark, tables, zones):
 
 
 def test_map_features(spark, tables, lake_dir, zones):
-    expected = [("district", row["district_name"], None, None, None, row["risk_index"]) for row in plain_risk(zones, tables)]
+    expected = [
+        ("district", row["district_name"], None, None, None, row["risk_index"]) for row in plain_risk(zones, tables)
+    ]
     for row in run_statement(tables, "trusted_air_days"):
         figures = row["longitud"], row["latitud"], row["average_contaminant"]
         if None not in figures:
@@ -182,11 +186,14 @@ def test_map_features(spark, tables, lake_dir, zones):
 
 
 def test_structured_rules_and_scorecard(spark, tables, zones):
+    def is_implausible(count):
+        return count is not None and not 0 <= count <= 50_000
+
     counts, indicators = run_statement(tables, "trusted_passenger_volume"), run_statement(tables, "trusted_indicators")
     rules = [
         ("trusted_passenger_volume", counts, "codigo_estacion", "not_null", lambda value: value is None),
-        ("trusted_passenger_volume", counts, "viajeros_subidos", "between", lambda value: not 0 <= (value or 0) <= 50000),
-        ("trusted_passenger_volume", counts, "viajeros_bajados", "between", lambda value: not 0 <= (value or 0) <= 50000),
+        ("trusted_passenger_volume", counts, "viajeros_subidos", "between", is_implausible),
+        ("trusted_passenger_volume", counts, "viajeros_bajados", "between", is_implausible),
         ("trusted_indicators", indicators, "year", "not_null", lambda value: value is None),
         ("trusted_indicators", indicators, "year", "between", lambda value: not 2000 <= value <= 2030),
         ("trusted_boundaries", zones, "geometry_wkt", "not_null", lambda _: False),

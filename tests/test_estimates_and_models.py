@@ -75,8 +75,9 @@ def test_station_kinds_are_a_stable_grouping_that_beats_day_parts(spark, tables,
     flows = defaultdict(lambda: np.zeros(24))
     for row in run_statement(tables, "trusted_passenger_volume"):
         counts = row["viajeros_subidos"], row["viajeros_bajados"]
-        if all(count in range(50_001) for count in counts) and re.match(r"([01]\d|2[0-3]):", row["tramo_horario"] or ""):
-            flows[row["codigo_estacion"]][int(row["tramo_horario"][:2])] += sum(counts)
+        hour = re.match(r"([01]\d|2[0-3]):", row["tramo_horario"] or "")
+        if hour and all(count is not None and 0 <= count <= 50_000 for count in counts):
+            flows[row["codigo_estacion"]][int(hour[1])] += sum(counts)
 
     stations = models.station_profile_clusters(spark, tables, lake_dir).toPandas()
 
@@ -89,7 +90,9 @@ def test_station_kinds_are_a_stable_grouping_that_beats_day_parts(spark, tables,
     assert np.allclose(stations.distance, distances[stations.index, stations.cluster])
     assert (distances.argmin(axis=1) == stations.cluster).mean() >= 0.99
     parts = np.digitize(stations.busiest_hour, [11, 16, 20])
-    spread_by_part = sum(((shares[parts == part] - shares[parts == part].mean(axis=0)) ** 2).sum() for part in set(parts))
+    spread_by_part = sum(
+        ((shares[parts == part] - shares[parts == part].mean(axis=0)) ** 2).sum() for part in set(parts)
+    )
     assert (stations.distance**2).sum() <= spread_by_part + 1e-12
     stored = spark.read.parquet(f"{lake_dir}/exploitation/station_kinds").orderBy("cluster").collect()
     assert np.allclose([row.mean_profile for row in stored], means)
@@ -128,7 +131,9 @@ def test_tone_model_on_later_posts(spark, data_root, lake_dir, scale, least_accu
 def test_tone_model_learns_nothing_from_test_posts(spark, input_dir, early_label):
     post = {"timestamp": "", "source": "s"}
     early = [post | {"received_at": utc(2025, 4, 1), "text": "tren", "hand_label": early_label}] * 5
-    late = [post | {"received_at": utc(2025, 5, 1), "text": text, "hand_label": "POSITIVE"} for text in ("nou", "NOU", "")]
+    late = [
+        post | {"received_at": utc(2025, 5, 1), "text": text, "hand_label": "POSITIVE"} for text in ("nou", "NOU", "")
+    ]
     deliver(input_dir, "posts", (row | {"row_id": n, "uri": str(n)} for n, row in enumerate(early + late * 5)))
     scored = models.learned_post_sentiment(spark, str(input_dir)).where("data_split = 'test'")
     (probability,) = {row.positive_probability for row in scored.collect()}
@@ -148,7 +153,8 @@ def test_roadworks_model_on_later_incidents(spark, data_root, lake_dir, scale):
     works, others = (test.probability[test.is_maintenance == label].to_numpy() for label in (1, 0))
     area = (np.sign(works[:, None] - others[None]).mean() + 1) / 2
     assert area >= 0.87
-    assert spark.read.parquet(f"{lake_dir}/audit/models/roadworks").first().area_under_roc == pytest.approx(area, abs=0.01)
+    report = spark.read.parquet(f"{lake_dir}/audit/models/roadworks").first()
+    assert report.area_under_roc == pytest.approx(area, abs=0.01)
 
 
 def test_roadworks_model_cannot_see_the_cause(spark, input_dir):

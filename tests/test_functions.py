@@ -20,15 +20,23 @@ def check(spark, function, cases, kind="string"):
 
 
 def test_only_plain_notation_is_a_number(spark):
-    bad = dict.fromkeys([None, "", " ", "NaN", "Infinity", "1e3", "12,5", ".5", "5.", "1d", "1\n", "\t1", "١", "9" * 400])
+    bad = dict.fromkeys(
+        [None, "", " ", "NaN", "Infinity", "1e3", "12,5", ".5", "5.", "1d", "1\n", "\t1", "١", "9" * 400]
+    )
     check(spark, numbers.parse_decimal, {" -1 ": -1.0, "+2.50": 2.5, "007": 7.0} | bad)
     check(spark, numbers.parse_integer, {" +7 ": 7, "-0": 0, "7.0": None, str(2**63): None} | bad)
-    check(spark, numbers.parse_truncated, {"2019.9": 2019, " 2019 ": 2019, "-1.5": -1, "2019 (*)": None, "3000000000": None})
+    years = {"2019.9": 2019, " 2019 ": 2019, "-1.5": -1, "2019 (*)": None, "3000000000": None}
+    check(spark, numbers.parse_truncated, years)
+    arrays = [["1", odd, " 2.5"] for odd in [*bad, "3;4"]]
+    parsed = evaluate(spark, numbers.parse_decimals(F.col("value")), arrays, "array<string>")
+    assert parsed == [[1.0, None, 2.5]] * len(arrays)
 
 
 def test_sizes_and_changes(spark):
     check(spark, numbers.size_mb, {0: None, None: None, 1: 0.0, 131072: 0.13}, "bigint")
-    check(spark, lambda previous: numbers.percent_change(F.lit(5), previous), {10: -50.0, 0: None, None: None}, "bigint")
+    check(
+        spark, lambda previous: numbers.percent_change(F.lit(5), previous), {10: -50.0, 0: None, None: None}, "bigint"
+    )
 
 
 @pytest.mark.parametrize("zone", ["UTC", "America/New_York", "Asia/Kathmandu"])
@@ -54,7 +62,9 @@ def test_times_do_not_depend_on_the_session_zone(spark, zone):
 
 
 @settings(max_examples=5, deadline=None, database=None)
-@given(strategies.lists(strategies.lists(strategies.sampled_from([*"aÈ_9₂-🚇 \n\xa0\u0301|", "http", "HTTP"])), min_size=50))
+@given(
+    strategies.lists(strategies.lists(strategies.sampled_from([*"aÈ_9₂-🚇 \n\xa0\u0301|", "http", "HTTP"])), min_size=50)
+)
 def test_cleaning_agrees_with_a_unicode_regex_engine(spark, pieces):
     texts = ["".join(parts) for parts in pieces]
     expected = [regex.sub(r"[^\p{L}\p{N}_\s]", "", regex.sub(r"http\S+", "", raw.lower())) for raw in texts]
@@ -70,16 +80,22 @@ def test_names_and_labels(spark):
 
 
 def test_json_must_be_one_whole_value_of_the_right_kind(spark):
-    broken = [None, "", "<html>", '{"a":1', '{"a":1} x', '{"a":1}}', "{'a':1}", '{"b":tru,"a":1}', '[{"a":1}]', '{"a":NaN}']
+    broken = [
+        None, "", "<html>", '{"a":1', '{"a":1} x', '{"a":1}}', "{'a':1}", '{"b":tru,"a":1}', '[{"a":1}]', '{"a":NaN}'
+    ]
     sound = {' {"a":1,"z":[]} ': {"a": 1}, '{"a":"one"}': {"a": None}, "{}": {"a": None}, '{"a":1,"a":2}': {"a": 2}}
     check(spark, lambda value: documents.json_object(value, "a int"), sound | dict.fromkeys(broken))
-    arrays = {"[]": [], '[{"a": "{"}, 1, null, "{}", [{}]]': ['{"a":"{"}', None, None, None, None], "{}": None, "[{},]": None}
+    arrays = {
+        "[]": [], '[{"a": "{"}, 1, null, "{}", [{}]]': ['{"a":"{"}', None, None, None, None], "{}": None, "[{},]": None
+    }
     check(spark, documents.json_array_objects, arrays)
 
 
 def test_xml_must_be_whole_and_have_the_right_root(spark):
     broken = [None, "", "<html><a>1</a></html>", "<r><a>1</a>", "<r><a>1</a></r>x", "<r/><r/>", "<r><a>&</a></r>"]
-    sound = {'\ufeff<?xml version="1.0"?>\n<!-- note --><r><a> x &amp; y </a></r>\n': {"a": "x & y"}, "<r/>": {"a": None}}
+    sound = {
+        '\ufeff<?xml version="1.0"?>\n<!-- note --><r><a> x &amp; y </a></r>\n': {"a": "x & y"}, "<r/>": {"a": None}
+    }
     check(spark, lambda value: documents.xml_root(value, "r", "a string"), sound | dict.fromkeys(broken))
 
 
@@ -119,7 +135,9 @@ def test_positions(spark):
 def test_wkt_survives_reading_and_writing(spark):
     multi = "MULTIPOLYGON (((0.0 0.0, 4.0 0.0, 0.0 4.0), (1.0 1.0)), ((0.1 -1.0E-9, 1.2E7 5.0)))"
     long = "POLYGON ((" + ", ".join(f"{x}.5 1.0" for x in range(30_000)) + "))"
-    bad = [None, "", "None", "POLYGON EMPTY", "POINT (1 2)", "POLYGON ((0 0, 1 1)", "POLYGON ((0 0, 1))", "POLYGON (())"]
+    bad = [
+        None, "", "None", "POLYGON EMPTY", "POINT (1 2)", "POLYGON ((0 0, 1 1)", "POLYGON ((0 0, 1))", "POLYGON (())"
+    ]
     cases = {multi: multi, long: long, " polygon( (0  0,\n+1. .5 ) ) ": "POLYGON ((0.0 0.0, 1.0 0.5))"}
     check(spark, lambda value: geometry.to_wkt(geometry.parse_wkt(value)), cases | dict.fromkeys(bad))
 

@@ -8,13 +8,10 @@ from pathlib import Path
 
 import pytest
 
-from kerbside import cli
-from kerbside.operators.snapshots import NoSnapshotError
 from kerbside.plans import feed_history, file_loads, images, routes
-from kerbside.schemas import INPUT_TABLES
 from kerbside.streaming import landing, live, publishing
 from tests.plain import feeds, social
-from tests.support import assert_same_rows, collect, deliver, jpeg, png, read_rows, run_statement, utc
+from tests.support import assert_same_rows, deliver, jpeg, png, read_rows, run_statement, utc
 
 BROKEN = [None, "", "<html><body>502</body></html>", '[{"a": 1', '{"a": 1} trailing', "7", "null"]
 HEADER = "codigo_estacion;nombre_estacion;tramo_horario;viajeros_subidos;viajeros_bajados"
@@ -41,13 +38,15 @@ FEEDS = {
     "passenger_csv": [
         HEADER,
         f"{HEADER};codigo estacion\n1;a;s;1;1;1",
-        f'\ufeff{HEADER};Update;FECHA\r\n\r\n +1 ;" a;""b""";;"";-1;;2025-03-01\r\n2;a;s;1;1;;\r\n;;;;;;\n3;a;s;x;1;no;no',
+        f'\ufeff{HEADER};Update;FECHA\r\n\r\n +1 ;" a;""b""";;"";-1;;2025-03-01\r\n'
+        + "2;a;s;1;1;;\r\n;;;;;;\n3;a;s;x;1;no;no",
         f"{HEADER}\n1;a;s;1\n1;a;s;1;1;1\n1;a;s; ;1\n1;a;s;1.0;1\n{2**63};a;s;1;1\n \n{2**63 - 1};a;s;1;1\n",
     ],
     "indicator_csv": ["año;GWh total\n2019;1", "GWh total; Año ;x\n1.5; 2019.9 \n7,5;2020;1;2\n2\n3;Total\nNaN;2021"],
     "incident_gml": [
         gml(),
-        gml(feature(), "", feature(cap_a="", causa=" a &amp; <![CDATA[<b>]]> "), feature(nivell=""), feature(tipus="2.0")),
+        gml(feature(), "", feature(cap_a="", causa=" a &amp; <![CDATA[<b>]]> ")),
+        gml(feature(nivell=""), feature(), feature(tipus="2.0")),
         gml(feature(identificador="-4", data="2025-03-01T00:00:00.25+01:00", other="<x>1</x>")),
         gml(feature())[:-3],
     ],
@@ -109,13 +108,17 @@ def folder(spark, tmp_path_factory):
     for table, bodies in (("feed_payloads", FEEDS), ("social_payloads", SOCIAL)):
         sent = [(feed, body) for feed in bodies for body in bodies[feed] + BROKEN]
         rows = [
-            {"payload_id": 3 * n, "received_at": utc(2025, 3, 1 + n % 3, 23, 59, 59, 9), "feed": feed, "request": "a b/c"}
-            | {"body": json.dumps(body) if isinstance(body, list | dict) else body}
+            {"payload_id": 3 * n, "received_at": utc(2025, 3, 1 + n % 3, 23, 59, 59, 9), "feed": feed}
+            | {"request": "a b/c", "body": json.dumps(body) if isinstance(body, list | dict) else body}
             for n, (feed, body) in enumerate(sent)
         ]
         deliver(folder, table, rows)
-    deliver(folder, "stored_files", ({"address": name, "kind": "download", "content": data} for name, data in FILES.items()))
-    deliver(folder, "term_lists", ({"list_name": "account", "term": "did:a", "source": name} for name in (None, "z", "b")))
+    deliver(
+        folder, "stored_files", ({"address": name, "kind": "download", "content": data} for name, data in FILES.items())
+    )
+    deliver(
+        folder, "term_lists", ({"list_name": "account", "term": "did:a", "source": name} for name in (None, "z", "b"))
+    )
     return str(folder)
 
 
@@ -195,16 +198,20 @@ def test_a_route_lands_when_it_changes_and_has_a_map(spark, input_dir, folder):
         leg = {"duration": {"value": plain}, "duration_in_traffic": {"value": traffic}}
         return json.dumps({"status": "OK", "routes": [{"legs": [leg, {}]}, {}]})
 
-    sound = [(1100, "a.png"), (1100, "gone"), (1101, "page"), (1100, "a.png"), (1300, "b.jpg"), (1301, "a.png"), (None, "5")]
+    sound = [
+        (1100, "a.png"), (1100, "gone"), (1101, "page"), (1100, "a.png"), (1300, "b.jpg"), (1301, "a.png"), (None, "5")
+    ]
     sent = [(answer(traffic), url) for traffic, url in sound]
     sent += [(body, "a.png") for body in [*BROKEN, answer(5, 0), "{}", '{"status":"OK"}', '{"status":"NOT_FOUND"}']]
     common = {"received_at": utc(2025, 3, 1), "run_at": utc(2025, 3, 1), "route_index": 7, "ruta": "a b/c"}
-    deliver(input_dir, "route_polls", (common | {"poll_id": n, "response": a, "map_url": u} for n, (a, u) in enumerate(sent)))
+    polls = [common | {"poll_id": n, "response": body, "map_url": url} for n, (body, url) in enumerate(sent)]
+    deliver(input_dir, "route_polls", polls)
     (input_dir / "stored_files.parquet").symlink_to(Path(folder, "stored_files.parquet"))
 
     landed = routes.route_congestion_landing(spark, str(input_dir))
 
-    assert dict(landed.select("poll_id", "congestion_level").collect()) == {0: "green", 4: "orange", 5: "red", 6: "green"}
+    levels = dict(landed.select("poll_id", "congestion_level").collect())
+    assert levels == {0: "green", 4: "orange", 5: "red", 6: "green"}
     assert landed.first().file_name == "07_a_b_c_route.png"
     assert routes.route_run_manifest(spark, str(input_dir)).first()[1:5] == (18, 4, 2, 12)
     expected = run_statement(input_dir, "route_congestion_levels")
@@ -232,51 +239,8 @@ def test_archives_that_cannot_be_read_load_nothing(spark, input_dir, lake_dir):
 
     landed = file_loads.boundary_archive_landing(spark, str(input_dir), lake_dir)
 
-    expected = [("latin", 1, None, "Ã§", 4), ("latin", 2, None, None, 0), ("utf", 1, None, "ç", 4), ("utf", 2, None, None, 0)]
+    expected = [
+        ("latin", 1, None, "Ã§", 4), ("latin", 2, None, None, 0), ("utf", 1, None, "ç", 4), ("utf", 2, None, None, 0)
+    ]
     assert sorted(landed.select("address", "record_no", "codi_ua", "nom", "vertices").collect()) == expected
     assert spark.read.parquet(f"{lake_dir}/quarantine/admin_boundaries").count() == len(unreadable)
-
-
-NEED_A_SNAPSHOT = {
-    "all_zones_run",
-    "raw_feeds_to_district_risk",
-    "trusted_boundaries",
-    "trusted_indicators",
-    "trusted_passenger_volume",
-    "trusted_zone_refresh",
-}
-ROWS_FROM_NOTHING = {
-    "empty_column_pruning": 11,
-    "incident_quality_report": 7,
-    "kpi_summary": 1,
-    "post_category_counts": 3,
-    "post_cleaning_funnel": 1,
-    "post_quality_report": 7,
-    "quality_scorecard": 6,
-    "structured_quality_report": 8,
-    "trusted_table_health": 6,
-}
-
-
-@pytest.fixture(scope="module")
-def empty_tables(spark, tmp_path_factory):
-    folder = tmp_path_factory.mktemp("empty")
-    for table in INPUT_TABLES:
-        deliver(folder, table, [])
-    return str(folder)
-
-
-@pytest.mark.parametrize("name", sorted(set(cli.find_jobs()) - {"pretrained_sentiment_scoring"}))
-def test_empty_tables(spark, empty_tables, name):
-    job = cli.find_jobs()[name]
-    if name in NEED_A_SNAPSHOT:
-        with pytest.raises(NoSnapshotError):
-            job(spark, empty_tables)
-    else:
-        assert len(collect(job(spark, empty_tables))) == ROWS_FROM_NOTHING.get(name, 0)
-
-
-def test_the_summary_of_nothing(spark, empty_tables):
-    (summary,) = collect(cli.find_jobs()["kpi_summary"](spark, empty_tables))
-    filled = {"total_stations": 0, "districts_with_stations": 0, "busiest_district": "N/A", "busiest_district_flow": 0}
-    assert {name: value for name, value in summary.items() if value is not None} == filled

@@ -42,15 +42,21 @@ def terms(spark, request):
 
 
 def as_posts(spark, texts, source="news"):
-    return spark.createDataFrame([(str(n), text, source) for n, text in enumerate(texts)], "uri string, text string, source string")
+    return spark.createDataFrame(
+        [(str(n), text, source) for n, text in enumerate(texts)], "uri string, text string, source string"
+    )
 
 
 def test_a_transport_post_has_a_topic_and_a_place_and_no_exclusion(spark, terms):
     transport = ["Metro a Sants!", "sants\xa0night bus\n", "#metro portllumet", "x " * 5_000 + "metro sants"]
-    other = ["metro sants espanya", "metropolis sants", "night  bus sants", "🚇 sants", "metro http://x/ sants.y", "", None]
+    other = [
+        "metro sants espanya", "metropolis sants", "night  bus sants", "🚇 sants", "metro http://x/ sants.y", "", None
+    ]
     classified = posts.classify(as_posts(spark, transport + other), terms).select("text", "category")
     assert dict(classified.collect()) == dict.fromkeys(transport, "Transport") | dict.fromkeys(other, "Other")
-    lenient = posts.classify(as_posts(spark, ["metro sants espanya", "metro sants pan"]), terms, whole_word_exclusions=True)
+    lenient = posts.classify(
+        as_posts(spark, ["metro sants espanya", "metro sants pan"]), terms, whole_word_exclusions=True
+    )
     assert [row.category for row in lenient.orderBy("uri").collect()] == ["Transport", "Other"]
 
 
@@ -58,18 +64,23 @@ def test_every_occurrence_scores_and_muted_posts_drop_out(spark, terms):
     texts = ["metro sants ràpid ràpid late", "metro sants late late lately very good", "metro sants win (2) TICKETS"]
     for source, scores in (("a.shop.example", [1, -2]), ("news", [1, -2, 0])):
         scored = sentiment.transport_sentiment(as_posts(spark, texts, source), terms).orderBy("uri").collect()
-        assert [(row.score, row.sentiment) for row in scored] == [(n, "NEGATIVE" if n < 0 else "POSITIVE") for n in scores]
+        assert [row.score for row in scored] == scores
+        assert [row.sentiment for row in scored] == ["NEGATIVE" if score < 0 else "POSITIVE" for score in scores]
 
 
 def test_long_word_lists_give_the_same_result(spark, tables):
     lake = Lake(spark, tables)
-    scored = sentiment.transport_sentiment(posts.clean_posts(lake.input("posts")), TermLists(lake.input("term_lists"), 0))
+    scored = sentiment.transport_sentiment(
+        posts.clean_posts(lake.input("posts")), TermLists(lake.input("term_lists"), 0)
+    )
     expected = run_statement(tables, "transport_sentiment_export")
     assert_same_rows(scored.select(list(expected[0])), expected)
 
 
 def test_the_export_reads_back_unchanged(spark, input_dir, lake_dir):
-    texts = ['metro sants "glòries", 🚇', "\tmetro sants\r\nline\nline\r", 'metro sants \\" \\', "metro;sants metro sants"]
+    texts = [
+        'metro sants "glòries", 🚇', "\tmetro sants\r\nline\nline\r", 'metro sants \\" \\', "metro;sants metro sants"
+    ]
     rows = [{"timestamp": "", "text": text, "source": " #a ", "sentiment": "custom"} for text in texts]
     deliver(input_dir, "posts", (row | {"row_id": n, "uri": str(n)} for n, row in enumerate(rows)))
     deliver(input_dir, "term_lists", (dict(zip(("list_name", "term", "source"), term)) for term in TERMS))
@@ -99,15 +110,17 @@ def test_a_model_reads_long_texts_to_the_end(spark, tmp_path, max_broadcast_byte
     scored = scorer(as_posts(spark, expected).coalesce(1)).select("text", "score", "sentiment")
 
     labels = ["POSITIVE", "NEGATIVE", "POSITIVE", None, "NEGATIVE"]
-    rows = [{"text": text, "score": score, "sentiment": label} for (text, score), label in zip(expected.items(), labels)]
+    rows = [
+        {"text": text, "score": score, "sentiment": label} for (text, score), label in zip(expected.items(), labels)
+    ]
     assert_same_rows(scored, rows)
 
 
 def test_images_are_filed_unchanged_under_their_categories(spark, tables, lake_dir):
     classified = run_statement(tables, "classified_posts")
     uses = Counter((row["image_path"].split("/")[-1], row["category"]) for row in classified if row["image_path"])
-    stored = read_rows(tables, "stored_files")
-    contents = {row["address"]: row["content"] for row in stored if row["kind"] == "post_image" and row["address"].endswith(".jpg")}
+    stored = [row for row in read_rows(tables, "stored_files") if row["kind"] == "post_image"]
+    contents = {row["address"]: row["content"] for row in stored if row["address"].endswith(".jpg")}
     expected = []
     for address, content in contents.items():
         name = address.split("/")[-1]
@@ -118,7 +131,9 @@ def test_images_are_filed_unchanged_under_their_categories(spark, tables, lake_d
 
     assert_same_rows(social.post_image_filing(spark, tables, lake_dir), expected)
 
-    assert dict(spark.read.parquet(f"{lake_dir}/trusted/post_images").select("address", "content").collect()) == contents
+    assert dict(
+        spark.read.parquet(f"{lake_dir}/trusted/post_images").select("address", "content").collect()
+    ) == contents
     filed = collect(spark.read.parquet(f"{lake_dir}/exploitation/post_images"))
     assert len(filed) == sum(row["post_count"] > 0 for row in expected)
     assert all(row["content"] == contents[row["address"]] and uses[row["file_name"], row["category"]] for row in filed)

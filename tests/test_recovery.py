@@ -43,7 +43,9 @@ def thirds(source, folder, table):
         if other != table:
             (folder / f"{other}.parquet").symlink_to(f"{source}/{other}.parquet")
     # Post details are asked for before a post is published, so they are all there from the start.
-    rows = sorted(read_rows(source, table), key=lambda row: (row.get("feed") != "post_thread", next(iter(row.values()))))
+    rows = sorted(
+        read_rows(source, table), key=lambda row: (row.get("feed") != "post_thread", next(iter(row.values())))
+    )
     if table == "stored_files":
         rows = [row for row in rows if row["kind"] == "archive"]
     size = len(rows) // 3 + 1
@@ -179,7 +181,9 @@ def test_missing_and_empty_trusted_tables(spark, input_dir, lake_dir, caplog):
 
 def test_reports_read_what_was_published(spark, small_tables, input_dir, lake_dir):
     trusted.trusted_passenger_volume(spark, small_tables, lake_dir)
-    assert_same_rows(rail.top_stations(spark, str(input_dir), lake_dir), collect(rail.top_stations(spark, small_tables)))
+    assert_same_rows(
+        rail.top_stations(spark, str(input_dir), lake_dir), collect(rail.top_stations(spark, small_tables))
+    )
 
 
 def test_a_stopped_run_of_all_zones_resumes_where_it_was(spark, small_tables, lake_dir):
@@ -190,7 +194,9 @@ def test_a_stopped_run_of_all_zones_resumes_where_it_was(spark, small_tables, la
 
     resumed = collect(zones.all_zones_run(spark, small_tables, lake_dir))
 
-    assert len(finished) == 15 and set(finished) < set(spark.read.parquet(f"{lake_dir}/audit/jobs/0/*/succeeded").collect())
+    assert len(finished) == 15 and set(finished) < set(
+        spark.read.parquet(f"{lake_dir}/audit/jobs/0/*/succeeded").collect()
+    )
     alone = [
         {"job": job.__name__, "zone": zone, "row_count": job(spark, small_tables).count()}
         for zone, jobs in zones.ZONES.items()

@@ -35,7 +35,9 @@ def test_looking_back_in_blocks_equals_one_window(skewed, block_size):
         }
     ).withColumn("filled", F.last("filled", ignorenulls=True).over(in_order))
 
-    looked = sequences.with_previous(skewed, ["key"], row_id, block, {"filled": F.col("value"), "row": F.struct("value")})
+    looked = sequences.with_previous(
+        skewed, ["key"], row_id, block, {"filled": F.col("value"), "row": F.struct("value")}
+    )
 
     assert_same_rows(sequences.with_position(looked, ["key"], row_id, block, "position"), collect(expected))
 
@@ -50,7 +52,7 @@ def test_salted_lookup_equals_a_left_join_and_spreads_the_hot_key(spark, skewed)
     table = spark.createDataFrame([("hot", 1), ("a", 2), ("unused", 3)], "key string, found int")
     shuffled = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
     with settings(spark, shuffled):
-        joined = rows.salted_lookup(skewed, table, "key", ["id"])
+        joined = rows.salted_lookup(skewed, table, ["key"], ["id"])
         assert_same_rows(joined, collect(skewed.join(table, "key", "left")))
         largest_task = joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
     assert largest_task < skewed.count() / 3
@@ -114,4 +116,5 @@ def test_grades_start_at_their_thresholds(spark):
     scores = {"Excellent": (9, 10), "Good": (3, 4), "Acceptable": (1, 2), "Poor": (2, 5)}
     results = [(name, rule < passed) for name, (passed, total) in scores.items() for rule in range(total)]
     card = quality.scorecard(spark.createDataFrame(results, "dataset string, success boolean"))
-    assert dict(card.select("dataset", "grade").collect()) == {name: name for name in scores} | {"overall": "Acceptable"}
+    grades = dict(card.select("dataset", "grade").collect())
+    assert grades == {name: name for name in scores} | {"overall": "Acceptable"}

@@ -4,13 +4,33 @@ import pytest
 
 from kerbside.cli import find_jobs
 from kerbside.statements import statement_names
-from tests.support import assert_same_rows, run_statement
+from tests.odd_tables import write_odd_tables
+from tests.support import assert_same_rows, run_jobs, run_statement, settings
 
-JOBS = find_jobs()
+NAMES = sorted(set(statement_names()) & set(find_jobs()))
+# Results must not depend on these, so the odd tables are run under them.
+UNUSUAL_SETTINGS = {
+    "spark.sql.session.timeZone": "Pacific/Auckland",
+    "spark.sql.ansi.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.shuffle.partitions": "3",
+}
 
 
-@pytest.mark.parametrize("name", [name for name in statement_names() if name in JOBS])
-def test_job_matches_its_statement(spark, tables, lake_dir, name):
-    result, expected = JOBS[name](spark, tables, lake_dir), run_statement(tables, name)
-    assert result.columns == list(expected[0])
-    assert_same_rows(result, expected)
+@pytest.fixture(scope="module", params=["given", "odd"])
+def outcome(request, spark, tables, tmp_path_factory):
+    if request.param == "given":
+        return tables, run_jobs(spark, tables, NAMES)
+    folder = tmp_path_factory.mktemp("odd-tables")
+    write_odd_tables(folder)
+    with settings(spark, UNUSUAL_SETTINGS):
+        return folder, run_jobs(spark, folder, NAMES)
+
+
+@pytest.mark.parametrize("name", NAMES)
+def test_job_matches_its_statement(outcome, name):
+    folder, results = outcome
+    rows, expected = results[name].result(), run_statement(folder, name)
+    assert list(rows[0]) == list(expected[0])
+    assert_same_rows(rows, expected)
