@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -67,11 +69,13 @@ def screen(boundaries: DataFrame) -> DataFrame:
     """Tidy the shape of each distinct row. Adds ``copies``, ``shape``, ``repaired`` and, if unusable, ``error``."""
     tidied = _with_shapes(boundaries).withColumn("tidy", once(geometry.tidy_shape(F.col("shape"))))
     changes = {"repaired": F.col("tidy") != F.col("shape"), "shape": F.col("tidy")}
-    return _with_errors(tidied.withColumns(changes).drop("tidy"))
+    return tidied.withColumns(changes).drop("tidy").withColumn("error", once(_shape_error()))
 
 
-def _with_errors(shapes: DataFrame) -> DataFrame:
-    error = first_reason(
+@cache
+def _shape_error() -> Column:
+    # Kept, because putting this expression together takes some thousand calls to the JVM.
+    return first_reason(
         {
             "Missing shape": F.isnull("geometry_wkt"),
             "Unreadable shape": F.isnull("shape"),
@@ -79,7 +83,6 @@ def _with_errors(shapes: DataFrame) -> DataFrame:
             TANGLED: F.exists(F.flatten("shape"), is_tangled),
         }
     )
-    return shapes.withColumn("error", once(error))
 
 
 def rebuild_tangled(screened: DataFrame) -> DataFrame:
@@ -92,8 +95,9 @@ def rebuild_tangled(screened: DataFrame) -> DataFrame:
         tangled.drop("shape", "error")
         .join(rebuild_shapes(tangled), "shape_id", "left")
         .withColumns({"shape": F.coalesce("shape", nothing), "repaired": F.lit(True)})
+        .withColumn("error", once(_shape_error()))
     )
-    return marked.where(~F.col("rebuilt")).unionByName(_with_errors(rebuilt)).drop("shape_id")
+    return marked.where(~F.col("rebuilt")).unionByName(rebuilt).drop("shape_id")
 
 
 def to_districts(screened: DataFrame, *keep: str | Column) -> DataFrame:

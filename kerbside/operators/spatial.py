@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions.earth import great_circle_m, is_position, to_cartesian
-from kerbside.functions.evaluation import once
+from kerbside.functions.evaluation import once, using
 from kerbside.functions.geometry import consecutive_pairs
 from kerbside.operators.rows import with_salt
 
@@ -114,14 +114,16 @@ def _containing_zones(rings: Column, x: Column, y: Column) -> Column:
             .when((side < 0) | ~x.between(edge["_west"], edge["_east"]), inside)
         )
 
-    def decides(ring: Column) -> Column:
+    def holds(ring: Column) -> Column:
         # Even-odd rule along a ray to the east. The verdict turns null on an edge, which counts as outside an
         # outer ring and as inside a hole.
         return F.coalesce(F.aggregate(ring["edges"], F.lit(False), cross), ring["ring_no"] > 0)
 
-    outer = F.filter(rings, lambda ring: (ring["ring_no"] == 0) & decides(ring))
-    holes = F.filter(rings, lambda ring: (ring["ring_no"] > 0) & decides(ring))
-    return F.size(F.array_distinct(F.array_except(outer["polygon"], holes["polygon"])["zone"]))
+    def count(holding: Column) -> Column:
+        holes = F.filter(holding, lambda ring: ring["ring_no"] > 0)
+        return F.size(F.array_distinct(F.array_except(holding["polygon"], holes["polygon"])["zone"]))
+
+    return using(F.filter(rings, holds), count)
 
 
 def points_near(sites: DataFrame, points: DataFrame, on: Sequence[str], radius_m: float) -> DataFrame:

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from kerbside.session import build_session
+from tests.support import run_jobs
 
 
 @pytest.fixture(scope="session")
@@ -37,6 +38,18 @@ def small_tables(data_root) -> str:
     return str(data_root / "sf0.001")
 
 
+@pytest.fixture(scope="module")
+def lakes(tmp_path_factory) -> Path:
+    return tmp_path_factory.mktemp("lakes")
+
+
+@pytest.fixture(scope="module")
+def result_of(request, spark, tables, lakes):
+    """Gives the rows that a job returns for the test tables. The test module lists its jobs in ``JOBS``."""
+    results = run_jobs(spark, tables, request.module.JOBS, lakes)
+    return lambda name: results[name].result()
+
+
 @pytest.fixture
 def lake_dir(tmp_path) -> str:
     return str(tmp_path / "lake")

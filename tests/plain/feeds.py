@@ -269,3 +269,17 @@ def route_runs(polls, files):
             "fail_count": outcomes["failed"],
             "image_bytes": sum(len(files[row["map_url"]]) for row in rows if row["outcome"] == "landed"),
         }
+
+
+# The jobs that read nothing but the polled feeds' deliveries.
+BY_JOB = {
+    "passenger_csv_landing": passenger_rows,
+    "indicator_sheet_landing": indicator_rows,
+    "timestamp_column_detection": timestamp_columns,
+    "incident_feed_publish": incidents,
+    "air_stream_landing": air_readings,
+    "notice_stream_landing": notice_fields,
+    "notice_lifetimes": notice_lifetimes,
+    "ingest_log_history": log_history,
+    "stream_feed_audit": daily_volumes,
+}

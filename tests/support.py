@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 import os
 import struct
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import UTC, datetime
@@ -46,11 +46,16 @@ def collect(frame: DataFrame) -> list[dict]:
     return frame.toArrow().to_pylist()
 
 
-def run_jobs(spark: SparkSession, folder: str | Path, names: Iterable[str]) -> dict[str, Future]:
-    """The rows or the failure of each job. On small tables a job mostly waits, so several are run at a time."""
+def side_by_side(action: Callable, cases: Iterable) -> dict[object, Future]:
+    """The outcome of an action for each case. On small tables a job mostly waits, so several are run at a time."""
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        return {case: pool.submit(action, case) for case in cases}
+
+
+def run_jobs(spark: SparkSession, folder: str | Path, names: Iterable[str], lakes: Path | None = None) -> dict:
+    """The rows or the failure of each job, as futures. Below ``lakes``, each job's lake has the job's name."""
     jobs = find_jobs()
-    with ThreadPoolExecutor(max_workers=4) as pool:
-        return {name: pool.submit(lambda job: collect(job(spark, str(folder))), jobs[name]) for name in names}
+    return side_by_side(lambda name: collect(jobs[name](spark, str(folder), lakes and str(lakes / name))), names)
 
 
 def evaluate(spark: SparkSession, expression: Column, values: list, kind: str = "string") -> list:

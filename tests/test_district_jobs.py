@@ -6,11 +6,26 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from kerbside.plans import districts, end_to_end, quality, trusted
 from tests.plain import feeds, shapes
 from tests.plain.values import decimal, grouped, mean
 from tests.support import assert_same_rows, collect, deliver, read_rows, run_statement, without
 
+JOBS = [
+    "trusted_boundaries",
+    "boundary_validity",
+    "crossing_shape_repair",
+    "district_directory",
+    "archive_shapes_to_lon_lat",
+    "incidents_in_districts",
+    "district_risk",
+    "raw_feeds_to_district_risk",
+    "district_daily_risk",
+    "district_mobility_overview",
+    "risk_map_features",
+    "structured_quality_report",
+    "quality_scorecard",
+]
+
 
 @pytest.fixture(scope="module")
 def zones(tables):
@@ -38,8 +53,9 @@ def is_same_shape(shape, other):
     return same_layout and np.allclose(shapes.vertices(shape), shapes.vertices(other), rtol=0, atol=1e-9)
 
 
-def test_trusted_boundaries(spark, tables, lake_dir, zones):
-    published = collect(trusted.trusted_boundaries(spark, tables, lake_dir))
+def test_trusted_boundaries(spark, tables, zones, lakes, result_of):
+    lake = lakes / "trusted_boundaries"
+    published = result_of("trusted_boundaries")
 
     assert_same_rows(without(published, "geometry_wkt"), without(zones, "shape"))
     for row in published:
@@ -48,23 +64,23 @@ def test_trusted_boundaries(spark, tables, lake_dir, zones):
     landed = shapes.newest(read_rows(tables, "admin_boundaries"))
     distinct = len(shapes.distinct(landed))
     report = {"repeated_rows": len(landed) - distinct, "invalid_rows": distinct - len(zones)}
-    assert collect(spark.read.parquet(f"{lake_dir}/audit/boundary_cleaning")) == [report]
-    rejected = spark.read.parquet(f"{lake_dir}/quarantine/trusted_boundaries")
+    assert collect(spark.read.parquet(f"{lake}/audit/boundary_cleaning")) == [report]
+    rejected = spark.read.parquet(f"{lake}/quarantine/trusted_boundaries")
     assert rejected.where("error is not null").count() == report["invalid_rows"]
 
 
-def test_boundary_validity(spark, tables):
-    assert_same_rows(districts.boundary_validity(spark, tables), shapes.validity(read_rows(tables, "admin_boundaries")))
+def test_boundary_validity(tables, result_of):
+    assert_same_rows(result_of("boundary_validity"), shapes.validity(read_rows(tables, "admin_boundaries")))
 
 
-def test_repair_adds_valid_shapes_to_the_trusted_ones(spark, tables, zones):
-    by_origin = grouped(collect(districts.crossing_shape_repair(spark, tables)), "rebuilt")
+def test_repair_adds_valid_shapes_to_the_trusted_ones(zones, result_of):
+    by_origin = grouped(result_of("crossing_shape_repair"), "rebuilt")
     assert_same_rows(without(by_origin[(False,)], "geometry_wkt", "rebuilt"), without(zones, "shape"))
     rebuilt = [shapes.read_wkt(row["geometry_wkt"]) for row in by_origin[(True,)]]
     assert rebuilt and not any(shapes.is_tangled(ring) for shape in rebuilt for polygon in shape for ring in polygon)
 
 
-def test_district_directory(spark, tables):
+def test_district_directory(tables, result_of):
     current = map(shapes.attributes, shapes.distinct(shapes.newest(read_rows(tables, "admin_boundaries"))))
     expected = [
         {
@@ -76,14 +92,14 @@ def test_district_directory(spark, tables):
         }
         for row in current
     ]
-    assert_same_rows(districts.district_directory(spark, tables), expected)
+    assert_same_rows(result_of("district_directory"), expected)
 
 
-def test_archive_shapes_in_degrees(spark, tables):
+def test_archive_shapes_in_degrees(tables, result_of):
     records = shapes.archive_records(read_rows(tables, "stored_files"))
     expected = {(row["address"], row["record_no"]): shapes.in_degrees(row["shape"]) for row in records if row["shape"]}
 
-    converted = collect(districts.archive_shapes_to_lon_lat(spark, tables))
+    converted = result_of("archive_shapes_to_lon_lat")
 
     assert len(converted) == len(expected)
     for row in converted:
@@ -94,7 +110,7 @@ def test_archive_shapes_in_degrees(spark, tables):
         assert_same_rows([row], [figures])
 
 
-def test_incidents_in_districts(spark, tables, zones):
+def test_incidents_in_districts(tables, zones, result_of):
     messages = read_rows(tables, "road_incidents")
     expected = shapes.distinct(
         {"msg_id": row["msg_id"], "district_code": zone["codi_ua"], "incident_id": row["id"], "road": row["road"]}
@@ -102,24 +118,23 @@ def test_incidents_in_districts(spark, tables, zones):
         if zone["codi_ua"] is not None
         for row in shapes.within(zone["shape"], messages, "longitude", "latitude")
     )
-    assert_same_rows(districts.incidents_in_districts(spark, tables), expected)
+    assert_same_rows(result_of("incidents_in_districts"), expected)
 
 
-def test_district_risk(spark, tables, lake_dir, zones):
-    assert_same_rows(districts.district_risk(spark, tables, lake_dir), plain_risk(zones, tables))
+def test_district_risk(tables, zones, result_of):
+    assert_same_rows(result_of("district_risk"), plain_risk(zones, tables))
 
 
-def test_risk_from_raw_feeds_is_repeatable(spark, tables, lake_dir, input_dir, zones):
+def test_risk_from_raw_feeds(tables, input_dir, zones, result_of):
     deliveries = read_rows(tables, "feed_payloads")
     deliver(input_dir, "road_incidents", (row | {"msg_id": n} for n, row in enumerate(feeds.incidents(deliveries))))
     deliver(
         input_dir, "air_readings", (row | {"reading_id": n} for n, row in enumerate(feeds.air_readings(deliveries)))
     )
-    for _ in range(2):
-        assert_same_rows(end_to_end.raw_feeds_to_district_risk(spark, tables, lake_dir), plain_risk(zones, input_dir))
+    assert_same_rows(result_of("raw_feeds_to_district_risk"), plain_risk(zones, input_dir))
 
 
-def test_daily_risk(spark, tables, zones):
+def test_daily_risk(tables, zones, result_of):
     points = run_statement(tables, "trusted_incident_points")
     air_days = [row for row in run_statement(tables, "trusted_air_days") if row["average_contaminant"] is not None]
     incidents, levels = defaultdict(set), defaultdict(dict)
@@ -139,10 +154,10 @@ def test_daily_risk(spark, tables, zones):
         }
         for key in {*incidents, *levels}
     ]
-    assert_same_rows(districts.district_daily_risk(spark, tables), expected)
+    assert_same_rows(result_of("district_daily_risk"), expected)
 
 
-def test_mobility_overview(spark, tables, zones):
+def test_mobility_overview(tables, zones, result_of):
     flows = {row["district_code"]: row for row in run_statement(tables, "district_flow")}
     expected = []
     for zone, risk in zip(zones, plain_risk(zones, tables)):
@@ -151,10 +166,11 @@ def test_mobility_overview(spark, tables, zones):
         density = passengers / (area / 1e6) if passengers is not None and area > 0 else None
         stations = flow.get("num_stations", 0)
         expected.append(risk | {"num_stations": stations, "total_passenger_flow": passengers, "flow_per_km2": density})
-    assert_same_rows(districts.district_mobility_overview(spark, tables), expected)
+    assert_same_rows(result_of("district_mobility_overview"), expected)
 
 
-def test_map_features(spark, tables, lake_dir, zones):
+def test_map_features(spark, tables, zones, lakes, result_of):
+    lake = lakes / "risk_map_features"
     expected = [
         ("district", row["district_name"], None, None, None, row["risk_index"]) for row in plain_risk(zones, tables)
     ]
@@ -166,7 +182,7 @@ def test_map_features(spark, tables, lake_dir, zones):
         figures = row["lon"], row["lat"], float(row["incident_count"])
         expected.append(("incidents", f"{row['road']}: {row['cause']}", None, *figures))
 
-    features = collect(districts.risk_map_features(spark, tables, lake_dir))
+    features = result_of("risk_map_features")
 
     names = ["layer", "label", "day", "lon", "lat", "metric"]
     assert_same_rows(without(features, "feature"), [dict(zip(names, row)) for row in expected])
@@ -181,11 +197,11 @@ def test_map_features(spark, tables, lake_dir, zones):
             assert {"avg_aq", "total_incidents"} < set(feature["properties"])
         else:
             assert (kind, coordinates) == ("Point", [row["lon"], row["lat"]])
-    exported = spark.read.text(f"{lake_dir}/exploitation/risk_map_geojson").collect()
+    exported = spark.read.text(f"{lake}/exploitation/risk_map_geojson").collect()
     assert sorted(exported) == sorted((row["feature"], row["layer"]) for row in features)
 
 
-def test_structured_rules_and_scorecard(spark, tables, zones):
+def test_structured_rules_and_scorecard(tables, zones, result_of):
     def is_implausible(count):
         return count is not None and not 0 <= count <= 50_000
 
@@ -205,7 +221,7 @@ def test_structured_rules_and_scorecard(spark, tables, zones):
         unexpected = sum(offends(row.get(column)) for row in rows)
         outcome = {"element_count": len(rows), "unexpected_count": unexpected, "success": unexpected == 0}
         results.append({"dataset": dataset, "column_name": column, "rule": rule} | outcome)
-    assert_same_rows(quality.structured_quality_report(spark, tables), results)
+    assert_same_rows(result_of("structured_quality_report"), results)
 
     results += run_statement(tables, "incident_quality_report") + run_statement(tables, "post_quality_report")
     scores = []
@@ -214,4 +230,4 @@ def test_structured_rules_and_scorecard(spark, tables, zones):
         rate = 100 * passed / len(rows)
         grade = ["Poor", "Acceptable", "Good", "Excellent"][(rate >= 50) + (rate >= 75) + (rate >= 90)]
         scores.append({"dataset": dataset, "rules": len(rows), "passed": passed, "pass_rate": rate, "grade": grade})
-    assert_same_rows(quality.quality_scorecard(spark, tables), scores)
+    assert_same_rows(result_of("quality_scorecard"), scores)

@@ -8,10 +8,10 @@ from pathlib import Path
 
 import pytest
 
-from kerbside.plans import feed_history, file_loads, images, routes
-from kerbside.streaming import landing, live, publishing
+from kerbside.plans import feed_history, file_loads, routes
+from kerbside.streaming import publishing
 from tests.plain import feeds, social
-from tests.support import assert_same_rows, deliver, jpeg, png, read_rows, run_statement, utc
+from tests.support import assert_same_rows, deliver, jpeg, png, read_rows, run_jobs, run_statement, utc
 
 BROKEN = [None, "", "<html><body>502</body></html>", '[{"a": 1', '{"a": 1} trailing', "7", "null"]
 HEADER = "codigo_estacion;nombre_estacion;tramo_horario;viajeros_subidos;viajeros_bajados"
@@ -122,33 +122,26 @@ def folder(spark, tmp_path_factory):
     return str(folder)
 
 
-@pytest.mark.parametrize(
-    ("job", "plain"),
-    [
-        (file_loads.passenger_csv_landing, feeds.passenger_rows),
-        (file_loads.indicator_sheet_landing, feeds.indicator_rows),
-        (file_loads.timestamp_column_detection, feeds.timestamp_columns),
-        (publishing.incident_feed_publish, feeds.incidents),
-        (landing.air_stream_landing, feeds.air_readings),
-        (landing.notice_stream_landing, feeds.notice_fields),
-        (feed_history.notice_lifetimes, feeds.notice_lifetimes),
-        (feed_history.ingest_log_history, feeds.log_history),
-        (live.stream_feed_audit, feeds.daily_volumes),
-    ],
-)
-def test_polled_feeds(spark, folder, job, plain):
-    expected = list(plain(read_rows(folder, "feed_payloads")))
+@pytest.fixture(scope="module")
+def results(spark, folder):
+    social_jobs = ["post_stream_landing", "post_failure_log", "tweet_landing", "search_image_landing"]
+    return run_jobs(spark, folder, [*social_jobs, *feeds.BY_JOB])
+
+
+@pytest.mark.parametrize("name", feeds.BY_JOB)
+def test_polled_feeds(folder, results, name):
+    expected = list(feeds.BY_JOB[name](read_rows(folder, "feed_payloads")))
     assert expected
-    assert_same_rows(job(spark, folder), expected)
+    assert_same_rows(results[name].result(), expected)
 
 
-def test_social_feeds(spark, folder):
+def test_social_feeds(folder, results):
     deliveries = read_rows(folder, "social_payloads")
     rows, failures = social.landed_posts(deliveries, FILES)
-    assert_same_rows(landing.post_stream_landing(spark, folder), rows)
-    assert_same_rows(feed_history.post_failure_log(spark, folder), failures)
-    assert_same_rows(images.tweet_landing(spark, folder), social.tweets(deliveries, FILES))
-    assert_same_rows(images.search_image_landing(spark, folder), social.search_hits(deliveries, FILES)[0])
+    assert_same_rows(results["post_stream_landing"].result(), rows)
+    assert_same_rows(results["post_failure_log"].result(), failures)
+    assert_same_rows(results["tweet_landing"].result(), social.tweets(deliveries, FILES))
+    assert_same_rows(results["search_image_landing"].result(), social.search_hits(deliveries, FILES)[0])
 
 
 def test_published_messages_carry_their_media(spark, folder):

@@ -6,35 +6,73 @@ from datetime import date
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from kerbside.cli import find_jobs
 from kerbside.operators.snapshots import NoSnapshotError
-from kerbside.plans import feed_history, file_loads, images, rail, routes, trusted, zones
+from kerbside.plans import rail, trusted, zones
 from kerbside.sources.lake import Lake, Table
-from kerbside.streaming import landing, live, publishing
+from kerbside.streaming import landing
 from kerbside.streaming.runner import Intake
-from tests.plain.values import change
-from tests.support import assert_same_rows, collect, deliver, read_rows, utc
+from tests.support import assert_same_rows, collect, deliver, read_rows, run_jobs, side_by_side, utc
+
+# The table that each batch job loads.
+LOADS = {
+    "route_congestion_landing": "route_polls",
+    "route_run_manifest": "route_polls",
+    "search_image_landing": "social_payloads",
+    "passenger_csv_landing": "feed_payloads",
+    "boundary_archive_landing": "stored_files",
+    "tweet_landing": "social_payloads",
+    "post_failure_log": "social_payloads",
+    "trusted_air_days": "air_readings",
+    "trusted_incident_points": "road_incidents",
+}
+# The table that each streaming job reads, and the output after which it is stopped.
+STREAMS = {
+    "incident_stream_landing": ("road_incidents", "audit/batches"),
+    "air_stream_landing": ("feed_payloads", "landing/"),
+    "notice_stream_landing": ("feed_payloads", "quarantine/"),
+    "post_stream_landing": ("social_payloads", "audit/manifests"),
+    "incident_feed_publish": ("feed_payloads", "topics/"),
+    "post_feed_publish": ("social_payloads", "topics/"),
+    "stream_incident_clusters": ("road_incidents", "live/incident_clusters"),
+    "stream_air_days": ("air_readings", ".staged"),
+    "stream_route_changes": ("route_polls", "control/state"),
+    "stream_post_categories": ("posts", "live/post_categories_seen"),
+    "stream_feed_audit": ("feed_payloads", "audit/batches"),
+}
+REPEATED = ["raw_feeds_to_district_risk", "raw_events_to_sentiment"]
 
 
 class Stopped(Exception):
     pass
 
 
-@contextmanager
-def stopping(method, before=lambda table: False, after=lambda table: False):
-    """Expect the block to fail just before or after a table is written."""
-    original = getattr(Table, method)
+@pytest.fixture(scope="module")
+def stopping():
+    """Makes a block fail just before or after it writes a table of the given lake whose name has a fragment."""
+    stops, write = {}, Table.write
 
-    def write(table, rows):
-        if before(table):
-            raise Stopped
-        original(table, rows)
-        if after(table):
-            raise Stopped
+    def stop_if_due(table, moment):
+        for lake, fragments in list(stops.items()):
+            if moment in fragments and fragments[moment] in table.path.partition(f"{lake}/")[2]:
+                raise Stopped
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises((Stopped, StreamingQueryException)) as failure:
-        patch.setattr(Table, method, write)
-        yield
-    assert failure.type is Stopped or "Stopped" in str(failure.value)
+    def interruptible_write(table, rows):
+        stop_if_due(table, "before")
+        write(table, rows)
+        stop_if_due(table, "after")
+
+    @contextmanager
+    def stopping(lake, **fragments):
+        stops[lake] = fragments
+        with pytest.raises((Stopped, StreamingQueryException)) as failure:
+            yield
+        del stops[lake]
+        assert failure.type is Stopped or "Stopped" in str(failure.value)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Table, "write", interruptible_write)
+        yield stopping
 
 
 def thirds(source, folder, table):
@@ -52,56 +90,47 @@ def thirds(source, folder, table):
     return [rows[start : start + size] for start in range(0, len(rows), size)]
 
 
-@pytest.mark.parametrize(
-    ("job", "table"),
-    [
-        (file_loads.passenger_csv_landing, "feed_payloads"),
-        (file_loads.boundary_archive_landing, "stored_files"),
-        (images.tweet_landing, "social_payloads"),
-        (images.search_image_landing, "social_payloads"),
-        (feed_history.post_failure_log, "social_payloads"),
-        (routes.route_congestion_landing, "route_polls"),
-        (routes.route_run_manifest, "route_polls"),
-        (trusted.trusted_air_days, "air_readings"),
-    ],
-)
-def test_loads_resume_and_add_nothing_twice(spark, tables, input_dir, lake_dir, job, table):
-    first, second, third = thirds(tables, input_dir, table)
-    deliver(input_dir, table, first)
-    job(spark, str(input_dir), lake_dir)
-    deliver(input_dir, table, second)
-    with stopping("write", before=lambda written: "/ledgers/" in written.path):
-        job(spark, str(input_dir), lake_dir)
-    deliver(input_dir, table, third)
-    job(spark, str(input_dir), lake_dir)
-    assert_same_rows(job(spark, str(input_dir), lake_dir), collect(job(spark, tables)))
-
-
-@pytest.mark.parametrize(
-    ("job", "table", "last_output"),
-    [
-        (landing.incident_stream_landing, "road_incidents", "audit/batches"),
-        (landing.air_stream_landing, "feed_payloads", "landing/"),
-        (landing.notice_stream_landing, "feed_payloads", "quarantine/"),
-        (landing.post_stream_landing, "social_payloads", "audit/manifests"),
-        (publishing.incident_feed_publish, "feed_payloads", "topics/"),
-        (publishing.post_feed_publish, "social_payloads", "topics/"),
-        (live.stream_incident_clusters, "road_incidents", "live/incident_clusters"),
-        (live.stream_air_days, "air_readings", ".staged"),
-        (live.stream_route_changes, "route_polls", "control/state"),
-        (live.stream_post_categories, "posts", "live/post_categories"),
-        (live.stream_feed_audit, "feed_payloads", "audit/batches"),
-    ],
-)
-def test_streams_replay_a_stopped_batch(spark, tables, input_dir, lake_dir, job, table, last_output):
-    first, *later = thirds(tables, input_dir, table)
-    deliver(input_dir, table, first)
-    job(spark, str(input_dir), lake_dir)
-    for rows in later:
-        deliver(input_dir, table, rows)
-    with stopping("write", after=lambda written: last_output in written.path.removeprefix(lake_dir)):
-        job(spark, str(input_dir), lake_dir, Intake(files_per_batch=1))
-    assert_same_rows(job(spark, str(input_dir), lake_dir, Intake(files_per_batch=1)), collect(job(spark, tables)))
+@pytest.fixture(scope="module")
+def eventful_runs(spark, tables, stopping, tmp_path_factory):
+    """For each job, its result after several runs on one lake, and after a single undisturbed run."""
+    jobs, root = find_jobs(), tmp_path_factory.mktemp("eventful")
+
+    def load(job, folder, lake, table):
+        first, second, third = thirds(tables, folder, table)
+        deliver(folder, table, first)
+        job(spark, str(folder), lake)
+        deliver(folder, table, second)
+        with stopping(lake, before="ledgers/"):
+            job(spark, str(folder), lake)
+        deliver(folder, table, third)
+        job(spark, str(folder), lake)
+        return job(spark, str(folder), lake)
+
+    def stream(job, folder, lake, table, last_output):
+        first, *later = thirds(tables, folder, table)
+        deliver(folder, table, first)
+        job(spark, str(folder), lake)
+        for rows in later:
+            deliver(folder, table, rows)
+        with stopping(lake, after=last_output):
+            job(spark, str(folder), lake, Intake(files_per_batch=1))
+        return job(spark, str(folder), lake, Intake(files_per_batch=1))
+
+    def run(name):
+        job, folder, lake = jobs[name], root / name, str(root / name / "lake")
+        folder.mkdir()
+        if name in REPEATED:
+            undisturbed = collect(job(spark, tables, lake))
+            return collect(job(spark, tables, lake)), undisturbed
+        result = load(job, folder, lake, LOADS[name]) if name in LOADS else stream(job, folder, lake, *STREAMS[name])
+        return collect(result), collect(job(spark, tables))
+
+    return side_by_side(run, [*REPEATED, *LOADS, *STREAMS])
+
+
+@pytest.mark.parametrize("name", [*REPEATED, *LOADS, *STREAMS])
+def test_stops_and_reruns_neither_lose_nor_double_rows(eventful_runs, name):
+    assert_same_rows(*eventful_runs[name].result())
 
 
 def test_a_late_incident_lands_in_its_own_month_and_batches_are_logged(spark, input_dir, lake_dir):
@@ -115,7 +144,7 @@ def test_a_late_incident_lands_in_its_own_month_and_batches_are_logged(spark, in
     assert spark.read.parquet(f"{lake_dir}/quarantine/road_incidents").select("msg_id").collect() == [(10,)]
     log = spark.read.parquet(f"{lake_dir}/audit/batches/road_incidents").orderBy("batch_id")
     logged = log.select("records_ingested", "errors", "previous_record_count", "change_percentage").collect()
-    assert logged == [(10, 0, None, None), (0, 1, 10, change(0, 10)), (5, 0, 0, None)]
+    assert logged == [(10, 0, None, None), (0, 1, 10, -100), (5, 0, 0, None)]
 
 
 def test_points_can_be_upserted_in_any_order(spark, tables, tmp_path, input_dir, lake_dir):
@@ -127,7 +156,7 @@ def test_points_can_be_upserted_in_any_order(spark, tables, tmp_path, input_dir,
     assert_same_rows(points, collect(trusted.trusted_incident_points(spark, tables)))
 
 
-def test_an_upsert_touches_only_its_partitions_and_finishes_a_stopped_swap(spark, tmp_path):
+def test_an_upsert_touches_only_its_partitions_and_finishes_a_stopped_swap(spark, tmp_path, stopping):
     schema = "key int, version int, month string"
     table = Table(spark, str(tmp_path / "points"), schema, ["month"])
 
@@ -136,7 +165,7 @@ def test_an_upsert_touches_only_its_partitions_and_finishes_a_stopped_swap(spark
 
     upsert((1, 1, "march"), (2, 1, "april"), (3, 5, "april"))
     march = sorted((tmp_path / "points/month=march").iterdir())
-    with stopping("replace_partitions", before=lambda _: True):
+    with stopping(tmp_path, after=".staged"):
         upsert((2, 2, "april"), (3, 4, "april"))
     upsert((4, 1, "may"))
 
@@ -186,8 +215,8 @@ def test_reports_read_what_was_published(spark, small_tables, input_dir, lake_di
     )
 
 
-def test_a_stopped_run_of_all_zones_resumes_where_it_was(spark, small_tables, lake_dir):
-    with stopping("write", before=lambda table: table.path.endswith("trusted/posts")):
+def test_a_stopped_run_of_all_zones_resumes_where_it_was(spark, small_tables, lake_dir, stopping):
+    with stopping(lake_dir, before="trusted/posts"):
         zones.all_zones_run(spark, small_tables, lake_dir)
     assert spark.read.parquet(f"{lake_dir}/audit/jobs/0/*/failed").select("job").collect() == [("trusted_posts",)]
     finished = spark.read.parquet(f"{lake_dir}/audit/jobs/0/*/succeeded").collect()
@@ -197,10 +226,10 @@ def test_a_stopped_run_of_all_zones_resumes_where_it_was(spark, small_tables, la
     assert len(finished) == 15 and set(finished) < set(
         spark.read.parquet(f"{lake_dir}/audit/jobs/0/*/succeeded").collect()
     )
+    zone_of = {job.__name__: zone for zone, jobs in zones.ZONES.items() for job in jobs}
     alone = [
-        {"job": job.__name__, "zone": zone, "row_count": job(spark, small_tables).count()}
-        for zone, jobs in zones.ZONES.items()
-        for job in jobs
+        {"job": name, "zone": zone_of[name], "row_count": len(rows.result())}
+        for name, rows in run_jobs(spark, small_tables, zone_of).items()
     ]
     assert_same_rows(resumed, alone)
     assert_same_rows(zones.all_zones_run(spark, small_tables, lake_dir), alone)
