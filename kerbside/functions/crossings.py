@@ -1,7 +1,8 @@
 """Finding where the edges of one outline meet.
 
-The edges are sorted into the cells of a grid and only those that share a cell are compared. All of it happens
-within the row that holds the outline, so checking shapes needs no shuffle.
+The outline is halved again and again, and two stretches are looked into only if their bounding boxes overlap. So the
+work follows the number of edges rather than of pairs, however unevenly they are spaced. All of it happens within the
+row that holds the outline, and checking shapes needs no shuffle.
 """
 
 from __future__ import annotations
@@ -13,31 +14,32 @@ from pyspark.sql import functions as F
 
 from kerbside.functions.evaluation import using
 from kerbside.functions.geometry import consecutive_pairs, is_flat, turn
-from kerbside.functions.numbers import array_mean
 
+# The sides of a bounding box, each with the axis that it bounds and the extreme that it takes.
+_SIDES = {"west": ("x", F.least), "east": ("x", F.greatest), "south": ("y", F.least), "north": ("y", F.greatest)}
 
-def meeting_edges(edges: Column, may_meet: Callable[[Column], Column] | None = None) -> Column:
-    """The pairs ``a``, ``b`` of edges that share a point, once for every grid cell that holds both.
 
-    Edges must have a length. ``may_meet`` can rule pairs out by how many places apart they are in the array.
-    """
-
-    def pairs_among(neighbours: Column) -> Column:
-        def partners(a: Column) -> Column:
-            def meets(b: Column) -> Column:
-                apart = b["number"] - a["number"]
-                return (may_meet(apart) if may_meet else apart > 0) & _meet(a, b)
+def meeting_edges(edges: Column, may_meet: Callable[[Column], Column] = lambda apart: apart > 0) -> Column:
+    """The positions ``a``, ``b`` of the pairs of edges that share a point.
 
-            return F.transform(F.filter(neighbours, meets), lambda b: F.struct(a.alias("a"), b.alias("b")))
+    ``may_meet`` can rule pairs out by how many places apart they are. ``edges`` is read often, so it should be a
+    computed value rather than a formula.
+    """
 
-        return F.flatten(F.transform(neighbours, partners))
+    def meets(pair: Column) -> Column:
+        return may_meet(pair["b"] - pair["a"]) & _straddle(F.get(edges, pair["a"]), F.get(edges, pair["b"]))
 
-    return F.flatten(F.transform(using(F.transform(edges, _with_box), _group_by_cell), pairs_among))
+    whole_outline = F.array(_pair(F.lit(0), F.lit(0)))
+    return F.filter(F.aggregate(_box_levels(edges), whole_outline, _overlapping_halves), meets)
 
 
 def touches_itself(ring: Column) -> Column:
     """Whether two edges of a tidy ring meet that do not follow one another."""
-    return F.size(meeting_edges(consecutive_pairs(ring), lambda apart: apart.between(2, F.size(ring) - 3))) > 0
+
+    def any_meet(edges: Column) -> Column:
+        return F.size(meeting_edges(edges, lambda apart: apart.between(2, F.size(edges) - 2))) > 0
+
+    return using(consecutive_pairs(ring), any_meet)
 
 
 def is_tangled(ring: Column) -> Column:
@@ -45,54 +47,51 @@ def is_tangled(ring: Column) -> Column:
     return is_flat(ring) | touches_itself(ring)
 
 
-def _with_box(edge: Column, number: Column) -> Column:
+def bounding_box(edge: Column) -> Column:
+    """An edge's ``struct<west, east, south, north>``."""
     start, end = edge["start"], edge["end"]
-    x, y = (start["x"], end["x"]), (start["y"], end["y"])
-    box = {"west": F.least(*x), "east": F.greatest(*x), "south": F.least(*y), "north": F.greatest(*y)}
-    fields = {"number": number, "start": start, "end": end, **box}
-    return F.struct(*(value.alias(name) for name, value in fields.items()))
+    return F.struct(*(extreme(start[axis], end[axis]).alias(side) for side, (axis, extreme) in _SIDES.items()))
 
 
-def _group_by_cell(edges: Column) -> Column:
-    """The edges whose boxes reach into each cell.
+def _pair(a: Column, b: Column) -> Column:
+    return F.struct(a.alias("a"), b.alias("b"))
 
-    Cells are as wide as the root mean square edge, so on average an edge covers at most nine of them.
-    """
 
-    def placements(width: Column) -> Column:
-        def place(edge: Column) -> Column:
-            def covered(low: str, high: str) -> Column:
-                return F.sequence(F.floor(edge[low] / width), F.floor(edge[high] / width))
+def _box_levels(edges: Column) -> Column:
+    """The boxes of ever shorter stretches, from one for the whole outline down to one for each edge."""
+
+    def add_coarser(levels: Column, _: Column) -> Column:
+        finer = levels[0]
+
+        def merged(index: Column) -> Column:
+            one, other = F.get(finer, index), F.get(finer, index + 1)
+            return F.struct(*(extreme(one[side], other[side]).alias(side) for side, (_, extreme) in _SIDES.items()))
 
-            def in_column(x: Column) -> Column:
-                return F.transform(
-                    covered("south", "north"), lambda y: F.struct(F.array(x, y).alias("cell"), edge.alias("edge"))
-                )
+        return F.concat(F.array(F.transform(F.sequence(F.lit(0), F.size(finer) - 1, F.lit(2)), merged)), levels)
 
-            return F.flatten(F.transform(covered("west", "east"), in_column))
+    halvings = F.array_repeat(F.lit(0), F.ceil(F.log2(F.size(edges))).cast("int"))
+    return F.aggregate(halvings, F.array(F.transform(edges, bounding_box)), add_coarser)
 
-        return F.sort_array(F.flatten(F.transform(edges, place)))
 
-    def runs(placed: Column) -> Column:
-        def starts_cell(index: Column) -> Column:
-            return ~F.get(placed, index)["cell"].eqNullSafe(F.get(placed, index - 1)["cell"])
+def _overlapping_halves(pairs: Column, boxes: Column) -> Column:
+    def halves(pair: Column) -> Column:
+        a, b = 2 * pair["a"], 2 * pair["b"]
+        return F.array(_pair(a, b), _pair(a, b + 1), _pair(a + 1, b), _pair(a + 1, b + 1))
 
-        bounds = using(F.filter(F.sequence(F.lit(0), F.size(placed)), starts_cell), consecutive_pairs)
-        return F.transform(bounds, lambda run: F.slice(placed, run["start"] + 1, run["end"] - run["start"])["edge"])
+    def overlap(pair: Column) -> Column:
+        one, other = F.get(boxes, pair["a"]), F.get(boxes, pair["b"])
+        across = (one["west"] <= other["east"]) & (other["west"] <= one["east"])
+        return (pair["a"] <= pair["b"]) & across & (one["south"] <= other["north"]) & (other["south"] <= one["north"])
 
-    squares = F.transform(edges, lambda e: F.pow(e["east"] - e["west"], 2) + F.pow(e["north"] - e["south"], 2))
-    return using(using(F.sqrt(array_mean(squares)), placements), runs)
+    return F.filter(F.flatten(F.transform(pairs, halves)), overlap)
 
 
-def _meet(a: Column, b: Column) -> Column:
-    def reaches(pair: Column) -> Column:
-        edge, other = pair[0], pair[1]
-        return (edge["west"] <= other["east"]) & (edge["south"] <= other["north"])
+def _straddle(one: Column, other: Column) -> Column:
+    """Whether neither edge lies wholly to one side of the other. If their boxes overlap too, they meet."""
 
-    def straddles(pair: Column) -> Column:
+    def reaches_line(pair: Column) -> Column:
         edge, line = pair[0], pair[1]
         sides = F.transform(F.array(edge["start"], edge["end"]), lambda end: turn(line["start"], line["end"], end))
         return F.aggregate(sides, F.lit(1.0), lambda product, side: product * side) <= 0
 
-    both_ways = F.array(F.array(a, b), F.array(b, a))
-    return F.forall(both_ways, reaches) & F.forall(both_ways, straddles)
+    return F.forall(F.array(F.array(one, other), F.array(other, one)), reaches_line)

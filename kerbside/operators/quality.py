@@ -27,7 +27,7 @@ MAX_PLAUSIBLE_COUNT = 50_000
 class Rule:
     """An expectation of one column.
 
-    Given the column and its type, ``unexpected`` marks the offending rows, or gives None if it cannot judge them.
+    Given the column and its type, ``unexpected`` marks the offending rows, or gives None if it does not apply.
     """
 
     column: str

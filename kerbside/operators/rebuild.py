@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbside.functions.crossings import meeting_edges
+from kerbside.functions.crossings import bounding_box, meeting_edges
 from kerbside.functions.evaluation import once, using
 from kerbside.functions.geometry import SHAPE, consecutive_pairs, cross_product, vertex
 from kerbside.functions.outlines import assemble_polygons
@@ -30,7 +30,7 @@ def rebuild_shapes(shapes: DataFrame) -> DataFrame:
         "shape_id", "number", "edge.start", F.explode(F.array("edge.start", "edge.end")).alias("point")
     )
     cuts = (
-        outlines.select("shape_id", F.inline(meeting_edges(F.col("edges"))))
+        outlines.select("shape_id", F.inline(F.transform(meeting_edges(F.col("edges")), _numbered_edges)))
         .withColumn("point", F.explode(_shared_points(F.col("a"), F.col("b"))))
         .withColumn("edge", F.explode(F.array("a", "b")))
         .select("shape_id", "edge.number", "edge.start", "point")
@@ -53,11 +53,17 @@ def rebuild_shapes(shapes: DataFrame) -> DataFrame:
     )
 
 
+def _numbered_edges(pair: Column) -> Column:
+    return F.struct(*(F.get("edges", pair[name]).withField("number", pair[name]).alias(name) for name in "ab"))
+
+
 def _shared_points(a: Column, b: Column) -> Column:
     def ends_on(edge: Column, other: Column) -> Column:
+        box = bounding_box(other)
+
         def lies_on(point: Column) -> Column:
-            within = point["x"].between(other["west"], other["east"])
-            within &= point["y"].between(other["south"], other["north"])
+            within = point["x"].between(box["west"], box["east"])
+            within &= point["y"].between(box["south"], box["north"])
             return within & (cross_product(other["start"], other["end"], point) == 0)
 
         return F.filter(F.array(edge["start"], edge["end"]), lies_on)

@@ -15,8 +15,9 @@ from kerbside.functions.geometry import point_geojson, shape_geojson
 from kerbside.functions.numbers import parse_decimal
 from kerbside.functions.text import repair_mojibake
 from kerbside.functions.times import utc_day
+from kerbside.operators.nearness import gather_near
 from kerbside.operators.rows import all_present, salted_lookup, union_drifting
-from kerbside.operators.spatial import points_in_zones, points_near
+from kerbside.operators.spatial import points_in_zones
 from kerbside.session import materialize
 
 # How much the pollution level and the incident count weigh in the risk index.
@@ -124,8 +125,9 @@ def air_near_incidents(air_days: DataFrame, points: DataFrame, radius_m: float =
         )
     )
     place = ["day", "site_lon", "site_lat"]
+    places, spots = sites.select(*place).distinct(), _incident_spots(points)
     nearby = (
-        points_near(sites.select(*place).distinct(), _incident_spots(points), ["day"], radius_m)
+        gather_near(places, spots, radius_m, on=["day"], by="moving_incident", totals=["points", "fixed_incidents"])
         .groupBy(*place)
         .agg(
             F.sum("points").alias("nearby_points"),

@@ -69,7 +69,7 @@ def only_new(rows: DataFrame, known: DataFrame, key: str) -> DataFrame:
     return rows.join(narrowed_to(known.select(key), rows, [key]), key, "left_anti").select(rows.columns)
 
 
-def with_salt(rows: DataFrame, identity: Sequence[str]) -> DataFrame:
+def _with_salt(rows: DataFrame, identity: Sequence[str]) -> DataFrame:
     """Add a ``_salt`` that is the same whenever a task is retried. Several salts per task even out collisions."""
     return rows.withColumn("_salt", F.pmod(F.xxhash64(*identity), F.lit(_SALTS_PER_TASK * shuffle_partitions(rows))))
 
@@ -86,11 +86,21 @@ def salted_lookup(
     Rows are salted by their ``identity`` columns, which spreads a popular or null key over all tasks, and an entry
     is copied only for the salts that ask for it. ``describe`` may add costly columns to just the entries found.
     """
-    salted = with_salt(rows, identity)
+    salted = _with_salt(rows, identity)
     found = table.join(salted.select(*keys, "_salt").distinct(), list(keys))
     return salted.join(describe(found) if describe else found, [*keys, "_salt"], "left").drop("_salt")
 
 
+def salted_join(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Inner join that spreads a crowded key of ``rows`` over all tasks, copying ``others`` to the salts in use.
+
+    ``others`` is never broadcast: it may have been exploded to far more rows than the planner expects.
+    """
+    salted = _with_salt(rows, rows.columns)
+    copies = others.hint("merge").join(salted.select(*keys, "_salt").distinct(), list(keys))
+    return salted.join(copies.hint("merge"), [*keys, "_salt"]).drop("_salt")
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     """How many tasks the session gives a shuffle."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

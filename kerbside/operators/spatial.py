@@ -1,16 +1,14 @@
-"""Spatial joins as equi-joins on grid cells. Points have ``lon`` and ``lat`` columns in degrees."""
+"""Point in polygon as an equi-join on grid cells. Points have ``lon`` and ``lat`` columns in degrees."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.functions.earth import great_circle_m, is_position, to_cartesian
+from kerbside.functions.earth import is_position
 from kerbside.functions.evaluation import once, using
 from kerbside.functions.geometry import consecutive_pairs
-from kerbside.operators.rows import with_salt
+from kerbside.operators.rows import salted_join
 
 # On average an edge lies in at most three bands and two columns, which keeps an index of this many under 200 MB.
 MAX_BROADCAST_EDGES = 100_000
@@ -52,7 +50,7 @@ def points_in_zones(
     if extent.edges <= max_broadcast_edges:
         candidates = placed.join(F.broadcast(index), _CELL)
     else:
-        candidates = _salted_join(placed, index, _CELL)
+        candidates = salted_join(placed, index, _CELL)
     in_clearing = (lon > F.col("_clear_from")) & (lon < F.col("_clear_to"))
     rings = F.col("_rings")
     matches = F.when(rings.isNull(), F.col("_clear_matches")).otherwise(_containing_zones(rings, lon, lat))
@@ -124,34 +122,3 @@ def _containing_zones(rings: Column, x: Column, y: Column) -> Column:
         return F.size(F.array_distinct(F.array_except(holding["polygon"], holes["polygon"])["zone"]))
 
     return using(F.filter(rings, holds), count)
-
-
-def points_near(sites: DataFrame, points: DataFrame, on: Sequence[str], radius_m: float) -> DataFrame:
-    """Pair sites (``site_lon``, ``site_lat``) with the points within a radius that agree with them ``on`` the keys.
-
-    Space is cut into cubes as wide as the search circle, so a site looks into at most eight of them. Adds
-    ``distance_m``.
-    """
-    site, point = (F.col("site_lon"), F.col("site_lat")), (F.col("lon"), F.col("lat"))
-    cube = ["_cube_x", "_cube_y", "_cube_z"]
-
-    def cell(metres: Column) -> Column:
-        return F.floor(metres / (2 * radius_m))
-
-    searches = sites.where(is_position(*site))
-    for name, centre in zip(cube, to_cartesian(*site)):
-        searches = searches.withColumn(name, F.explode(F.sequence(cell(centre - radius_m), cell(centre + radius_m))))
-    placed = points.where(is_position(*point)).withColumns(dict(zip(cube, map(cell, to_cartesian(*point)))))
-    return (
-        _salted_join(placed, searches, [*on, *cube])
-        .withColumn("distance_m", great_circle_m(*site, *point))
-        .where(F.col("distance_m") <= radius_m)
-        .drop(*cube)
-    )
-
-
-def _salted_join(points: DataFrame, others: DataFrame, cell: Sequence[str]) -> DataFrame:
-    """Inner join that spreads a crowded cell over several tasks, copying ``others`` only to the salts in use."""
-    salted = with_salt(points, points.columns)
-    copies = others.hint("merge").join(salted.select(*cell, "_salt").distinct(), cell)
-    return salted.join(copies.hint("merge"), [*cell, "_salt"]).drop("_salt")

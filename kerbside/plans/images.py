@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from kerbside import schemas
 from kerbside.operators import media
 from kerbside.operators.rows import split_rejects
+from kerbside.operators.tweets import TWEET_KEY, attach_authors, attach_first_photo
 from kerbside.session import cached
 from kerbside.sources import files, social
 from kerbside.sources.lake import Lake, append_together
@@ -28,12 +29,14 @@ def tweet_landing(spark: SparkSession, input_dir: str, lake_dir: str | None = No
     """Land the tweets of new search answers with their author and first photo; the result leaves out the bytes."""
     lake = Lake(spark, input_dir, lake_dir)
     tweets, stored = lake.asset_table("tweets", TWEET_RECORD), lake.input("stored_files")
-    searches, identity = lake.deliveries("social_payloads", "tweet_search"), ["payload_id", "item_index"]
+    searches = lake.deliveries("social_payloads", "tweet_search")
     for answers, batch_id in lake.new_load("tweets", searches, "payload_id"):
         with cached(social.parse_tweets(answers)) as parsed:
             accepted, rejected = split_rejects(parsed)
             lake.batch_table("quarantine/tweets", schemas.REJECT).append(rejected, batch_id)
-            tweets.append(media.attach_images(accepted, stored, "image_url", identity), batch_id)
+            users, attachments = social.parse_tweet_includes(answers)
+            with cached(attach_authors(attach_first_photo(accepted, attachments), users)) as complete:
+                tweets.append(media.attach_images(complete, stored, "image_url", TWEET_KEY), batch_id)
     return tweets.records()
 
 

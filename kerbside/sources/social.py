@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions.documents import decode_json, encode_json, json_object
-from kerbside.functions.evaluation import once
+from kerbside.functions.evaluation import once, using
 from kerbside.functions.text import slug, uri_account
 from kerbside.functions.times import iso_second
 from kerbside.operators.rows import first_reason, last_per_key
@@ -41,10 +41,6 @@ _TWEET = (
     "id string, author_id string, text string, created_at string, lang string, possibly_sensitive boolean, "
     "public_metrics struct<like_count int, retweet_count int>, attachments struct<media_keys array<string>>"
 )
-_TWEET_SEARCH = (
-    "data array<string>, includes struct<users array<struct<id string, username string>>, "
-    "media array<struct<media_key string, type string, url string>>>"
-)
 
 
 def _author_columns(author: Column) -> list[Column]:
@@ -137,43 +133,43 @@ def parse_post_messages(deliveries: DataFrame, blob_url: str = BLOB_URL) -> Data
 
 
 def parse_tweets(deliveries: DataFrame) -> DataFrame:
-    """One row per tweet of each search answer, with its author's name and first photo.
-
-    Users and media come in the same answer as the tweets, so they are looked up within the row, without a join.
-    """
-    users, media = F.col("answer.includes.users"), F.col("answer.includes.media")
+    """One row per tweet of each search answer. One without an id or an author has an ``error``."""
 
-    def photo_of(key: Column) -> Column:
-        return F.try_element_at(F.filter(media, lambda m: (m["media_key"] == key) & (m["type"] == "photo")), F.lit(-1))
+    def tweets(answer: Column) -> Column:
+        items = F.when(answer.isNotNull(), F.coalesce(answer["data"], F.array()))
+        return F.transform(items, lambda item: decode_json(F.coalesce(item, F.lit("{}")), _TWEET))
 
-    def enrich(tweet: Column) -> Column:
-        author = F.try_element_at(F.filter(users, lambda user: user["id"] == tweet["author_id"]), F.lit(-1))
-        photo = F.get(F.array_compact(F.transform(tweet["attachments"]["media_keys"], photo_of)), 0)
-        return F.struct(tweet.alias("tweet"), author["username"].alias("username"), photo.alias("photo"))
-
-    tweets = F.transform(F.coalesce("answer.data", F.array()), lambda item: decode_json(item, _TWEET))
-    answers = deliveries.select("payload_id", "body", once(json_object(F.col("body"), _TWEET_SEARCH)).alias("answer"))
-    tweet, photo = F.col("item.tweet"), F.col("item.photo")
+    tweet = F.col("item")
     fault = first_reason({"Missing id": tweet["id"].isNull(), "Missing author_id": tweet["author_id"].isNull()})
-    return explode_items(answers, F.when(F.isnotnull("answer"), F.transform(tweets, enrich))).select(
+    return explode_items(deliveries, using(json_object(F.col("body"), "data array<string>"), tweets)).select(
         "payload_id",
         "item_index",
         tweet["id"].alias("tweet_id"),
-        F.coalesce("item.username", F.lit("")).alias("username"),
-        tweet["author_id"].alias("author_id"),
+        "item.author_id",
         F.coalesce(tweet["text"], F.lit("")).alias("text"),
-        tweet["created_at"].alias("created_at"),
-        tweet["lang"].alias("lang"),
+        "item.created_at",
+        "item.lang",
         F.coalesce(tweet["possibly_sensitive"], F.lit(False)).alias("sensitive"),
         F.zeroifnull(tweet["public_metrics"]["like_count"]).alias("likes"),
         F.zeroifnull(tweet["public_metrics"]["retweet_count"]).alias("retweets"),
-        photo["url"].alias("image_url"),
-        F.concat(tweet["id"], F.lit("_"), photo["media_key"], F.lit(".jpg")).alias("image_name"),
+        "item.attachments.media_keys",
         F.coalesce("error", fault).alias("error"),
         F.coalesce("raw", F.when(fault.isNotNull(), F.to_json(tweet))).alias("raw"),
     )
 
 
+def parse_tweet_includes(deliveries: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The users and the media that each search answer lists beside its tweets, with their ``position``."""
+
+    def listed(name: str, fields: str) -> DataFrame:
+        items = decode_json(F.col("body"), f"includes struct<{name} array<struct<{fields}>>>")["includes"][name]
+        exploded = deliveries.select("payload_id", F.posexplode(items).alias("position", "item"))
+        return exploded.select("payload_id", "position", "item.*")
+
+    users = listed("users", "id string, username string").withColumnRenamed("id", "author_id")
+    return users, listed("media", "media_key string, type string, url string")
+
+
 def parse_image_hits(deliveries: DataFrame) -> DataFrame:
     """One row per hit of each image search, with its thumbnail ``url`` and the ``file_name`` that it would get."""
     hits = json_object(F.col("body"), "images_results array<string>")["images_results"]
