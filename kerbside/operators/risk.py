@@ -18,7 +18,7 @@ from kerbside.functions.times import utc_day
 from kerbside.operators.nearness import gather_near
 from kerbside.operators.rows import all_present, salted_lookup, union_drifting
 from kerbside.operators.spatial import points_in_zones
-from kerbside.session import materialize
+from kerbside.session import concurrently, materialize
 
 # How much the pollution level and the incident count weigh in the risk index.
 WEIGHTS = (0.5, 0.5)
@@ -119,13 +119,12 @@ def map_features(scored: DataFrame, air_days: DataFrame, clusters: DataFrame) ->
 def air_near_incidents(air_days: DataFrame, points: DataFrame, radius_m: float = 500.0) -> DataFrame:
     """For each located station day, the incident points of that day within the radius."""
     station_day = ["day", "nom_estacio"]
-    sites = materialize(
-        air_days.where(is_position(F.col("longitud"), F.col("latitud"))).select(
-            *station_day, "average_contaminant", F.col("longitud").alias("site_lon"), F.col("latitud").alias("site_lat")
-        )
+    located = air_days.where(is_position(F.col("longitud"), F.col("latitud"))).select(
+        *station_day, "average_contaminant", F.col("longitud").alias("site_lon"), F.col("latitud").alias("site_lat")
     )
+    sites, spots = concurrently(points.sparkSession, [lambda: materialize(located), lambda: _incident_spots(points)])
     place = ["day", "site_lon", "site_lat"]
-    places, spots = sites.select(*place).distinct(), _incident_spots(points)
+    places = sites.select(*place).distinct()
     nearby = (
         gather_near(places, spots, radius_m, on=["day"], by="moving_incident", totals=["points", "fixed_incidents"])
         .groupBy(*place)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from kerbside.operators import learning, profiles, sentiment
 from kerbside.plans.trusted_zone import TrustedZone
-from kerbside.session import cached
+from kerbside.session import materialize
 from kerbside.sources.lake import Lake
 
 
@@ -53,9 +53,9 @@ def learned_roadworks_flag(spark: SparkSession, input_dir: str, lake_dir: str |
 def _learn_and_score(lake: Lake, name: str, examples: DataFrame, learner: learning.Learner) -> DataFrame:
     """Fit and save a model, store what the saved copy predicts, and report how it does on the test rows."""
     path = f"{lake.root}/models/{name}/{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
-    with cached(examples):
-        learning.fit(examples, learner).save(path)
-        predictions = learning.predict(examples, LogisticRegressionModel.load(path))
-        stored = lake.table(f"exploitation/{name}_predictions").replace(predictions)
+    examples = materialize(examples)
+    learning.fit(examples, learner).save(path)
+    predictions = learning.predict(examples, LogisticRegressionModel.load(path))
+    stored = lake.table(f"exploitation/{name}_predictions").replace(predictions)
     lake.report(f"models/{name}", learning.evaluate(stored).withColumn("model_path", F.lit(path)))
     return stored
