@@ -109,8 +109,7 @@ def shuffle_partitions(rows: DataFrame) -> int:
 def in_partitions_of(rows: DataFrame, split_by: Sequence[str]) -> Column:
     """A literal filter for the partitions that ``rows`` fall into. They are calendar periods, so there are few."""
     partitions = rows.select(*split_by).distinct().collect()
-    tests = (reduce(and_, (F.col(name) == row[name] for name in split_by), F.lit(True)) for row in partitions)
-    return reduce(or_, tests, F.lit(False))
+    return reduce(and_, (F.col(name).isin([row[name] for row in partitions]) for name in split_by), F.lit(True))
 
 
 def contains_any(text: Column, fragments: Iterable[str]) -> Column:

@@ -14,28 +14,30 @@ from kerbside.session import materialize
 from kerbside.sources.lake import Lake
 
 _BY_MONTH = ["year_month"]
+_BY_WEEK = ["week"]
 
 
 class StationDayStore:
     """A table of station days that batches of air readings keep up to date.
 
     A day's mean covers all distinct readings ever received for it, so these are kept beside the table in narrow form.
+    Both are split by week, and a batch reads and rewrites only the weeks that it has readings for.
     """
 
     def __init__(self, lake: Lake, name: str) -> None:
-        self.table = lake.table(name, f"{air.COUNTED_STATION_DAY}, batch_id bigint, year_month string", _BY_MONTH)
-        self.history = lake.batch_table(f"{name}_readings", f"{air.DISTINCT_READING}, year_month string", _BY_MONTH)
+        self.table = lake.table(name, f"{air.COUNTED_STATION_DAY}, batch_id bigint, week date", _BY_WEEK)
+        self.history = lake.batch_table(f"{name}_readings", f"{air.DISTINCT_READING}, week date", _BY_WEEK)
 
     def add(self, readings: DataFrame, batch_id: int) -> None:
         """Work out anew, and upsert, the station days that the readings belong to."""
-        month = month_key(F.col("day"))
-        distinct = air.distinct_readings(readings, F.col("reading_id")).withColumn("year_month", month)
+        week = F.trunc("day", "week")
+        distinct = air.distinct_readings(readings, F.col("reading_id")).withColumn("week", week)
         known = self.history.batch(batch_id).replace(distinct)
         if batch_id > 0:
-            earlier = self.history.before(batch_id).where(in_partitions_of(known, _BY_MONTH))
+            earlier = self.history.before(batch_id).where(in_partitions_of(known, _BY_WEEK))
             earlier = narrowed_to(earlier, known, air.STATION_DAY_KEY)
             known = first_per_key(known.unionByName(earlier), ["content"], "arrival")
-        days = air.station_days(known).withColumns({"batch_id": F.lit(batch_id), "year_month": month})
+        days = air.station_days(known).withColumns({"batch_id": F.lit(batch_id), "week": week})
         self.table.upsert(days, air.STATION_DAY_KEY, "batch_id")
 
 

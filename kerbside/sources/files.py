@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import closing
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -76,10 +78,20 @@ def count_matches(spark: SparkSession, pattern: str) -> int:
     return len(file_system.globStatus(location) or [])
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty marker file unless it is there already."""
+def write_small_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a marker or another file that is too small to be worth a Spark job."""
     file_system, location = _locate(spark, path)
-    file_system.createNewFile(location)
+    with closing(file_system.create(location)) as stream:
+        stream.write(content)
+
+
+def read_small_file(spark: SparkSession, path: str) -> bytes | None:
+    """The content of such a file, if it is there."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return None
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes())
 
 
 def _locate(spark: SparkSession, path: str):

@@ -23,6 +23,8 @@ from kerbside.sources import files
 
 log = logging.getLogger(__name__)
 
+_SWAPPING = b"swapping"
+
 
 @dataclass(frozen=True)
 class Table:
@@ -45,7 +47,7 @@ class Table:
         return self._read_as(StructType.fromDDL(self.schema)) if self.exists() else _empty(self.spark, self.schema)
 
     def read_or(self, compute: Callable[[], DataFrame]) -> DataFrame:
-        """The stored rows if there are any to read, else the result of ``compute``."""
+        """The stored rows if the table has been written, else the result of ``compute``."""
         return self.read() if self.exists() else compute()
 
     def replace(self, rows: DataFrame) -> DataFrame:
@@ -61,7 +63,7 @@ class Table:
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` fall into and leave the others alone."""
         self._writer(rows, "dynamic").save(self.path)
-        files.touch(self.spark, f"{self.path}/_SUCCESS")
+        files.write_small_file(self.spark, f"{self.path}/_SUCCESS", b"")
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], version: str) -> None:
         """Merge in rows that are unique by key; the greater ``version`` wins. A key must not change partition.
@@ -73,13 +75,17 @@ class Table:
             self.write(rows)
             return
         stage = Table(self.spark, f"{self.path}.staged", self.schema)
-        swapped = f"{stage.path}/_SWAPPED"
-        if stage.exists() and not files.exists(self.spark, swapped):
-            self.replace_partitions(stage.read())
+        status = f"{self.path}.status"
+
+        def swap_in(staged: DataFrame) -> None:
+            files.write_small_file(self.spark, status, _SWAPPING)
+            self.replace_partitions(staged)
+            files.write_small_file(self.spark, status, b"settled")
+
+        if files.read_small_file(self.spark, status) == _SWAPPING:
+            swap_in(stage.read())
         stored = self.read().where(in_partitions_of(rows, self.split_by))
-        merged = last_per_key(stored.unionByName(self._conform(rows)), keys, version)
-        self.replace_partitions(stage.replace(merged))
-        files.touch(self.spark, swapped)
+        swap_in(stage.replace(last_per_key(stored.unionByName(self._conform(rows)), keys, version)))
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.to(StructType.fromDDL(self.schema)) if self.schema else rows

@@ -156,16 +156,21 @@ def test_points_can_be_upserted_in_any_order(spark, tables, tmp_path, input_dir,
     assert_same_rows(points, collect(trusted.trusted_incident_points(spark, tables)))
 
 
-def test_an_upsert_touches_only_its_partitions_and_finishes_a_stopped_swap(spark, tmp_path, stopping):
+def test_an_upsert_touches_only_its_partitions_and_finishes_a_stopped_swap(spark, tmp_path):
     schema = "key int, version int, month string"
     table = Table(spark, str(tmp_path / "points"), schema, ["month"])
 
     def upsert(*rows):
         table.upsert(spark.createDataFrame(rows, schema), ["key"], "version")
 
+    def lose_april_and_stop(_, staged):
+        Table(spark, f"{table.path}/month=april").write(staged.drop("month").limit(0))
+        raise Stopped
+
     upsert((1, 1, "march"), (2, 1, "april"), (3, 5, "april"))
     march = sorted((tmp_path / "points/month=march").iterdir())
-    with stopping(tmp_path, after=".staged"):
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(Table, "replace_partitions", lose_april_and_stop)
         upsert((2, 2, "april"), (3, 4, "april"))
     upsert((4, 1, "may"))
 
