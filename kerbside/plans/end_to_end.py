@@ -56,6 +56,17 @@ def raw_events_to_sentiment(spark: SparkSession, input_dir: str, lake_dir: str |
     return lake.table("exploitation/from_raw/source_overview").replace(sentiment.source_overview(clean, scored))
 
 
+def raw_messages_to_topic_split(spark: SparkSession, input_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Go from raw post messages and their stored images to one row per post, with its category and first image."""
+    lake = Lake(spark, input_dir, lake_dir)
+    landed = landing.post_stream_landing(spark, input_dir, lake.root)
+    in_order = landed.withColumn("row_id", F.struct("payload_id", "media_index"))
+    clean = lake.table("trusted/from_raw/post_messages").replace(posts.clean_posts(in_order).drop("row_id"))
+    classified = posts.classify(clean, TermLists(lake.input("term_lists")))
+    split = classified.select("uri", "source", "clean_text", "category", "image_url")
+    return lake.table("exploitation/from_raw/post_messages", split_by=["category"]).replace(split)
+
+
 def raw_csv_to_station_usage(spark: SparkSession, input_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Go from raw ridership files to each station's usage in the files of the latest day that brought any."""
     lake = Lake(spark, input_dir, lake_dir)

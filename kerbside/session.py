@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import sys
 import tempfile
 import uuid
@@ -27,22 +28,35 @@ DEFAULT_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column operation makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A run of all zones generates far more classes than the default of 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
 }
+# On one machine there are few cores to fill, and listing folders is quicker than starting a job to do so.
+LOCAL_SETTINGS = {
+    "spark.sql.shuffle.partitions": str(os.cpu_count() or 8),
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
+    "spark.buffer.pageSize": "4m",
+}
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session tuned for these jobs. Without ``master``, the one given to ``spark-submit`` applies."""
-    builder = SparkSession.builder.appName("kerbside").config(map={**DEFAULT_SETTINGS, **(settings or {})})
+    chosen = {**DEFAULT_SETTINGS, **(LOCAL_SETTINGS if master and _is_local(master) else {}), **(settings or {})}
+    builder = SparkSession.builder.appName("kerbside").config(map=chosen)
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def _is_local(master: str) -> bool:
+    return master.partition("[")[0] == "local"
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may go without naming one."""
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if spark.sparkContext.master.partition("[")[0] != "local":
+    if not _is_local(spark.sparkContext.master):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
     folder = tempfile.mkdtemp(prefix="kerbside-")
     spark.conf.set(CHECKPOINT_SETTING, folder)

@@ -8,7 +8,7 @@ from kerbside import cli
 from kerbside.plans import end_to_end, quality
 from kerbside.plans.exports import land_export
 from kerbside.schemas import INDICATOR_HEADERS
-from tests.plain import feeds, shapes
+from tests.plain import feeds, shapes, social
 from tests.support import assert_same_rows, collect, deliver, read_rows, run_statement, utc, without
 
 
@@ -36,6 +36,16 @@ def test_districts_from_raw_archives(spark, tables, lake_dir):
     assert_same_rows(districts.drop("geometry_wkt"), without(expected, "shape"))
 
 
+def test_topics_from_raw_messages(spark, tables, input_dir, lake_dir):
+    files = {row["address"]: row["content"] for row in read_rows(tables, "stored_files")}
+    landed, _ = social.landed_posts(read_rows(tables, "social_payloads"), files)
+    deliver(input_dir, "posts", (row | {"row_id": n} for n, row in enumerate(landed)))
+    deliver(input_dir, "term_lists", read_rows(tables, "term_lists"))
+    split = end_to_end.raw_messages_to_topic_split(spark, tables, lake_dir)
+    expected = [{name: row[name] for name in split.columns} for row in run_statement(input_dir, "classified_posts")]
+    assert_same_rows(split, expected)
+
+
 def test_table_health(spark, tables):
     health = {row.dataset: row for row in quality.trusted_table_health(spark, tables).collect()}
     boundaries = health.pop("trusted_boundaries")
