@@ -67,10 +67,10 @@ def text_lines(text: Column) -> Column:
 
 
 def csv_fields(line: Column, separator: str = ";") -> Column:
-    """The fields of one CSV line, however many, with double-quote quoting undone."""
+    """The fields of one CSV line, however many, with quoting undone. An unclosed quote runs to the line's end."""
     sep = re.escape(separator)
-    quoted = r'"([^"]*+(?:""[^"]*+)*+)"'
-    raw = F.regexp_extract_all(F.concat(line, F.lit(separator)), F.lit(rf"((?:{quoted})?[^{sep}]*){sep}"), 1)
+    quoted = r'"([^"]*+(?:""[^"]*+)*+)"?'
+    raw = F.regexp_extract_all(F.concat(F.lit(separator), line), F.lit(rf"{sep}((?:{quoted})?[^{sep}]*)"), 1)
 
     def unquote(field: Column) -> Column:
         inner = F.replace(F.regexp_replace(field, rf"\A{quoted}", "$1"), F.lit('""'), F.lit('"'))

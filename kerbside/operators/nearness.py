@@ -43,6 +43,7 @@ def gather_near(
     """
     site, point = (F.col("site_lon"), F.col("site_lat")), (F.col("lon"), F.col("lat"))
     centre = dict(zip(_AXES, to_cartesian(*site)))
+    # Wrapped in a struct, a null value of ``by`` matches itself in a join.
     points = points.where(is_position(*point)).withColumns(dict(zip(_AXES, to_cartesian(*point)), kind=F.struct(by)))
     reach = {axis: (centre[axis] - radius_m, centre[axis] + radius_m) for axis in _AXES}
     keys, found = [*on, *_CUBE], []
@@ -105,8 +106,9 @@ def _weigh_cubes(visits: DataFrame, site: Sequence[str], centre: dict[str, Colum
         "farthest": reduce(F.hypot, (F.least(*ends) for ends in beyond)) + _MARGIN_M,
     }
     best_so_far = F.min("farthest").over(Window.partitionBy(*site, "kind"))
+    inside = F.col("counted") | (F.col("farthest") <= radius_m)
     return (
         visits.withColumns(bounds)
         .where(F.col("nearest") <= radius_m)
-        .withColumns({"inside": F.col("farthest") <= radius_m, "may_hold_nearest": F.col("nearest") <= best_so_far})
+        .withColumns({"inside": inside, "may_hold_nearest": F.col("nearest") <= best_so_far})
     )

@@ -94,6 +94,7 @@ def salted_lookup(
 def salted_join(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Inner join that spreads a crowded key of ``rows`` over all tasks, copying ``others`` to the salts in use.
 
+    ``rows`` is read twice and must come out the same to the last bit, so materialize floating-point sums first.
     ``others`` is never broadcast: it may have been exploded to far more rows than the planner expects.
     """
     salted = _with_salt(rows, rows.columns)

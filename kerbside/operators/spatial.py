@@ -9,6 +9,7 @@ from kerbside.functions.earth import is_position
 from kerbside.functions.evaluation import once, using
 from kerbside.functions.geometry import consecutive_pairs
 from kerbside.operators.rows import salted_join
+from kerbside.session import materialize
 
 # On average an edge lies in at most three bands and two columns, which keeps an index of this many under 200 MB.
 MAX_BROADCAST_EDGES = 100_000
@@ -50,7 +51,7 @@ def points_in_zones(
     if extent.edges <= max_broadcast_edges:
         candidates = placed.join(F.broadcast(index), _CELL)
     else:
-        candidates = salted_join(placed, index, _CELL)
+        candidates = salted_join(materialize(placed), index, _CELL)
     in_clearing = (lon > F.col("_clear_from")) & (lon < F.col("_clear_to"))
     rings = F.col("_rings")
     matches = F.when(rings.isNull(), F.col("_clear_matches")).otherwise(_containing_zones(rings, lon, lat))

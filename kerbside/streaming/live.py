@@ -97,7 +97,10 @@ def stream_post_categories(
     counts = lake.table("live/post_categories", POST_COUNT, _BY_MONTH)
 
     def count(landed: DataFrame, batch_id: int) -> None:
-        with cached(only_new(posts.clean_posts(landed), seen.before(batch_id), "uri")) as fresh:
+        with (
+            cached(posts.clean_posts(landed)) as clean,
+            cached(only_new(clean, seen.before(batch_id), "uri")) as fresh,
+        ):
             daily = posts.daily_counts(posts.classify(fresh, terms)).withColumn("year_month", month_key(F.col("day")))
             added = additions.batch(batch_id).replace(daily)
             seen.append(fresh, batch_id)

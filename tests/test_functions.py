@@ -106,6 +106,8 @@ def test_csv_quoting(spark):
         '1;"a; ""b""";"";c': ["1", 'a; "b"', "", "c"],
         'a"b;c""': ['a"b', 'c""'],
         '"a"x;y': ["ax", "y"],
+        ';"a";': ["", "a", ""],
+        '1;"cut; ""sho': ["1", 'cut; "sho'],
         f'"{long}";1': ['x"' * 50_000, "1"],
     }
     check(spark, documents.csv_fields, cases)
