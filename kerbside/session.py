@@ -68,6 +68,19 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_dir(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """Make a new folder inside the shared one, and remove it afterwards. Nothing may still read from it by then."""
+    folder = fresh_dir(spark, purpose)
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    files.mkdirs(path)
+    try:
+        yield folder
+    finally:
+        files.delete(path, True)
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame into the shared folder and cut its lineage. The result outlives any executor."""
     context = frame.sparkSession.sparkContext
