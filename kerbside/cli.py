@@ -8,14 +8,19 @@ import inspect
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 
 from kerbside import plans, streaming
 from kerbside.session import build_session
+from kerbside.sources.lake import INPUT_FORMAT_SETTING
+from kerbside.streaming.relays import CONSUMER, PRODUCER
 from kerbside.streaming.runner import Intake
 
 DEFAULT_JOB = "all_zones_run"
+# Options that are handed to a job as the parameters of the same names.
+JOB_OPTIONS = ("pattern", "ingest_date", "output_format", "target_file_bytes", "side", "model_dir")
 
 
 def find_jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -43,6 +48,12 @@ def _parser(jobs: Sequence[str]) -> argparse.ArgumentParser:
     run.add_argument("--lake", required=True, help="folder for the zones, logs and checkpoints")
     run.add_argument("--master", help="Spark master, unless spark-submit sets it")
     run.add_argument("--save-as", help="also write the job's result to this new Parquet folder")
+    run.add_argument("--format", help="format and file extension of the input tables, if not parquet")
+    run.add_argument("--pattern", help='for image profiles: read the loose files of the input folder that match ("*.jpg")')
+    run.add_argument("--ingest-date", type=date.fromisoformat, help="for a drop folder: the day to land it under")
+    run.add_argument("--output-format", help="for compaction: format of the new table")
+    run.add_argument("--target-file-bytes", type=int, help="for compaction: size of the new files")
+    run.add_argument("--side", choices=[PRODUCER, CONSUMER], help="for relays: run only this side")
     run.add_argument("--model-dir", help="for pretrained scoring: folder with model.onnx and tokenizer.json")
     run.add_argument("--files-per-batch", type=int, help="for streams: most input files in a micro-batch")
     run.add_argument("--every", help='for streams: keep running, with a micro-batch every so often ("1 minute")')
@@ -61,16 +72,14 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     job = jobs[options.job]
     parameters = inspect.signature(job).parameters
-    if "model_dir" in parameters and not options.model_dir:
-        parser.error(f"{options.job} needs --model-dir")
-    extras = {"model_dir": options.model_dir} if options.model_dir else {}
+    extras = {name: getattr(options, name) for name in JOB_OPTIONS if getattr(options, name)}
     if options.files_per_batch or options.every:
         extras["intake"] = Intake(options.files_per_batch, every=options.every)
     if not set(extras) <= set(parameters):
         parser.error(f"{options.job} does not take all of these options")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("kerbside").setLevel(logging.INFO)
-    spark = build_session(options.master)
+    spark = build_session(options.master, {INPUT_FORMAT_SETTING: options.format} if options.format else None)
     result = job(spark, options.input, options.lake, **extras)
     if options.save_as:
         result.write.parquet(options.save_as)

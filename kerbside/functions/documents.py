@@ -11,6 +11,9 @@ from kerbside.functions.evaluation import using
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _JSON_OUTPUT = {"ignoreNullFields": "false", "timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+# Everything up to the next number outside a string, and that number. Possessive repeats keep the matcher's stack flat.
+_UP_TO_A_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++)*+)(-?[0-9][0-9.eE+-]*+)'
+_NUMBER_MARK = "~kerbside:number~"
 
 
 def decode_json(text: Column, schema: str) -> Column:
@@ -24,10 +27,24 @@ def encode_json(value: Column) -> Column:
 
 
 def _is_json(text: Column, opening: str) -> Column:
-    # from_json salvages what it can of a cut document and ignores whatever follows a whole one. A field placed
-    # after the text is only reached if the text is one well-formed value.
-    wrapped = F.concat(F.lit('{"body":'), text, F.lit(',"reached":true}'))
-    return text.rlike(rf"\A\s*\{opening}") & decode_json(wrapped, "reached boolean")["reached"]
+    # from_json salvages what it can of a cut document and ignores whatever follows a whole one. A field placed after
+    # the text is reached only if the text is one value, or goes on like an object or like an array; it cannot do both.
+    def reaches_the_end(before: str, after: str) -> Column:
+        wrapped = F.concat(F.lit(f'{{"body":{before}'), text, F.lit(f'{after},"reached":true}}'))
+        return decode_json(wrapped, "reached boolean")["reached"]
+
+    return text.rlike(rf"\A\s*\{opening}") & reaches_the_end("", "") & reaches_the_end("[", "]")
+
+
+def protect_numbers(text: Column) -> Column:
+    """Turn the numbers of a JSON text into marked strings, since the parser would spell ``12.50`` as ``12.5``."""
+    return F.regexp_replace(text, _UP_TO_A_NUMBER, f'$1"{_NUMBER_MARK}$2{_NUMBER_MARK}"')
+
+
+def as_sent(value: Column) -> Column:
+    """Undo :func:`protect_numbers` in a value that was read as text, be it a number, an object or an array."""
+    restored = F.regexp_replace(value, f'"?{_NUMBER_MARK}([^~]*){_NUMBER_MARK}"?', "$1")
+    return F.when(value.contains(_NUMBER_MARK), restored).otherwise(value)
 
 
 def json_object(text: Column, schema: str) -> Column:
@@ -35,16 +52,22 @@ def json_object(text: Column, schema: str) -> Column:
     return F.when(_is_json(text, "{"), decode_json(text, schema))
 
 
-def json_array_objects(text: Column) -> Column:
-    """The items of a JSON array as JSON text, with null in place of each item that is not an object."""
-    items = decode_json(text, "array<string>")
-    # A string item comes back without its quotes, so one that starts with a brace would pass for an object.
-    # Where the document has such a string, a second reading with the brace masked tells the two apart.
-    masked = decode_json(F.replace(text, F.lit('"{'), F.lit('"_')), "array<string>")
-    objects = F.when(
-        text.contains('"{'), F.zip_with(items, masked, lambda item, kind: F.when(kind.startswith("{"), item))
-    ).otherwise(F.transform(items, lambda item: F.when(item.startswith("{"), item)))
-    return F.when(_is_json(text, "["), objects)
+def json_array_objects(text: Column, protected: bool = False) -> Column:
+    """The items of a JSON array as JSON text, with null in place of each item that is not an object.
+
+    If ``protected``, their numbers have been through :func:`protect_numbers`.
+    """
+
+    def objects(array: Column) -> Column:
+        items = decode_json(array, "array<string>")
+        # A string item comes back without its quotes, so one that starts with a brace would pass for an object.
+        # Where the document has such a string, a second reading with the brace masked tells the two apart.
+        masked = decode_json(F.replace(array, F.lit('"{'), F.lit('"_')), "array<string>")
+        return F.when(
+            array.contains('"{'), F.zip_with(items, masked, lambda item, kind: F.when(kind.startswith("{"), item))
+        ).otherwise(F.transform(items, lambda item: F.when(item.startswith("{"), item)))
+
+    return F.when(_is_json(text, "["), using(protect_numbers(text), objects) if protected else objects(text))
 
 
 def xml_root(text: Column, root: str, schema: str) -> Column:

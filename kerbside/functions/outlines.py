@@ -14,9 +14,34 @@ ship_with_tasks(__name__)
 Point = tuple[float, float]
 Piece = tuple[Point, Point]
 Ring = list[Point]
+# A ring of the original shape: the number of its polygon, and its place there, which is 0 for the outer ring.
+Origin = tuple[int, int]
 
 
-def assemble_polygons(pieces: list[Piece]) -> list[list[Ring]]:
+def covered_ground(lines: list[tuple[Origin, Piece]]) -> tuple[list[list[Ring]], bool]:
+    """Valid polygons for the ground inside an outer ring and outside its holes, and whether they are the given ones.
+
+    Pieces meet only at their ends, the lesser of which comes first.
+    """
+    drawn = defaultdict(set)
+    for origin, piece in lines:
+        drawn[origin].add(piece)
+    border = set()
+    for face in _face_rings({piece for _, piece in lines}):
+        around = {origin for origin, pieces in drawn.items() if _is_filled_on_the_left(face, pieces)}
+        if {part for part, place in around if place == 0} - {part for part, place in around if place > 0}:
+            border ^= _pieces_of(face)
+    polygons = assemble_polygons(border)
+    before = {(frozenset(drawn.get((part, 0), ())), frozenset(pieces)) for (part, _), pieces in drawn.items()}
+    after = {(_pieces_of(polygon[0]), _pieces_of(ring)) for polygon in polygons for ring in polygon}
+    return polygons, before == after and len(border) == len(lines)
+
+
+def _pieces_of(ring: Ring) -> frozenset[Piece]:
+    return frozenset((min(ends), max(ends)) for ends in pairwise(ring))
+
+
+def assemble_polygons(pieces: set[Piece]) -> list[list[Ring]]:
     """Polygons, anticlockwise with clockwise holes, from closed lines whose pieces meet only at their ends."""
     rings = [ring for ring in _face_rings(pieces) if _is_filled_on_the_left(ring, pieces)]
     polygons = [[ring] for ring in sorted(rings, key=_area) if _area(ring) > 0]
@@ -28,7 +53,7 @@ def assemble_polygons(pieces: list[Piece]) -> list[list[Ring]]:
     return polygons[::-1]
 
 
-def _face_rings(pieces: list[Piece]) -> Iterator[Ring]:
+def _face_rings(pieces: Iterable[Piece]) -> Iterator[Ring]:
     """The simple rings around every face, found by always taking the sharpest left turn."""
     neighbours = defaultdict(list)
     for a, b in sorted(pieces):
@@ -51,10 +76,11 @@ def _face_rings(pieces: list[Piece]) -> Iterator[Ring]:
             step = (here, onward.pop(step))
 
 
-def _is_filled_on_the_left(ring: Ring, pieces: list[Piece]) -> bool:
+def _is_filled_on_the_left(ring: Ring, pieces: set[Piece]) -> bool:
     a, b = max(pairwise(ring), key=lambda piece: abs(piece[1][1] - piece[0][1]))
-    filled_to_the_west = _is_enclosed(_middle(a, b), (piece for piece in pieces if piece not in ((a, b), (b, a))))
-    return filled_to_the_west == (b[1] > a[1])
+    probe = min(a, b), max(a, b)
+    filled_to_the_west = _is_enclosed(_middle(a, b), (piece for piece in pieces if piece != probe))
+    return filled_to_the_west != (probe in pieces and b[1] < a[1])
 
 
 def _is_enclosed(point: Point, pieces: Iterable[Piece]) -> bool:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbside.functions.numbers import percent_change
-from kerbside.operators.sequences import id_block, with_previous
+from kerbside.operators.sequences import with_previous
 
 VOLUME = ["messages", "errors", "records_ingested", "size_bytes"]
 
@@ -18,8 +18,7 @@ def change_columns(records: Column, previous: Column) -> dict[str, Column]:
 
 def with_load_changes(entries: DataFrame) -> DataFrame:
     """Compare the ``records`` of each log entry with the entry of its dataset that arrived before it."""
-    arrival = F.col("payload_id")
-    compared = with_previous(entries, ["dataset"], arrival, id_block(arrival), {"previous": F.struct("records")})
+    compared = with_previous(entries, ["dataset"], F.col("payload_id"), {"previous": F.struct("records")})
     return compared.withColumns(change_columns(F.col("records"), F.col("previous.records"))).drop("previous")
 
 

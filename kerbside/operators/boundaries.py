@@ -86,18 +86,26 @@ def _shape_error() -> Column:
 
 
 def rebuild_tangled(screened: DataFrame) -> DataFrame:
-    """Rebuild the shapes that :func:`screen` found tangled and screen them again. Adds ``rebuilt``."""
-    marks = {"rebuilt": F.col("error").eqNullSafe(TANGLED), "shape_id": F.monotonically_increasing_id()}
-    marked = materialize(screened.withColumns(marks))
-    tangled = marked.where("rebuilt")
-    nothing = F.array().cast(geometry.SHAPE)
-    rebuilt = (
-        tangled.drop("shape", "error")
-        .join(rebuild_shapes(tangled), "shape_id", "left")
-        .withColumns({"shape": F.coalesce("shape", nothing), "repaired": F.lit(True)})
+    """Rebuild the screened shapes that are not valid polygons, and screen them again. Adds ``rebuilt``.
+
+    Those are the tangled ones, and those whose rings cross each other, share an edge, or do not nest as they claim to.
+    """
+    tangled = F.col("error").eqNullSafe(TANGLED)
+    doubtful = tangled | (F.isnull("error") & (F.size(F.flatten("shape")) > 1))
+    marked = materialize(screened.withColumns({"doubtful": doubtful, "serial": F.monotonically_increasing_id()}))
+    redrawn = rebuild_shapes(marked.where("doubtful").select(F.col("serial").alias("shape_id"), "shape"))
+    rebuilt = F.col("rebuilt")
+    shape = F.when(rebuilt, F.coalesce("valid_shape", F.array().cast(geometry.SHAPE))).otherwise(F.col("shape"))
+    compared = (
+        marked.where("doubtful")
+        .join(redrawn.toDF("serial", "valid_shape", "same_rings"), "serial", "left")
+        .withColumn("rebuilt", tangled | ~F.col("same_rings"))
+        .withColumns({"shape": shape, "repaired": F.col("repaired") | rebuilt})
         .withColumn("error", once(_shape_error()))
+        .drop("valid_shape", "same_rings")
     )
-    return marked.where(~F.col("rebuilt")).unionByName(rebuilt).drop("shape_id")
+    sound = marked.where(~F.col("doubtful")).withColumn("rebuilt", F.lit(False))
+    return sound.unionByName(compared).drop("doubtful", "serial")
 
 
 def to_districts(screened: DataFrame, *keep: str | Column) -> DataFrame:

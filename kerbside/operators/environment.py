@@ -33,9 +33,7 @@ def clean_indicators(indicators: DataFrame) -> DataFrame:
 
 def _with_previous_year(series: DataFrame, by: str, tie_break: str, values: Mapping[str, Column]) -> DataFrame:
     order = nulls_last(F.col("year"), F.col("co2_intensity"), F.col(tie_break))
-    # A year is cut further into steps of intensity about 2% wide, in case it has very many versions.
-    block = nulls_last(F.col("year"), F.floor(50 * F.asinh("co2_intensity")))
-    return with_previous(series, [by], order, block, values)
+    return with_previous(series, [by], order, values)
 
 
 def co2_trends(indicators: DataFrame, by: str = "operator_id") -> DataFrame:

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from kerbside.functions.numbers import nan_to_null
 from kerbside.functions.times import calendar_features, utc_hour, utc_month
 from kerbside.operators.rows import all_present, contains_any, first_reason, last_per_key
-from kerbside.operators.sequences import id_block, with_position
+from kerbside.operators.sequences import with_position
+from kerbside.session import materialize
 
 # The roads that lead into and around the city.
 CITY_ROADS = ("A-2", "AP-7", "B-10", "B-20", "B-23", "B-30", "C-16", "C-31", "C-32", "C-58", "N-II")
@@ -51,7 +52,7 @@ def road_category(road: Column) -> Column:
     return F.when(road.startswith("A"), "Major").otherwise("Minor")
 
 
-def versions(messages: DataFrame, arrival: Column, scope: Column | None = None) -> DataFrame:
+def versions(messages: DataFrame, arrival: Column, scope: Column | None = None, by: Sequence[str] = ()) -> DataFrame:
     """The complete messages in scope, by default those on city roads, in the shape of points."""
 
     def tag(name: str) -> Column:
@@ -70,13 +71,17 @@ def versions(messages: DataFrame, arrival: Column, scope: Column | None = None)
         F.col("longitude").alias("lon"),
         "description",
         arrival.alias("arrival"),
+        *by,
     )
 
 
-def to_points(messages: DataFrame, arrival: Column, scope: Column | None = None) -> DataFrame:
-    """Reduce messages to points with calendar features. Of the messages for one point, the last to arrive wins."""
+def to_points(messages: DataFrame, arrival: Column, scope: Column | None = None, by: Sequence[str] = ()) -> DataFrame:
+    """Reduce messages to points with calendar features. Of the messages for one point, the last to arrive wins.
+
+    Messages that differ in the columns ``by`` are reduced apart.
+    """
     features = {**calendar_features(F.col("point_time")), "road_category": road_category(F.col("road"))}
-    return last_per_key(versions(messages, arrival, scope), POINT_KEY, "arrival").withColumns(features)
+    return last_per_key(versions(messages, arrival, scope, by), [*by, *POINT_KEY], "arrival").withColumns(features)
 
 
 def clusters(points: DataFrame) -> DataFrame:
@@ -125,7 +130,7 @@ def listing_spells(messages: DataFrame, gap_minutes: int = 15) -> DataFrame:
     gap = gap_minutes * 60_000_000
     period = ["incident_id", "period"]
     arrival = F.struct("received_at", "msg_id", "road", "cause")
-    sightings = (
+    sightings = materialize(
         messages.where(F.col("id") != UNKNOWN_ID)
         .groupBy(
             F.col("id").alias("incident_id"),
@@ -168,7 +173,7 @@ def message_batches(messages: DataFrame, size: int = 10) -> DataFrame:
     msg_id = F.col("msg_id")
     months = messages.select(msg_id, utc_month(F.col("timestamp")).alias("month"))
     return (
-        with_position(months, [], msg_id, id_block(msg_id), "position")
+        with_position(months, [], msg_id, "position")
         .groupBy(F.floor(F.col("position") / size).alias("batch_no"))
         .agg(
             F.min(msg_id).alias("first_msg_id"),

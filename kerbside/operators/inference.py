@@ -5,52 +5,67 @@ This needs ``onnxruntime`` and ``tokenizers`` on the executors.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+import uuid
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbside.operators.sentiment import Scorer, label
-from kerbside.session import ship_with_tasks
+from kerbside.operators.sentiment import POSITIVE, Scorer, label
+from kerbside.session import fresh_dir, ship_with_tasks
+from kerbside.sources import files
 
 ship_with_tasks(__name__)
 
 MODEL_FILE = "model.onnx"
 TOKENIZER_FILE = "tokenizer.json"
-MAX_BROADCAST_BYTES = 2**30
+CONFIG_FILE = "config.json"
 
 
 @dataclass(frozen=True)
 class ModelSettings:
-    """How to feed a classifier: tokens per window, windows per call, and which of its outputs means positive."""
+    """How to feed a classifier: tokens per window, windows per call, the output that means positive, and the padding."""
 
     max_tokens: int = 512
     batch_size: int = 32
     positive_output: int = 1
+    pad_id: int = 0
 
+    def configured(self, config: Mapping) -> ModelSettings:
+        """These settings, overruled by what a model's own ``config.json`` says."""
+        outputs = {name.upper(): int(number) for number, name in config.get("id2label", {}).items()}
+        positive_output = outputs.get(POSITIVE, self.positive_output)
+        return replace(self, positive_output=positive_output, pad_id=config.get("pad_token_id") or self.pad_id)
 
-def pretrained_scorer(
-    spark: SparkSession,
-    model_dir: str,
-    settings: ModelSettings = ModelSettings(),
-    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
-) -> Scorer:
+
+def unpack_model(stored: DataFrame, folder: str) -> str:
+    """Write the three files of a model that is kept as a table (``file_name``, ``content``) into a folder."""
+    for name, content in stored.where(F.col("file_name").isin(MODEL_FILE, TOKENIZER_FILE, CONFIG_FILE)).toLocalIterator():
+        files.write_small_file(stored.sparkSession, f"{folder}/{name}", bytes(content))
+    return folder
+
+
+def pretrained_scorer(spark: SparkSession, model_dir: str, settings: ModelSettings = ModelSettings()) -> Scorer:
     """A scorer whose ``score`` is the probability that a model gives to ``text`` being positive.
 
-    The folder holds ``model.onnx`` and ``tokenizer.json``. Up to ``max_broadcast_bytes`` they are broadcast from any
-    file system that Spark reads; a larger model must be mounted at the same path on every executor.
+    The folder, on any file system that Spark reads, holds ``model.onnx``, ``tokenizer.json`` and perhaps
+    ``config.json``. Whatever their size, Spark fetches the files once to each executor, and no process holds a copy in
+    memory that does not score with it.
     """
-    stored = spark.read.format("binaryFile").load([f"{model_dir}/{MODEL_FILE}", f"{model_dir}/{TOKENIZER_FILE}"])
-    shipped = None
-    if stored.agg(F.sum("length")).first()[0] <= max_broadcast_bytes:
-        contents = {row.path.rpartition("/")[2]: bytes(row.content) for row in stored.collect()}
-        shipped = spark.sparkContext.broadcast(contents)
+    settings = settings.configured(files.read_small_json(spark, f"{model_dir}/{CONFIG_FILE}") or {})
+    # Executors keep fetched files by name alone, so each model's files need names of their own.
+    folder = fresh_dir(spark, "model")
+    model, tokenizer = (f"{uuid.uuid4().hex}-{name}" for name in (MODEL_FILE, TOKENIZER_FILE))
+    for name, shipped in ((MODEL_FILE, model), (TOKENIZER_FILE, tokenizer)):
+        files.copy(spark, f"{model_dir}/{name}", f"{folder}/{shipped}")
+        spark.sparkContext.addFile(files.qualified(spark, f"{folder}/{shipped}"))
 
     def probabilities(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        classifier = _Classifier(model_dir, shipped.value if shipped else None, settings)
+        classifier = _Classifier(SparkFiles.get(model), SparkFiles.get(tokenizer), settings)
         for texts in batches:
             present = texts.dropna()
             yield pd.Series(classifier(present.tolist()), present.index, dtype="float64").reindex(texts.index)
@@ -65,19 +80,15 @@ def pretrained_scorer(
 class _Classifier:
     """A model loaded once per task. A long text is read in windows, whose verdicts are weighted by their length."""
 
-    def __init__(self, model_dir: str, contents: dict[str, bytes] | None, settings: ModelSettings) -> None:
+    def __init__(self, model_path: str, tokenizer_path: str, settings: ModelSettings) -> None:
         import onnxruntime
         from tokenizers import Tokenizer
 
         options = onnxruntime.SessionOptions()
         # Spark already runs one task per core.
         options.intra_op_num_threads = 1
-        model = contents[MODEL_FILE] if contents else f"{model_dir}/{MODEL_FILE}"
-        self.session = onnxruntime.InferenceSession(model, options, providers=["CPUExecutionProvider"])
-        if contents:
-            self.tokenizer = Tokenizer.from_buffer(contents[TOKENIZER_FILE])
-        else:
-            self.tokenizer = Tokenizer.from_file(f"{model_dir}/{TOKENIZER_FILE}")
+        self.session = onnxruntime.InferenceSession(model_path, options, providers=["CPUExecutionProvider"])
+        self.tokenizer = Tokenizer.from_file(tokenizer_path)
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
         self.settings = settings
@@ -101,6 +112,7 @@ class _Classifier:
 
     def _positive(self, token_ids: Sequence[list[int]], width: int) -> np.ndarray:
         ids, mask, segments = np.zeros((3, len(token_ids), width), dtype=np.int64)
+        ids.fill(self.settings.pad_id)
         for row, window in enumerate(token_ids):
             ids[row, : len(window)], mask[row, : len(window)] = window, 1
         feeds = {"input_ids": ids, "attention_mask": mask, "token_type_ids": segments}

@@ -105,7 +105,7 @@ def predict(examples: DataFrame, model: LogisticRegressionModel) -> DataFrame:
 def evaluate(predictions: DataFrame) -> DataFrame:
     """One row on the test examples: their number, the accuracy and the area under the ROC curve."""
     held_out = predictions.where(F.col("data_split") == TEST)
-    area = BinaryClassificationEvaluator(rawPredictionCol="probability").evaluate(held_out)
+    area = BinaryClassificationEvaluator(rawPredictionCol="probability", numBins=0).evaluate(held_out)
     correct = (F.col("probability") >= 0.5) == (F.col("label") == 1)
     return held_out.agg(
         F.count("*").alias("test_rows"),

@@ -1,12 +1,10 @@
-"""Images: measuring stored files and attaching them to the records that refer to them.
+"""Images: measuring stored files, and judging the records that refer to them.
 
 Stored files have a unique ``address`` and their bytes in ``content``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,11 +15,17 @@ from kerbside.functions.text import file_stem
 from kerbside.operators.rows import first_reason, only_new, salted_lookup
 
 
+def with_size(files: DataFrame) -> DataFrame:
+    """Add ``size_bytes``."""
+    return files.withColumn("size_bytes", F.length("content").cast("bigint"))
+
+
 def measure(files: DataFrame) -> DataFrame:
     """Add ``size_bytes``, and the format, width, height, dimensions and kilobytes of those that are readable images."""
     width, height = F.col("header.width"), F.col("header.height")
     return (
-        files.withColumns({"header": image_header(F.col("content")), "size_bytes": F.length("content").cast("bigint")})
+        with_size(files)
+        .withColumn("header", image_header(F.col("content")))
         .withColumn("header", once(F.col("header")))
         .withColumns(
             {
@@ -49,28 +53,8 @@ def profile_images(files: DataFrame) -> DataFrame:
     )
 
 
-def attach_images(rows: DataFrame, files: DataFrame, url: str, identity: Sequence[str]) -> DataFrame:
-    """Add ``image_binary`` and the columns of :func:`measure` from the file whose address is in column ``url``.
-
-    Only the files asked for are measured. ``identity`` names the columns that tell the rows apart.
-    """
-    stored = files.select(F.col("address").alias(url), "content")
-    return salted_lookup(rows, stored, [url], identity, measure).withColumnRenamed("content", "image_binary")
-
-
-def attach_measures(rows: DataFrame, files: DataFrame, url: str, identity: Sequence[str]) -> DataFrame:
-    """Add the measures alone, so that rows can be chosen without carrying image bytes through their shuffles."""
-    return attach_images(rows, files, url, identity).drop("image_binary")
-
-
-def attach_bytes(rows: DataFrame, files: DataFrame, url: str, identity: Sequence[str]) -> DataFrame:
-    """Add just ``image_binary``, to the rows that were chosen."""
-    stored = files.select(F.col("address").alias(url), F.col("content").alias("image_binary"))
-    return salted_lookup(rows, stored, [url], identity)
-
-
 def not_downloaded() -> Column:
-    """Whether :func:`attach_images` found no file, or one without bytes."""
+    """Whether a measured row has no file, or one without bytes."""
     return F.zeroifnull("size_bytes") == 0
 
 

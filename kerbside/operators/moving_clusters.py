@@ -1,7 +1,8 @@
 """Incident clusters kept as running totals.
 
 A new point adds itself to its cluster's count and coordinate sums. An edited one adds only the distance that it
-moved. The sums are decimals, so they do not drift however many edits they take.
+moved. The sums are decimals, so they do not drift however many edits they take. The few *strays*, points with a
+coordinate too large for that, are kept in a table of their own and added up afresh each time.
 """
 
 from __future__ import annotations
@@ -14,6 +15,8 @@ from kerbside.operators.incidents import POINT_KEY, versions
 from kerbside.operators.rows import last_per_key, narrowed_to
 
 _COORDINATE = "decimal(37, 14)"
+_LARGEST_SUMMED = 1e6
+_AXES = ("lat", "lon")
 _CLUSTER = ["road", "cause"]
 _AMOUNTS = ["incident_count", "lat_sum", "lon_sum"]
 
@@ -22,6 +25,11 @@ MOVE = (
     f"{TOTAL}, incident_id bigint, direction string, point_time timestamp, lat double, lon double, arrival bigint, "
     "year_month string"
 )
+STRAY = "incident_id bigint, road string, cause string, direction string, point_time timestamp, lat double, lon double"
+
+
+def _is_summed(coordinate: Column) -> Column:
+    return F.abs(coordinate) <= _LARGEST_SUMMED
 
 
 def positions(messages: DataFrame) -> DataFrame:
@@ -40,8 +48,11 @@ def moves(latest: DataFrame, earlier: DataFrame) -> DataFrame:
     last_known = F.max(F.struct("arrival", "lat", "lon")).alias("was")
     known = narrowed_to(earlier, latest, POINT_KEY).groupBy(POINT_KEY).agg(last_known)
 
+    def summed(name: str) -> Column:
+        return F.when(_is_summed(F.col(name)), F.col(name)).otherwise(0).cast(_COORDINATE)
+
     def shift(axis: str) -> Column:
-        return F.col(axis).try_cast(_COORDINATE) - F.zeroifnull(f"was.{axis}").try_cast(_COORDINATE)
+        return summed(axis) - summed(f"was.{axis}")
 
     is_new = F.isnull("was")
     return (
@@ -57,7 +68,17 @@ def add_up(totals: DataFrame, moved: DataFrame) -> DataFrame:
     return both.groupBy(_CLUSTER).agg(*(F.sum(name).alias(name) for name in _AMOUNTS))
 
 
-def means(totals: DataFrame) -> DataFrame:
-    """Totals as clusters with a mean position."""
-    mean = {axis: F.col(f"{axis}_sum").cast("double") / F.col("incident_count") for axis in ("lat", "lon")}
-    return totals.withColumns(mean).select(*_CLUSTER, "incident_count", *mean)
+def keep_strays(strays: DataFrame, moved: DataFrame) -> DataFrame:
+    """The strays after a batch of moves."""
+    unmoved = strays.join(narrowed_to(moved, strays, POINT_KEY), POINT_KEY, "left_anti")
+    astray = ~(_is_summed(F.col("lat")) & _is_summed(F.col("lon")))
+    return unmoved.unionByName(moved.where(astray).select(strays.columns))
+
+
+def means(totals: DataFrame, strays: DataFrame) -> DataFrame:
+    """Totals and strays as clusters with a mean position."""
+    summed = totals.withColumns({axis: F.col(f"{axis}_sum").cast("double") for axis in _AXES})
+    rest = strays.select(*_CLUSTER, *(F.when(~_is_summed(F.col(axis)), F.col(axis)).alias(axis) for axis in _AXES))
+    count = F.sum("incident_count")
+    both = summed.unionByName(rest, allowMissingColumns=True)
+    return both.groupBy(_CLUSTER).agg(count.alias("incident_count"), *((F.sum(axis) / count).alias(axis) for axis in _AXES))

@@ -1,21 +1,20 @@
 """Adding up the points within a radius of each site, without pairing every site with every point around it.
 
-Space is cut into cubes as wide as the search circle, so a site looks into at most eight. As long as some cube is
-crowded, the cubes are summed up and cut finer. A site takes a cube that lies wholly within its radius as one row, and
-goes on only into those that its circle cuts through or that may hold its nearest point.
+Space is cut into cubes as wide as the search circle, so a site looks into at most eight. The points of most cubes
+are measured at once; only the crowded cubes are summed up and cut finer. A site takes one that lies wholly within its
+radius as one row, and goes on only into those that its circle cuts through or that may hold its nearest point.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
-from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbside.functions.earth import great_circle_m, is_position, to_cartesian
-from kerbside.operators.rows import salted_join, union_drifting
+from kerbside.operators.rows import salted_join, salted_lookup, union_drifting
 from kerbside.session import materialize
 
 CROWDED_ABOVE = 500
@@ -25,6 +24,7 @@ _CUBE = [f"cube_{axis}" for axis in _AXES]
 _CUTS_PER_STEP = 4
 # More than rounding, or the gap between a chord and its arc, can come to over a few kilometres.
 _MARGIN_M = 0.01
+_FINEST_M = _MARGIN_M / _CUTS_PER_STEP
 
 
 def gather_near(
@@ -46,37 +46,30 @@ def gather_near(
     # Wrapped in a struct, a null value of ``by`` matches itself in a join.
     points = points.where(is_position(*point)).withColumns(dict(zip(_AXES, to_cartesian(*point)), kind=F.struct(by)))
     reach = {axis: (centre[axis] - radius_m, centre[axis] + radius_m) for axis in _AXES}
-    keys, found = [*on, *_CUBE], []
-    widths = _cube_widths(points, [*keys, "kind"], 2 * radius_m, crowded_above)
-    searches = _into_cubes(sites.where(is_position(*site)).withColumn("counted", F.lit(False)), reach, widths[0])
-
-    # If any cubes had to be cut, the finest are weighed up too before their points are measured.
-    for width, next_width in pairwise([*widths, widths[-1]] if len(widths) > 1 else []):
-        cubes = _summarise(_in_cubes(points, width), [*on, *_CUBE, "kind"], totals)
-        visits = materialize(_weigh_cubes(salted_join(cubes, searches, keys), sites.columns, centre, radius_m))
+    keys, cube, width, found = [*on, *_CUBE], [*on, *_CUBE, "kind"], 2 * radius_m, []
+    searches = _into_cubes(sites.where(is_position(*site)).withColumn("counted", F.lit(False)), reach, width)
+
+    def measured(placed: DataFrame) -> DataFrame:
+        uncounted = (F.when(~F.col("counted"), F.col(name)).alias(name) for name in totals)
+        distance = great_circle_m(*site, *point).alias("distance_m")
+        pairs = salted_join(placed, searches, keys).select(*sites.columns, "kind.*", *uncounted, distance)
+        return pairs.where(F.col("distance_m") <= radius_m)
+
+    while width > _FINEST_M:
+        placed = _in_cubes(points, width)
+        crowded = materialize(_summarise(placed, cube, totals).where(F.col("occupants") > crowded_above))
+        if crowded.isEmpty():
+            break
+        parted = materialize(salted_lookup(placed, crowded.select(*cube, "occupants"), cube, ["lon", "lat"]))
+        found.append(measured(parted.where(F.isnull("occupants"))))
+        visits = materialize(_weigh_cubes(salted_join(crowded, searches, keys), sites.columns, centre, radius_m))
         found.append(visits.where(F.col("inside") & ~F.col("counted")).select(*sites.columns, "kind.*", *totals))
+
+        points, keys, width = parted.where(F.isnotnull("occupants")).drop("occupants"), cube, width / _CUTS_PER_STEP
         occupied = {axis: (F.col(f"low_{axis}"), F.col(f"high_{axis}")) for axis in _AXES}
-        unsettled = _into_cubes(visits.where(~F.col("inside") | F.col("may_hold_nearest")), occupied, next_width)
+        unsettled = _into_cubes(visits.where(~F.col("inside") | F.col("may_hold_nearest")), occupied, width)
         searches = unsettled.select(*sites.columns, *_CUBE, "kind", F.col("inside").alias("counted"))
-        keys = [*on, *_CUBE, "kind"]
-
-    uncounted = (F.when(~F.col("counted"), F.col(name)).alias(name) for name in totals)
-    measured = salted_join(_in_cubes(points, widths[-1]), searches, keys).select(
-        *sites.columns, "kind.*", *uncounted, great_circle_m(*site, *point).alias("distance_m")
-    )
-    return union_drifting([measured.where(F.col("distance_m") <= radius_m), *found])
-
-
-def _cube_widths(points: DataFrame, keys: Sequence[str], widest: float, crowded_above: int) -> list[float]:
-    """Ever finer widths, down to the first at which no cube is crowded."""
-
-    def is_crowded(width: float) -> bool:
-        return not _in_cubes(points, width).groupBy(*keys).count().where(F.col("count") > crowded_above).isEmpty()
-
-    widths = [widest]
-    while widths[-1] > _MARGIN_M and is_crowded(widths[-1]):
-        widths.append(widths[-1] / _CUTS_PER_STEP)
-    return widths
+    return union_drifting([measured(_in_cubes(points, width)), *found])
 
 
 def _in_cubes(points: DataFrame, width: float) -> DataFrame:
@@ -92,6 +85,7 @@ def _into_cubes(searches: DataFrame, box: dict[str, tuple[Column, Column]], widt
 
 def _summarise(points: DataFrame, keys: Sequence[str], totals: Sequence[str]) -> DataFrame:
     return points.groupBy(*keys).agg(
+        F.count("*").alias("occupants"),
         *(F.sum(name).alias(name) for name in totals),
         *(F.min(axis).alias(f"low_{axis}") for axis in _AXES),
         *(F.max(axis).alias(f"high_{axis}") for axis in _AXES),

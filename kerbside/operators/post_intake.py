@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions.text import fingerprint
-from kerbside.operators.media import attach_images, not_downloaded
-from kerbside.operators.rows import only_new, salted_lookup, union_drifting
+from kerbside.operators.media import not_downloaded
+from kerbside.operators.rows import last_per_key, only_new, salted_lookup, union_drifting
+from kerbside.schemas import POST_DETAILS, column_names
 
 FAILURE = "payload_id bigint, media_index int, uri string, error string"
 
@@ -23,6 +24,14 @@ def attach_details(posts: DataFrame, details: DataFrame) -> DataFrame:
     return salted_lookup(posts, details, ["uri"], ["payload_id"])
 
 
+def apply_corrections(landed: DataFrame, corrections: DataFrame) -> DataFrame:
+    """Replace the author and counts of landed posts by those of their last correction, if they have one."""
+    names = column_names(POST_DETAILS)
+    latest = last_per_key(corrections, ["payload_id"], "revision").select("payload_id", F.struct(*names).alias("new"))
+    current = {name: F.when(F.isnull("new"), F.col(name)).otherwise(F.col("new")[name]) for name in names}
+    return landed.join(latest, "payload_id", "left").withColumns(current).drop("new")
+
+
 def reject_duplicates(messages: DataFrame, landed: DataFrame) -> DataFrame:
     """Set the ``error`` of every message whose ``uri`` came in an earlier one, in this batch or among those landed."""
     firsts = messages.where(F.isnotnull("uri")).groupBy("uri").agg(F.min("payload_id").alias("payload_id"))
@@ -31,18 +40,19 @@ def reject_duplicates(messages: DataFrame, landed: DataFrame) -> DataFrame:
     return messages.join(fresh, "payload_id", "left").withColumn("error", F.coalesce("error", duplicate)).drop("fresh")
 
 
-def fetch_media(messages: DataFrame, files: DataFrame) -> DataFrame:
-    """One row per media item of the sound messages, with its stored image or an ``error``.
-
-    An image is named after its post and position, so no two names collide.
-    """
-    items = (
+def media_items(messages: DataFrame) -> DataFrame:
+    """One row per media item of the sound messages, with its ``image_url`` or an ``error``."""
+    return (
         messages.where(F.isnull("error"))
         .select("payload_id", "uri", F.posexplode("media").alias("media_index", "item"))
         .select("payload_id", "uri", "media_index", "item.*")
     )
+
+
+def judge_media(measured: DataFrame) -> DataFrame:
+    """Set the ``error`` of the items without a file. Images are named after post and position, so no names collide."""
     post = fingerprint("uri", F.when(F.isnull("uri"), F.col("payload_id").cast("string")))
-    return attach_images(items, files, "image_url", ["payload_id", "media_index"]).withColumns(
+    return measured.withColumns(
         {
             "error": F.coalesce("error", F.when(not_downloaded(), "Could not download image")),
             "image_path": F.format_string("%s_%d.jpg", F.hex(post), "media_index"),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,9 +22,10 @@ def is_complete() -> Column:
     return all_present("uri", "timestamp", "text", "source")
 
 
-def clean_posts(landed: DataFrame) -> DataFrame:
-    """The first complete row of each ``uri``, its text trimmed and lower-cased."""
-    return first_per_key(landed.where(is_complete()), ["uri"], "row_id").withColumn("text", F.lower(F.trim("text")))
+def clean_posts(landed: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The first complete row of each ``uri`` in each group, its text trimmed and lower-cased."""
+    firsts = first_per_key(landed.where(is_complete()), [*by, "uri"], "row_id")
+    return firsts.withColumn("text", F.lower(F.trim("text")))
 
 
 def cleaning_funnel(landed: DataFrame) -> DataFrame:

@@ -7,13 +7,13 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NumericType
 
 from kerbside.functions.numbers import percent
 from kerbside.operators.columns import columns_like, quoted
-from kerbside.operators.rows import union_tagged
+from kerbside.operators.rows import union_drifting, union_tagged
 
 log = logging.getLogger(__name__)
 
@@ -22,6 +22,8 @@ GRADES = {"Excellent": 90, "Good": 75, "Acceptable": 50}
 LOWEST_GRADE = "Poor"
 MAX_PLAUSIBLE_COUNT = 50_000
 
+RESULT = "dataset string, column_name string, rule string, element_count bigint, unexpected_count bigint, success boolean"
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -64,8 +66,8 @@ def suggest_rules(
     return identifiers + [between(name, 0, MAX_PLAUSIBLE_COUNT) for name in columns_like(columns, count_hints)]
 
 
-def validate(table: DataFrame, dataset: str, rules: Sequence[Rule]) -> DataFrame:
-    """One row per rule. A rule that cannot be evaluated fails, with no count, and the others still run."""
+def validate(table: DataFrame, dataset: str, rules: Sequence[Rule], by: Sequence[str] = ()) -> DataFrame:
+    """One row per rule and group. A rule that cannot be evaluated fails, with no count, and the others still run."""
     outcomes = [
         F.struct(
             F.lit(rule.column).alias("column_name"),
@@ -77,8 +79,9 @@ def validate(table: DataFrame, dataset: str, rules: Sequence[Rule]) -> DataFrame
     ]
     layout = "array<struct<column_name string, rule string, element_count bigint, unexpected_count bigint>>"
     return (
-        table.agg(F.array(*outcomes).cast(layout).alias("outcomes"))
-        .select(F.lit(dataset).alias("dataset"), F.inline("outcomes"))
+        table.groupBy(*by)
+        .agg(F.array(*outcomes).cast(layout).alias("outcomes"))
+        .select(*by, F.lit(dataset).alias("dataset"), F.inline("outcomes"))
         .withColumn("success", F.col("unexpected_count").eqNullSafe(0))
     )
 
@@ -99,23 +102,29 @@ def _resolves(table: DataFrame, condition: Column) -> bool:
         return False
 
 
-def scorecard(results: DataFrame) -> DataFrame:
-    """The pass rate and grade of each dataset's rules, and of all rules pooled as ``overall``."""
-    rate = percent(F.count_if("success"), F.count("*"))
-    grade = F.coalesce(*(F.when(rate >= floor, name) for name, floor in GRADES.items()), F.lit(LOWEST_GRADE))
-    scores = results.rollup("dataset").agg(
-        F.count("*").alias("rules"),
-        F.count_if("success").alias("passed"),
-        rate.alias("pass_rate"),
-        grade.alias("grade"),
-    )
-    return scores.fillna("overall", ["dataset"])
+def grading() -> dict[str, Column]:
+    """The ``pass_rate`` and ``grade`` for the columns ``passed`` and ``rules``; both are null without rules."""
+    rate = percent(F.col("passed"), F.col("rules"))
+    floors = GRADES | {LOWEST_GRADE: 0}
+    return {"pass_rate": rate, "grade": F.coalesce(*(F.when(rate >= floor, name) for name, floor in floors.items()))}
+
+
+def scorecard(results: DataFrame, expected: Sequence[str] = ()) -> DataFrame:
+    """Grade each dataset's rules, and all rules pooled as ``overall``. An ``expected`` one without any has 0 of 0."""
+    listed = results.sparkSession.range(1).select(F.explode(F.lit(list(expected)).cast("array<string>")).alias("dataset"))
+    counts = F.count("success").alias("rules"), F.count_if("success").alias("passed")
+    scores = union_drifting([results, listed]).rollup("dataset").agg(*counts)
+    return scores.withColumns(grading()).fillna("overall", ["dataset"])
+
+
+def table_health(spark: SparkSession, tables: Mapping[str, DataFrame | None]) -> DataFrame:
+    """The row count, column count and ``status`` of each named table: ``ok``, ``empty`` or, for None, ``missing``."""
 
+    def size(table: DataFrame | None) -> DataFrame:
+        if table is None:
+            return spark.range(1).select(F.lit(None).cast("bigint"), F.lit(None).cast("int"))
+        return table.agg(F.count("*"), F.lit(len(table.columns)))
 
-def table_health(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The row count, column count and ``status`` (``ok`` or ``empty``) of each named table."""
-    sizes = {
-        name: table.agg(F.count("*").alias("row_count"), F.lit(len(table.columns)).alias("column_count"))
-        for name, table in tables.items()
-    }
-    return union_tagged(sizes, "dataset").withColumn("status", F.when(F.col("row_count") > 0, "ok").otherwise("empty"))
+    sizes = {name: size(table).toDF("row_count", "column_count") for name, table in tables.items()}
+    status = F.when(F.isnull("row_count"), "missing").when(F.col("row_count") > 0, "ok").otherwise("empty")
+    return union_tagged(sizes, "dataset").withColumn("status", status)

@@ -1,7 +1,9 @@
-"""Rebuilding shapes whose rings cross into valid polygons that cover the same ground under the even-odd rule.
+"""Rebuilding shapes whose rings cross, themselves or each other, into valid polygons.
 
-Spark cuts the edges wherever they meet and cancels the pieces that are drawn twice. What remains of each shape is
-then walked into outer rings and holes, so a bow tie becomes two triangles and a spike disappears.
+A ring encloses what lies inside it by the even-odd rule. A polygon covers its outer ring less all its holes, and a shape
+covers what any of its polygons does. Spark cuts the edges wherever they meet, and the pieces that part covered from
+uncovered ground are then walked into rings. So a bow tie becomes two triangles, a spike disappears, a hole across the
+outline becomes a bay, and overlapping parts become one.
 """
 
 from __future__ import annotations
@@ -13,7 +15,7 @@ from pyspark.sql import functions as F
 from kerbside.functions.crossings import bounding_box, meeting_edges
 from kerbside.functions.evaluation import once, using
 from kerbside.functions.geometry import SHAPE, consecutive_pairs, cross_product, vertex
-from kerbside.functions.outlines import assemble_polygons
+from kerbside.functions.outlines import covered_ground
 from kerbside.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -23,17 +25,26 @@ _SNAP_PLACES = 7
 
 
 def rebuild_shapes(shapes: DataFrame) -> DataFrame:
-    """A valid ``shape`` for each tidy one, by distinct ``shape_id``. One that encloses nothing gives no row."""
-    edges = F.flatten(F.transform(F.flatten("shape"), consecutive_pairs))
-    outlines = shapes.select("shape_id", once(edges).alias("edges"))
+    """A valid ``shape`` for each tidy one, by distinct ``shape_id``, and whether it has the ``same_rings`` as before.
+
+    A shape that is nothing but retraced lines gives no row.
+    """
+
+    def edges_of(polygon: Column, part: Column) -> Column:
+        def labelled(ring: Column, place: Column) -> Column:
+            return F.transform(consecutive_pairs(ring), lambda edge: edge.withField("ring", F.array(part, place)))
+
+        return F.flatten(F.transform(polygon, labelled))
+
+    outlines = shapes.select("shape_id", once(F.flatten(F.transform("shape", edges_of))).alias("edges"))
     ends = outlines.select("shape_id", F.posexplode("edges").alias("number", "edge")).select(
-        "shape_id", "number", "edge.start", F.explode(F.array("edge.start", "edge.end")).alias("point")
+        "shape_id", "number", "edge.ring", "edge.start", F.explode(F.array("edge.start", "edge.end")).alias("point")
     )
     cuts = (
         outlines.select("shape_id", F.inline(F.transform(meeting_edges(F.col("edges")), _numbered_edges)))
         .withColumn("point", F.explode(_shared_points(F.col("a"), F.col("b"))))
         .withColumn("edge", F.explode(F.array("a", "b")))
-        .select("shape_id", "edge.number", "edge.start", "point")
+        .select("shape_id", "edge.number", "edge.ring", "edge.start", "point")
     )
     travelled = F.hypot(F.col("point.x") - F.col("start.x"), F.col("point.y") - F.col("start.y"))
     along_edge = Window.partitionBy("shape_id", "number").orderBy(travelled, "point")
@@ -41,15 +52,16 @@ def rebuild_shapes(shapes: DataFrame) -> DataFrame:
         ends.unionByName(cuts)
         .withColumn("next", F.lead("point").over(along_edge))
         .where(F.col("point") != F.col("next"))
-        .groupBy("shape_id", F.sort_array(F.array("point", "next")).alias("piece"))
+        .groupBy("shape_id", "ring", F.sort_array(F.array("point", "next")).alias("piece"))
         .count()
         .where(F.col("count") % 2 == 1)
     )
     # A group is the outline of one shape, which arrived as a single row and leaves as one.
     return (
         pieces.groupBy("shape_id")
-        .agg(F.collect_list("piece").alias("pieces"))
-        .select("shape_id", F.arrow_udf(_assemble, SHAPE)("pieces").alias("shape"))
+        .agg(F.collect_list(F.struct("ring", "piece")).alias("pieces"))
+        .select("shape_id", F.arrow_udf(_assemble, f"shape {SHAPE}, same_rings boolean")("pieces").alias("assembled"))
+        .select("shape_id", "assembled.*")
     )
 
 
@@ -80,6 +92,8 @@ def _shared_points(a: Column, b: Column) -> Column:
 
 def _assemble(outlines: pa.Array) -> pa.Array:
     shapes = [
-        assemble_polygons([((a["x"], a["y"]), (b["x"], b["y"])) for a, b in pieces]) for pieces in outlines.to_pylist()
+        covered_ground([(tuple(line["ring"]), tuple((end["x"], end["y"]) for end in line["piece"])) for line in lines.as_py()])
+        for lines in outlines
     ]
-    return pa.array(shapes, pa.list_(pa.list_(pa.list_(pa.struct([("x", pa.float64()), ("y", pa.float64())])))))
+    shape = pa.list_(pa.list_(pa.list_(pa.struct([("x", pa.float64()), ("y", pa.float64())]))))
+    return pa.array(shapes, pa.struct([("shape", shape), ("same_rings", pa.bool_())]))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbside.operators.rows import all_present, first_per_key, nulls_last, share_of_total, top_k
+from kerbside.operators.rows import all_present, first_per_key, nulls_last, salted_join, share_of_total, top_k
 
 STATION = ["codigo_estacion", "nombre_estacion"]
 OUTSIDE_THE_CITY = "XX"
@@ -33,6 +33,12 @@ def clean_counts(counts: DataFrame) -> DataFrame:
     return counts.where(all_present(*STATION)).distinct()
 
 
+def newest_per_station(loads: DataFrame) -> DataFrame:
+    """Each station's rows of the last ``ingest_date`` that has any, for loads that each cover only some stations."""
+    newest = loads.groupBy(*STATION).agg(F.max("ingest_date").alias("ingest_date"))
+    return salted_join(loads, newest, [*STATION, "ingest_date"])
+
+
 def peak_slots(counts: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` slots with the most passengers over all stations."""
     slots = counts.groupBy("tramo_horario").agg(*_totals("total_passengers"))

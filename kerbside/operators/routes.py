@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from kerbside.functions.times import utc_hour
 from kerbside.operators.media import image_fault
 from kerbside.operators.rows import last_per_key
-from kerbside.operators.sequences import id_block, with_previous
+from kerbside.operators.sequences import with_previous
 
 # The ratio of traffic duration to plain duration above which each level starts.
 CONGESTION_LEVELS = {"red": 1.3, "orange": 1.1}
@@ -42,7 +42,7 @@ def _with_previous_state(polls: DataFrame, stored: DataFrame, counts: Column) ->
     poll_id = F.col("poll_id")
     is_stored = poll_id == _BEFORE_ALL_POLLS
     state = {"previous": F.when(is_stored | counts, F.struct(*_STATE))}
-    compared = with_previous(_after_stored(polls, stored), ["route_name"], poll_id, id_block(poll_id), state)
+    compared = with_previous(_after_stored(polls, stored), ["route_name"], poll_id, state)
     return compared.where(~is_stored)
 
 

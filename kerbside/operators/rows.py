@@ -107,6 +107,11 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def spread_for_writing(rows: DataFrame, split_by: Sequence[str], identity: Sequence[str]) -> DataFrame:
+    """Deal rows evenly over the tasks so that a small partition becomes one file and a large one has many writers."""
+    return rows.repartitionByRange(shuffle_partitions(rows), *split_by, F.xxhash64(*identity))
+
+
 def in_partitions_of(rows: DataFrame, split_by: Sequence[str]) -> Column:
     """A literal filter for the partitions that ``rows`` fall into. They are calendar periods, so there are few."""
     partitions = rows.select(*split_by).distinct().collect()

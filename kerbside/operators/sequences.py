@@ -1,8 +1,8 @@
 """Looking back along ordered groups of any size.
 
-A plain window puts a whole group in one task. Here each group is cut into *blocks* of consecutive rows. One row
-per block sums up what came before it and is sorted in ahead of the block's own rows, so no task sees more than one
-block or one group's summaries.
+A plain window puts a whole group in one task. Here the rows are cut into *blocks*, one range of the order for each task,
+however their values are spread. One row per group and block sums up what came before it and is sorted in ahead of the
+block's own rows, so no task sees more than one block or one group's summaries.
 """
 
 from __future__ import annotations
@@ -12,24 +12,16 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-IDS_PER_BLOCK = 2**17
+from kerbside.session import materialize
 
 
-def id_block(row_id: Column, ids_per_block: int = IDS_PER_BLOCK) -> Column:
-    """The block of a unique id. However the ids are spread, a block has at most ``ids_per_block`` rows."""
-    return F.floor(row_id / ids_per_block)
-
-
-def with_previous(
-    rows: DataFrame, keys: Sequence[str], order: Column, block: Column, values: Mapping[str, Column]
-) -> DataFrame:
+def with_previous(rows: DataFrame, keys: Sequence[str], order: Column, values: Mapping[str, Column]) -> DataFrame:
     """Add, for each named value, its last non-null occurrence in the group's earlier rows.
 
-    ``order`` must not be null and ``block`` must never fall as it rises. Wrap a value in a struct to get the
-    previous row's even where that is null.
+    ``order`` must not be null. Wrap a value in a struct to get the previous row's even where that is null.
     """
     return _look_back(
-        rows.withColumns({"_order": order, "_block": block, **values}),
+        in_blocks(rows.withColumns(dict(values)), keys, order),
         keys,
         list(values),
         summarise=lambda name: F.max_by(name, F.when(F.col(name).isNotNull(), F.col("_order"))),
@@ -37,12 +29,18 @@ def with_previous(
     )
 
 
-def with_position(rows: DataFrame, keys: Sequence[str], order: Column, block: Column, name: str) -> DataFrame:
-    """Number each group's rows from 0; ``order`` and ``block`` are as in :func:`with_previous`."""
-    counted = rows.withColumns({"_order": order, "_block": block, name: F.lit(1).cast("bigint")})
+def with_position(rows: DataFrame, keys: Sequence[str], order: Column, name: str) -> DataFrame:
+    """Number each group's rows from 0; ``order`` must not be null."""
+    counted = in_blocks(rows.withColumn(name, F.lit(1).cast("bigint")), keys, order)
     return _look_back(counted, keys, [name], F.sum, F.sum).fillna(0, [name])
 
 
+def in_blocks(rows: DataFrame, keys: Sequence[str], order: Column) -> DataFrame:
+    """Add ``_order`` and ``_block``. The ranges come from a sample, so the result is stored before it is used twice."""
+    ranges = rows.withColumn("_order", order).repartitionByRange(*keys, "_order")
+    return materialize(ranges.withColumn("_block", F.spark_partition_id()))
+
+
 def _look_back(
     rows: DataFrame,
     keys: Sequence[str],

@@ -3,6 +3,10 @@
 from __future__ import annotations
 
 import json
+import os
+from collections import defaultdict
+from collections.abc import Sequence
+from itertools import groupby, pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +14,7 @@ from pyspark.sql import functions as F
 from kerbside.functions.text import clean_text, mark_words
 from kerbside.session import materialize
 
-MAX_INLINE_TERMS = 2_000
+MAX_INLINE_TERMS = 200_000
 
 _WHOLE_WORD_LISTS = ("topic", "place")
 _SINGLE_WORD_LISTS = ("positive", "negative")
@@ -22,8 +26,9 @@ class TermLists:
     """The ``topic``, ``place``, ``exclusion``, ``positive``, ``negative`` and ``mute`` lists, ready for matching.
 
     Each term is turned into a ``needle`` to look for as a substring: with its words marked if it has to match whole
-    words, merely cleaned for an exclusion, and merely lower-cased for a mute rule. Up to ``max_inline`` terms
-    become a literal in the plan, which needs no shuffle; more are matched by a join.
+    words, merely cleaned for an exclusion, and merely lower-cased for a mute rule. A list's needles become one
+    pattern in the shape of a trie, which needs no shuffle and costs about the same however many there are. Only beyond
+    ``max_inline`` terms, too many to send to every task, are they matched by a join.
     """
 
     def __init__(self, term_lists: DataFrame, max_inline: int = MAX_INLINE_TERMS) -> None:
@@ -38,23 +43,32 @@ class TermLists:
         entry = {"term": cleaned, "needle": needle, "source": F.when(kind == "mute", F.lower("source"))}
         self._terms = term_lists.withColumns(entry).select(kind, *_ENTRY).where(F.isnotnull("needle"))
         head = self._terms.head(max_inline + 1)
-        self._inline = list(dict.fromkeys(head)) if len(head) <= max_inline else None
+        self._sources = defaultdict(lambda: defaultdict(set)) if len(head) <= max_inline else None
+        for list_name, _, found, source in head if self._sources is not None else ():
+            self._sources[list_name][found].add(source)
 
     def find(self, posts: DataFrame, list_name: str, text: str) -> DataFrame:
         """Add a column named after the list, with its distinct entries whose needle occurs in column ``text``.
 
         Posts are unique by ``uri``.
         """
-        if self._inline is None:
+        if self._sources is None:
             return self._find_by_join(posts, list_name, text)
-        entries = json.dumps([row.asDict() for row in self._inline if row.list_name == list_name])
-        found = F.filter(F.from_json(F.lit(entries), _ENTRIES), lambda entry: F.col(text).contains(entry["needle"]))
-        return posts.withColumn(list_name, found)
+        sources = self._sources[list_name]
+        needles = _needles_in(F.col(text), sorted(sources))
+        if list_name == "mute":
+            rules = [{"needle": needle, "source": source} for needle in sources for source in sources[needle]]
+            broken = F.filter(F.from_json(F.lit(json.dumps(rules)), _ENTRIES), lambda rule: F.col(text).contains(rule.needle))
+            return posts.withColumn(list_name, F.when(F.size(needles) > 0, broken).otherwise(F.array().cast(_ENTRIES)))
+
+        def entry(needle: Column) -> Column:
+            term = F.translate(needle, "<>", "")
+            return F.struct(term.alias("term"), needle.alias("needle"), F.lit(None).cast("string").alias("source"))
+
+        return posts.withColumn(list_name, F.transform(needles, entry))
 
     def _find_by_join(self, posts: DataFrame, list_name: str, text: str) -> DataFrame:
         """Cut each text into all its pieces that are as long as some needle, and look those up."""
-        # The posts are read twice, and would otherwise be worked out twice as often with every further list.
-        posts = materialize(posts)
         terms = self._terms.where(F.col("list_name") == list_name).distinct()
         lengths = terms.select(F.collect_set(F.length("needle"))).scalar()
 
@@ -62,7 +76,7 @@ class TermLists:
             return F.array_join(F.slice("letters", start, "length"), "")
 
         starts = F.sequence(F.lit(1), F.greatest(F.size("letters") - F.col("length") + 1, F.lit(1)))
-        found = (
+        found = materialize(
             posts.select("uri", F.split(text, "").alias("letters"), lengths.alias("lengths"))
             .withColumn("length", F.explode("lengths"))
             .select("uri", F.explode(F.array_distinct(F.transform(starts, piece))).alias("needle"))
@@ -72,3 +86,28 @@ class TermLists:
         )
         nothing = F.array().cast(_ENTRIES)
         return posts.join(found, "uri", "left").select(*posts.columns, F.coalesce(list_name, nothing).alias(list_name))
+
+
+def _needles_in(text: Column, needles: Sequence[str]) -> Column:
+    """Which of the sorted, distinct needles occur in a text."""
+    if not needles:
+        return F.array().cast("array<string>")
+    pattern = _trie_pattern(needles)
+    longest = F.array_distinct(F.regexp_extract_all(text, F.lit(f"(?=({pattern}))"), 1))
+    if not any(longer.startswith(shorter) for shorter, longer in pairwise(needles)):
+        return longest
+
+    def beginnings(needle: Column) -> Column:
+        return F.transform(F.sequence(F.lit(0), F.length(needle)), lambda length: F.left(needle, length))
+
+    candidates = F.array_distinct(F.flatten(F.transform(longest, beginnings)))
+    return F.filter(candidates, lambda candidate: candidate.rlike(rf"\A{pattern}\z"))
+
+
+def _trie_pattern(needles: Sequence[str]) -> str:
+    """A pattern for the longest of the sorted, distinct needles, in which common beginnings are written once."""
+    shared = os.path.commonprefix(needles)
+    literal = "".join(letter if letter.isalnum() else rf"\x{{{ord(letter):x}}}" for letter in shared)
+    rests = [needle[len(shared) :] for needle in needles if needle != shared]
+    branches = [_trie_pattern(list(group)) for _, group in groupby(rests, key=lambda rest: rest[0])]
+    return f"{literal}(?:{'|'.join(branches)}){'?' * (needles[0] == shared)}" if branches else literal

@@ -39,10 +39,14 @@ def point_range_read(
     start: datetime = datetime(2025, 5, 1, tzinfo=UTC),
     stop: datetime = datetime(2025, 6, 1, tzinfo=UTC),
     fields: Sequence[str] = ("lat", "lon", "value"),
+    refresh: bool = True,
 ) -> DataFrame:
-    """Read some fields of one measurement over a time range from the long table, filling that first if need be."""
+    """Read some fields of one measurement over a time range from the long table.
+
+    The table is first filled anew. Without ``refresh``, it is read as :func:`point_store_fields` last left it.
+    """
     lake = Lake(spark, input_dir, lake_dir)
-    stored = _point_store(lake).read_or(lambda: _fill_point_store(lake))
+    stored = _fill_point_store(lake) if refresh else _point_store(lake).read()
     return timeseries.read_range(stored, measurement, start, stop, fields)
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.operators import boundaries, incidents, ridership, risk
+from kerbside.operators.rows import split_rejects
 from kerbside.plans.trusted_zone import TrustedZone
 from kerbside.session import concurrently, materialize
 from kerbside.sources.lake import Lake
@@ -29,6 +30,15 @@ def crossing_shape_repair(spark: SparkSession, input_dir: str, lake_dir: str | N
     return boundaries.to_districts(usable, "rebuilt").drop("shape")
 
 
+def traced_shape_repair(spark: SparkSession, input_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Turn hand-traced district outlines into valid polygons in degrees. Those with nothing to save are set aside."""
+    lake = Lake(spark, input_dir, lake_dir)
+    traced = lake.input("traced_boundaries")
+    usable, rejected = split_rejects(materialize(boundaries.rebuild_tangled(boundaries.screen(traced))))
+    lake.table("quarantine/traced_boundaries").write(rejected.select(*traced.columns, "error"))
+    return boundaries.to_districts(usable, "shape_id", "rebuilt").drop("shape")
+
+
 def archive_shapes_to_lon_lat(spark: SparkSession, input_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Convert the polygons of all boundary archives, exactly as they are, from UTM metres to degrees."""
     shapes = read_archives(Lake(spark, input_dir, lake_dir).stored_files("archive"))

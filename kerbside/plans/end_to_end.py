@@ -8,16 +8,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbside.functions.times import utc_month
+from kerbside import schemas
 from kerbside.operators import air, boundaries, environment, incidents, posts, ridership, risk, sentiment
-from kerbside.operators.rows import split_rejects
-from kerbside.operators.snapshots import latest_snapshot
+from kerbside.operators.rows import last_per_key, split_rejects
 from kerbside.operators.terms import TermLists
 from kerbside.plans import file_loads, trusted
 from kerbside.plans.trusted_zone import TrustedZone
 from kerbside.session import concurrently, materialize
+from kerbside.sources import social
 from kerbside.sources.lake import Lake
-from kerbside.streaming import landing, publishing
+from kerbside.streaming import landing, publishing, relays
+from kerbside.streaming.runner import CATCH_UP, read_stream, run_stream
 
 
 def raw_feeds_to_district_risk(spark: SparkSession, input_dir: str, lake_dir: str | None = None) -> DataFrame:
@@ -34,9 +35,7 @@ def raw_feeds_to_district_risk(spark: SparkSession, input_dir: str, lake_dir: st
         return lake.table("trusted/from_raw/air_days").replace(days)
 
     def store_clusters() -> DataFrame:
-        published = publishing.incident_feed_publish(spark, input_dir, lake.root)
-        by_month = published.withColumn("year_month", utc_month(F.col("timestamp")))
-        landed = lake.table("landing/from_raw/road_incidents", split_by=["year_month"]).replace(by_month)
+        landed = relays.incident_feed_relay(spark, input_dir, lake.root)
         points = incidents.to_points(landed, F.struct("payload_id", "feature_index"))
         points = lake.table("trusted/from_raw/incident_points").replace(points)
         return lake.table("exploitation/from_raw/incident_clusters").replace(incidents.clusters(points))
@@ -49,9 +48,12 @@ def raw_feeds_to_district_risk(spark: SparkSession, input_dir: str, lake_dir: st
 def raw_events_to_sentiment(spark: SparkSession, input_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Go from raw social network events to each followed account's number of posts and their tone."""
     lake = Lake(spark, input_dir, lake_dir)
-    published = publishing.post_feed_publish(spark, input_dir, lake.root)
-    landed = lake.table("landing/from_raw/posts").replace(published.withColumnRenamed("payload_id", "row_id"))
-    clean = lake.table("trusted/from_raw/posts").replace(posts.clean_posts(landed))
+    publishing.post_feed_publish(spark, input_dir, lake.root)
+    landed = lake.batch_table("landing/from_raw/posts", f"payload_id bigint, revision bigint, {schemas.POST}")
+    messages = read_stream(publishing.post_topic(lake).source(), CATCH_UP)
+    run_stream(lake, "raw_posts", social.decode_post_messages(messages, "value", "revision"), landed.append, CATCH_UP)
+    current = last_per_key(landed.read(), ["payload_id"], "revision").withColumnRenamed("payload_id", "row_id")
+    clean = lake.table("trusted/from_raw/posts").replace(posts.clean_posts(current))
     scored = sentiment.transport_sentiment(clean, TermLists(lake.input("term_lists")))
     return lake.table("exploitation/from_raw/source_overview").replace(sentiment.source_overview(clean, scored))
 
@@ -68,9 +70,9 @@ def raw_messages_to_topic_split(spark: SparkSession, input_dir: str, lake_dir: s
 
 
 def raw_csv_to_station_usage(spark: SparkSession, input_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Go from raw ridership files to each station's usage in the files of the latest day that brought any."""
+    """Go from raw ridership files to each station's usage, on the latest day whose files name that station."""
     lake = Lake(spark, input_dir, lake_dir)
-    landed = latest_snapshot(file_loads.PASSENGER_FILES.load(lake).read()).drop("payload_id")
+    landed = ridership.newest_per_station(file_loads.PASSENGER_FILES.load(lake).read().drop("payload_id"))
     counts = lake.table("trusted/from_raw/passenger_volume").replace(ridership.clean_counts(landed))
     return lake.table("exploitation/from_raw/station_usage").replace(ridership.station_usage(counts))
 

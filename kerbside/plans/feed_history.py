@@ -10,6 +10,7 @@ from kerbside.operators.rows import split_rejects, union_tagged
 from kerbside.session import cached
 from kerbside.sources import feeds, sheets, social
 from kerbside.sources.lake import Lake
+from kerbside.sources.stored_images import StoredImages
 
 _PARSERS = (
     ("feed_payloads", "passenger_csv", sheets.parse_passenger_files),
@@ -17,8 +18,12 @@ _PARSERS = (
     ("feed_payloads", "incident_gml", feeds.parse_incidents),
     ("feed_payloads", "air_json", feeds.parse_air_readings),
     ("feed_payloads", "rail_notices", feeds.parse_notices),
+    ("feed_payloads", "ingest_log", feeds.read_run_logs),
+    ("social_payloads", "post_event", social.read_events),
+    ("social_payloads", "post_thread", social.read_threads),
     ("social_payloads", "post_message", social.parse_post_messages),
     ("social_payloads", "tweet_search", social.parse_tweets),
+    ("social_payloads", "image_search", social.read_image_searches),
 )
 
 
@@ -54,11 +59,13 @@ def post_failure_log(spark: SparkSession, input_dir: str, lake_dir: str | None =
     lake = Lake(spark, input_dir, lake_dir)
     failures = lake.batch_table("audit/post_failures", post_intake.FAILURE)
     seen = lake.batch_table("control/seen_posts", "uri string")
-    offered = lake.deliveries("social_payloads", "post_message")
+    offered, stored = lake.source("social_payloads", "post_message"), StoredImages(lake, "post_failures", sizes_only=True)
     for deliveries, batch_id in lake.new_load("post_failures", offered, "payload_id"):
-        with cached(social.parse_post_messages(deliveries).select("payload_id", "uri", "media", "error")) as parsed:
+        with (
+            cached(social.parse_post_messages(deliveries).select("payload_id", "uri", "media", "error")) as parsed,
+            cached(post_intake.reject_duplicates(parsed, seen.before(batch_id))) as messages,
+        ):
             seen.append(parsed, batch_id)
-            messages = post_intake.reject_duplicates(parsed, seen.before(batch_id))
-            media = post_intake.fetch_media(messages, lake.input("stored_files"))
-            failures.append(post_intake.failures(messages, media), batch_id)
+            sized = stored.attach_measures(post_intake.media_items(messages), "image_url", ["payload_id", "media_index"])
+            failures.append(post_intake.failures(messages, post_intake.judge_media(sized)), batch_id)
     return failures.read()

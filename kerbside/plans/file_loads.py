@@ -16,29 +16,25 @@ from pyspark.sql import functions as F
 
 from kerbside import schemas
 from kerbside.functions.geometry import shape_counts, to_wkt
-from kerbside.functions.times import utc_day
-from kerbside.operators.rows import shuffle_partitions, split_rejects, union_drifting
+from kerbside.operators.rows import shuffle_partitions, split_rejects, spread_for_writing, union_drifting
 from kerbside.session import cached, concurrently
 from kerbside.sources import sheets
-from kerbside.sources.lake import BatchTable, Lake, append_together
+from kerbside.sources.lake import BatchTable, Lake, Source, append_together
 from kerbside.sources.shapefiles import read_archives
 
 LOAD_AUDIT = (
     "dataset string, source_url string, loaded_at timestamp, file_size_bytes bigint, row_count bigint, "
     "target string, processing_duration_seconds double"
 )
-BOUNDARY_RECORD = (
-    f"address string, record_no int, ingest_date date, {schemas.BOUNDARY}, polygons int, rings int, vertices int"
-)
+BOUNDARY_FIELDS = f"{schemas.BOUNDARY}, polygons int, rings int, vertices int"
 
 
 @dataclass(frozen=True)
-class FileFeed:
-    """A kind of file: where it is ``offered``, the ``key`` that tells files apart, and how it becomes rows."""
+class FileLanding:
+    """How a kind of file becomes rows, and the ``key`` that tells such files apart."""
 
     dataset: str
     key: str
-    offered: Callable[[Lake], DataFrame]
     parse: Callable[[DataFrame], DataFrame]
     schema: str
     reject_schema: str = schemas.REJECT
@@ -51,18 +47,13 @@ class FileFeed:
         """The table of loaded files."""
         return lake.batch_table(f"audit/loads/{self.dataset}", LOAD_AUDIT)
 
-    def load(self, lake: Lake) -> BatchTable:
-        """Land the new files, and return the landing table."""
-        for files, batch_id in lake.new_load(self.dataset, self.offered(lake), self.key):
-            self._land(lake, files, batch_id)
-        return self.landing(lake)
-
-    def _land(self, lake: Lake, files: DataFrame, batch_id: int) -> None:
+    def land(self, lake: Lake, files: DataFrame, batch_id: int) -> None:
+        """Land a batch of files, which also have their ``source_url``, ``loaded_at`` and ``file_size_bytes``."""
         landing, quarantine = self.landing(lake), lake.batch_table(f"quarantine/{self.dataset}", self.reject_schema)
         started = time.monotonic()
         with cached(self.parse(files)) as rows:
             accepted, rejected = split_rejects(rows)
-            landing.append(accepted, batch_id)
+            landing.append(spread_for_writing(accepted, landing.split_by, [self.key]), batch_id)
             facts = {
                 "dataset": F.lit(self.dataset),
                 "target": F.when(F.isnotnull("row_count"), landing.path),
@@ -73,46 +64,61 @@ class FileFeed:
             append_together(batch_id, (quarantine, rejected), (self.audit(lake), loads))
 
 
-def _delivered(feed: str, lake: Lake) -> DataFrame:
-    return lake.deliveries("feed_payloads", feed).withColumns(
+@dataclass(frozen=True, kw_only=True)
+class FileFeed(FileLanding):
+    """Files that come as the rows of a ``source``, from which ``describe`` takes them with the facts for the audit."""
+
+    source: Callable[[Lake], Source]
+    describe: Callable[[DataFrame], DataFrame]
+
+    def load(self, lake: Lake) -> BatchTable:
+        """Land the new files, and return the landing table."""
+        for rows, batch_id in lake.new_load(self.dataset, self.source(lake), self.key):
+            self.land(lake, self.describe(rows), batch_id)
+        return self.landing(lake)
+
+
+def _delivered(deliveries: DataFrame) -> DataFrame:
+    return deliveries.withColumns(
         {"source_url": F.col("request"), "loaded_at": F.col("received_at"), "file_size_bytes": F.octet_length("body")}
     )
 
 
-def _stored_archives(lake: Lake) -> DataFrame:
-    return lake.stored_files("archive").withColumns(
+def _stored_archives(stored: DataFrame) -> DataFrame:
+    return stored.where(F.col("kind") == "archive").withColumns(
         {"source_url": F.col("address"), "loaded_at": F.col("saved_at"), "file_size_bytes": F.length("content")}
     )
 
 
-def _boundary_records(archives: DataFrame) -> DataFrame:
-    # Moved while still zipped. A day goes to an eighth of the tasks at most, which limits its number of files.
-    tasks = shuffle_partitions(archives)
-    salt = F.pmod(F.xxhash64("address"), F.lit(max(tasks // 8, 1)))
-    records = read_archives(archives.repartition(tasks, utc_day(F.col("saved_at")), salt))
+def boundary_records(archives: DataFrame) -> DataFrame:
+    """The records of zipped shapefiles, with their shapes as text. Archives are spread over all tasks while zipped."""
+    records = read_archives(archives.repartition(shuffle_partitions(archives), "address"))
     return records.withColumns({"geometry_wkt": to_wkt(F.col("shape")), **shape_counts(F.col("shape"))}).drop("shape")
 
 
 PASSENGER_FILES = FileFeed(
     dataset="passenger_volume",
     key="payload_id",
-    offered=partial(_delivered, "passenger_csv"),
+    source=lambda lake: lake.source("feed_payloads", "passenger_csv"),
+    describe=_delivered,
     parse=sheets.parse_passenger_files,
     schema=f"payload_id bigint, ingest_date date, {schemas.PASSENGER_COUNT}",
 )
 INDICATOR_SHEETS = FileFeed(
     dataset="environmental_indicators",
     key="payload_id",
-    offered=partial(_delivered, "indicator_csv"),
+    source=lambda lake: lake.source("feed_payloads", "indicator_csv"),
+    describe=_delivered,
     parse=sheets.parse_indicator_sheets,
     schema=f"payload_id bigint, ingest_date date, {schemas.INDICATOR_YEAR}",
 )
 BOUNDARY_ARCHIVES = FileFeed(
     dataset="admin_boundaries",
     key="address",
-    offered=_stored_archives,
-    parse=_boundary_records,
-    schema=BOUNDARY_RECORD,
+    source=lambda lake: lake.source("stored_files"),
+    describe=_stored_archives,
+    parse=boundary_records,
+    schema=f"address string, record_no int, ingest_date date, {BOUNDARY_FIELDS}",
     reject_schema="address string, error string",
 )
 
@@ -142,4 +148,4 @@ def load_audit_log(spark: SparkSession, input_dir: str, lake_dir: str | None = N
 
 def timestamp_column_detection(spark: SparkSession, input_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Find the column of each ridership file, if any, that could serve as its timestamp, and the span of its times."""
-    return sheets.detect_timestamp_columns(PASSENGER_FILES.offered(Lake(spark, input_dir, lake_dir)))
+    return sheets.detect_timestamp_columns(PASSENGER_FILES.source(Lake(spark, input_dir, lake_dir)).read())

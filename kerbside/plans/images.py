@@ -12,6 +12,7 @@ from kerbside.operators.tweets import TWEET_KEY, attach_authors, attach_first_ph
 from kerbside.session import cached
 from kerbside.sources import files, social
 from kerbside.sources.lake import Lake, append_together
+from kerbside.sources.stored_images import StoredImages
 
 TWEET_RECORD = (
     "payload_id bigint, item_index int, tweet_id string, username string, author_id string, text string, "
@@ -28,43 +29,51 @@ RUN_COUNTS = "data_count bigint, fail_count bigint"
 def tweet_landing(spark: SparkSession, input_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Land the tweets of new search answers with their author and first photo; the result leaves out the bytes."""
     lake = Lake(spark, input_dir, lake_dir)
-    tweets, stored = lake.asset_table("tweets", TWEET_RECORD), lake.input("stored_files")
-    searches = lake.deliveries("social_payloads", "tweet_search")
-    for answers, batch_id in lake.new_load("tweets", searches, "payload_id"):
+    tweets, stored = lake.asset_table("tweets", TWEET_RECORD), StoredImages(lake, "tweets")
+    for answers, batch_id in lake.new_load("tweets", lake.source("social_payloads", "tweet_search"), "payload_id"):
         with cached(social.parse_tweets(answers)) as parsed:
             accepted, rejected = split_rejects(parsed)
             lake.batch_table("quarantine/tweets", schemas.REJECT).append(rejected, batch_id)
             users, attachments = social.parse_tweet_includes(answers)
-            with cached(attach_authors(attach_first_photo(accepted, attachments), users)) as complete:
-                tweets.append(media.attach_images(complete, stored, "image_url", TWEET_KEY), batch_id)
+            with (
+                cached(attach_authors(attach_first_photo(accepted, attachments), users)) as complete,
+                cached(stored.attach_measures(complete, "image_url", TWEET_KEY)) as measured,
+            ):
+                tweets.append(stored.attach_bytes(measured, "image_url", TWEET_KEY), batch_id)
     return tweets.records()
 
 
 def search_image_landing(spark: SparkSession, input_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Land each search query's images once per position, from the first answer whose thumbnail is readable."""
     lake = Lake(spark, input_dir, lake_dir)
-    images, stored = lake.asset_table("search_images", SEARCH_IMAGE_RECORD), lake.input("stored_files")
+    images, stored = lake.asset_table("search_images", SEARCH_IMAGE_RECORD), StoredImages(lake, "search_images")
     failures = lake.batch_table("quarantine/search_images", SEARCH_FAILURE, file_format="json")
     runs = lake.batch_table("audit/runs/search_images", RUN_COUNTS, file_format="json")
-    searches, identity = lake.deliveries("social_payloads", "image_search"), ["payload_id", "hit_index"]
+    searches, identity = lake.source("social_payloads", "image_search"), ["payload_id", "hit_index"]
     for answers, batch_id in lake.new_load("search_images", searches, "payload_id"):
         with (
-            cached(media.attach_measures(social.parse_image_hits(answers), stored, "url", identity)) as hits,
-            cached(media.sort_search_hits(hits, images.rows.before(batch_id))) as decided,
+            cached(social.parse_image_hits(answers)) as hits,
+            cached(stored.attach_measures(hits, "url", identity)) as measured,
+            cached(media.sort_search_hits(measured, images.rows.before(batch_id))) as decided,
         ):
             accepted, failed = split_rejects(decided.withColumn("file_size_in_kb", F.round("image_size_kb", 4)))
             counts = decided.agg(
                 F.count_if(F.isnull("error")).alias("data_count"), F.count("error").alias("fail_count")
             )
             runs.append(counts, batch_id)
-            append_together(
-                batch_id, (failures, failed), (images, media.attach_bytes(accepted, stored, "url", identity))
-            )
+            append_together(batch_id, (failures, failed), (images, stored.attach_bytes(accepted, "url", identity)))
     return images.records()
 
 
-def image_profiles(spark: SparkSession, input_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Read the format, pixel size and file size of every downloaded image from its header."""
+def image_profiles(
+    spark: SparkSession, input_dir: str, lake_dir: str | None = None, pattern: str | None = None
+) -> DataFrame:
+    """Read the format, pixel size and file size of every downloaded image from its header.
+
+    With ``pattern``, such as ``*.jpg``, the images are the loose files below the input folder whose names match it.
+    """
+    if pattern:
+        return profile_image_folder(spark, input_dir, pattern)
     return media.profile_images(Lake(spark, input_dir, lake_dir).stored_files("download"))
 
 

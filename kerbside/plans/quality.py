@@ -1,14 +1,23 @@
-"""Quality checks on the trusted tables."""
+"""Quality checks on the trusted tables. A dataset that is missing scores 0 of 0 and does not stop the others."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType
 
-from kerbside.operators.quality import between, not_null, of_type, scorecard, suggest_rules, table_health, validate
+from kerbside.functions.times import utc_day
+from kerbside.operators import boundaries, environment, incidents, posts, quality, ridership
+from kerbside.operators.quality import Rule, between, not_null, of_type, suggest_rules
 from kerbside.operators.rows import union_drifting
 from kerbside.plans.trusted_zone import TrustedZone
-from kerbside.sources.lake import Lake
+from kerbside.session import concurrently, materialize
+from kerbside.sources import files
+from kerbside.sources.lake import Lake, Table, no_rows
 
 # Fragments of the column names that stand for a station, a passenger count and a district's name.
 STATION_HINTS = ("station", "estacion", "codigo")
@@ -29,47 +38,145 @@ POST_RULES = [
     *(between(count, 0) for count in ("likes", "reposts", "replies")),
 ]
 
+DAILY_COUNTS = ["landed_rows", "trusted_rows", "rules", "passed"]
+
+
+@dataclass(frozen=True)
+class Dataset:
+    """A checked dataset: its input ``table``, its ``trusted`` rows, how to clean each ``day`` apart, and its rules."""
+
+    name: str
+    table: str
+    trusted: Callable[[TrustedZone], DataFrame]
+    clean_by_day: Callable[[DataFrame], DataFrame]
+    rules: Callable[[Sequence[str]], list[Rule]]
+
+
+def _districts_by_day(landed: DataFrame) -> DataFrame:
+    return boundaries.to_districts(boundaries.screen(landed).where(F.isnull("error")), "day")
+
+
+STRUCTURED = (
+    Dataset(
+        "trusted_passenger_volume",
+        "passenger_volume",
+        TrustedZone.passenger_volume,
+        ridership.clean_counts,
+        lambda columns: suggest_rules(columns, STATION_HINTS, COUNT_HINTS),
+    ),
+    Dataset(
+        "trusted_indicators",
+        "environmental_indicators",
+        TrustedZone.indicators,
+        environment.clean_indicators,
+        lambda _: INDICATOR_RULES,
+    ),
+    Dataset(
+        "trusted_boundaries",
+        "admin_boundaries",
+        TrustedZone.districts,
+        _districts_by_day,
+        lambda columns: GEOMETRY_RULES + suggest_rules(columns, NAME_HINTS),
+    ),
+)
+INCIDENTS = Dataset(
+    "trusted_incident_points",
+    "road_incidents",
+    TrustedZone.incident_points,
+    lambda messages: incidents.to_points(messages, F.col("msg_id"), by=["day"]),
+    lambda _: INCIDENT_RULES,
+)
+POSTS = Dataset("trusted_posts", "posts", TrustedZone.posts, partial(posts.clean_posts, by=["day"]), lambda _: POST_RULES)
+DATASETS = (*STRUCTURED, INCIDENTS, POSTS)
+
 
 def structured_quality_report(spark: SparkSession, input_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Check ridership, indicators and boundaries, choosing the station, count and name rules by column name."""
-    zone = TrustedZone(Lake(spark, input_dir, lake_dir))
-    counts, districts = zone.passenger_volume(), zone.districts()
-    return union_drifting(
-        [
-            validate(counts, "trusted_passenger_volume", suggest_rules(counts.columns, STATION_HINTS, COUNT_HINTS)),
-            validate(zone.indicators(), "trusted_indicators", INDICATOR_RULES),
-            validate(districts, "trusted_boundaries", GEOMETRY_RULES + suggest_rules(districts.columns, NAME_HINTS)),
-        ]
-    )
+    return _report(Lake(spark, input_dir, lake_dir), STRUCTURED)
 
 
 def incident_quality_report(spark: SparkSession, input_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Check the incident points for missing values and impossible positions."""
-    points = TrustedZone(Lake(spark, input_dir, lake_dir)).incident_points()
-    return validate(points, "trusted_incident_points", INCIDENT_RULES)
+    return _report(Lake(spark, input_dir, lake_dir), [INCIDENTS])
 
 
 def post_quality_report(spark: SparkSession, input_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Check the trusted posts for missing values and negative engagement counts."""
-    return validate(TrustedZone(Lake(spark, input_dir, lake_dir)).posts(), "trusted_posts", POST_RULES)
+    return _report(Lake(spark, input_dir, lake_dir), [POSTS])
+
+
+def quality_scorecard(spark: SparkSession, input_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Grade each trusted dataset, and all of them together, by the share of their rules that pass."""
+    results = _report(Lake(spark, input_dir, lake_dir), DATASETS)
+    return quality.scorecard(results, [dataset.name for dataset in DATASETS])
+
+
+def _report(lake: Lake, datasets: Sequence[Dataset]) -> DataFrame:
+    def check(dataset: Dataset) -> DataFrame:
+        rows = dataset.trusted(TrustedZone(lake))
+        return quality.validate(rows, dataset.name, dataset.rules(rows.columns))
+
+    results = [files.if_readable(dataset.table, partial(check, dataset)) for dataset in datasets]
+    return union_drifting([no_rows(lake.spark, quality.RESULT), *filter(None, results)])
 
 
 def trusted_table_health(spark: SparkSession, input_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Count the rows and columns of all six trusted tables and flag the empty ones."""
+    """Count the rows and columns of the six trusted tables as they are stored, and flag the empty and missing ones."""
     zone = TrustedZone(Lake(spark, input_dir, lake_dir))
-    return table_health(
-        {
-            "trusted_passenger_volume": zone.passenger_volume(),
-            "trusted_indicators": zone.indicators(),
-            "trusted_boundaries": zone.districts().drop("shape"),
-            "trusted_incident_points": zone.incident_points(),
-            "trusted_air_days": zone.air_days(),
-            "trusted_posts": zone.posts(),
-        }
+    tables: dict[str, tuple[Table, Callable[[], DataFrame]]] = {
+        "trusted_passenger_volume": (zone.passenger_table, zone.passenger_volume),
+        "trusted_indicators": (zone.indicator_table, zone.indicators),
+        "trusted_boundaries": (zone.boundary_table, lambda: zone.districts().drop("shape")),
+        "trusted_incident_points": (zone.point_table, zone.incident_points),
+        "trusted_air_days": (zone.station_days.table, zone.air_days),
+        "trusted_posts": (zone.post_table, zone.posts),
+    }
+    return quality.table_health(spark, {name: read() if table.exists() else None for name, (table, read) in tables.items()})
+
+
+def daily_load_quality(spark: SparkSession, input_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Clean, check and grade each day's load of the five datasets by itself, and each day's loads together.
+
+    The rules that fail are kept in ``audit/daily_failed_rules``. All days are worked out in one pass over a table.
+    """
+    lake = Lake(spark, input_dir, lake_dir)
+    attempts = (partial(files.if_readable, dataset.table, partial(_check_days, lake, dataset)) for dataset in DATASETS)
+    checked = list(filter(None, concurrently(spark, attempts)))
+    failed = [no_rows(spark, f"day date, {quality.RESULT}"), *(results.where(~F.col("success")) for _, results in checked)]
+    lake.table("audit/daily_failed_rules").write(union_drifting(failed))
+
+    layout = "day date, dataset string, " + ", ".join(f"{name} bigint" for name in DAILY_COUNTS)
+    loads = union_drifting([no_rows(spark, layout), *(counts for counts, _ in checked)])
+    expected = loads.select("day", F.explode(F.lit([dataset.table for dataset in DATASETS])).alias("dataset"))
+    return (
+        union_drifting([loads, expected])
+        .withColumn("dataset", F.explode(F.array("dataset", F.lit("overall"))))
+        .groupBy("day", "dataset")
+        .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in DAILY_COUNTS))
+        .withColumns(quality.grading())
     )
 
 
-def quality_scorecard(spark: SparkSession, input_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Grade each trusted dataset, and all of them together, by the share of their rules that pass."""
-    reports = (structured_quality_report, incident_quality_report, post_quality_report)
-    return scorecard(union_drifting(report(spark, input_dir, lake_dir) for report in reports))
+def _load_day(landed: DataFrame) -> Column:
+    return F.col("ingest_date") if "ingest_date" in landed.columns else utc_day(F.col("received_at"))
+
+
+def _check_days(lake: Lake, dataset: Dataset) -> tuple[DataFrame, DataFrame]:
+    """A dataset's counts for each day with a load, and the result of each rule on each day with clean rows."""
+    landed = lake.input(dataset.table)
+    landed = landed.withColumn("day", _load_day(landed))
+    clean = dataset.clean_by_day(landed)
+    rules = dataset.rules(clean.columns)
+    results = materialize(quality.validate(clean, dataset.table, rules, by=["day"]))
+    verdicts = results.groupBy("day").agg(
+        F.max("element_count").alias("trusted_rows"), F.count_if(~F.col("success")).alias("failed")
+    )
+    counts = materialize(landed.groupBy("day").count()).join(verdicts, "day", "left").select(
+        "day",
+        F.lit(dataset.table).alias("dataset"),
+        F.col("count").alias("landed_rows"),
+        "trusted_rows",
+        F.lit(len(rules)).alias("rules"),
+        (len(rules) - F.zeroifnull("failed")).alias("passed"),
+    )
+    return counts, results

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbside.operators import media, routes
+from kerbside.operators import routes
 from kerbside.schemas import column_names
 from kerbside.session import cached
 from kerbside.sources.feeds import parse_route_polls
 from kerbside.sources.lake import AssetTable, BatchTable, Lake, append_together
+from kerbside.sources.stored_images import StoredImages
 
 OBSERVATION = (
     "poll_id bigint, received_at timestamp, route_name string, file_name string, origin string, destination string, "
@@ -46,18 +47,18 @@ def route_run_manifest(spark: SparkSession, input_dir: str, lake_dir: str | None
 
 def _land_new_polls(lake: Lake) -> tuple[AssetTable, BatchTable]:
     """Write the landed maps, their manifest, the failures and the counts, each marked with its polling run."""
-    observations, stored = lake.asset_table("route_observations", OBSERVATION), lake.input("stored_files")
+    observations, stored = lake.asset_table("route_observations", OBSERVATION), StoredImages(lake, "route_maps")
     failures = lake.batch_table("quarantine/route_observations", FAILURE, file_format="json")
     runs = lake.batch_table("audit/runs/routes", f"run_at timestamp, {RUN_COUNTS}")
-    for polls, batch_id in lake.new_load("route_observations", lake.input("route_polls"), "poll_id"):
+    for polls, batch_id in lake.new_load("route_observations", lake.source("route_polls"), "poll_id"):
         states = routes.last_states(observations.rows.before(batch_id))
         with (
-            cached(parse_route_polls(media.attach_measures(polls, stored, "map_url", ["poll_id"]))) as graded,
+            cached(parse_route_polls(stored.attach_measures(polls, "map_url", ["poll_id"]))) as graded,
             cached(routes.decide_outcomes(graded, states)) as outcomes,
         ):
             runs.append(routes.run_summary(outcomes), batch_id)
             failed = outcomes.where(F.col("outcome") == routes.FAILED)
             landed = routes.describe_landed(outcomes.where(F.col("outcome") == routes.LANDED))
-            with_maps = media.attach_bytes(landed, stored, "map_url", ["poll_id"])
+            with_maps = stored.attach_bytes(landed, "map_url", ["poll_id"])
             append_together(batch_id, (failures, failed), (observations, with_maps))
     return observations, runs

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from kerbside.functions.text import base_name
 from kerbside.operators import posts, sentiment
-from kerbside.operators.inference import ModelSettings, pretrained_scorer
+from kerbside.operators.inference import ModelSettings, pretrained_scorer, unpack_model
 from kerbside.operators.terms import TermLists
 from kerbside.plans.trusted_zone import TrustedZone
 from kerbside.session import materialize
@@ -61,12 +61,15 @@ def pretrained_sentiment_scoring(
     spark: SparkSession,
     input_dir: str,
     lake_dir: str | None = None,
-    *,
-    model_dir: str,
+    model_dir: str | None = None,
     settings: ModelSettings = ModelSettings(),
 ) -> DataFrame:
-    """Label the transport posts with the pretrained ONNX classifier in ``model_dir``, reading each text in full."""
+    """Label the transport posts with a pretrained ONNX classifier, reading each text in full.
+
+    The model's files lie in ``model_dir``, or else in the input table ``sentiment_model``.
+    """
     lake = Lake(spark, input_dir, lake_dir)
+    model_dir = model_dir or unpack_model(lake.input("sentiment_model"), f"{lake.root}/models/pretrained_sentiment")
     scored = _scored(lake, pretrained_scorer(spark, model_dir, settings))
     return lake.table("exploitation/pretrained_sentiment").replace(
         scored.select("uri", "timestamp", "text", "source", F.col("score").alias("positive_probability"), "sentiment")

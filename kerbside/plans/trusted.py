@@ -92,7 +92,7 @@ def trusted_zone_refresh(
     landed = last_per_key(snapshots.select("dataset", "ingest_date", "row_count"), ["dataset"], "ingest_date")
     report = lake.table("audit/trusted_refresh").replace(
         landed.toDF("dataset", "snapshot_date", "landed_rows")
-        .join(table_health(published).withColumnRenamed("row_count", "trusted_rows"), "dataset")
+        .join(table_health(spark, published).withColumnRenamed("row_count", "trusted_rows"), "dataset")
         .withColumn("removed_rows", F.col("landed_rows") - F.col("trusted_rows"))
         .select("dataset", "snapshot_date", "landed_rows", "trusted_rows", "removed_rows", "status")
     )
@@ -113,17 +113,24 @@ def check_published(tables: dict[str, Table]) -> dict[str, DataFrame]:
 
 
 def trusted_incident_points(
-    spark: SparkSession, input_dir: str, lake_dir: str | None = None, month: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    lake_dir: str | None = None,
+    month: str | None = None,
+    input_format: str | None = None,
 ) -> DataFrame:
     """Upsert new messages about the city's roads as points with calendar features; a point's last message wins.
 
-    Incomplete messages are set aside. ``month``, as ``yyyy-MM``, confines the upsert to incidents of that month.
+    Incomplete messages are set aside. ``month``, as ``yyyy-MM``, confines the job to incidents of that month. Its tables
+    then lie under ``months`` in the lake, where no report can mistake them for the whole.
     """
-    lake = Lake(spark, input_dir, lake_dir)
-    zone, landed = TrustedZone(lake), lake.input("road_incidents")
-    offered = landed.where(utc_month(F.col("timestamp")) == month) if month else landed
+    lake = Lake(spark, input_dir, lake_dir, input_format)
+    if month:
+        lake = Lake(spark, input_dir, f"{lake.root}/months/{month}", input_format)
+    zone = TrustedZone(lake)
     quarantine = lake.batch_table("quarantine/incident_points", schemas.REJECTED_INCIDENT)
-    for messages, batch_id in lake.new_load("incident_points", offered, "msg_id"):
+    for landed, batch_id in lake.new_load("incident_points", lake.source("road_incidents"), "msg_id"):
+        messages = landed.where(utc_month(F.col("timestamp")) == month) if month else landed
         _, incomplete = split_rejects(messages.withColumn("error", incidents.missing_value()))
         writes = [partial(zone.upsert_incident_points, messages), partial(quarantine.append, incomplete, batch_id)]
         concurrently(spark, writes)
@@ -134,7 +141,7 @@ def trusted_air_days(spark: SparkSession, input_dir: str, lake_dir: str | None =
     """Upsert one mean pollution level per station and day, revising the days for which new readings have come."""
     lake = Lake(spark, input_dir, lake_dir)
     zone = TrustedZone(lake)
-    for readings, batch_id in lake.new_load("air_days", lake.input("air_readings"), "reading_id"):
+    for readings, batch_id in lake.new_load("air_days", lake.source("air_readings"), "reading_id"):
         zone.station_days.add(readings, batch_id)
     return zone.air_days()
 
@@ -158,7 +165,7 @@ def post_cleaning_funnel(spark: SparkSession, input_dir: str, lake_dir: str | No
 def empty_column_pruning(spark: SparkSession, input_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Publish the air readings with only those wanted columns that exist and hold a value, and report which."""
     lake = Lake(spark, input_dir, lake_dir)
-    readings = files.read_table(spark, lake.input_path("air_readings"))
+    readings = files.read_table(spark, lake.input_path("air_readings"), lake.input_format)
     fill = lake.table("audit/air_columns").replace(columns.column_fill(readings, WANTED_AIR_COLUMNS))
     pruned = columns.keep_filled_columns(readings, fill)
     if pruned.columns:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.functions.times import utc_month
+from kerbside.functions.times import utc_day
 from kerbside.operators import air, boundaries, environment, incidents, posts, ridership
 from kerbside.operators.rows import first_per_key, in_partitions_of, narrowed_to
 from kerbside.operators.snapshots import latest_snapshot
@@ -13,7 +13,6 @@ from kerbside.schemas import column_names
 from kerbside.session import materialize
 from kerbside.sources.lake import Lake
 
-_BY_MONTH = ["year_month"]
 _BY_WEEK = ["week"]
 
 
@@ -21,23 +20,22 @@ class StationDayStore:
     """A table of station days that batches of air readings keep up to date.
 
     A day's mean covers all distinct readings ever received for it, so these are kept beside the table in narrow form.
-    Both are split by week, and a batch reads and rewrites only the weeks that it has readings for.
+    A batch reads only the weeks of those that it has readings for, and rewrites only its own days of the table.
     """
 
     def __init__(self, lake: Lake, name: str) -> None:
-        self.table = lake.table(name, f"{air.COUNTED_STATION_DAY}, batch_id bigint, week date", _BY_WEEK)
+        self.table = lake.upsert_table(name, f"{air.COUNTED_STATION_DAY}, batch_id bigint", "day")
         self.history = lake.batch_table(f"{name}_readings", f"{air.DISTINCT_READING}, week date", _BY_WEEK)
 
     def add(self, readings: DataFrame, batch_id: int) -> None:
         """Work out anew, and upsert, the station days that the readings belong to."""
-        week = F.trunc("day", "week")
-        distinct = air.distinct_readings(readings, F.col("reading_id")).withColumn("week", week)
+        distinct = air.distinct_readings(readings, F.col("reading_id")).withColumn("week", F.trunc("day", "week"))
         known = self.history.batch(batch_id).replace(distinct)
         if batch_id > 0:
             earlier = self.history.before(batch_id).where(in_partitions_of(known, _BY_WEEK))
             earlier = narrowed_to(earlier, known, air.STATION_DAY_KEY)
             known = first_per_key(known.unionByName(earlier), ["content"], "arrival")
-        days = air.station_days(known).withColumns({"batch_id": F.lit(batch_id), "week": week})
+        days = air.station_days(known).withColumn("batch_id", F.lit(batch_id))
         self.table.upsert(days, air.STATION_DAY_KEY, "batch_id")
 
 
@@ -50,8 +48,8 @@ class TrustedZone:
         self.indicator_table = lake.table("trusted/environmental_indicators")
         self.boundary_table = lake.table("trusted/admin_boundaries")
         self.post_table = lake.table("trusted/posts")
-        self.point_table = lake.table(
-            "trusted/incident_points", f"{incidents.POINT}, arrival bigint, year_month string", _BY_MONTH
+        self.point_table = lake.upsert_table(
+            "trusted/incident_points", f"{incidents.POINT}, arrival bigint, day date", "day"
         )
         self.station_days = StationDayStore(lake, "trusted/air_days")
 
@@ -92,7 +90,7 @@ class TrustedZone:
 
     def upsert_incident_points(self, messages: DataFrame) -> None:
         """Merge messages into the point table. Neither their order nor repeats matter."""
-        points = incidents.to_points(messages, F.col("msg_id")).withColumn("year_month", utc_month(F.col("point_time")))
+        points = incidents.to_points(messages, F.col("msg_id")).withColumn("day", utc_day(F.col("point_time")))
         self.point_table.upsert(points, incidents.POINT_KEY, "arrival")
 
     def air_days(self) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql.types import StructType
 
 PASSENGER_COUNT = (
@@ -47,10 +49,8 @@ AIR_READING = (
     "area_urbana string, latitud string, longitud string, " + ", ".join(f"{hour} string" for hour in HOURS)
 )
 
-POST = (
-    "uri string, timestamp string, text string, source string, author_handle string, author_name string, "
-    "author_avatar string, likes int, reposts int, replies int"
-)
+POST_DETAILS = "author_handle string, author_name string, author_avatar string, likes int, reposts int, replies int"
+POST = f"uri string, timestamp string, text string, source string, {POST_DETAILS}"
 IMAGE = "image_width int, image_height int, image_size_kb float, image_binary binary"
 
 DELIVERY = "payload_id bigint, received_at timestamp, feed string, request string, body string"
@@ -71,13 +71,20 @@ INPUT_TABLES = {
         "poll_id bigint, received_at timestamp, run_at timestamp, route_index bigint, ruta string, "
         "lat1 double, lon1 double, lat2 double, lon2 double, response string, map_url string"
     ),
+    "sentiment_model": "file_name string, content binary",
     "social_payloads": DELIVERY,
     "station_districts": "nombre_estacion string, district_code string",
     "stored_files": "address string, kind string, saved_at timestamp, content binary",
     "term_lists": "list_name string, term string, source string",
+    "traced_boundaries": f"shape_id bigint, {BOUNDARY}",
 }
 
 
 def column_names(schema: str) -> list[str]:
     """The column names of a schema, in order."""
-    return StructType.fromDDL(schema).names
+    return list(_parsed_names(schema))
+
+
+@cache
+def _parsed_names(schema: str) -> tuple[str, ...]:
+    return tuple(StructType.fromDDL(schema).names)

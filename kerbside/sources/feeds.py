@@ -6,16 +6,19 @@ batch and streaming frames alike. What cannot be used comes out as a row with an
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.functions.documents import decode_json, json_array_objects, json_object, xml_root
+from kerbside.functions.documents import as_sent, decode_json, json_array_objects, json_object, xml_root
 from kerbside.functions.evaluation import once, using
 from kerbside.functions.geometry import parse_lon_lat
 from kerbside.functions.numbers import parse_decimal, parse_integer, size_mb
 from kerbside.functions.text import slug
 from kerbside.functions.times import iso_second, parse_iso, parse_time, utc_day
 from kerbside.operators.routes import congestion_level
+from kerbside.operators.rows import first_reason
 from kerbside.schemas import AIR_READING, INCIDENT, column_names
 
 POLLED_FEEDS = ("incident_gml", "air_json", "rail_notices")
@@ -108,12 +111,21 @@ def parse_incidents(deliveries: DataFrame) -> DataFrame:
     )
 
 
+def decode_incident_messages(messages: DataFrame) -> DataFrame:
+    """Published incident messages as typed rows. One that is undecodable or has no time has an ``error``."""
+    fault = first_reason({"Undecodable message": F.isnull("message"), "Missing timestamp": F.isnull("message.timestamp")})
+    return messages.withColumn("message", once(json_object(F.col("value"), INCIDENT))).select(
+        "payload_id", "item_index", "message.*", fault.alias("error"), F.when(fault.isNotNull(), F.col("value")).alias("raw")
+    )
+
+
 def parse_air_readings(deliveries: DataFrame) -> DataFrame:
     """One row per reading in each JSON array, every field as the text that was sent."""
+    fields = (as_sent(F.col("reading")[name]).alias(name) for name in column_names(AIR_READING))
     return (
-        explode_items(deliveries, json_array_objects(F.col("body")))
+        explode_items(deliveries, json_array_objects(F.col("body"), protected=True))
         .withColumn("reading", once(decode_json(F.col("item"), AIR_READING)))
-        .select("payload_id", "item_index", "reading.*", "error", "raw")
+        .select("payload_id", "item_index", *fields, "error", "raw")
     )
 
 
@@ -129,9 +141,10 @@ def parse_notices(deliveries: DataFrame) -> DataFrame:
         F.filter(F.map_entries("sent"), is_last_of_its_key)
     )
     fields = F.map_from_entries(F.filter(entries, lambda entry: entry["key"] != "timestamp"))
+    fields = F.transform_values(fields, lambda _, value: as_sent(value))
     notice = F.map_concat(fields, F.create_map(F.lit("timestamp"), iso_second(F.col("received_at"))))
     return (
-        explode_items(deliveries, json_array_objects(F.col("body")))
+        explode_items(deliveries, json_array_objects(F.col("body"), protected=True))
         .withColumn("sent", once(decode_json(F.col("item"), "map<string, string>")))
         .select("payload_id", "received_at", "item_index", notice.alias("notice"), "error", "raw")
     )
@@ -188,10 +201,21 @@ def parse_route_polls(polls: DataFrame) -> DataFrame:
     )
 
 
+def read_objects(deliveries: DataFrame, name: str, schema: str, faults: Mapping[str, Column]) -> DataFrame:
+    """Add each body's JSON object as column ``name``, and an ``error`` if it is broken or has one of the faults."""
+    parsed = deliveries.withColumn(name, once(json_object(F.col("body"), schema)))
+    return parsed.withColumn("error", first_reason({BROKEN_BODY: F.isnull(name), **faults}))
+
+
+def read_run_logs(deliveries: DataFrame) -> DataFrame:
+    """Each run log's ``entry``, or an ``error``."""
+    return read_objects(deliveries, "entry", _RUN_LOG, {"Missing dataset": F.isnull("entry.dataset")})
+
+
 def parse_run_logs(deliveries: DataFrame) -> DataFrame:
     """Log entries of stream batches and of file loads, whose field names differ, in one shape."""
-    entries = deliveries.select("payload_id", once(json_object(F.col("body"), _RUN_LOG)).alias("entry"))
-    return entries.where(F.isnotnull("entry.dataset")).select(
+    entries = read_run_logs(deliveries).where(F.isnull("error"))
+    return entries.select(
         "payload_id",
         "entry.dataset",
         parse_iso(F.col("entry.timestamp")).alias("logged_at"),

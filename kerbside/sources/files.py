@@ -2,12 +2,25 @@
 
 from __future__ import annotations
 
+import json
+import logging
+import re
+from collections.abc import Callable, Sequence
 from contextlib import closing
+from typing import TypeVar
+from urllib.parse import unquote, urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+log = logging.getLogger(__name__)
+
+T = TypeVar("T")
+
 # Options under which text formats read back exactly what was written.
 FORMAT_OPTIONS = {
     "csv": {
@@ -21,17 +34,22 @@ FORMAT_OPTIONS = {
     },
     "json": {"ignoreNullFields": "false", "timeZone": "UTC"},
 }
+# Spark's names for the errors of a table that is not there or whose files are damaged.
+_UNREADABLE = ("PATH_NOT_FOUND", "FAILED_READ_FILE", "CANNOT_READ_FILE_FOOTER")
 
 
 def read_table(
     spark: SparkSession, path: str, file_format: str = "parquet", schema: str | StructType | None = None
 ) -> DataFrame:
     """Scan a table in any format that the cluster has a connector for."""
-    reader = spark.read.options(**FORMAT_OPTIONS.get(file_format, {}))
-    if file_format == "csv":
-        # Unless null is given a spelling of its own, the reader takes quoted empty text for null too.
-        reader = reader.option("nullValue", "\0")
-    return reader.load(path, file_format, schema)
+    return table_reader(spark.read, file_format).load(path, schema=schema)
+
+
+def table_reader(reader: T, file_format: str) -> T:
+    """Set up a batch or stream reader for a format."""
+    reader = reader.format(file_format).options(**FORMAT_OPTIONS.get(file_format, {}))
+    # Unless null is given a spelling of its own, the CSV reader takes quoted empty text for null too.
+    return reader.option("nullValue", "\0") if file_format == "csv" else reader
 
 
 def read_delimited(spark: SparkSession, path: str, schema: str, separator: str = ";") -> DataFrame:
@@ -54,12 +72,66 @@ def read_blobs(spark: SparkSession, folder: str, pattern: str = "*") -> DataFram
     return blobs.select(F.col("path").alias("address"), F.col("modificationTime").alias("saved_at"), "content")
 
 
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """The ``path``, ``length`` and ``modified`` time of each data file that is below a path now. None is opened."""
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    return listing.select("path", "length", F.unix_millis("modificationTime").alias("modified"))
+
+
+def read_loose_files(spark: SparkSession, folder: str, names: Sequence[str] | None = None) -> DataFrame:
+    """The ``file_name`` below a folder, ``file_size_bytes`` and ``content`` of all its files, or of those named."""
+    file_system, location = _locate(spark, folder)
+    root = file_system.makeQualified(location)
+    paths = [root.toString()] if names is None else [f"{root.toString()}/{name}" for name in names]
+    blobs = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(list(map(literal_path, paths)))
+    name = F.substr("path", F.lit(len(root.toString()) + 2))
+    filled = blobs.select(name.alias("file_name"), F.col("length").alias("file_size_bytes"), "content")
+    # Spark lists the empty files too, but gives them no row.
+    depth = len(root.toUri().getPath()) + 1
+    listed = pa.table({"file_name": pa.array([unquote(urlsplit(uri).path)[depth:] for uri in blobs.inputFiles()], pa.string())})
+    empty = spark.createDataFrame(listed).join(filled.select("file_name"), "file_name", "left_anti")
+    return filled.unionByName(empty.withColumns({"file_size_bytes": F.lit(0), "content": F.lit(b"")}))
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path as a full URI. Without a scheme it means Spark's default file system, which need not be the local one."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
+def literal_path(path: str) -> str:
+    """A path written so that Spark takes no part of it for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def plain_path(uri: Column) -> Column:
+    """A file's path from the percent-encoded form that ``_metadata`` gives."""
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+
+
+def if_readable(table: str, work: Callable[[], T]) -> T | None:
+    """The result of some work on a table; None, with a warning, if the table is missing or its files are damaged."""
+    try:
+        return work()
+    except (PySparkException, Py4JJavaError) as error:
+        if not any(name in str(error) for name in _UNREADABLE):
+            raise
+        log.warning("The table %s cannot be read: %s", table, str(error).splitlines()[0])
+        return None
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     file_system, location = _locate(spark, path)
     return file_system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether there is a folder at a path."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location) and file_system.getFileStatus(location).isDirectory()
+
+
 def holds_data(spark: SparkSession, path: str) -> bool:
     """Whether there is a file below a path other than markers and checksums."""
     file_system, location = _locate(spark, path)
@@ -94,6 +166,34 @@ def read_small_file(spark: SparkSession, path: str) -> bytes | None:
         return bytes(stream.readAllBytes())
 
 
+def read_small_json(spark: SparkSession, path: str) -> dict | None:
+    """A small JSON object; None if it is not there or a stop cut it short."""
+    try:
+        return json.loads(read_small_file(spark, path) or b"null")
+    except ValueError:
+        return None
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Make a folder, unless it is there."""
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+
+
+def move(spark: SparkSession, path: str, target: str) -> None:
+    """Rename a folder to a path that is not in use."""
+    file_system, location = _locate(spark, target)
+    file_system.mkdirs(location.getParent())
+    if file_system.exists(location) or not file_system.rename(_locate(spark, path)[1], location):
+        raise OSError(f"{path} cannot be moved to {target}.")
+
+
+def copy(spark: SparkSession, path: str, target: str) -> None:
+    """Copy a file of any size, also from one file system to another."""
+    settings = spark._jsc.hadoopConfiguration()
+    spark._jvm.org.apache.hadoop.fs.FileUtil.copy(*_locate(spark, path), *_locate(spark, target), False, settings)
+
+
 def _locate(spark: SparkSession, path: str):
     # PySpark has no file system API of its own, so this goes to Hadoop's.
     location = spark._jvm.org.apache.hadoop.fs.Path(path)

@@ -7,6 +7,7 @@ write can be repeated after a failure without doubling rows. Each table is assum
 
 from __future__ import annotations
 
+import json
 import logging
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
@@ -16,14 +17,48 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from kerbside.operators.rows import in_partitions_of, last_per_key
-from kerbside.schemas import INPUT_TABLES
-from kerbside.session import concurrently, fresh_dir
+from kerbside.operators.rows import last_per_key, narrowed_to, spread_for_writing
+from kerbside.schemas import INPUT_TABLES, column_names
+from kerbside.session import concurrently, fresh_dir, materialize
 from kerbside.sources import files
 
 log = logging.getLogger(__name__)
 
-_SWAPPING = b"swapping"
+INPUT_FORMAT_SETTING = "spark.kerbside.input.format"
+
+_FILE = "path string, length bigint, modified bigint"
+
+
+@dataclass(frozen=True)
+class Source:
+    """A table or topic that a job reads, as a whole, by file or as a stream; only the rows of ``feeds`` if any."""
+
+    spark: SparkSession
+    path: str
+    schema: str
+    file_format: str = "parquet"
+    feeds: Sequence[str] = ()
+
+    def chosen(self, rows: DataFrame) -> DataFrame:
+        """The rows of the feeds."""
+        return rows.where(F.col("feed").isin(*self.feeds)) if self.feeds else rows
+
+    def read(self, paths: Sequence[str] | None = None) -> DataFrame:
+        """The rows of all files, or of those named."""
+        if paths is not None and not paths:
+            return no_rows(self.spark, self.schema)
+        reader = files.table_reader(self.spark.read, self.file_format).schema(self.schema)
+        if paths and files.is_folder(self.spark, self.path):
+            reader = reader.option("basePath", self.path)
+        rows = reader.load(list(map(files.literal_path, paths)) if paths else self.path)
+        return self.chosen(rows).select(column_names(self.schema))
+
+    def stream(self, **options: object) -> DataFrame:
+        """The rows as a stream of files."""
+        folder, _, name = self.path.rpartition("/")
+        reader = files.table_reader(self.spark.readStream, self.file_format).schema(self.schema).options(**options)
+        # A file stream refuses the path of a single file but takes a pattern that matches just that file.
+        return self.chosen(reader.load(self.path if files.is_folder(self.spark, self.path) else f"{folder}/{{{name}}}"))
 
 
 @dataclass(frozen=True)
@@ -44,7 +79,7 @@ class Table:
         """The stored rows. A table with a declared schema reads as empty until it is written."""
         if self.schema is None:
             return files.read_table(self.spark, self.path, self.file_format)
-        return self._read_as(StructType.fromDDL(self.schema)) if self.exists() else _empty(self.spark, self.schema)
+        return self._read_as(StructType.fromDDL(self.schema)) if self.exists() else no_rows(self.spark, self.schema)
 
     def read_or(self, compute: Callable[[], DataFrame]) -> DataFrame:
         """The stored rows if the table has been written, else the result of ``compute``."""
@@ -65,28 +100,6 @@ class Table:
         self._writer(rows, "dynamic").save(self.path)
         files.write_small_file(self.spark, f"{self.path}/_SUCCESS", b"")
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str], version: str) -> None:
-        """Merge in rows that are unique by key; the greater ``version`` wins. A key must not change partition.
-
-        Only the partitions that the new rows touch are read and rewritten. Their merged content is staged first,
-        so that a run stopped while it swaps them in is finished by the next.
-        """
-        if not self.exists():
-            self.write(rows)
-            return
-        stage = Table(self.spark, f"{self.path}.staged", self.schema)
-        status = f"{self.path}.status"
-
-        def swap_in(staged: DataFrame) -> None:
-            files.write_small_file(self.spark, status, _SWAPPING)
-            self.replace_partitions(staged)
-            files.write_small_file(self.spark, status, b"settled")
-
-        if files.read_small_file(self.spark, status) == _SWAPPING:
-            swap_in(stage.read())
-        stored = self.read().where(in_partitions_of(rows, self.split_by))
-        swap_in(stage.replace(last_per_key(stored.unionByName(self._conform(rows)), keys, version)))
-
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.to(StructType.fromDDL(self.schema)) if self.schema else rows
 
@@ -99,6 +112,52 @@ class Table:
         return writer.options(partitionOverwriteMode=overwrite, **files.FORMAT_OPTIONS.get(self.file_format, {}))
 
 
+@dataclass(frozen=True)
+class UpsertTable(Table):
+    """A table, split by one date column that is never null, into which rows are merged by key.
+
+    Every day has two folders, ``slot=0`` and ``slot=1``. An upsert writes each day that it touches once, into the folder
+    that is not in use, and then a small file under ``_versions`` that names the folders in use. So a stop at any point
+    leaves the last version whole, and readers see all of an upsert or nothing of it.
+    """
+
+    def exists(self) -> bool:
+        """Whether an upsert has finished."""
+        return self._current()[0] > 0
+
+    def read(self) -> DataFrame:
+        """The rows of the last version."""
+        return self._read_days(self._current()[1])
+
+    def upsert(self, rows: DataFrame, keys: Sequence[str], version: str) -> None:
+        """Merge in rows that are unique by key; the greater ``version`` wins. A key must not change its day."""
+        versions, slots = self._current()
+        day = F.col(self.split_by[0]).cast("string")
+        merged = materialize(self._conform(rows))
+        written = {name: 1 - slots.get(name, 1) for (name,) in merged.select(day).distinct().collect()}
+        if stored := {name: slots[name] for name in written if name in slots}:
+            merged = last_per_key(self._read_days(stored).unionByName(merged), keys, version)
+        slot = day.isin([name for name, slot in written.items() if slot]).cast("int")
+        placed = spread_for_writing(merged, self.split_by, keys).withColumn("slot", slot)
+        (self._folders.replace_partitions if versions else self._folders.write)(placed)
+        files.write_small_file(self.spark, f"{self.path}/_versions/{versions}", json.dumps(slots | written).encode())
+
+    @property
+    def _folders(self) -> Table:
+        return Table(self.spark, self.path, f"{self.schema}, slot int", ["slot", *self.split_by])
+
+    def _current(self) -> tuple[int, dict[str, int]]:
+        """How many upserts have finished, and the slot that the last one left each day in."""
+        for number in reversed(range(files.count_matches(self.spark, f"{self.path}/_versions/*"))):
+            if (slots := files.read_small_json(self.spark, f"{self.path}/_versions/{number}")) is not None:
+                return number + 1, slots
+        return 0, {}
+
+    def _read_days(self, slots: dict[str, int]) -> DataFrame:
+        folders = [f"{self.path}/slot={slot}/{self.split_by[0]}={day}" for day, slot in slots.items()]
+        return Source(self.spark, self.path, self.schema).read(folders)
+
+
 @dataclass(frozen=True)
 class BatchTable:
     """An append-only table with a partition for each numbered batch, which a retry of that batch overwrites."""
@@ -124,14 +183,14 @@ class BatchTable:
     def before(self, batch_id: int) -> DataFrame:
         """The rows of earlier batches. A batch that is retried must not see what it wrote the first time."""
         if batch_id == 0:
-            return _empty(self.spark, self.schema)
+            return no_rows(self.spark, self.schema)
         return self.read_with_batch_id().where(F.col("batch_id") < batch_id).drop("batch_id")
 
     def read_with_batch_id(self) -> DataFrame:
         """All rows, each with the number of its batch."""
         schema = StructType.fromDDL(f"{self.schema}, batch_id bigint")
         if not files.exists(self.spark, self.path):
-            return _empty(self.spark, schema)
+            return no_rows(self.spark, schema)
         return files.read_table(self.spark, self.path, self.file_format, schema).select(schema.names)
 
     def finished_batches(self) -> int:
@@ -139,6 +198,23 @@ class BatchTable:
         return files.count_matches(self.spark, f"{self.path}/batch_id=*/_SUCCESS")
 
 
+@dataclass(frozen=True)
+class Topic(BatchTable):
+    """Messages that consumers read as a stream of files. So a batch appears all at once and is never written again."""
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Publish a batch, unless an earlier attempt has."""
+        if not self.batch(batch_id).exists():
+            draft = Table(self.spark, f"{self.path}.drafts/{batch_id}", self.schema)
+            draft.write(rows)
+            files.move(self.spark, draft.path, self.batch(batch_id).path)
+
+    def source(self) -> Source:
+        """The topic as a consumer reads it, who may start before anything has been published."""
+        files.make_folder(self.spark, self.path)
+        return Source(self.spark, self.path, f"{self.schema}, batch_id bigint")
+
+
 @dataclass(frozen=True)
 class AssetTable:
     """Landed ``rows`` with image bytes, and a JSON ``manifest`` of the same records without them."""
@@ -156,24 +232,34 @@ class AssetTable:
 
 
 class Lake:
-    """The input folder and the output folder of a job. Without ``root``, output goes to a new shared folder."""
+    """The input folder and the output folder of a job. Without ``root``, output goes to a new shared folder.
+
+    Input tables are in ``input_format``, else in the format that ``spark.kerbside.input.format`` names, else Parquet.
+    """
 
-    def __init__(self, spark: SparkSession, input_dir: str, root: str | None = None) -> None:
+    def __init__(
+        self, spark: SparkSession, input_dir: str, root: str | None = None, input_format: str | None = None
+    ) -> None:
         self.spark = spark
         self.input_dir = str(input_dir).rstrip("/")
         self.root = str(root).rstrip("/") if root else fresh_dir(spark, "lake")
+        self.input_format = input_format or spark.conf.get(INPUT_FORMAT_SETTING, "parquet")
 
     def input_path(self, name: str) -> str:
-        """Where an input table lies, as one Parquet file or a folder of them."""
-        return f"{self.input_dir}/{name}.parquet"
+        """Where an input table lies, as one file or a folder of them."""
+        return f"{self.input_dir}/{name}.{self.input_format}"
+
+    def source(self, name: str, *feeds: str) -> Source:
+        """An input table with its declared schema, or some of its feeds."""
+        return Source(self.spark, self.input_path(name), INPUT_TABLES[name], self.input_format, feeds)
 
     def input(self, name: str) -> DataFrame:
-        """An input table, read with its declared schema."""
-        return self.spark.read.schema(INPUT_TABLES[name]).parquet(self.input_path(name))
+        """All rows of an input table."""
+        return self.source(name).read()
 
     def deliveries(self, name: str, feed: str) -> DataFrame:
         """The raw deliveries of one feed."""
-        return self.input(name).where(F.col("feed") == feed)
+        return self.source(name, feed).read()
 
     def stored_files(self, kind: str) -> DataFrame:
         """The stored files of one kind."""
@@ -191,6 +277,14 @@ class Lake:
         """The append-only table ``zone/name``."""
         return BatchTable(self.spark, f"{self.root}/{name}", schema, split_by, file_format)
 
+    def upsert_table(self, name: str, schema: str, day: str) -> UpsertTable:
+        """The table ``zone/name``, split by the column ``day``, that rows are merged into."""
+        return UpsertTable(self.spark, f"{self.root}/{name}", schema, [day])
+
+    def topic(self, name: str, schema: str) -> Topic:
+        """The published messages of a feed."""
+        return Topic(self.spark, f"{self.root}/topics/{name}", schema)
+
     def asset_table(self, name: str, record: str) -> AssetTable:
         """The landing table of records that each come with an ``image_binary``."""
         return AssetTable(
@@ -211,25 +305,32 @@ class Lake:
         """
         return self.table(f"control/state/{name}/{batch_id % 2}", schema)
 
-    def new_load(self, job: str, offered: DataFrame, key: str) -> Iterator[tuple[DataFrame, int]]:
-        """Yield the offered rows that a job has not loaded before, with a batch number to write them under.
+    def new_load(self, job: str, source: Source, key: str) -> Iterator[tuple[DataFrame, int]]:
+        """Yield the rows of a source that a job has not loaded before, with a batch number to write them under.
 
-        Nothing is yielded if nothing is new since the last load. The keys enter the job's ledger only when the
-        caller's loop body has succeeded, so a failed load is offered again and overwrites whatever it left behind.
+        Only new and changed files are opened, and nothing is yielded if there are none. In case they repeat rows, as
+        after a compaction, their keys are compared with those loaded keys that lie in the same range; for rising ids
+        there are none. The load counts only when the caller's loop body has succeeded, so a failed one is offered again
+        and overwrites whatever it left behind.
         """
-        ledger = self.batch_table(f"control/ledgers/{job}", f"{key} {dict(offered.dtypes)[key]}")
+        seen_files = self.batch_table(f"control/files/{job}", _FILE)
+        ledger = self.batch_table(f"control/ledgers/{job}", StructType([StructType.fromDDL(source.schema)[key]]).toDDL())
         batch_id = ledger.finished_batches()
-        new_keys = pending = offered
-        if batch_id > 0:
-            # Only keys are compared with the ledger. Ids rise with arrival, so the least new one skips old files.
-            unknown = offered.select(key).join(ledger.before(batch_id), key, "left_anti")
-            new_keys = self.table(f"control/pending/{job}").replace(unknown)
-            if new_keys.isEmpty():
+        new_files = files.list_files(self.spark, source.path)
+        if batch_id == 0:
+            pending = source.read()
+        else:
+            new_files = new_files.subtract(seen_files.before(batch_id))
+            if not (paths := [file.path for file in new_files.collect()]):
                 return
-            recent = offered.where(F.col(key) >= new_keys.select(F.min(key)).scalar())
-            pending = recent.join(new_keys, key, "left_semi")
+            pending = source.read(paths)
+            least, greatest = pending.agg(F.min(key), F.max(key)).first()
+            loaded = narrowed_to(ledger.before(batch_id).where(F.col(key).between(least, greatest)), pending, [key])
+            if not loaded.isEmpty():
+                pending = pending.join(loaded, key, "left_anti")
         yield pending, batch_id
-        ledger.append(new_keys, batch_id)
+        seen_files.append(new_files, batch_id)
+        ledger.append(pending, batch_id)
 
 
 def append_together(batch_id: int, *outputs: tuple[BatchTable | AssetTable, DataFrame]) -> None:
@@ -237,6 +338,7 @@ def append_together(batch_id: int, *outputs: tuple[BatchTable | AssetTable, Data
     concurrently(outputs[0][1].sparkSession, (partial(table.append, rows, batch_id) for table, rows in outputs))
 
 
-def _empty(spark: SparkSession, schema: str | StructType) -> DataFrame:
+def no_rows(spark: SparkSession, schema: str | StructType) -> DataFrame:
+    """An empty frame."""
     # The limit tells the optimiser that there are no rows, so it can remove joins and unions with this frame.
     return spark.createDataFrame([], schema).limit(0)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import lzma
 import struct
 import zipfile
 import zlib
@@ -27,7 +28,18 @@ _VERTEX = [pa.field("x", pa.float64()), pa.field("y", pa.float64())]
 # Shape types of the shapefile format: none, and polygons that are plain or have Z or M values after their points.
 _NULL_SHAPE = 0
 _POLYGON_SHAPES = (5, 15, 25)
-_DECODING_ERRORS = (zipfile.BadZipFile, zlib.error, struct.error, ValueError, EOFError, OSError, RuntimeError)
+_DECODING_ERRORS = (
+    zipfile.BadZipFile,
+    zlib.error,
+    lzma.LZMAError,
+    struct.error,
+    ArithmeticError,
+    EOFError,
+    LookupError,
+    OSError,
+    RuntimeError,
+    ValueError,
+)
 
 Polygons = list[list[np.ndarray]]
 

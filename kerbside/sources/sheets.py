@@ -19,12 +19,10 @@ from kerbside.functions.text import normalize_name, strip
 from kerbside.functions.times import parse_iso, utc_day
 from kerbside.operators.columns import TIME_HINTS
 from kerbside.operators.rows import contains_any, first_reason, shuffle_partitions
-from kerbside.operators.sequences import id_block
 from kerbside.schemas import INDICATOR_HEADERS, INDICATORS, PASSENGER_COUNT
 
-# A day's files are parsed together, so that they land in few files, but never more of them than this.
-_FILES_PER_TASK = 2**10
-_LINES_PER_FILE_AND_TASK = 2**14
+# A long file is parsed in runs of this many lines, each wherever its hash sends it.
+_LINES_PER_RUN = 2**12
 
 
 def _data_lines(files: DataFrame, name_of: Callable[[Column], Column], wanted: list[str], fault: Column) -> DataFrame:
@@ -53,12 +51,7 @@ def _data_lines(files: DataFrame, name_of: Callable[[Column], Column], wanted: l
             F.posexplode_outer(F.when(F.isnull("error"), F.slice(lines, 2, F.size(lines)))).alias("item_index", "line"),
         )
         .where(F.isnotnull("line") | F.isnotnull("error"))
-        .repartition(
-            shuffle_partitions(files),
-            "ingest_date",
-            id_block(F.col("payload_id"), _FILES_PER_TASK),
-            id_block(F.zeroifnull("item_index"), _LINES_PER_FILE_AND_TASK),
-        )
+        .repartition(shuffle_partitions(files), "payload_id", F.floor(F.col("item_index") / _LINES_PER_RUN))
         .withColumn("cells", once(csv_fields(F.col("line"))))
         .withColumn("values", once(F.transform("positions", lambda at: F.nullif(F.get("cells", at), F.lit("")))))
     )

@@ -10,7 +10,7 @@ from kerbside.functions.evaluation import once, using
 from kerbside.functions.text import slug, uri_account
 from kerbside.functions.times import iso_second
 from kerbside.operators.rows import first_reason, last_per_key
-from kerbside.sources.feeds import explode_items
+from kerbside.sources.feeds import explode_items, read_objects
 
 # Record and embed types of the AT Protocol.
 POST_COLLECTION = "app.bsky.feed.post"
@@ -58,13 +58,21 @@ def media_items(embed: Column) -> Column:
     return F.coalesce(items, F.array().cast("array<variant>"))
 
 
+def _creates_a_post() -> Column:
+    return (F.col("event.commit.operation") == "create") & (F.col("event.commit.collection") == POST_COLLECTION)
+
+
+def read_events(deliveries: DataFrame) -> DataFrame:
+    """Each delivery's network ``event``, or an ``error``. An event of another kind than a new post is no error."""
+    return read_objects(deliveries, "event", _EVENT, {"Missing rkey": _creates_a_post() & F.isnull("event.commit.rkey")})
+
+
 def parse_post_events(deliveries: DataFrame) -> DataFrame:
     """The events that create a post. Other events and broken ones are skipped."""
     commit, record = F.col("event.commit"), F.col("event.commit.record")
     return (
-        deliveries.withColumn("event", once(json_object(F.col("body"), _EVENT)))
-        .where((commit["operation"] == "create") & (commit["collection"] == POST_COLLECTION))
-        .where(commit["rkey"].isNotNull())
+        read_events(deliveries)
+        .where(F.isnull("error") & _creates_a_post())
         .select(
             "payload_id",
             "event.did",
@@ -76,12 +84,18 @@ def parse_post_events(deliveries: DataFrame) -> DataFrame:
     )
 
 
+def read_threads(deliveries: DataFrame) -> DataFrame:
+    """Each ``answer`` to a request for a post's details, or an ``error``."""
+    faults = {"Missing request": F.isnull("request"), "No post in the answer": F.isnull("answer.thread.post")}
+    return read_objects(deliveries, "answer", _THREAD, faults)
+
+
 def parse_post_details(deliveries: DataFrame) -> DataFrame:
     """The author and counts of each post ``uri``, from the last answer that holds them. An absent count is 0."""
     post = F.col("answer.thread.post")
     answers = (
-        deliveries.withColumn("answer", once(json_object(F.col("body"), _THREAD)))
-        .where(post.isNotNull() & F.isnotnull("request"))
+        read_threads(deliveries)
+        .where(F.isnull("error"))
         .select(
             "payload_id",
             F.col("request").alias("uri"),
@@ -89,7 +103,7 @@ def parse_post_details(deliveries: DataFrame) -> DataFrame:
             *(F.zeroifnull(post[field]).alias(name) for name, field in _COUNT_FIELDS.items()),
         )
     )
-    return last_per_key(answers, ["uri"], "payload_id").drop("payload_id")
+    return last_per_key(answers, ["uri"], "payload_id")
 
 
 def encode_post_message() -> Column:
@@ -99,10 +113,11 @@ def encode_post_message() -> Column:
     return encode_json(F.struct("timestamp", "text", "uri", "source", "media_urls", author, metrics))
 
 
-def decode_post_messages(messages: DataFrame, text: str = "body") -> DataFrame:
+def decode_post_messages(messages: DataFrame, text: str = "body", *keep: str) -> DataFrame:
     """Post messages as flat rows with their ``media_urls`` as sent. A malformed one has only an ``error``."""
-    return messages.select("payload_id", once(json_object(F.col(text), _MESSAGE)).alias("message")).select(
+    return messages.select("payload_id", *keep, once(json_object(F.col(text), _MESSAGE)).alias("message")).select(
         "payload_id",
+        *keep,
         *(f"message.{name}" for name in ("uri", "timestamp", "text", "source")),
         *_author_columns(F.col("message.author")),
         "message.metrics.*",
@@ -170,12 +185,17 @@ def parse_tweet_includes(deliveries: DataFrame) -> tuple[DataFrame, DataFrame]:
     return users, listed("media", "media_key string, type string, url string")
 
 
+def read_image_searches(deliveries: DataFrame) -> DataFrame:
+    """Each ``answer`` to an image search, or an ``error``."""
+    return read_objects(deliveries, "answer", "images_results array<string>", {"Missing request": F.isnull("request")})
+
+
 def parse_image_hits(deliveries: DataFrame) -> DataFrame:
     """One row per hit of each image search, with its thumbnail ``url`` and the ``file_name`` that it would get."""
-    hits = json_object(F.col("body"), "images_results array<string>")["images_results"]
     return (
-        deliveries.where(F.isnotnull("request"))
-        .select("payload_id", "request", F.posexplode(hits).alias("hit_index", "hit"))
+        read_image_searches(deliveries)
+        .where(F.isnull("error"))
+        .select("payload_id", "request", F.posexplode("answer.images_results").alias("hit_index", "hit"))
         .select(
             F.format_string("%s_image_%d.jpg", slug(F.col("request")), "hit_index").alias("file_name"),
             "payload_id",

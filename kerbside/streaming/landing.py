@@ -13,8 +13,17 @@ from kerbside.operators import audit, notices, post_intake
 from kerbside.operators.rows import split_rejects, union_drifting
 from kerbside.session import cached
 from kerbside.sources import feeds, social
-from kerbside.sources.lake import BatchTable, Lake
-from kerbside.streaming.runner import ALL_AT_ONCE, CATCH_UP, Handler, Intake, read_stream, run_stream, with_cached_batch
+from kerbside.sources.lake import BatchTable, Lake, append_together
+from kerbside.sources.stored_images import StoredImages
+from kerbside.streaming.runner import (
+    CATCH_UP,
+    Handler,
+    Intake,
+    read_stream,
+    run_in_order,
+    run_stream,
+    with_cached_batch,
+)
 
 BATCH_LOG = (
     "dataset string, logged_at timestamp, records_ingested bigint, errors bigint, processing_time_sec double, "
@@ -36,11 +45,11 @@ def incident_stream_landing(
 ) -> DataFrame:
     """Land every incident message under the month that it is about, however late it arrives."""
     lake = Lake(spark, input_dir, lake_dir)
-    messages = read_stream(lake, "road_incidents", intake).withColumns(
+    messages = read_stream(lake.source("road_incidents"), intake).withColumns(
         {"year_month": utc_month(F.col("timestamp")), "error": F.when(F.isnull("timestamp"), "Missing timestamp")}
     )
     landing = lake.batch_table("landing/road_incidents", LANDED_INCIDENT, ["year_month"])
-    land = _lander(lake, "road_incidents", landing, schemas.REJECTED_INCIDENT)
+    land = lander(lake, "road_incidents", landing, schemas.REJECTED_INCIDENT)
     run_stream(lake, "road_incidents", messages, land, intake)
     return landing.read()
 
@@ -50,9 +59,9 @@ def air_stream_landing(
 ) -> DataFrame:
     """Land the air quality messages as one row per reading, every field exactly as it was sent."""
     lake = Lake(spark, input_dir, lake_dir)
-    readings = feeds.parse_air_readings(read_stream(lake, "feed_payloads", intake, "air_json"))
+    readings = feeds.parse_air_readings(read_stream(lake.source("feed_payloads", "air_json"), intake))
     landing = lake.batch_table("landing/air_readings", LANDED_READING)
-    run_stream(lake, "air_readings", readings, with_cached_batch(_lander(lake, "air_readings", landing)), intake)
+    run_stream(lake, "air_readings", readings, with_cached_batch(lander(lake, "air_readings", landing)), intake)
     return landing.read()
 
 
@@ -61,39 +70,56 @@ def notice_stream_landing(
 ) -> DataFrame:
     """Land rail notices with whatever fields they have, by month of receipt; the result has a row per field."""
     lake = Lake(spark, input_dir, lake_dir)
-    polled = feeds.parse_notices(read_stream(lake, "feed_payloads", intake, "rail_notices"))
+    polled = feeds.parse_notices(read_stream(lake.source("feed_payloads", "rail_notices"), intake))
     by_month = polled.withColumn("year_month", utc_month(F.col("received_at")))
     landing = lake.batch_table("landing/rail_notices", LANDED_NOTICE, ["year_month"])
-    run_stream(lake, "rail_notices", by_month, with_cached_batch(_lander(lake, "rail_notices", landing)), intake)
+    run_stream(lake, "rail_notices", by_month, with_cached_batch(lander(lake, "rail_notices", landing)), intake)
     return notices.notice_fields(landing.read())
 
 
 def post_stream_landing(
-    spark: SparkSession, input_dir: str, lake_dir: str | None = None, intake: Intake = ALL_AT_ONCE
+    spark: SparkSession, input_dir: str, lake_dir: str | None = None, intake: Intake = CATCH_UP
 ) -> DataFrame:
     """Land each post once, with a row for each of its images, and log the duplicates and the images that failed.
 
     Every batch is checked against all posts landed before, so a redelivery is caught however late it comes.
     """
     lake = Lake(spark, input_dir, lake_dir)
-    posts = lake.asset_table("posts", POST_RECORD)
-    failures = lake.batch_table("quarantine/posts", post_intake.FAILURE)
+    posts = PostLanding(lake, "posts")
+    run_in_order(lake, "posts", lake.source("social_payloads", "post_message"), "payload_id", posts.land, intake)
+    return posts.records()
 
-    @with_cached_batch
-    def land(batch: DataFrame, batch_id: int) -> None:
+
+class PostLanding:
+    """The landing table of posts with their images, its manifest and its log of failures."""
+
+    def __init__(self, lake: Lake, name: str) -> None:
+        self._posts = lake.asset_table(name, POST_RECORD)
+        self._failures = lake.batch_table(f"quarantine/{name}", post_intake.FAILURE)
+        self._images = StoredImages(lake, name)
+
+    def land(self, deliveries: DataFrame, batch_id: int) -> None:
+        """Land a batch of post messages."""
+        item = ["payload_id", "media_index"]
         with (
-            cached(post_intake.reject_duplicates(batch, posts.rows.before(batch_id))) as messages,
-            cached(post_intake.fetch_media(messages, lake.input("stored_files"))) as media,
+            cached(social.parse_post_messages(deliveries)) as parsed,
+            cached(post_intake.reject_duplicates(parsed, self._posts.rows.before(batch_id))) as messages,
+            cached(self._images.attach_measures(post_intake.media_items(messages), "image_url", item)) as measured,
         ):
-            failures.append(post_intake.failures(messages, media), batch_id)
-            posts.append(post_intake.landed_rows(messages, media), batch_id)
+            media = post_intake.judge_media(measured)
+            fetched = self._images.attach_bytes(media.where(F.isnull("error")), "image_url", item)
+            append_together(
+                batch_id,
+                (self._failures, post_intake.failures(messages, media)),
+                (self._posts, post_intake.landed_rows(messages, fetched)),
+            )
 
-    deliveries = read_stream(lake, "social_payloads", intake, "post_message")
-    run_stream(lake, "posts", social.parse_post_messages(deliveries), land, intake)
-    return posts.records().drop("image_path")
+    def records(self) -> DataFrame:
+        """All landed rows, without their bytes."""
+        return self._posts.records().drop("image_path")
 
 
-def _lander(lake: Lake, dataset: str, landing: BatchTable, reject_schema: str = schemas.REJECT) -> Handler:
+def lander(lake: Lake, dataset: str, landing: BatchTable, reject_schema: str = schemas.REJECT) -> Handler:
     """A handler that lands a batch's sound rows, quarantines those with an ``error`` and logs what it stored."""
     quarantine = lake.batch_table(f"quarantine/{dataset}", reject_schema)
     batch_log = lake.batch_table(f"audit/batches/{dataset}", BATCH_LOG)

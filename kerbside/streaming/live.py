@@ -7,6 +7,7 @@ that a watermark would have to expire.
 from __future__ import annotations
 
 import time
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from kerbside.schemas import column_names
 from kerbside.session import cached
 from kerbside.sources import feeds
 from kerbside.sources.lake import Lake
-from kerbside.streaming.runner import ALL_AT_ONCE, CATCH_UP, Intake, read_stream, run_stream, with_cached_batch
+from kerbside.streaming.runner import CATCH_UP, Intake, read_stream, run_in_order, run_stream
 
 _BY_MONTH = ["year_month"]
 _VOLUME = ", ".join(f"{name} bigint" for name in audit.VOLUME)
@@ -49,10 +50,16 @@ def stream_incident_clusters(
             if batch_id > 0:
                 earlier = earlier.where(in_partitions_of(latest, _BY_MONTH))
             moves = positions.batch(batch_id).replace(moving_clusters.moves(latest, earlier))
-        before, after = (lake.state("incident_clusters", moving_clusters.TOTAL, n) for n in (batch_id - 1, batch_id))
-        clusters.write(moving_clusters.means(after.replace(moving_clusters.add_up(before.read(), moves))))
 
-    messages = read_stream(lake, "road_incidents", intake)
+        def advance(name: str, schema: str, step: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
+            before, after = (lake.state(name, schema, number) for number in (batch_id - 1, batch_id))
+            return after.replace(step(before.read(), moves))
+
+        totals = advance("incident_clusters", moving_clusters.TOTAL, moving_clusters.add_up)
+        strays = advance("incident_strays", moving_clusters.STRAY, moving_clusters.keep_strays)
+        clusters.write(moving_clusters.means(totals, strays))
+
+    messages = read_stream(lake.source("road_incidents"), intake)
     run_stream(lake, "stream_incident_clusters", moving_clusters.positions(messages), update, intake)
     return clusters.read()
 
@@ -63,31 +70,31 @@ def stream_air_days(
     """Keep each station's daily mean current as unfinished, repeated, corrected and late readings arrive."""
     lake = Lake(spark, input_dir, lake_dir)
     days = StationDayStore(lake, "live/air_days")
-    run_stream(lake, "stream_air_days", read_stream(lake, "air_readings", intake), days.add, intake)
+    run_stream(lake, "stream_air_days", read_stream(lake.source("air_readings"), intake), days.add, intake)
     return days.table.read().select(column_names(air.COUNTED_STATION_DAY))
 
 
 def stream_route_changes(
-    spark: SparkSession, input_dir: str, lake_dir: str | None = None, intake: Intake = ALL_AT_ONCE
+    spark: SparkSession, input_dir: str, lake_dir: str | None = None, intake: Intake = CATCH_UP
 ) -> DataFrame:
     """Emit an event whenever a route's congestion level or traffic duration differs from its last."""
     lake = Lake(spark, input_dir, lake_dir)
     events = lake.batch_table("live/route_changes", ROUTE_CHANGE)
 
-    @with_cached_batch
     def emit(polls: DataFrame, batch_id: int) -> None:
+        sound = feeds.parse_route_polls(polls).where(F.isnull("error"))
         before = lake.state("routes", routes.LAST_STATE, batch_id - 1).read()
-        changes = events.batch(batch_id).replace(routes.changes(polls, before))
+        with cached(sound.select("poll_id", "received_at", *column_names(routes.LAST_STATE))) as states:
+            changes = events.batch(batch_id).replace(routes.changes(states, before))
         lake.state("routes", routes.LAST_STATE, batch_id).write(routes.last_states(changes, before))
 
-    graded = feeds.parse_route_polls(read_stream(lake, "route_polls", intake))
-    states = graded.where(F.isnull("error")).select("poll_id", "received_at", *column_names(routes.LAST_STATE))
-    run_stream(lake, "stream_route_changes", states, emit, intake)
+    # A poll that is older than its route's last state would raise a false event.
+    run_in_order(lake, "stream_route_changes", lake.source("route_polls"), "poll_id", emit, intake, keep_late=False)
     return events.read()
 
 
 def stream_post_categories(
-    spark: SparkSession, input_dir: str, lake_dir: str | None = None, intake: Intake = ALL_AT_ONCE
+    spark: SparkSession, input_dir: str, lake_dir: str | None = None, intake: Intake = CATCH_UP
 ) -> DataFrame:
     """Keep each account's daily counts of transport and other posts current, counting every post only once."""
     lake = Lake(spark, input_dir, lake_dir)
@@ -97,8 +104,9 @@ def stream_post_categories(
     counts = lake.table("live/post_categories", POST_COUNT, _BY_MONTH)
 
     def count(landed: DataFrame, batch_id: int) -> None:
+        needed = ["row_id", "received_at", "uri", "timestamp", "text", "source", "image_url", "likes"]
         with (
-            cached(posts.clean_posts(landed)) as clean,
+            cached(posts.clean_posts(landed.select(needed))) as clean,
             cached(only_new(clean, seen.before(batch_id), "uri")) as fresh,
         ):
             daily = posts.daily_counts(posts.classify(fresh, terms)).withColumn("year_month", month_key(F.col("day")))
@@ -108,8 +116,7 @@ def stream_post_categories(
         totals = (F.sum(name).alias(name) for name in ("post_count", "posts_with_image", "likes"))
         counts.replace_partitions(affected.groupBy("year_month", "day", "source", "category").agg(*totals))
 
-    needed = ["row_id", "received_at", "uri", "timestamp", "text", "source", "image_url", "likes"]
-    run_stream(lake, "stream_post_categories", read_stream(lake, "posts", intake).select(needed), count, intake)
+    run_in_order(lake, "stream_post_categories", lake.source("posts"), "row_id", count, intake)
     return counts.read().drop("year_month")
 
 
@@ -127,6 +134,6 @@ def stream_feed_audit(
         seconds = F.lit(time.monotonic() - started)
         batch_log.append(audit.total_volume(days, "feed").withColumn("processing_time_sec", seconds), batch_id)
 
-    deliveries = read_stream(lake, "feed_payloads", intake, *feeds.POLLED_FEEDS)
+    deliveries = read_stream(lake.source("feed_payloads", *feeds.POLLED_FEEDS), intake)
     run_stream(lake, "stream_feed_audit", feeds.measure_deliveries(deliveries), record, intake)
     return audit.daily_volume(volumes.read())

@@ -1,7 +1,7 @@
 """Jobs that turn raw deliveries into JSON messages, one per incident or post.
 
-Messages are unkeyed UTF-8 JSON in the column ``value`` of a table under ``topics``, beside the delivery that they
-came from. ``forward`` may pass each stored batch on to a broker.
+Messages are unkeyed UTF-8 JSON in the column ``value`` of a topic, beside the delivery that they came from.
+``forward`` may pass each stored batch on to a broker.
 """
 
 from __future__ import annotations
@@ -14,14 +14,25 @@ from pyspark.sql import functions as F
 from kerbside import schemas
 from kerbside.functions.documents import decode_json, encode_json
 from kerbside.operators import post_intake
-from kerbside.operators.rows import narrowed_to, split_rejects
+from kerbside.operators.rows import in_partitions_of, last_per_key, narrowed_to, split_rejects
+from kerbside.session import cached, materialize
 from kerbside.sources import feeds, social
-from kerbside.sources.lake import BatchTable, Lake
-from kerbside.streaming.runner import CATCH_UP, Intake, read_stream, run_stream, with_cached_batch
+from kerbside.sources.lake import Lake, Topic
+from kerbside.streaming.runner import CATCH_UP, Intake, read_stream, run_in_order, run_stream, with_cached_batch
 
 Forward = Callable[[DataFrame], None]
 
 
+def incident_topic(lake: Lake) -> Topic:
+    """The incident messages, each with its place in the polled document."""
+    return lake.topic("road_incidents", "payload_id bigint, item_index int, value string")
+
+
+def post_topic(lake: Lake) -> Topic:
+    """The post messages. Of those for one ``payload_id``, the one with the greatest ``revision`` holds."""
+    return lake.topic("posts", "payload_id bigint, revision bigint, is_correction boolean, uri string, value string")
+
+
 def incident_feed_publish(
     spark: SparkSession,
     input_dir: str,
@@ -31,7 +42,7 @@ def incident_feed_publish(
 ) -> DataFrame:
     """Publish a message for each incident in the polled GML documents; the result is those messages, decoded."""
     lake = Lake(spark, input_dir, lake_dir)
-    topic = lake.batch_table("topics/road_incidents", "payload_id bigint, item_index int, value string")
+    topic = incident_topic(lake)
     quarantine = lake.batch_table("quarantine/incident_documents", schemas.REJECT)
 
     @with_cached_batch
@@ -41,7 +52,7 @@ def incident_feed_publish(
         message = encode_json(F.struct(*schemas.column_names(schemas.INCIDENT)))
         _send(incidents.withColumn("value", message), topic, batch_id, forward)
 
-    documents = read_stream(lake, "feed_payloads", intake, "incident_gml")
+    documents = read_stream(lake.source("feed_payloads", "incident_gml"), intake)
     run_stream(lake, "incident_feed_publish", feeds.parse_incidents(documents), publish, intake)
     decoded = F.inline(F.array(decode_json(F.col("value"), schemas.INCIDENT)))
     return topic.read().select("payload_id", F.col("item_index").alias("feature_index"), decoded)
@@ -54,25 +65,45 @@ def post_feed_publish(
     intake: Intake = CATCH_UP,
     forward: Forward | None = None,
 ) -> DataFrame:
-    """Publish the new posts of followed accounts with their author, engagement and media; return them decoded."""
-    lake = Lake(spark, input_dir, lake_dir)
-    topic = lake.batch_table("topics/posts", "payload_id bigint, value string")
+    """Publish the new posts of followed accounts with their author, engagement and media; return them decoded.
 
-    @with_cached_batch
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        answers = lake.deliveries("social_payloads", "post_thread")
-        asked_for = narrowed_to(answers, batch.select(F.col("uri").alias("request")), ["request"])
-        posts = post_intake.attach_details(batch, social.parse_post_details(asked_for))
-        _send(posts.withColumn("value", social.encode_post_message()), topic, batch_id, forward)
-
-    created = social.parse_post_events(read_stream(lake, "social_payloads", intake, "post_event"))
-    followed = post_intake.from_followed_accounts(created, lake.input("term_lists"))
-    run_stream(lake, "post_feed_publish", followed, publish, intake)
-    messages = social.decode_post_messages(topic.read(), "value")
+    When a post's details come after it has been published, it is published again as a correction. The result has the
+    last message of each post event.
+    """
+    lake = Lake(spark, input_dir, lake_dir)
+    topic = post_topic(lake)
+    details = lake.batch_table("control/post_details", f"payload_id bigint, uri string, {schemas.POST_DETAILS}")
+
+    def publish(deliveries: DataFrame, batch_id: int) -> None:
+        events, answers = (deliveries.where(F.col("feed") == feed) for feed in ("post_event", "post_thread"))
+        known = details.batch(batch_id).replace(social.parse_post_details(answers))
+        posts = post_intake.from_followed_accounts(social.parse_post_events(events), lake.input("term_lists"))
+        posts = posts.drop("did").withColumn("is_correction", F.lit(False))
+        if batch_id > 0:
+            posts = posts.unionByName(_published_before(topic, batch_id, known).select(posts.columns))
+        with cached(posts):
+            if batch_id > 0:
+                earlier = narrowed_to(details.before(batch_id), posts, ["uri"])
+                known = last_per_key(known.unionByName(earlier), ["uri"], "payload_id")
+            message = {"value": social.encode_post_message(), "revision": F.lit(batch_id)}
+            complete = post_intake.attach_details(posts, known.drop("payload_id"))
+            _send(complete.withColumns(message), topic, batch_id, forward)
+
+    source = lake.source("social_payloads", "post_event", "post_thread")
+    run_in_order(lake, "post_feed_publish", source, "payload_id", publish, intake)
+    messages = social.decode_post_messages(last_per_key(topic.read(), ["payload_id"], "revision"), "value")
     return messages.withColumn("media_count", F.size("media_urls")).drop("media_urls", "error")
 
 
-def _send(messages: DataFrame, topic: BatchTable, batch_id: int, forward: Forward | None) -> None:
+def _published_before(topic: Topic, batch_id: int, details: DataFrame) -> DataFrame:
+    """The posts of earlier batches that the details are about. Only the batches that hold one are read in full."""
+    earlier = topic.read_with_batch_id().where((F.col("batch_id") < batch_id) & ~F.col("is_correction"))
+    holding = in_partitions_of(narrowed_to(earlier.select("uri", "batch_id"), details, ["uri"]), ["batch_id"])
+    concerned = narrowed_to(earlier.where(holding), details, ["uri"]).join(details, "uri", "left_semi")
+    return social.decode_post_messages(materialize(concerned), "value").withColumn("is_correction", F.lit(True))
+
+
+def _send(messages: DataFrame, topic: Topic, batch_id: int, forward: Forward | None) -> None:
     topic.append(messages, batch_id)
     if forward:
         forward(topic.batch(batch_id).read())

@@ -1,27 +1,33 @@
 """Reading an input as a stream and running a job over its micro-batches.
 
 Spark's checkpoint gives a batch the same rows and number each time it is tried, and every job writes under that
-number, so a stop at any point neither loses nor doubles a row. No watermark is set: a late row is never dropped.
+number, so a stop at any point neither loses nor doubles a row. There is no watermark and no limit on the age of a
+file: nothing is dropped for being late.
 """
 
 from __future__ import annotations
 
+import json
+import math
 import threading
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import wraps
+from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from kerbside.schemas import INPUT_TABLES
 from kerbside.session import cached
-from kerbside.sources.lake import Lake
+from kerbside.sources import files
+from kerbside.sources.lake import Lake, Source
 
 Handler = Callable[[DataFrame, int], None]
 
 # PySpark sets up its way back from the JVM on first use, which is not safe from several threads at once.
 _FIRST_CALLBACK = threading.Lock()
+# By default Spark ignores a new file that is dated more than a week before the newest one.
+_ANY_FILE_AGE = "36500d"
 
 
 @dataclass(frozen=True)
@@ -41,20 +47,14 @@ class Intake:
 
 # A long backlog is worked off in steps, so that a failure costs only the current one.
 CATCH_UP = Intake(bytes_per_batch=2**37)
-# For jobs whose result depends on the order of rows. A batch is put in order, but one batch follows another by the
-# age of its files, so their backlog should only be split if the files were written in order of arrival.
-ALL_AT_ONCE = Intake()
 
 
-def read_stream(lake: Lake, table: str, intake: Intake, *feeds: str) -> DataFrame:
-    """An input table as a stream from its start, oldest file first; only the rows of ``feeds`` if any are named."""
-    stream = intake.source
-    if stream is None:
-        limits = {"maxFilesPerTrigger": intake.files_per_batch, "maxBytesPerTrigger": intake.bytes_per_batch}
-        reader = lake.spark.readStream.schema(INPUT_TABLES[table]).options(**{k: v for k, v in limits.items() if v})
-        # A file stream refuses the path of a single file but takes a pattern that matches just that file or folder.
-        stream = reader.parquet(lake.input_path(f"{{{table}}}"))
-    return stream.where(F.col("feed").isin(*feeds)) if feeds else stream
+def read_stream(source: Source, intake: Intake) -> DataFrame:
+    """A table or topic as a stream from its start, oldest file first."""
+    if intake.source is not None:
+        return source.chosen(intake.source)
+    limits = {"maxFilesPerTrigger": intake.files_per_batch, "maxBytesPerTrigger": intake.bytes_per_batch}
+    return source.stream(maxFileAge=_ANY_FILE_AGE, **{name: limit for name, limit in limits.items() if limit})
 
 
 def with_cached_batch(handle: Handler) -> Handler:
@@ -78,3 +78,71 @@ def run_stream(lake: Lake, job: str, stream: DataFrame, handle: Handler, intake:
         query.awaitTermination()
     finally:
         query.stop()
+
+
+def run_in_order(
+    lake: Lake, job: str, source: Source, key: str, handle: Handler, intake: Intake, keep_late: bool = True
+) -> None:
+    """Like :func:`run_stream`, for a job whose result depends on the order of a ``key`` that rises with arrival.
+
+    The stream only reports which files are new. Their rows are cut into ranges of the key, as many as ``intake`` asks
+    for, so neither the files' dates nor the batch size matter. A row that arrives after a greater key has been handled
+    is listed in ``quarantine/out_of_order``; unless ``keep_late`` is false, it is handled all the same.
+    """
+    control, row_id = f"{lake.root}/control/ranges/{job}", F.col(key)
+    out_of_order = lake.batch_table(f"quarantine/out_of_order/{job}", source.schema)
+
+    def handle_backlog(backlog: DataFrame, backlog_id: int) -> None:
+        new_files = [] if intake.source is not None else _key_ranges(backlog, key)
+
+        def rows_in(after: int | None, up_to: int | None) -> DataFrame:
+            holding = [file.path for file in new_files if _overlaps(file, after, up_to)]
+            rows = backlog if intake.source is not None else source.read(holding)
+            return rows.where(_within(row_id, after, up_to))
+
+        # The ranges are settled once, so that a retry gives each batch number the same rows.
+        before, plan = (files.read_small_json(lake.spark, f"{control}/plan-{n}") for n in (backlog_id - 1, backlog_id))
+        before = before or {"first_batch": backlog_id - 1, "ends": [None]}
+        last_key = before["ends"][-1]
+        if not plan:
+            ends = _range_ends(backlog.where(_within(row_id, last_key, None)), key, _batch_count(new_files, intake))
+            plan = {"first_batch": before["first_batch"] + len(before["ends"]), "ends": ends or [last_key]}
+            files.write_small_file(lake.spark, f"{control}/plan-{backlog_id}", json.dumps(plan).encode())
+        if last_key is not None and not (late := rows_in(None, last_key)).isEmpty():
+            out_of_order.append(late, backlog_id)
+        ranges = pairwise([None if keep_late else last_key, *plan["ends"]])
+        for batch_id, (after, up_to) in enumerate(ranges, plan["first_batch"]):
+            if not files.exists(lake.spark, f"{control}/done-{batch_id}"):
+                handle(rows_in(after, up_to), batch_id)
+                files.write_small_file(lake.spark, f"{control}/done-{batch_id}", b"")
+
+    stream = read_stream(source, replace(intake, files_per_batch=None, bytes_per_batch=None))
+    if intake.source is None:
+        stream = stream.select(key, files.plain_path(F.col("_metadata.file_path")).alias("path"), "_metadata.file_size")
+    run_stream(lake, job, stream, handle_backlog, intake)
+
+
+def _key_ranges(backlog: DataFrame, key: str) -> list[Row]:
+    """A row for each new file. Spark's file stream already holds their list on the driver."""
+    return backlog.groupBy("path", "file_size").agg(F.min(key).alias("least"), F.max(key).alias("greatest")).collect()
+
+
+def _overlaps(file: Row, after: int | None, up_to: int | None) -> bool:
+    return (after is None or file.greatest > after) and (up_to is None or file.least <= up_to)
+
+
+def _within(key: Column, after: int | None, up_to: int | None) -> Column:
+    return (F.lit(True) if after is None else key > after) & (F.lit(True) if up_to is None else key <= up_to)
+
+
+def _batch_count(new_files: list[Row], intake: Intake) -> int:
+    by_files = len(new_files) / (intake.files_per_batch or math.inf)
+    by_bytes = sum(file.file_size for file in new_files) / (intake.bytes_per_batch or math.inf)
+    return math.ceil(max(by_files, by_bytes, 1))
+
+
+def _range_ends(rows: DataFrame, key: str, count: int) -> list[int]:
+    """The greatest key of each of up to ``count`` ranges that hold about equally many rows."""
+    shares = [step / count for step in range(1, count + 1)]
+    cuts, greatest = rows.agg(F.percentile_approx(key, shares, max(100 * count, 1000)), F.max(key)).first()
+    return [] if greatest is None else sorted({*cuts[:-1], greatest})

@@ -5,16 +5,20 @@ from datetime import date
 import pytest
 
 from kerbside import cli
-from kerbside.plans import end_to_end, quality
+from kerbside.plans import end_to_end, quality, zones
 from kerbside.plans.exports import land_export
 from kerbside.schemas import INDICATOR_HEADERS
 from tests.plain import feeds, shapes, social
-from tests.support import assert_same_rows, collect, deliver, read_rows, run_statement, utc, without
+from tests.support import assert_same_rows, collect, deliver, read_rows, run_statement, side_by_side, utc, without
 
 
 def test_station_usage_from_raw_files(spark, tables, input_dir, lake_dir):
-    deliver(input_dir, "passenger_volume", feeds.passenger_rows(read_rows(tables, "feed_payloads")))
+    landed = sorted(feeds.passenger_rows(read_rows(tables, "feed_payloads")), key=lambda row: row["ingest_date"])
+    newest = {(row["codigo_estacion"], row["nombre_estacion"]): row["ingest_date"] for row in landed}
+    current = (row for row in landed if row["ingest_date"] == newest[row["codigo_estacion"], row["nombre_estacion"]])
+    deliver(input_dir, "passenger_volume", (row | {"ingest_date": date(2025, 6, 1)} for row in current))
     expected = run_statement(input_dir, "station_usage")
+    assert len(expected) == sum(None not in station for station in newest)
     assert_same_rows(end_to_end.raw_csv_to_station_usage(spark, tables, lake_dir), expected)
 
 
@@ -46,8 +50,12 @@ def test_topics_from_raw_messages(spark, tables, input_dir, lake_dir):
     assert_same_rows(split, expected)
 
 
-def test_table_health(spark, tables):
-    health = {row.dataset: row for row in quality.trusted_table_health(spark, tables).collect()}
+def test_table_health(spark, tables, lake_dir):
+    unpublished = quality.trusted_table_health(spark, tables, lake_dir)
+    assert unpublished.drop("dataset").collect() == [(None, None, "missing")] * 6
+    run = side_by_side(lambda job: job(spark, tables, lake_dir), zones.ZONES["trusted"])
+    assert not any(outcome.exception() for outcome in run.values())
+    health = {row.dataset: row for row in quality.trusted_table_health(spark, tables, lake_dir).collect()}
     boundaries = health.pop("trusted_boundaries")
     assert boundaries.row_count == len(list(shapes.districts(read_rows(tables, "admin_boundaries"))))
     assert (boundaries.column_count, len(health)) == (13, 5)
@@ -70,4 +78,4 @@ def test_the_command_line_lists_and_runs_jobs(spark, small_tables, lake_dir, tmp
     cli.main(["run", "stream_route_changes", *places, "--files-per-batch", "1", "--save-as", str(tmp_path / "result")])
     assert_same_rows(spark.read.parquet(str(tmp_path / "result")), run_statement(small_tables, "stream_route_changes"))
     with pytest.raises(SystemExit):
-        cli.main(["run", "pretrained_sentiment_scoring", *places])
+        cli.main(["run", "top_stations", *places, "--model-dir", "unused"])

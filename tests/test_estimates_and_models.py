@@ -154,7 +154,7 @@ def test_roadworks_model_on_later_incidents(spark, data_root, lake_dir, scale):
     area = (np.sign(works[:, None] - others[None]).mean() + 1) / 2
     assert area >= 0.87
     report = spark.read.parquet(f"{lake_dir}/audit/models/roadworks").first()
-    assert report.area_under_roc == pytest.approx(area, abs=0.01)
+    assert report.area_under_roc == pytest.approx(area, abs=1e-9)
 
 
 def test_roadworks_model_cannot_see_the_cause(spark, input_dir):

@@ -9,6 +9,8 @@ from pathlib import Path
 import pytest
 
 from kerbside.plans import feed_history, file_loads, routes
+from kerbside.sources.feeds import parse_air_readings, parse_notices
+from kerbside.sources.shapefiles import read_archives
 from kerbside.streaming import publishing
 from tests.plain import feeds, social
 from tests.support import assert_same_rows, deliver, jpeg, png, read_rows, run_jobs, run_statement, utc
@@ -73,6 +75,7 @@ SOCIAL = {
         event(None, None),
         event(None, operation="delete"),
     ],
+    "post_thread": [{"error": "NotFound"}, {"thread": {"post": {}}}],
     "post_message": [
         {},
         {"media_urls": [None, "", {}, 5, "5", [], {"$type": "blob"}, {"$type": "blob", "ref": {"$link": "c1"}}]},
@@ -176,6 +179,13 @@ def test_every_reject_has_its_reason(spark, folder, lake_dir):
         ("incident_gml", "type is not a number"): (1, 1),
         ("air_json", "Broken body"): (8, 8),
         ("rail_notices", "Broken body"): (7, 7),
+        ("ingest_log", "Broken body"): (7, 7),
+        ("ingest_log", "Missing dataset"): (1, 1),
+        ("post_event", "Broken body"): (7, 7),
+        ("post_event", "Missing rkey"): (1, 1),
+        ("post_thread", "Broken body"): (7, 7),
+        ("post_thread", "No post in the answer"): (1, 1),
+        ("image_search", "Broken body"): (7, 7),
         ("post_message", "Malformed message"): (7, 7),
         ("tweet_search", "Broken body"): (7, 7),
         ("tweet_search", "Missing id"): (2, 1),
@@ -186,6 +196,27 @@ def test_every_reject_has_its_reason(spark, folder, lake_dir):
     assert sorted(row.raw for row in quarantined.collect()) == [" ", "1;a;s;1", "1;a;s;1;1;1"]
 
 
+def test_json_numbers_stay_as_sent_and_trailing_junk_breaks_a_body(spark):
+    bodies = [
+        '[{"h01": 12.50, "h02": 1e2, "h03": 80190430.0, "h04": -0, "h05": "a\\"1.10", "h06": {"x": [1.10, "2.0"]}}, 7.0]',
+        '[{"h01":"7"}],"x":1',
+        '[{"h01":"7"}],2',
+        '[{"h01":"7"}],"reached":true}',
+        '[{"h01": 01}]',
+    ]
+    deliveries = spark.createDataFrame(
+        [(n, utc(2025, 3, 1), body) for n, body in enumerate(bodies)], "payload_id int, received_at timestamp, body string"
+    )
+    sent = {"h01": "12.50", "h02": "1e2", "h03": "80190430.0", "h04": "-0", "h05": 'a"1.10', "h06": '{"x":[1.10,"2.0"]}'}
+
+    reading, *broken = parse_air_readings(deliveries).orderBy("payload_id").collect()
+    (notice,) = parse_notices(deliveries).where("error is null").collect()
+
+    assert {name: reading[name] for name in sent} == sent
+    assert [row.error for row in broken] == ["Broken body"] * 4
+    assert notice.notice == sent | {"timestamp": "2025-03-01T00:00:00"}
+
+
 def test_a_route_lands_when_it_changes_and_has_a_map(spark, input_dir, folder):
     def answer(traffic, plain=1000):
         leg = {"duration": {"value": plain}, "duration_in_traffic": {"value": traffic}}
@@ -211,18 +242,33 @@ def test_a_route_lands_when_it_changes_and_has_a_map(spark, input_dir, folder):
     assert_same_rows(routes.route_congestion_levels(spark, str(input_dir)), expected)
 
 
-def test_archives_that_cannot_be_read_load_nothing(spark, input_dir, lake_dir):
+def zipped(method=zipfile.ZIP_DEFLATED, **members):
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", method) as archive:
+        for extension, content in members.items():
+            archive.writestr(f"layers/a.{extension}", content)
+    return buffer.getvalue()
+
+
+@pytest.fixture
+def layer():
     ring = struct.pack("<i32xiii8d", 5, 1, 4, 0, 0, 0, 0, 1, 1, 0, 0, 0)
     shp = bytes(100) + struct.pack(">ii", 1, len(ring) // 2) + ring + struct.pack(">ii", 2, 2) + bytes(4)
-    dbf = struct.pack("<4xIHH20x11s5xB15xc", 2, 65, 6, b"NOM", 5, b"\r") + " ç   ".encode() + b"      "
+    return shp, struct.pack("<4xIHH20x11s5xB15xc", 2, 65, 6, b"NOM", 5, b"\r") + " ç   ".encode() + b"      "
+
+
+def test_no_damaged_byte_of_an_archive_stops_the_load(spark, layer):
+    methods = (zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED, zipfile.ZIP_BZIP2, zipfile.ZIP_LZMA)
+    wholes = [zipped(method, shp=layer[0], dbf=layer[1]) for method in methods]
+    damaged = [whole[:at] + bytes([whole[at] ^ 0x55]) + whole[at + 1 :] for whole in wholes for at in range(len(whole))]
+    archives = spark.createDataFrame(
+        [(str(n), utc(2025, 3, 1), content) for n, content in enumerate(damaged)], ["address", "saved_at", "content"]
+    )
+    assert read_archives(archives).select("address").distinct().count() == len(damaged)
 
-    def zipped(**members):
-        buffer = io.BytesIO()
-        with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as archive:
-            for extension, content in members.items():
-                archive.writestr(f"layers/a.{extension}", content)
-        return buffer.getvalue()
 
+def test_archives_that_cannot_be_read_load_nothing(spark, layer, input_dir, lake_dir):
+    shp, dbf = layer
     whole = zipped(shp=shp, dbf=dbf)
     unreadable = [None, b"", whole[:-30], whole[:45] + bytes(9) + whole[54:], zipped(shp=shp), zipped(dbf=dbf)]
     unreadable += [zipped(shp=shp[:-20], dbf=dbf), zipped(shp=shp[:-12], dbf=dbf), zipped(shp=shp, dbf=dbf[:-3])]

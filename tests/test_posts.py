@@ -6,8 +6,11 @@ import math
 from collections import Counter
 from pathlib import Path
 
+import numpy as np
 import pytest
+from onnxruntime import InferenceSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from kerbside.operators import inference, posts, sentiment
 from kerbside.operators.terms import MAX_INLINE_TERMS, TermLists
@@ -17,7 +20,7 @@ from kerbside.sources import files
 from kerbside.sources.lake import Lake
 from tests.onnx_models import word_weight_model
 from tests.plain.social import published_posts
-from tests.support import assert_same_rows, collect, deliver, read_rows, run_statement
+from tests.support import assert_same_rows, collect, deliver, executed_plan, read_rows, run_statement
 
 TERMS = [
     ("topic", "Metro", None),
@@ -77,6 +80,14 @@ def test_long_word_lists_give_the_same_result(spark, tables):
     assert_same_rows(scored.select(list(expected[0])), expected)
 
 
+def test_twenty_thousand_terms_need_no_shuffle_and_terms_may_begin_alike(spark):
+    places = ["sant", "sant andreu", "sant andreu de la barca", "andreu", *(f"place{n}" for n in range(20_000))]
+    terms = TermLists(spark.createDataFrame([("place", place, None) for place in places], INPUT_TABLES["term_lists"]))
+    found = posts.classify(as_posts(spark, ["Sant Andreu de Palomar, place19999 place20000"]), terms).select("places")
+    assert sorted(found.first().places) == ["andreu", "place19999", "sant", "sant andreu"]
+    assert "Exchange" not in executed_plan(found)
+
+
 def test_the_export_reads_back_unchanged(spark, input_dir, lake_dir):
     texts = [
         'metro sants "glòries", 🚇', "\tmetro sants\r\nline\nline\r", 'metro sants \\" \\', "metro;sants metro sants"
@@ -99,13 +110,13 @@ def test_the_export_reads_back_unchanged(spark, input_dir, lake_dir):
     assert_same_rows(exported, rows)
 
 
-@pytest.mark.parametrize("max_broadcast_bytes", [0, inference.MAX_BROADCAST_BYTES])
-def test_a_model_reads_long_texts_to_the_end(spark, tmp_path, max_broadcast_bytes):
+@pytest.mark.parametrize("scheme", ["", "file://"])
+def test_a_model_reads_long_texts_to_the_end(spark, tmp_path, scheme):
     for name, content in word_weight_model({"good": 2, "bad": -3}).items():
         (tmp_path / name).write_bytes(content)
     good, bad = 1 / (1 + math.exp(-2)), 1 / (1 + math.exp(3))
     expected = {"GOOD": good, "so bad": bad, "": 0.5, None: None, "x " * 29 + "bad": (4 * 0.5 + bad) / 5}
-    scorer = inference.pretrained_scorer(spark, str(tmp_path), inference.ModelSettings(8, 3), max_broadcast_bytes)
+    scorer = inference.pretrained_scorer(spark, f"{scheme}{tmp_path}", inference.ModelSettings(8, 3))
 
     scored = scorer(as_posts(spark, expected).coalesce(1)).select("text", "score", "sentiment")
 
@@ -116,6 +127,21 @@ def test_a_model_reads_long_texts_to_the_end(spark, tmp_path, max_broadcast_byte
     assert_same_rows(scored, rows)
 
 
+def test_the_stored_model_scores_as_it_does_by_itself(spark, tables):
+    stored = {row["file_name"]: row["content"] for row in read_rows(tables, "sentiment_model")}
+    tokenizer, model = Tokenizer.from_buffer(stored["tokenizer.json"]), InferenceSession(stored["model.onnx"])
+
+    scored = {row.uri: row for row in social.pretrained_sentiment_scoring(spark, tables).collect()}
+
+    assert sorted(scored) == sorted(row["uri"] for row in run_statement(tables, "transport_sentiment_export"))
+    for row in scored.values():
+        ids = np.array([tokenizer.encode(row.text).ids])
+        if ids.size <= inference.ModelSettings().max_tokens:
+            negative, positive = model.run(None, {"input_ids": ids, "attention_mask": np.ones_like(ids)})[0][0]
+            assert row.positive_probability == pytest.approx(1 / (1 + math.exp(negative - positive)), abs=1e-4)
+        assert row.sentiment == ("POSITIVE" if row.positive_probability >= 0.5 else "NEGATIVE")
+
+
 def test_images_are_filed_unchanged_under_their_categories(spark, tables, lake_dir):
     classified = run_statement(tables, "classified_posts")
     uses = Counter((row["image_path"].split("/")[-1], row["category"]) for row in classified if row["image_path"])

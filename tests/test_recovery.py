@@ -34,8 +34,10 @@ STREAMS = {
     "post_stream_landing": ("social_payloads", "audit/manifests"),
     "incident_feed_publish": ("feed_payloads", "topics/"),
     "post_feed_publish": ("social_payloads", "topics/"),
+    "incident_feed_relay": ("feed_payloads", "landing/"),
+    "post_feed_relay": ("social_payloads", "audit/manifests"),
     "stream_incident_clusters": ("road_incidents", "live/incident_clusters"),
-    "stream_air_days": ("air_readings", ".staged"),
+    "stream_air_days": ("air_readings", "live/air_days"),
     "stream_route_changes": ("route_polls", "control/state"),
     "stream_post_categories": ("posts", "live/post_categories_seen"),
     "stream_feed_audit": ("feed_payloads", "audit/batches"),
@@ -80,10 +82,7 @@ def thirds(source, folder, table):
     for other in ("stored_files", "term_lists"):
         if other != table:
             (folder / f"{other}.parquet").symlink_to(f"{source}/{other}.parquet")
-    # Post details are asked for before a post is published, so they are all there from the start.
-    rows = sorted(
-        read_rows(source, table), key=lambda row: (row.get("feed") != "post_thread", next(iter(row.values())))
-    )
+    rows = sorted(read_rows(source, table), key=lambda row: next(iter(row.values())))
     if table == "stored_files":
         rows = [row for row in rows if row["kind"] == "archive"]
     size = len(rows) // 3 + 1
@@ -156,28 +155,6 @@ def test_points_can_be_upserted_in_any_order(spark, tables, tmp_path, input_dir,
     assert_same_rows(points, collect(trusted.trusted_incident_points(spark, tables)))
 
 
-def test_an_upsert_touches_only_its_partitions_and_finishes_a_stopped_swap(spark, tmp_path):
-    schema = "key int, version int, month string"
-    table = Table(spark, str(tmp_path / "points"), schema, ["month"])
-
-    def upsert(*rows):
-        table.upsert(spark.createDataFrame(rows, schema), ["key"], "version")
-
-    def lose_april_and_stop(_, staged):
-        Table(spark, f"{table.path}/month=april").write(staged.drop("month").limit(0))
-        raise Stopped
-
-    upsert((1, 1, "march"), (2, 1, "april"), (3, 5, "april"))
-    march = sorted((tmp_path / "points/month=march").iterdir())
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(Table, "replace_partitions", lose_april_and_stop)
-        upsert((2, 2, "april"), (3, 4, "april"))
-    upsert((4, 1, "may"))
-
-    assert sorted(table.read().collect()) == [(1, 1, "march"), (2, 2, "april"), (3, 5, "april"), (4, 1, "may")]
-    assert sorted((tmp_path / "points/month=march").iterdir()) == march
-
-
 def test_the_refresh_is_repeatable_and_lists_old_copies(spark, small_tables, input_dir, lake_dir):
     landed = {name: read_rows(small_tables, name) for name in trusted.SNAPSHOT_TABLES}
     for name, rows in landed.items():

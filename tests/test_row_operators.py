@@ -22,10 +22,13 @@ def skewed(spark):
     return spark.createDataFrame(data, "key string, id bigint, value int")
 
 
-@pytest.mark.parametrize("block_size", [1, 7, 10**6])
-def test_looking_back_in_blocks_equals_one_window(skewed, block_size):
+def in_tasks(spark, count):
+    return settings(spark, {"spark.sql.shuffle.partitions": str(count), "spark.sql.adaptive.enabled": "false"})
+
+
+@pytest.mark.parametrize("blocks", [1, 7, 60])
+def test_looking_back_in_blocks_equals_one_window(spark, skewed, blocks):
     row_id = F.col("id")
-    block = sequences.id_block(row_id, block_size)
     in_order = Window.partitionBy("key").orderBy("id")
     expected = skewed.withColumns(
         {
@@ -35,11 +38,18 @@ def test_looking_back_in_blocks_equals_one_window(skewed, block_size):
         }
     ).withColumn("filled", F.last("filled", ignorenulls=True).over(in_order))
 
-    looked = sequences.with_previous(
-        skewed, ["key"], row_id, block, {"filled": F.col("value"), "row": F.struct("value")}
-    )
+    with in_tasks(spark, blocks):
+        looked = sequences.with_previous(skewed, ["key"], row_id, {"filled": F.col("value"), "row": F.struct("value")})
+        numbered = sequences.with_position(looked, ["key"], row_id, "position")
+
+    assert_same_rows(numbered, collect(expected))
+
 
-    assert_same_rows(sequences.with_position(looked, ["key"], row_id, block, "position"), collect(expected))
+@pytest.mark.parametrize("gap", [1, 2**22])
+def test_the_number_of_blocks_does_not_depend_on_the_gaps_between_ids(spark, gap):
+    with in_tasks(spark, 8):
+        sizes = sequences.in_blocks(spark.range(0, 8000 * gap, gap), [], F.col("id")).groupBy("_block").count().collect()
+    assert len(sizes) == 8 and max(size for _, size in sizes) < 1500
 
 
 def test_first_and_last_keep_whole_rows_with_their_nulls(skewed):
