@@ -11,18 +11,17 @@ from pyspark.sql import functions as F
 from kerbside.operators.rows import narrowed_to, salted_join
 
 DOC_KEY = "doc_key"
-DOC_KEY_FIELD = f"{DOC_KEY} struct<rank: bigint, hash: bigint>"
+DOC_KEY_FIELD = f"{DOC_KEY} struct<no_id: boolean, id: bigint, hash: bigint>"
 
 # The most rows of a few numbers each that are sent to every executor: some tens of megabytes.
 MAX_BROADCAST_ROWS = 500_000
 
-_LAST_RANK = 2**63 - 1
-
 
 def doc_key() -> Column:
     """The identity of a document, which also sorts in document order. No part of it is null."""
     doc_id = F.col("doc_id").cast("bigint")
-    return F.struct(F.coalesce(doc_id, F.lit(_LAST_RANK)).alias("rank"), F.xxhash64(doc_id, "text").alias("hash"))
+    parts = {"no_id": doc_id.isNull(), "id": F.zeroifnull(doc_id), "hash": F.xxhash64(doc_id, "text")}
+    return F.struct(*(part.alias(name) for name, part in parts.items()))
 
 
 def whole_text() -> Column:

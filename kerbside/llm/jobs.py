@@ -56,9 +56,10 @@ def quality_verdicts(spark: SparkSession, input_dir: str) -> DataFrame:
         text_measures.n_dup_lines,
         text_measures.n_repeat_words,
     ]
-    base_failed = quality_rules.TOO_SHORT.broken(report) | quality_rules.REPEATED_PHRASES.broken(report)
+    columns = {measure: measure.__name__ for measure in report}
+    base_failed = quality_rules.TOO_SHORT.broken(columns) | quality_rules.REPEATED_PHRASES.broken(columns)
     return quality_rules.judge(read_documents(spark, input_dir), report=report).select(
-        "doc_id", *(measure.__name__ for measure in report), base_failed.alias("base_failed"), "kept"
+        "doc_id", *columns.values(), base_failed.alias("base_failed"), "kept"
     )
 
 

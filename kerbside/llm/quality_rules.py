@@ -8,7 +8,8 @@ limits follow Rae et al., *Scaling Language Models: Methods, Analysis & Insights
 from __future__ import annotations
 
 import time
-from collections.abc import Callable, Sequence
+from collections import Counter
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -16,10 +17,12 @@ from pyspark.sql import functions as F
 
 from kerbside.functions.evaluation import once
 from kerbside.llm import text_measures as measures
-from kerbside.llm.corpus import whole_text
+from kerbside.llm.corpus import spare_name, whole_text
 from kerbside.session import materialize
 
 Measure = Callable[[Column], Column]
+# Measures that have been computed already, each with the column that holds it.
+Known = Mapping[Measure, str]
 
 SAMPLE_SIZE = 1000
 
@@ -35,9 +38,9 @@ class Rule:
     needs: tuple[Measure, ...]
     rejects: Callable[..., Column]
 
-    def broken(self, known: Sequence[Measure] = ()) -> Column:
-        """Whether a document breaks the rule. ``known`` measures are read from columns instead of being computed."""
-        return self.rejects(*(F.col(need.__name__) if need in known else _measured(need) for need in self.needs))
+    def broken(self, known: Known) -> Column:
+        """Whether a document breaks the rule."""
+        return self.rejects(*(F.col(known[need]) if need in known else _measured(need) for need in self.needs))
 
 
 @dataclass(frozen=True)
@@ -60,12 +63,9 @@ DEFAULT_RULES = (
     Rule("symbols", (measures.n_symbols, measures.n_words), lambda symbols, words: 100 * symbols > 10 * words),
     Rule("capitals", (measures.n_capitals, F.length), lambda capitals, length: 100 * capitals > 40 * length),
     Rule("digits", (measures.n_digits, F.length), lambda digits, length: 100 * digits > 30 * length),
-    Rule(
-        "word_length",
-        (measures.word_chars, measures.n_words),
-        lambda chars, words: F.width_bucket(F.try_divide(chars, words), F.lit(2), F.lit(12), 1) != 1,
-    ),
-    Rule("insults", (measures.n_insults, F.length), lambda insults, length: insults >= F.greatest(F.lit(3), length / 1000)),
+    Rule("long_words", (F.length, measures.n_words), lambda length, words: length > 13 * words),
+    Rule("short_words", (F.length, measures.n_words), lambda length, words: length < 3 * words),
+    Rule("insults", (measures.n_insults, F.length), lambda hits, length: hits >= F.greatest(F.lit(3), length / 1000)),
 )
 
 
@@ -73,13 +73,11 @@ def _measured(measure: Measure) -> Column:
     return measure(whole_text()).cast("bigint")
 
 
-def _with_measures(docs: DataFrame, wanted: Sequence[Measure]) -> DataFrame:
-    return docs.withColumns({measure.__name__: _measured(measure) for measure in wanted})
+def _with_measures(docs: DataFrame, known: Known) -> DataFrame:
+    return docs.withColumns({name: _measured(measure) for measure, name in known.items()})
 
 
-def try_rules(
-    docs: DataFrame, rules: Sequence[Rule], known: Sequence[Measure] = (), sample_size: int = SAMPLE_SIZE
-) -> list[Trial]:
+def try_rules(docs: DataFrame, rules: Sequence[Rule], known: Known, sample_size: int = SAMPLE_SIZE) -> list[Trial]:
     """Run each rule by itself on a random sample of at most ``sample_size`` documents."""
     texts = docs.select("text")
     share = min(1.0, sample_size / max(texts.count(), 1))
@@ -110,24 +108,36 @@ def cascade_order(trials: Sequence[Trial]) -> list[Rule]:
     return ordered
 
 
-def first_broken(rules: Sequence[Rule], known: Sequence[Measure] = ()) -> Column:
+def first_broken(rules: Sequence[Rule], known: Known) -> Column:
     """The name of the first rule that a document breaks, or null. The rules after it are not evaluated."""
     return F.coalesce(*(F.when(rule.broken(known), rule.name) for rule in rules), F.lit(None).cast("string"))
 
 
+def _with_verdict(docs: DataFrame, name: str, rules: Sequence[Rule], report: Known, sample_size: int) -> DataFrame:
+    """Add the reported measures and the verdict. What several rules need is computed once, ahead of the cascade."""
+    needs = Counter(need for rule in rules for need in rule.needs if need not in report)
+    shared = {need: spare_name(docs, f"measure_{number}") for number, need in enumerate(needs) if needs[need] > 1}
+    known = {**shared, **report}
+    cascade = cascade_order(try_rules(docs, rules, known, sample_size))
+    return _with_measures(docs, known).withColumn(name, once(first_broken(cascade, known))).drop(*shared.values())
+
+
 def judge(
-    docs: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES, report: Sequence[Measure] = (), sample_size: int = SAMPLE_SIZE
+    docs: DataFrame,
+    rules: Sequence[Rule] = DEFAULT_RULES,
+    report: Sequence[Measure] = (),
+    sample_size: int = SAMPLE_SIZE,
 ) -> DataFrame:
     """Add to every row the measures in ``report``, ``rejected_by`` and ``kept``. The documents are not shuffled.
 
     Reported measures are computed for all rows anyway, so the rules that use them come almost free. A null or empty
     text measures 0 throughout and is too short. Repeated rows are judged alike, and ids play no part.
     """
-    cascade = cascade_order(try_rules(docs, rules, report, sample_size))
-    judged = _with_measures(docs, report).withColumn("rejected_by", once(first_broken(cascade, report)))
+    judged = _with_verdict(docs, "rejected_by", rules, {measure: measure.__name__ for measure in report}, sample_size)
     return judged.withColumn("kept", F.col("rejected_by").isNull())
 
 
 def drop_rejected(docs: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES, sample_size: int = SAMPLE_SIZE) -> DataFrame:
     """The rows that :func:`judge` keeps, with just the columns that they came with."""
-    return docs.where(first_broken(cascade_order(try_rules(docs, rules, sample_size=sample_size))).isNull())
+    verdict = spare_name(docs, "verdict")
+    return _with_verdict(docs, verdict, rules, {}, sample_size).where(F.col(verdict).isNull()).drop(verdict)

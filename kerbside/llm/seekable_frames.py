@@ -96,7 +96,7 @@ class FrameReader:
         self._id_bytes = directory[0]
         listed = np.frombuffer(directory[1:], _DIRECTORY_ENTRY).tolist()
         self.doc_ids = [doc_id if has_id else None for has_id, doc_id in listed]
-        plain = self._entries["plain"].astype(np.int64)
+        plain = self._entries["plain"][:-1].astype(np.int64)
         self.starts = (np.cumsum(plain) - plain) // self._id_bytes
         self._decompressor = zstandard.ZstdDecompressor()
 

@@ -25,6 +25,7 @@ from kerbside.llm.seekable_frames import FrameReader, FrameWriter
 from kerbside.llm.tokenizing import Encoder, broadcast_vocabulary, library_encoder, load_tokenizer
 from kerbside.operators.rows import shuffle_partitions
 from kerbside.session import materialize, ship_with_tasks
+from kerbside.sources.files import exists, qualified
 
 ship_with_tasks(__name__)
 
@@ -36,12 +37,6 @@ _READ_AHEAD_BYTES = 1 << 22
 _FILES_SCHEMA = "file string, first_doc_id bigint, last_doc_id bigint, n_documents bigint, n_tokens bigint"
 
 
-def _qualified(spark: SparkSession, folder: str) -> str:
-    """The folder as Spark understands it, so that a path without a scheme is not taken for each executor's own disk."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toUri().toASCIIString()
-
-
 def write_token_files(
     docs: DataFrame, folder: str, tokenizer_path: str, end_id: int, tokens_per_file: int = TOKENS_PER_FILE
 ) -> DataFrame:
@@ -52,8 +47,10 @@ def write_token_files(
     Returns the manifest: ``file``, its range of ids, its counts, and ``start``, the number of ids in the files before.
     """
     spark = docs.sparkSession
+    if exists(spark, f"{folder}/manifest"):
+        raise FileExistsError(f"{folder} already holds a store of token files.")
     definition = broadcast_vocabulary(spark, tokenizer_path)
-    target = _qualified(spark, folder)
+    target = qualified(spark, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = load_tokenizer(definition.value)
@@ -69,7 +66,7 @@ def write_token_files(
                 _fill(writer, chain([first], documents), tokens_per_file)
             yield _manifest_row(name, writer)
 
-    order = [F.col(DOC_KEY)["rank"], F.col(DOC_KEY)["hash"]]
+    order = [F.asc_nulls_last("doc_id"), F.col(DOC_KEY)["hash"]]
     ordered = keyed_texts(docs).repartitionByRange(*order).sortWithinPartitions(*order).select("doc_id", "text")
     written = materialize(ordered.mapInArrow(write, _FILES_SCHEMA))
     start = F.sum("n_tokens").over(Window.orderBy("file")) - F.col("n_tokens")
@@ -115,7 +112,7 @@ def read_token_files(spark: SparkSession, folder: str, doc_ids: Collection[int]
     Each has ``doc_id``, ``start`` (how many ids the store holds before it), ``n_tokens``, and its ``ids`` packed as
     little-endian unsigned 32-bit integers. A frame that fails its checksum stops the job.
     """
-    source = _qualified(spark, folder)
+    source = qualified(spark, folder)
     manifest = read_manifest(spark, folder)
     wanted = None if doc_ids is None else frozenset(doc_ids)
     if wanted is not None:
