@@ -33,6 +33,8 @@ BLOCK_SHINGLES = 1 << 18
 
 # Small sets are counted as larger, so that a block has about this many sets at most.
 _BLOCK_SETS = 1024
+# Even at a similarity of one percent, a set has fewer sketches than this.
+_SKETCHES_PER_ROW = 16
 
 
 def similar_groups(
@@ -67,7 +69,7 @@ def drop_near_duplicates(
 
 
 def _grouped(docs: DataFrame, similarity: Similarity, block_shingles: int) -> DataFrame:
-    profiles = materialize(profile_documents(docs, similarity))
+    profiles = materialize(profile_documents(docs, similarity).withColumn("row", F.monotonically_increasing_id()))
     sets = materialize(
         profiles.where(F.col("n_shingles") > 0)
         .groupBy("fingerprint", "n_shingles")
@@ -78,7 +80,7 @@ def _grouped(docs: DataFrame, similarity: Similarity, block_shingles: int) -> Da
     guests = materialize(_meetings(members, block_shingles).join(sets.select("node", DOC_KEY, "copies"), "node"))
     texts = texts_of(docs, guests).select("node", "copies", "block", "others", "text")
     linked = materialize(_traverse(with_shingles(texts, similarity), similarity.percent))
-    rows = salted_lookup(profiles.drop("sketches"), _label_sets(sets, linked), ["fingerprint"], [DOC_KEY])
+    rows = salted_lookup(profiles.drop("sketches", "row"), _label_sets(sets, linked), ["fingerprint"], [DOC_KEY])
     return rows.withColumns(
         {
             "first_key": F.coalesce("first_key", DOC_KEY),
@@ -90,26 +92,29 @@ def _grouped(docs: DataFrame, similarity: Similarity, block_shingles: int) -> Da
 
 def _open_sketches(profiles: DataFrame) -> DataFrame:
     """The distinct sketches that may have a partner: no more than ``tolerance`` of their signatures are theirs alone."""
-    sketches = profiles.select("fingerprint", F.inline("sketches"))
-    sketches = sketches.withColumn("owner", F.xxhash64("fingerprint", F.size("signatures")))
+    sketches = profiles.select("row", "fingerprint", F.posexplode("sketches").alias("place", "sketch")).select(
+        (F.col("row") * _SKETCHES_PER_ROW + F.col("place")).alias("owner"),
+        "fingerprint",
+        "sketch.*",
+        F.size("sketch.signatures").alias("parts"),
+    )
     unshared = (
         sketches.select("owner", F.explode("signatures").alias("signature"))
         .groupBy("signature")
-        .agg(F.min("owner").alias("owner"), F.max("owner").alias("last_owner"))
-        .where(F.col("owner") == F.col("last_owner"))
+        .agg(F.count("*").alias("holders"), F.min("owner").alias("owner"))
+        .where(F.col("holders") == 1)
         .groupBy("owner")
         .agg(F.count("*").alias("unshared"))
     )
-    # Sketches whose owner hashes clash have been counted together, so neither can be ruled out.
-    clashing = F.count("*").over(Window.partitionBy("owner")) > 1
-    open_owners = materialize(
+    identity = ["fingerprint", "parts"]
+    still_open = materialize(
         sketches.drop("signatures")
-        .distinct()
         .join(unshared, "owner", "left")
-        .select("owner", (clashing | (F.coalesce("unshared", F.lit(0)) <= F.col("tolerance"))).alias("is_open"))
-        .where("is_open")
+        .where(F.zeroifnull("unshared") <= F.col("tolerance"))
+        .select(identity)
+        .distinct()
     )
-    return narrowed_to(sketches, open_owners, ["owner"]).distinct().join(open_owners, "owner", "left_semi")
+    return narrowed_to(sketches.drop("owner"), still_open, identity).distinct().join(still_open, identity, "left_semi")
 
 
 def _rarest_signatures(sketches: DataFrame) -> DataFrame:
@@ -117,9 +122,8 @@ def _rarest_signatures(sketches: DataFrame) -> DataFrame:
 
     The rarest signature that two similar sets share can only be preceded by spoiled ones, so both sets keep it.
     """
-    entries = materialize(
-        sketches.select("node", "n_shingles", "tolerance", F.size("signatures").alias("parts"), "signatures")
-    ).select("node", "n_shingles", "tolerance", "parts", F.explode("signatures").alias("signature"))
+    facts = ["node", "n_shingles", "tolerance", "parts"]
+    entries = materialize(sketches.select(*facts, "signatures")).select(*facts, F.explode("signatures").alias("signature"))
     shared = (
         entries.groupBy("signature")
         .agg(F.count("*").alias("holders"), F.min("node").alias("leader"))
