@@ -55,7 +55,7 @@ def with_findings(docs: DataFrame, findings: DataFrame) -> tuple[DataFrame, str]
 
 
 def filter_documents(docs: DataFrame, listed: DataFrame, keep_listed: bool) -> DataFrame:
-    """The documents that are, or are not, in a materialized table of ``doc_key``. Few keys spare the texts a shuffle."""
+    """The documents that are, or are not, in a materialized table of ``doc_key``. Few keys are broadcast."""
     name = spare_name(docs, "listed")
     keys = listed.select(F.col(DOC_KEY).alias(name))
     keys = F.broadcast(keys) if keys.count() <= MAX_BROADCAST_ROWS else keys

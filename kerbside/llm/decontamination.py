@@ -27,7 +27,7 @@ def item_windows(benchmark: DataFrame, width: int = WINDOW_WORDS) -> DataFrame:
 
 
 def _search(docs: DataFrame, windows: DataFrame, slop: int, postings: DataFrame | None) -> tuple[DataFrame, DataFrame]:
-    """The distinct phrases of the windows, and their matches. Without ``postings``, an index is built for the search."""
+    """The distinct phrases of the windows, and their matches. Without ``postings``, an index is built first."""
     phrases = materialize(windows.select("words").distinct().withColumn("phrase_id", F.monotonically_increasing_id()))
     if postings is not None:
         return phrases, materialize(find_phrases(postings, docs, phrases, slop))
@@ -36,13 +36,17 @@ def _search(docs: DataFrame, windows: DataFrame, slop: int, postings: DataFrame
 
 
 def contamination(
-    docs: DataFrame, benchmark: DataFrame, width: int = WINDOW_WORDS, slop: int = SLOP, postings: DataFrame | None = None
+    docs: DataFrame,
+    benchmark: DataFrame,
+    width: int = WINDOW_WORDS,
+    slop: int = SLOP,
+    postings: DataFrame | None = None,
 ) -> DataFrame:
-    """How much of each row is a window of the ``benchmark`` (``item_id``, ``text``). ``postings`` may be a stored index.
+    """How much of each row is a window of the ``benchmark`` (``item_id``, ``text``).
 
     Returns ``doc_id``, ``n_words``, ``n_hit`` (words inside an exact occurrence of a window), ``item_ids`` (of those
     windows, sorted as text) and ``n_near``, the proximity matches: places that have all words of a window, with some
-    of them up to ``slop`` places late.
+    of them up to ``slop`` places late. ``postings`` may be an index of the documents that was stored before.
 
     A null text has no words, in either table. Items that share an id are listed once, and an item without an id hits
     words but is not listed. Every row is judged by its own text, even if its id is null or repeated.

@@ -91,7 +91,7 @@ def _grouped(docs: DataFrame, similarity: Similarity, block_shingles: int) -> Da
 
 
 def _open_sketches(profiles: DataFrame) -> DataFrame:
-    """The distinct sketches that may have a partner: no more than ``tolerance`` of their signatures are theirs alone."""
+    """The distinct sketches that may have a partner: at most ``tolerance`` of their signatures are theirs alone."""
     sketches = profiles.select("row", "fingerprint", F.posexplode("sketches").alias("place", "sketch")).select(
         (F.col("row") * _SKETCHES_PER_ROW + F.col("place")).alias("owner"),
         "fingerprint",
@@ -123,7 +123,8 @@ def _rarest_signatures(sketches: DataFrame) -> DataFrame:
     The rarest signature that two similar sets share can only be preceded by spoiled ones, so both sets keep it.
     """
     facts = ["node", "n_shingles", "tolerance", "parts"]
-    entries = materialize(sketches.select(*facts, "signatures")).select(*facts, F.explode("signatures").alias("signature"))
+    stored = materialize(sketches.select(*facts, "signatures"))
+    entries = stored.select(*facts, F.explode("signatures").alias("signature"))
     shared = (
         entries.groupBy("signature")
         .agg(F.count("*").alias("holders"), F.min("node").alias("leader"))
@@ -149,7 +150,8 @@ def _meetings(members: DataFrame, block_shingles: int) -> DataFrame:
     )
     placed = materialize(members.select("node", "signature").join(blocks, "node"))
     present = placed.select("signature", F.col("block").alias("other")).distinct()
-    return salted_join(placed, present, ["signature"]).groupBy("node", "block").agg(F.collect_set("other").alias("others"))
+    encounters = salted_join(placed, present, ["signature"])
+    return encounters.groupBy("node", "block").agg(F.collect_set("other").alias("others"))
 
 
 def _traverse(guests: DataFrame, percent: int) -> DataFrame:

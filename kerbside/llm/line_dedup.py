@@ -106,10 +106,10 @@ def repeated_chunks(docs: DataFrame, chunks: DataFrame) -> DataFrame:
     suspects = materialize(_spans_by_document(salted_join(chunks, shared, ["fingerprint"]), "spans"))
 
     def contents(lines: Column) -> Column:
-        return F.transform(
-            "spans",
-            lambda span: span.withField("content", F.array_join(F.slice(lines, span["start"] + 1, span["length"]), "\n")),
-        )
+        def with_content(span: Column) -> Column:
+            return span.withField("content", F.array_join(F.slice(lines, span["start"] + 1, span["length"]), "\n"))
+
+        return F.transform("spans", with_content)
 
     fetched = texts_of(docs, suspects).select(DOC_KEY, F.inline(using(F.split("text", "\n"), contents)))
     # Grouping by content is the byte comparison. It is reduced in each task, so a very common chunk is no hot key.
@@ -123,7 +123,9 @@ def _spans_by_document(chunks: DataFrame, name: str) -> DataFrame:
     return chunks.groupBy(DOC_KEY).agg(F.collect_set(F.struct("start", "length")).alias(name))
 
 
-def remove_repeated_lines(docs: DataFrame, chunking: Chunking = Chunking(), count_as: str = "n_lines_removed") -> DataFrame:
+def remove_repeated_lines(
+    docs: DataFrame, chunking: Chunking = Chunking(), count_as: str = "n_lines_removed"
+) -> DataFrame:
     """Every row with its repeated chunks taken out of ``text``, and the number of lines that went in ``count_as``.
 
     The first occurrence, by document order and then position, stays, so no line disappears from the corpus altogether.

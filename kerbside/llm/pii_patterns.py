@@ -20,7 +20,9 @@ GIVEN_NAMES = {
     ("greek", "male"): "Βασίλης Γιάννης Γιώργος Δημήτρης Κώστας Νίκος Παναγιώτης Χρήστος".split(),
 }
 # Forms of address. What follows one is a name; the title itself stays, and with it the gender.
-TITLES = "Dr Frau Herr Madame Miss Mme Monsieur Mr Mrs Ms Prof Señor Señora Sr Sra Господин Госпожа Κυρία Κύριος".split()
+TITLES = (
+    "Dr Frau Herr Madame Miss Mme Monsieur Mr Mrs Ms Prof Señor Señora Sr Sra Господин Госпожа Κυρία Κύριος"
+).split()
 
 # Digits, and the Latin, Greek and Cyrillic letters. Scripts that use no spaces may touch an entity.
 _LETTERS = r"A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u024F\u0386-\u052F"
@@ -46,11 +48,10 @@ _NAME = rf"(?:{_CAPITAL}['’])?{_CAPITAL}{_SMALL}{{1,30}}(?:-?{_CAPITAL}{_SMALL
 _GIVEN = "|".join(name for names in GIVEN_NAMES.values() for name in names)
 # A number is not part of a longer dotted one, such as a version or a decimal fraction.
 _NUMBER = rf"(?=[0-9(+])(?<![0-9]\.)(?:{'|'.join(NUMBERS.values())})(?!\.[0-9])"
+_AFTER_A_TITLE = rf"(?:{'|'.join(TITLES)})\.? (?:{_NAME} ){{0,2}}"
+_AFTER_GIVEN_NAMES = rf"(?:(?:{_GIVEN}) ){{1,3}}(?:{_CAPITAL}\. )?"
 
-PERSON = (
-    rf"(?=\p{{Lu}}){_BEFORE}(?:(?:{'|'.join(TITLES)})\.? (?:{_NAME} ){{0,2}}|(?:(?:{_GIVEN}) ){{1,3}}(?:{_CAPITAL}\. )?)"
-    rf"{_NAME}{_AFTER}"
-)
+PERSON = rf"(?=\p{{Lu}}){_BEFORE}(?:{_AFTER_A_TITLE}|{_AFTER_GIVEN_NAMES}){_NAME}{_AFTER}"
 NAME_WORD = f"{_BEFORE}{_NAME}{_AFTER}"
 CONTACT = f"{_BEFORE}(?:{EMAIL}|{_NUMBER}){_AFTER}"
 CONTACT_OR_NAME_WORD = f"{_BEFORE}(?:{EMAIL}|{_NUMBER}|{_NAME}){_AFTER}"

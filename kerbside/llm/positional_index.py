@@ -7,7 +7,7 @@ candidate, and every candidate is checked against its text.
 
 from __future__ import annotations
 
-import string
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,14 +20,14 @@ from kerbside.session import materialize
 # ASCII letters and digits, and everything beyond ASCII.
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
-# Positions are joined in cells of 2^5, so that a word repeated throughout a long text is not paired with itself all over.
+# Positions are joined in cells of 2^5, so a word that fills a long text is not paired with itself all over.
 _CELL_BITS = 5
 
 
 def words_of(text: Column) -> Column:
     """The words of a text, with A-Z, and no other letters, in lower case."""
     is_ascii = F.length(text) == F.octet_length(text)
-    folded = F.when(is_ascii, F.lower(text)).otherwise(F.translate(text, string.ascii_uppercase, string.ascii_lowercase))
+    folded = F.when(is_ascii, F.lower(text)).otherwise(F.translate(text, ascii_uppercase, ascii_lowercase))
     return F.regexp_extract_all(folded, F.lit(WORD), 0)
 
 

@@ -48,7 +48,9 @@ def formatted_like(kind: Column, mention: Column, surrogate: Column) -> Column:
     """A surrogate value written with the separators, country code and capitals of a mention."""
     digits = F.regexp_replace(mention, "[^0-9]", "")
     all_digits = F.concat(F.left(digits, F.length(digits) - F.length(plain_value(kind, mention))), surrogate)
-    separated = F.zip_with(F.split(mention, "[0-9]"), _characters(all_digits), lambda gap, new: F.concat_ws("", gap, new))
+    separated = F.zip_with(
+        F.split(mention, "[0-9]"), _characters(all_digits), lambda gap, new: F.concat_ws("", gap, new)
+    )
     cased = F.zip_with(
         _characters(mention),
         _characters(surrogate),
@@ -61,7 +63,7 @@ def other_given_name(key: str, name: Column) -> Column:
     """The next name of the same gender and script in a keyed order. No two names get the same one, nor any its own."""
     successors = {}
     for names in GIVEN_NAMES.values():
-        ring = sorted((name.lower() for name in names), key=lambda name: hmac.digest(key.encode(), name.encode(), "sha256"))
+        ring = sorted(map(str.lower, names), key=lambda name: hmac.digest(key.encode(), name.encode(), "sha256"))
         successors |= zip(ring, ring[1:] + ring[:1])
     return F.try_element_at(F.map_from_arrays(F.lit(list(successors)), F.lit(list(successors.values()))), name)
 
@@ -130,14 +132,15 @@ def _with_check_digit(number: Column) -> Column:
         return F.when(place % 2 == 0, F.translate(digit, "0123456789", "0246813579")).otherwise(digit).cast("int")
 
     def completed(digits: Column) -> Column:
-        total = F.aggregate(F.transform(_characters(F.reverse(digits)), weighted), F.lit(0), lambda sum_, term: sum_ + term)
+        terms = F.transform(_characters(F.reverse(digits)), weighted)
+        total = F.aggregate(terms, F.lit(0), lambda so_far, term: so_far + term)
         return F.concat(digits, F.pmod(-total, 10).cast("string"))
 
     return using(number, completed)
 
 
 def _address(seed: Column, address: Column, extra: int) -> Column:
-    """An IPv4 address with octets as long as the real ones. If those are used up, any octets, and at last more digits."""
+    """An IPv4 address with octets as long as the real ones. Failing that, any octets, and at last more digits."""
 
     def octet(old: Column, place: Column) -> Column:
         low = F.element_at(F.lit([0, 0, 0] if extra else [1, 10, 100]), F.length(old))

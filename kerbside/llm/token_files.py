@@ -74,7 +74,9 @@ def write_token_files(
     return read_manifest(spark, folder)
 
 
-def _encoded(batches: Iterator[pa.RecordBatch], encoder: Encoder, end_id: int) -> Iterator[tuple[int | None, np.ndarray]]:
+def _encoded(batches: Iterator[pa.RecordBatch], encoder: Encoder, end_id: int) -> Iterator[
+    tuple[int | None, np.ndarray]
+]:
     for batch in portions(batches):
         encoded = encoder(batch["text"])
         ends = encoded.offsets.to_numpy()[1:]

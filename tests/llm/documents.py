@@ -16,8 +16,9 @@ Row = tuple[int | None, str | None]
 
 # Names that the operators use for their results and working columns, and some that need quoting.
 CLASHING = [
-    "doc_key", "n_words", "kept", "Rejected_By", "spans", "ids", "count", "fingerprint", "node", "row_number", "shard",
-    "entities", "lines", "words", "x", "_findings_0", "_listed_0", "_tie_0", "_place_0", "_removed_0", "a.b", "with space",
+    *"doc_key n_words kept Rejected_By spans ids count fingerprint node row_number shard entities lines words".split(),
+    *"x _findings_0 _listed_0 _tie_0 _place_0 _removed_0 _verdict_0".split(),
+    *("a.b", "with space"),
 ]
 
 
@@ -58,7 +59,9 @@ ODD_ROWS: list[Row] = [
 def documents(spark: SparkSession, rows: Iterable[Row], partitions: int = 3) -> DataFrame:
     """The rows as documents, with extra columns whose names clash."""
     table = pa.Table.from_pylist(
-        [{"doc_id": doc_id, "text": text} for doc_id, text in rows], pa.schema({"doc_id": pa.int64(), "text": pa.string()})
+        [{"doc_id": doc_id, "text": text} for doc_id, text in rows], pa.schema(
+            {"doc_id": pa.int64(), "text": pa.string()}
+        )
     )
     extras = [F.lit(None if number % 2 else "extra").cast("string").alias(name) for number, name in enumerate(CLASHING)]
     return spark.createDataFrame(table).repartition(partitions).select("*", *extras)
@@ -67,7 +70,9 @@ def documents(spark: SparkSession, rows: Iterable[Row], partitions: int = 3) ->
 def write_corpus(folder: Path, rows: Iterable[Row], items: Iterable[Row] = ()) -> str:
     """An input folder with the tables ``documents`` and ``benchmark``."""
     layout = pa.schema({"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "n_chars": pa.int64()})
-    table = pa.Table.from_pylist([{"doc_id": n, "text": text, "n_chars": text and len(text) or None} for n, text in rows], layout)
+    table = pa.Table.from_pylist(
+        [{"doc_id": n, "text": text, "n_chars": text and len(text) or None} for n, text in rows], layout
+    )
     for name in CLASHING:
         table = table.append_column(name, pa.array(["extra"] * len(table), pa.string()))
     pq.write_table(table, folder / "documents.parquet")

@@ -27,7 +27,9 @@ def encoders():
 def test_ids_equal_the_library_and_decode_to_the_text(spark, name):
     ranks = vocabulary_path(name)
     decoded = byte_pairs.decode(byte_pairs.encode(documents(spark, ODD_ROWS), ranks), ranks)
-    expected = ((n, plain.rank_encoding(name).encode_ordinary(text or ""), (text or "").encode()) for n, text in ODD_ROWS)
+    expected = (
+        (n, plain.rank_encoding(name).encode_ordinary(text or ""), (text or "").encode()) for n, text in ODD_ROWS
+    )
     assert bag(decoded) == bag(expected)
 
 
@@ -56,7 +58,9 @@ def test_a_full_cache_is_emptied_without_changing_ids(monkeypatch):
 
 def test_null_ids_decode_to_nothing_and_unknown_ones_fail(spark):
     def decoded(ids):
-        return byte_pairs.decode(spark.createDataFrame([(1, ids)], "doc_id int, ids array<int>"), vocabulary_path(RANKS_FILE))
+        return byte_pairs.decode(
+            spark.createDataFrame([(1, ids)], "doc_id int, ids array<int>"), vocabulary_path(RANKS_FILE)
+        )
 
     assert decoded(None).first().decoded == b""
     with pytest.raises(PythonException):

@@ -27,7 +27,9 @@ def folder(tmp_path_factory):
 
 
 def test_every_stage_takes_effect(spark, folder):
-    kept = [ROWS[0], ROWS[4], (6, prose(6, 70)), *{row for row in ODD_ROWS if row[0] in (906, None, 2**63 - 1) and row[1]}]
+    kept = [
+        ROWS[0], ROWS[4], (6, prose(6, 70)), *{row for row in ODD_ROWS if row[0] in (906, None, 2**63 - 1) and row[1]}
+    ]
     encoded = ((n, plain.rank_encoding().encode_ordinary(text), hashlib.sha256(text.encode())) for n, text in kept)
     expected = ((doc_id, len(ids), ids, digest.hexdigest()) for doc_id, ids, digest in encoded)
     assert bag(corpus_pipeline.run(spark, folder)) == bag(expected)

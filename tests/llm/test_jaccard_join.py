@@ -55,7 +55,10 @@ def test_the_most_different_partner_spoils_no_more_than_is_tolerated(percent):
 @pytest.fixture(scope="module")
 def block():
     chance = random.Random(3)
-    sets = [set(chance.sample(range(1000 * (n % 8), 1000 * (n % 8) + 22 * (1 + n % 8)), 20 * (1 + n % 8))) for n in range(200)]
+    sets = [
+        set(chance.sample(range(1000 * (n % 8), 1000 * (n % 8) + 22 * (1 + n % 8)), 20 * (1 + n % 8)))
+        for n in range(200)
+    ]
     sizes = np.array([len(tokens) for tokens in sets])
     return sets, signature_tree.token_bitmaps(np.array([token for tokens in sets for token in tokens]), sizes), sizes
 
@@ -72,6 +75,8 @@ def test_the_traversal_finds_every_pair_once(block, split):
 def test_the_traversal_prunes_most_pairs(block, monkeypatch):
     _, bitmaps, sizes = block
     compared, compare = [], signature_tree.may_be_similar
-    monkeypatch.setattr(signature_tree, "may_be_similar", lambda *nodes: compared.append(len(nodes[1])) or compare(*nodes))
+    monkeypatch.setattr(
+        signature_tree, "may_be_similar", lambda *nodes: compared.append(len(nodes[1])) or compare(*nodes)
+    )
     assert list(signature_tree.similar_pairs(bitmaps, sizes, np.arange(200), None, 85))
     assert sum(compared) < 200 * 199 / 2 / 4

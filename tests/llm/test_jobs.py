@@ -76,7 +76,9 @@ def test_byte_pair_round_trip(rows, result_of):
 
 def test_benchmark_overlap(folder, rows, result_of):
     hits = plain.contamination(rows, read_texts(folder, "benchmark"))
-    expected = ((doc_id, words, hit, len(items), digest(",".join(items)), hit > 0) for doc_id, words, hit, items in hits)
+    expected = (
+        (doc_id, words, hit, len(items), digest(",".join(items)), hit > 0) for doc_id, words, hit, items in hits
+    )
     assert bag(row[:-1] for row in result_of(jobs.benchmark_overlap)) == bag(expected)
 
 
@@ -111,7 +113,9 @@ def test_token_file_round_trip(rows, result_of):
 def test_pseudonymized_texts(rows, result_of):
     personal = r"\S+@\S+\w|\(\d{3}\) \d{3}-\d{4}|\b\d{16}\b|\b\d+\.\d+\.\d+\.\d+"
     replaced = result_of(jobs.pseudonymized_texts)
-    before, after = ([found for _, text, *_ in table for found in re.findall(personal, text or "")] for table in (rows, replaced))
+    before, after = (
+        [found for _, text, *_ in table for found in re.findall(personal, text or "")] for table in (rows, replaced)
+    )
     assert sorted(Counter(before).values()) == sorted(Counter(after).values()) and not set(before) & set(after)
     assert bag((n, text and re.sub(personal, "", text)) for n, text, *_ in replaced) == bag(
         (n, text and re.sub(personal, "", text)) for n, text in rows

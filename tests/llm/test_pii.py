@@ -39,7 +39,9 @@ def test_formats_stay_and_real_values_go(by_id):
     for number in (0, 1, 2, 5):
         assert shape(by_id[number][0]) == shape(TEXTS[number])
     everything = " ".join(by_id[number][0] for number in range(len(TEXTS))).lower()
-    real = ["doe42", "example", "555-2485", "612 34", "1111 1111", "10.200.3.45", "123-45-6789", "quillfeather", "пример"]
+    real = [
+        "doe42", "example", "555-2485", "612 34", "1111 1111", "10.200.3.45", "123-45-6789", "quillfeather", "пример"
+    ]
     assert not [value for value in real if value in everything]
     _, card, address, _ = by_id[2][1]
     assert card[0] == "4" and sum(sum(divmod(int(digit) * (2 - at % 2), 10)) for at, digit in enumerate(card)) % 10 == 0
@@ -56,7 +58,8 @@ def test_one_entity_has_one_surrogate_in_any_format_and_document(by_id):
 def test_names_keep_gender_script_and_references(by_id):
     text, (maria, family, other, _, john, _, _) = by_id[3]
     assert text == f"{maria} {family} met Mr. {other}. Later {family} phoned {john} {family}, and {maria} left. The End"
-    assert maria in set(GIVEN_NAMES["latin", "female"]) - {"Maria"} and john in set(GIVEN_NAMES["latin", "male"]) - {"John"}
+    assert maria in set(GIVEN_NAMES["latin", "female"]) - {"Maria"}
+    assert john in set(GIVEN_NAMES["latin", "male"]) - {"John"}
     assert shape(other) == "A'Aaaaaa"
     olga, hers, ivan, his, eleni, greek = by_id[4][1]
     assert olga in GIVEN_NAMES["cyrillic", "female"] and ivan in GIVEN_NAMES["cyrillic", "male"]

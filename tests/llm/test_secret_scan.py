@@ -54,7 +54,9 @@ def test_published_formats_are_found(spark):
 def test_a_stored_index_spares_the_documents_without_the_trigrams(spark, tmp_path):
     texts = ["has a needle42", "NEEDLE", "needl eedle", *(prose(n, 30) for n in range(300))]
     build_index(documents(spark, enumerate(texts))).write.parquet(str(tmp_path / "index"))
-    index, rules = spark.read.parquet(str(tmp_path / "index")), [SecretRule("pin", r"needle\d+"), SecretRule("n", r"\d+")]
+    index, rules = spark.read.parquet(str(tmp_path / "index")), [
+        SecretRule("pin", r"needle\d+"), SecretRule("n", r"\d+")
+    ]
     suspected = dict(secret_scan.candidates(index, rules).select("doc_id", "suspected").collect())
     assert suspected == {number: [number < 3, True] for number in range(len(texts))}
     assert bag(secret_scan.search_index(index, rules[:1]).where("size(spans) > 0")) == bag([(0, [("pin", 6, 14)])])

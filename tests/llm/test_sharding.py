@@ -29,7 +29,9 @@ def test_a_permutation_is_one_and_can_be_undone(spark, size):
 def test_a_place_is_computable_in_a_huge_corpus(spark):
     permutation = sharding.Permutation(10**12 + 1)
     moved = spark.range(10**12 - 99, 10**12 + 1).withColumn("position", permutation.position_of(F.col("id")))
-    assert moved.where((permutation.number_at(F.col("position")) == F.col("id")) & (moved.position <= 10**12)).count() == 100
+    assert moved.where(
+        (permutation.number_at(F.col("position")) == F.col("id")) & (moved.position <= 10**12)
+    ).count() == 100
 
 
 def test_shards_are_even_and_slots_have_no_gaps(spark):
@@ -37,7 +39,9 @@ def test_shards_are_even_and_slots_have_no_gaps(spark):
     rows = placed.orderBy("row_number").collect()
     assert bag(row[:2] for row in rows) == bag(ROWS)
     assert [row.doc_id for row in rows] == sorted((n for n, _ in ROWS), key=lambda n: (n is None, n or 0))
-    assert sorted(8 * row.slot + row.shard for row in rows) == [row.row_number for row in rows] == list(range(len(ROWS)))
+    assert sorted(
+        8 * row.slot + row.shard for row in rows
+    ) == [row.row_number for row in rows] == list(range(len(ROWS)))
     located = sharding.row_number_at(F.col("shard"), F.col("slot"), len(ROWS), 8)
     assert placed.where(located != F.col("row_number")).isEmpty()
 

@@ -32,7 +32,9 @@ def test_every_row_comes_back_in_order_of_id(spark, tmp_path, end_id):
 
     stored = token_files.read_token_files(spark, str(folder)).orderBy("start").collect()
 
-    assert bag((row.doc_id, unpacked(row)) for row in stored) == bag((n, [*plain.library_ids(t), end_id]) for n, t in rows)
+    assert bag((row.doc_id, unpacked(row)) for row in stored) == bag(
+        (n, [*plain.library_ids(t), end_id]) for n, t in rows
+    )
     assert [row.doc_id for row in stored] == sorted((n for n, _ in rows), key=lambda n: (n is None, n or 0))
     assert [row.start for row in stored] == [0, *accumulate(row.n_tokens for row in stored)][:-1]
     assert manifest.count() > 10
