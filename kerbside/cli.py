@@ -49,7 +49,9 @@ def _parser(jobs: Sequence[str]) -> argparse.ArgumentParser:
     run.add_argument("--master", help="Spark master, unless spark-submit sets it")
     run.add_argument("--save-as", help="also write the job's result to this new Parquet folder")
     run.add_argument("--format", help="format and file extension of the input tables, if not parquet")
-    run.add_argument("--pattern", help='for image profiles: read the loose files of the input folder that match ("*.jpg")')
+    run.add_argument(
+        "--pattern", help='for image profiles: read the loose files of the input folder that match ("*.jpg")'
+    )
     run.add_argument("--ingest-date", type=date.fromisoformat, help="for a drop folder: the day to land it under")
     run.add_argument("--output-format", help="for compaction: format of the new table")
     run.add_argument("--target-file-bytes", type=int, help="for compaction: size of the new files")

@@ -28,7 +28,7 @@ CONFIG_FILE = "config.json"
 
 @dataclass(frozen=True)
 class ModelSettings:
-    """How to feed a classifier: tokens per window, windows per call, the output that means positive, and the padding."""
+    """How to feed a classifier: tokens per window, windows per call, the output that means positive, the padding."""
 
     max_tokens: int = 512
     batch_size: int = 32
@@ -44,7 +44,8 @@ class ModelSettings:
 
 def unpack_model(stored: DataFrame, folder: str) -> str:
     """Write the three files of a model that is kept as a table (``file_name``, ``content``) into a folder."""
-    for name, content in stored.where(F.col("file_name").isin(MODEL_FILE, TOKENIZER_FILE, CONFIG_FILE)).toLocalIterator():
+    parts = stored.where(F.col("file_name").isin(MODEL_FILE, TOKENIZER_FILE, CONFIG_FILE))
+    for name, content in parts.toLocalIterator():
         files.write_small_file(stored.sparkSession, f"{folder}/{name}", bytes(content))
     return folder
 

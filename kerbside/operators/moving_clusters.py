@@ -81,4 +81,6 @@ def means(totals: DataFrame, strays: DataFrame) -> DataFrame:
     rest = strays.select(*_CLUSTER, *(F.when(~_is_summed(F.col(axis)), F.col(axis)).alias(axis) for axis in _AXES))
     count = F.sum("incident_count")
     both = summed.unionByName(rest, allowMissingColumns=True)
-    return both.groupBy(_CLUSTER).agg(count.alias("incident_count"), *((F.sum(axis) / count).alias(axis) for axis in _AXES))
+    return both.groupBy(_CLUSTER).agg(
+        count.alias("incident_count"), *((F.sum(axis) / count).alias(axis) for axis in _AXES)
+    )

@@ -22,7 +22,9 @@ GRADES = {"Excellent": 90, "Good": 75, "Acceptable": 50}
 LOWEST_GRADE = "Poor"
 MAX_PLAUSIBLE_COUNT = 50_000
 
-RESULT = "dataset string, column_name string, rule string, element_count bigint, unexpected_count bigint, success boolean"
+RESULT = (
+    "dataset string, column_name string, rule string, element_count bigint, unexpected_count bigint, success boolean"
+)
 
 
 @dataclass(frozen=True)
@@ -111,7 +113,9 @@ def grading() -> dict[str, Column]:
 
 def scorecard(results: DataFrame, expected: Sequence[str] = ()) -> DataFrame:
     """Grade each dataset's rules, and all rules pooled as ``overall``. An ``expected`` one without any has 0 of 0."""
-    listed = results.sparkSession.range(1).select(F.explode(F.lit(list(expected)).cast("array<string>")).alias("dataset"))
+    listed = results.sparkSession.range(1).select(
+        F.explode(F.lit(list(expected)).cast("array<string>")).alias("dataset")
+    )
     counts = F.count("success").alias("rules"), F.count_if("success").alias("passed")
     scores = union_drifting([results, listed]).rollup("dataset").agg(*counts)
     return scores.withColumns(grading()).fillna("overall", ["dataset"])

@@ -1,9 +1,9 @@
 """Rebuilding shapes whose rings cross, themselves or each other, into valid polygons.
 
-A ring encloses what lies inside it by the even-odd rule. A polygon covers its outer ring less all its holes, and a shape
-covers what any of its polygons does. Spark cuts the edges wherever they meet, and the pieces that part covered from
-uncovered ground are then walked into rings. So a bow tie becomes two triangles, a spike disappears, a hole across the
-outline becomes a bay, and overlapping parts become one.
+A ring encloses what lies inside it by the even-odd rule. A polygon covers its outer ring less all its holes, and a
+shape covers what any of its polygons does. Spark cuts the edges wherever they meet, and the pieces that part covered
+from uncovered ground are then walked into rings. So a bow tie becomes two triangles, a spike disappears, a hole across
+the outline becomes a bay, and overlapping parts become one.
 """
 
 from __future__ import annotations
@@ -91,9 +91,9 @@ def _shared_points(a: Column, b: Column) -> Column:
 
 
 def _assemble(outlines: pa.Array) -> pa.Array:
-    shapes = [
-        covered_ground([(tuple(line["ring"]), tuple((end["x"], end["y"]) for end in line["piece"])) for line in lines.as_py()])
-        for lines in outlines
-    ]
+    def as_tuples(line: dict) -> tuple:
+        return tuple(line["ring"]), tuple((end["x"], end["y"]) for end in line["piece"])
+
+    shapes = [covered_ground(list(map(as_tuples, lines.as_py()))) for lines in outlines]
     shape = pa.list_(pa.list_(pa.list_(pa.struct([("x", pa.float64()), ("y", pa.float64())]))))
     return pa.array(shapes, pa.struct([("shape", shape), ("same_rings", pa.bool_())]))

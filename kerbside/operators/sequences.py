@@ -1,8 +1,8 @@
 """Looking back along ordered groups of any size.
 
-A plain window puts a whole group in one task. Here the rows are cut into *blocks*, one range of the order for each task,
-however their values are spread. One row per group and block sums up what came before it and is sorted in ahead of the
-block's own rows, so no task sees more than one block or one group's summaries.
+A plain window puts a whole group in one task. Here the rows are cut into *blocks*, one range of the order for each
+task, however their values are spread. One row per group and block sums up what came before it and is sorted in ahead of
+the block's own rows, so no task sees more than one block or one group's summaries.
 """
 
 from __future__ import annotations

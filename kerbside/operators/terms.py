@@ -58,7 +58,9 @@ class TermLists:
         needles = _needles_in(F.col(text), sorted(sources))
         if list_name == "mute":
             rules = [{"needle": needle, "source": source} for needle in sources for source in sources[needle]]
-            broken = F.filter(F.from_json(F.lit(json.dumps(rules)), _ENTRIES), lambda rule: F.col(text).contains(rule.needle))
+            broken = F.filter(
+                F.from_json(F.lit(json.dumps(rules)), _ENTRIES), lambda rule: F.col(text).contains(rule.needle)
+            )
             return posts.withColumn(list_name, F.when(F.size(needles) > 0, broken).otherwise(F.array().cast(_ENTRIES)))
 
         def entry(needle: Column) -> Column:

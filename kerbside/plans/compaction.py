@@ -82,7 +82,11 @@ def landing_table_compaction(
     points = trusted_incident_points(spark, f"{lake.root}/compacted", lake.root, input_format=output_format)
     months = compacted.read().groupBy("year_month")
     return (
-        months.agg(F.count("*").alias("messages"), F.min("timestamp").alias("first_time"), F.max("timestamp").alias("last_time"))
+        months.agg(
+            F.count("*").alias("messages"),
+            F.min("timestamp").alias("first_time"),
+            F.max("timestamp").alias("last_time"),
+        )
         .join(points.groupBy(utc_month(F.col("point_time")).alias("year_month")).count(), "year_month", "left")
         .withColumn("trusted_points", F.zeroifnull("count"))
         .drop("count")

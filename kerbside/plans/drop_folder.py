@@ -45,7 +45,9 @@ def _landing(dataset: str, parse: Callable[[DataFrame], DataFrame], fields: str,
 SUBFOLDERS = {
     name: _landing(name, *how)
     for name, how in {
-        "passenger_volume": (partial(_parse_text, sheets.parse_passenger_files), schemas.PASSENGER_COUNT, _REJECTED_LINE),
+        "passenger_volume": (
+            partial(_parse_text, sheets.parse_passenger_files), schemas.PASSENGER_COUNT, _REJECTED_LINE
+        ),
         "environmental_indicators": (
             partial(_parse_text, sheets.parse_indicator_sheets),
             schemas.INDICATOR_YEAR,
@@ -84,7 +86,9 @@ def _land_new_files(lake: Lake, subfolder: str, day: date) -> None:
     batch_id = ledger.finished_batches()
     loose = files.read_loose_files(lake.spark, folder)
     if batch_id > 0:
-        new_names = [name for (name,) in only_new(loose.select("file_name"), ledger.before(batch_id), "file_name").collect()]
+        new_names = [
+            name for (name,) in only_new(loose.select("file_name"), ledger.before(batch_id), "file_name").collect()
+        ]
         if not new_names:
             return
         loose = files.read_loose_files(lake.spark, folder, new_names)

@@ -59,13 +59,16 @@ def post_failure_log(spark: SparkSession, input_dir: str, lake_dir: str | None =
     lake = Lake(spark, input_dir, lake_dir)
     failures = lake.batch_table("audit/post_failures", post_intake.FAILURE)
     seen = lake.batch_table("control/seen_posts", "uri string")
-    offered, stored = lake.source("social_payloads", "post_message"), StoredImages(lake, "post_failures", sizes_only=True)
+    offered = lake.source("social_payloads", "post_message")
+    stored = StoredImages(lake, "post_failures", sizes_only=True)
     for deliveries, batch_id in lake.new_load("post_failures", offered, "payload_id"):
         with (
             cached(social.parse_post_messages(deliveries).select("payload_id", "uri", "media", "error")) as parsed,
             cached(post_intake.reject_duplicates(parsed, seen.before(batch_id))) as messages,
         ):
             seen.append(parsed, batch_id)
-            sized = stored.attach_measures(post_intake.media_items(messages), "image_url", ["payload_id", "media_index"])
+            sized = stored.attach_measures(
+                post_intake.media_items(messages), "image_url", ["payload_id", "media_index"]
+            )
             failures.append(post_intake.failures(messages, post_intake.judge_media(sized)), batch_id)
     return failures.read()

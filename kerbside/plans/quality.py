@@ -86,7 +86,9 @@ INCIDENTS = Dataset(
     lambda messages: incidents.to_points(messages, F.col("msg_id"), by=["day"]),
     lambda _: INCIDENT_RULES,
 )
-POSTS = Dataset("trusted_posts", "posts", TrustedZone.posts, partial(posts.clean_posts, by=["day"]), lambda _: POST_RULES)
+POSTS = Dataset(
+    "trusted_posts", "posts", TrustedZone.posts, partial(posts.clean_posts, by=["day"]), lambda _: POST_RULES
+)
 DATASETS = (*STRUCTURED, INCIDENTS, POSTS)
 
 
@@ -131,7 +133,9 @@ def trusted_table_health(spark: SparkSession, input_dir: str, lake_dir: str | No
         "trusted_air_days": (zone.station_days.table, zone.air_days),
         "trusted_posts": (zone.post_table, zone.posts),
     }
-    return quality.table_health(spark, {name: read() if table.exists() else None for name, (table, read) in tables.items()})
+    return quality.table_health(
+        spark, {name: read() if table.exists() else None for name, (table, read) in tables.items()}
+    )
 
 
 def daily_load_quality(spark: SparkSession, input_dir: str, lake_dir: str | None = None) -> DataFrame:
@@ -142,7 +146,9 @@ def daily_load_quality(spark: SparkSession, input_dir: str, lake_dir: str | None
     lake = Lake(spark, input_dir, lake_dir)
     attempts = (partial(files.if_readable, dataset.table, partial(_check_days, lake, dataset)) for dataset in DATASETS)
     checked = list(filter(None, concurrently(spark, attempts)))
-    failed = [no_rows(spark, f"day date, {quality.RESULT}"), *(results.where(~F.col("success")) for _, results in checked)]
+    failed = [
+        no_rows(spark, f"day date, {quality.RESULT}"), *(results.where(~F.col("success")) for _, results in checked)
+    ]
     lake.table("audit/daily_failed_rules").write(union_drifting(failed))
 
     layout = "day date, dataset string, " + ", ".join(f"{name} bigint" for name in DAILY_COUNTS)

@@ -121,8 +121,8 @@ def trusted_incident_points(
 ) -> DataFrame:
     """Upsert new messages about the city's roads as points with calendar features; a point's last message wins.
 
-    Incomplete messages are set aside. ``month``, as ``yyyy-MM``, confines the job to incidents of that month. Its tables
-    then lie under ``months`` in the lake, where no report can mistake them for the whole.
+    Incomplete messages are set aside. ``month``, as ``yyyy-MM``, confines the job to incidents of that month. Its
+    tables then lie under ``months`` in the lake, where no report can mistake them for the whole.
     """
     lake = Lake(spark, input_dir, lake_dir, input_format)
     if month:

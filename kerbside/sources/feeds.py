@@ -113,9 +113,13 @@ def parse_incidents(deliveries: DataFrame) -> DataFrame:
 
 def decode_incident_messages(messages: DataFrame) -> DataFrame:
     """Published incident messages as typed rows. One that is undecodable or has no time has an ``error``."""
-    fault = first_reason({"Undecodable message": F.isnull("message"), "Missing timestamp": F.isnull("message.timestamp")})
+    fault = first_reason(
+        {"Undecodable message": F.isnull("message"), "Missing timestamp": F.isnull("message.timestamp")}
+    )
     return messages.withColumn("message", once(json_object(F.col("value"), INCIDENT))).select(
-        "payload_id", "item_index", "message.*", fault.alias("error"), F.when(fault.isNotNull(), F.col("value")).alias("raw")
+        "payload_id", "item_index", "message.*", fault.alias("error"), F.when(
+            fault.isNotNull(), F.col("value")
+        ).alias("raw")
     )
 
 

@@ -88,8 +88,9 @@ def read_loose_files(spark: SparkSession, folder: str, names: Sequence[str] | No
     filled = blobs.select(name.alias("file_name"), F.col("length").alias("file_size_bytes"), "content")
     # Spark lists the empty files too, but gives them no row.
     depth = len(root.toUri().getPath()) + 1
-    listed = pa.table({"file_name": pa.array([unquote(urlsplit(uri).path)[depth:] for uri in blobs.inputFiles()], pa.string())})
-    empty = spark.createDataFrame(listed).join(filled.select("file_name"), "file_name", "left_anti")
+    listed = pa.array([unquote(urlsplit(uri).path)[depth:] for uri in blobs.inputFiles()], pa.string())
+    every_name = spark.createDataFrame(pa.table({"file_name": listed}))
+    empty = every_name.join(filled.select("file_name"), "file_name", "left_anti")
     return filled.unionByName(empty.withColumns({"file_size_bytes": F.lit(0), "content": F.lit(b"")}))
 
 

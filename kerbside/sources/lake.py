@@ -116,9 +116,9 @@ class Table:
 class UpsertTable(Table):
     """A table, split by one date column that is never null, into which rows are merged by key.
 
-    Every day has two folders, ``slot=0`` and ``slot=1``. An upsert writes each day that it touches once, into the folder
-    that is not in use, and then a small file under ``_versions`` that names the folders in use. So a stop at any point
-    leaves the last version whole, and readers see all of an upsert or nothing of it.
+    Every day has two folders, ``slot=0`` and ``slot=1``. An upsert writes each day that it touches once, into the
+    folder that is not in use, and then a small file under ``_versions`` that names the folders in use. So a stop at any
+    point leaves the last version whole, and readers see all of an upsert or nothing of it.
     """
 
     def exists(self) -> bool:
@@ -314,7 +314,8 @@ class Lake:
         and overwrites whatever it left behind.
         """
         seen_files = self.batch_table(f"control/files/{job}", _FILE)
-        ledger = self.batch_table(f"control/ledgers/{job}", StructType([StructType.fromDDL(source.schema)[key]]).toDDL())
+        key_type = StructType.fromDDL(source.schema)[key].dataType.simpleString()
+        ledger = self.batch_table(f"control/ledgers/{job}", f"{key} {key_type}")
         batch_id = ledger.finished_batches()
         new_files = files.list_files(self.spark, source.path)
         if batch_id == 0:

@@ -64,7 +64,9 @@ def _creates_a_post() -> Column:
 
 def read_events(deliveries: DataFrame) -> DataFrame:
     """Each delivery's network ``event``, or an ``error``. An event of another kind than a new post is no error."""
-    return read_objects(deliveries, "event", _EVENT, {"Missing rkey": _creates_a_post() & F.isnull("event.commit.rkey")})
+    return read_objects(
+        deliveries, "event", _EVENT, {"Missing rkey": _creates_a_post() & F.isnull("event.commit.rkey")}
+    )
 
 
 def parse_post_events(deliveries: DataFrame) -> DataFrame:

@@ -45,7 +45,9 @@ def with_shuffled_dates(spark, small_tables, tmp_path_factory):
             deliver(folder, ORDERED[name], rows[number::3])
             backdate(folder, ORDERED[name], number, number * YEAR)
         in_steps = collect(jobs[name](spark, str(folder), str(folder.parent / "lake"), Intake(files_per_batch=1)))
-        return in_steps, collect(jobs[name](spark, small_tables)), len(list(folder.parent.glob("lake/control/ranges/*/done-*")))
+        return in_steps, collect(jobs[name](spark, small_tables)), len(
+            list(folder.parent.glob("lake/control/ranges/*/done-*"))
+        )
 
     return side_by_side(run, ORDERED)
 

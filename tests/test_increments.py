@@ -24,7 +24,9 @@ def data_files(folder):
 
 
 def test_a_late_message_rewrites_only_its_day_and_only_once(spark, input_dir, lake_dir):
-    deliver(input_dir, "road_incidents", (MESSAGE | {"msg_id": n, "id": n, "timestamp": utc(2025, 3, n)} for n in (1, 2, 3)))
+    deliver(
+        input_dir, "road_incidents", (MESSAGE | {"msg_id": n, "id": n, "timestamp": utc(2025, 3, n)} for n in (1, 2, 3))
+    )
     trusted.trusted_incident_points(spark, str(input_dir), lake_dir)
     before = data_files(f"{lake_dir}/trusted")
     deliver(input_dir, "road_incidents", [MESSAGE | {"msg_id": 9, "id": 9, "timestamp": utc(2025, 3, 2, 12)}])
@@ -69,7 +71,9 @@ def test_a_load_opens_only_new_files_and_shuffles_no_old_id(spark, input_dir, la
     assert load() == []
 
     deliver(input_dir, "road_incidents", ({"msg_id": number} for number in (-1, 0, 1, 2)))
-    shutil.copy(input_dir / "road_incidents.parquet/part-000.parquet", input_dir / "road_incidents.parquet/[copy] *.parquet")
+    shutil.copy(
+        input_dir / "road_incidents.parquet/part-000.parquet", input_dir / "road_incidents.parquet/[copy] *.parquet"
+    )
     assert sorted(load()[0][0]) == [-1, 2]
 
 

@@ -26,7 +26,9 @@ def drop(folder, contents):
 def test_every_loose_file_lands_once_and_is_accounted_for(spark, input_dir, lake_dir, tmp_path):
     counts = f"{HEADER}\n1;Glòries;s;1;1\n2;b;s;x;1"
     drop(input_dir, {"passenger_volume/a.csv": counts, "passenger_volume/empty é.csv": "", "images/a.jpg": png(3, 4)})
-    cli.main(["run", "drop_folder_landing", "--input", str(input_dir), "--lake", lake_dir, "--ingest-date", "2025-03-01"])
+    cli.main(
+        ["run", "drop_folder_landing", "--input", str(input_dir), "--lake", lake_dir, "--ingest-date", "2025-03-01"]
+    )
     later = {"passenger_volume/new/[a] 100%.csv": counts, "environmental_indicators/s.csv": "Año\n2019\nTotal"}
     drop(input_dir, later | {"admin_boundaries/x.zip": b"PK", "images/b.jpg": b"", "images/c.jpg": png(3, 4)})
 
@@ -54,10 +56,14 @@ def test_the_command_line_profiles_a_folder_of_images(spark, input_dir, lake_dir
     drop(input_dir, {"a.jpg": jpeg(5, 6), "notes.txt": "no image"})
     places = ["--input", str(input_dir), "--lake", lake_dir, "--save-as", str(tmp_path / "profiles")]
     cli.main(["run", "image_profiles", "--pattern", "*.jpg", *places])
-    assert spark.read.parquet(str(tmp_path / "profiles")).select("image_id", "image_dimensions").collect() == [("a", "5x6")]
+    assert spark.read.parquet(str(tmp_path / "profiles")).select(
+        "image_id", "image_dimensions"
+    ).collect() == [("a", "5x6")]
 
 
-@pytest.mark.parametrize(("job", "table"), [(rail.top_stations, "passenger_volume"), (live.stream_route_changes, "route_polls")])
+@pytest.mark.parametrize(
+    ("job", "table"), [(rail.top_stations, "passenger_volume"), (live.stream_route_changes, "route_polls")]
+)
 def test_jobs_read_orc(spark, small_tables, input_dir, job, table):
     spark.read.parquet(f"{small_tables}/{table}.parquet").write.orc(str(input_dir / f"{table}.orc"))
     with settings(spark, {INPUT_FORMAT_SETTING: "orc"}):
@@ -74,7 +80,8 @@ def scattered(spark, small_tables, input_dir):
 def test_compaction_keeps_every_row_and_can_be_repeated(spark, small_tables, scattered, input_dir, lake_dir):
     points = Counter(f"{row['point_time']:%Y-%m}" for row in run_statement(small_tables, "trusted_incident_points"))
     for target in (20_000, compaction.TARGET_FILE_BYTES):
-        for month in compaction.landing_table_compaction(spark, str(input_dir), lake_dir, target_file_bytes=target).collect():
+        months = compaction.landing_table_compaction(spark, str(input_dir), lake_dir, target_file_bytes=target)
+        for month in months.collect():
             sizes = [file.stat().st_size for file in input_dir.glob(f"*/year_month={month.year_month}/*.parquet")]
             assert (month.files_before, month.trusted_points) == (len(sizes), points[month.year_month])
             assert month.files_after == math.ceil(sum(sizes) / target) or month.messages < 30

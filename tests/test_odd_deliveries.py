@@ -198,16 +198,21 @@ def test_every_reject_has_its_reason(spark, folder, lake_dir):
 
 def test_json_numbers_stay_as_sent_and_trailing_junk_breaks_a_body(spark):
     bodies = [
-        '[{"h01": 12.50, "h02": 1e2, "h03": 80190430.0, "h04": -0, "h05": "a\\"1.10", "h06": {"x": [1.10, "2.0"]}}, 7.0]',
+        '[{"h01": 12.50, "h02": 1e2, "h03": 80190430.0, "h04": -0, '
+        '"h05": "a\\"1.10", "h06": {"x": [1.10, "2.0"]}}, 7.0]',
         '[{"h01":"7"}],"x":1',
         '[{"h01":"7"}],2',
         '[{"h01":"7"}],"reached":true}',
         '[{"h01": 01}]',
     ]
     deliveries = spark.createDataFrame(
-        [(n, utc(2025, 3, 1), body) for n, body in enumerate(bodies)], "payload_id int, received_at timestamp, body string"
+        [
+            (n, utc(2025, 3, 1), body) for n, body in enumerate(bodies)
+        ], "payload_id int, received_at timestamp, body string"
     )
-    sent = {"h01": "12.50", "h02": "1e2", "h03": "80190430.0", "h04": "-0", "h05": 'a"1.10', "h06": '{"x":[1.10,"2.0"]}'}
+    sent = {
+        "h01": "12.50", "h02": "1e2", "h03": "80190430.0", "h04": "-0", "h05": 'a"1.10', "h06": '{"x":[1.10,"2.0"]}'
+    }
 
     reading, *broken = parse_air_readings(deliveries).orderBy("payload_id").collect()
     (notice,) = parse_notices(deliveries).where("error is null").collect()

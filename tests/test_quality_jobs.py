@@ -27,17 +27,23 @@ def test_a_day_is_graded_as_if_its_loads_were_the_whole_tables(spark, small_tabl
         deliver(input_dir, table, loads[day][table])
     alone = [row for report in run_jobs(spark, input_dir, REPORTS).values() for row in report.result()]
 
-    graded = {(row["day"], row["dataset"]): row for row in collect(quality.daily_load_quality(spark, small_tables, lake_dir))}
+    graded = {
+        (row["day"], row["dataset"]): row for row in collect(quality.daily_load_quality(spark, small_tables, lake_dir))
+    }
 
     assert {key: row["landed_rows"] for key, row in graded.items() if key[1] != "overall"} == {
         (other, table): len(loads[other][table]) for other in loads for table in TABLES
     }
     for dataset in quality.DATASETS:
         results = [row for row in alone if row["dataset"] == dataset.name and loads[day][dataset.table]]
-        counts = max([0, *(row["element_count"] for row in results)]), len(results), sum(row["success"] for row in results)
+        counts = max([0, *(row["element_count"] for row in results)]), len(results), sum(
+            row["success"] for row in results
+        )
         assert tuple(graded[day, dataset.table][name] for name in ("trusted_rows", "rules", "passed")) == counts
     for name in quality.DAILY_COUNTS:
-        assert all(graded[other, "overall"][name] == sum(graded[other, table][name] for table in TABLES) for other in loads)
+        assert all(
+            graded[other, "overall"][name] == sum(graded[other, table][name] for table in TABLES) for other in loads
+        )
     failed = sum(row["rules"] - row["passed"] for (_, name), row in graded.items() if name == "overall")
     assert spark.read.parquet(f"{lake_dir}/audit/daily_failed_rules").count() == failed > 0
 
@@ -47,7 +53,9 @@ def test_absent_and_unreadable_tables_score_nothing_on_every_day(spark, only_pos
     (only_posts / "road_incidents.parquet").write_bytes(b"<html>502</html>")
     graded = quality.daily_load_quality(spark, str(only_posts))
     scores = graded.select("dataset", "rules", graded.grade.isNull()).distinct().collect()
-    assert sorted(scores) == sorted([("overall", 7, False), ("posts", 7, False), *((name, 0, True) for name in TABLES[:4])])
+    assert sorted(scores) == sorted(
+        [("overall", 7, False), ("posts", 7, False), *((name, 0, True) for name in TABLES[:4])]
+    )
 
 
 def test_a_missing_dataset_scores_zero_of_zero(spark, only_posts):

@@ -48,7 +48,9 @@ def test_looking_back_in_blocks_equals_one_window(spark, skewed, blocks):
 @pytest.mark.parametrize("gap", [1, 2**22])
 def test_the_number_of_blocks_does_not_depend_on_the_gaps_between_ids(spark, gap):
     with in_tasks(spark, 8):
-        sizes = sequences.in_blocks(spark.range(0, 8000 * gap, gap), [], F.col("id")).groupBy("_block").count().collect()
+        sizes = sequences.in_blocks(
+            spark.range(0, 8000 * gap, gap), [], F.col("id")
+        ).groupBy("_block").count().collect()
     assert len(sizes) == 8 and max(size for _, size in sizes) < 1500
 
 
