@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from kerbside.llm.batches import flat_bytes, offsets_of, portions
 from kerbside.llm.corpus import keyed_texts
-from kerbside.llm.tokenizing import WordwiseEncoder, broadcast_vocabulary
+from kerbside.llm.tokenizing import Vocabulary, WordwiseEncoder
 from kerbside.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -75,9 +75,9 @@ def merge_piece(piece: bytes, ranks: Mapping[bytes, int]) -> list[int]:
     return ids
 
 
-def rank_encoder(ranks: Mapping[bytes, int]) -> WordwiseEncoder:
+def rank_encoder(listing: bytes) -> WordwiseEncoder:
     """Encodes every match of :data:`SPLIT_PATTERN` by itself. No text is read as a special token."""
-    pieces_of = regex.compile(SPLIT_PATTERN).findall
+    ranks, pieces_of = parse_ranks(listing), regex.compile(SPLIT_PATTERN).findall
 
     def encode_word(word: str) -> list[int]:
         return [token for piece in pieces_of(word) for token in merge_piece(piece.encode(), ranks)]
@@ -88,12 +88,13 @@ def rank_encoder(ranks: Mapping[bytes, int]) -> WordwiseEncoder:
 def encode(docs: DataFrame, ranks_path: str) -> DataFrame:
     """``doc_id`` and the token ``ids`` of every row, without a shuffle.
 
-    A null or empty text has no ids. Null and repeated values of ``doc_id`` are passed on as they are.
+    A null or empty text has no ids. Null and repeated values of ``doc_id`` are passed on as they are. What
+    counts as a letter follows the Unicode version of the ``regex`` package, which may be newer than another encoder's.
     """
-    listing = broadcast_vocabulary(docs.sparkSession, ranks_path)
+    vocabulary = Vocabulary(docs.sparkSession, ranks_path)
 
     def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = rank_encoder(parse_ranks(listing.value))
+        encoder = vocabulary.built(rank_encoder)
         for batch in portions(batches):
             yield pa.record_batch({"doc_id": batch["doc_id"], "ids": encoder(batch["text"])})
 
@@ -102,21 +103,25 @@ def encode(docs: DataFrame, ranks_path: str) -> DataFrame:
 
 def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:
     """``doc_id``, ``ids`` and the ``decoded`` bytes of every row. Null ids count as none; an unknown id is an error."""
-    listing = broadcast_vocabulary(encoded.sparkSession, ranks_path)
+    vocabulary = Vocabulary(encoded.sparkSession, ranks_path)
 
     def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        by_id = {rank: token for token, rank in parse_ranks(listing.value).items()}
-        vocabulary = pa.array(map(by_id.get, range(max(by_id) + 1)), pa.large_binary())
+        spellings = vocabulary.built(_spellings)
         for batch in portions(batches, "ids", size=1 << 19):
-            yield batch.append_column("decoded", _spelled(batch["ids"], vocabulary))
+            yield batch.append_column("decoded", _spelled(batch["ids"], spellings))
 
     ids = F.coalesce(F.col("ids").cast("array<int>"), F.array().cast("array<int>"))
     rows = encoded.select(F.col("doc_id").cast("bigint"), ids.alias("ids"))
     return rows.mapInArrow(decode_batches, "doc_id bigint, ids array<int>, decoded binary")
 
 
-def _spelled(ids: pa.ListArray, vocabulary: pa.Array) -> pa.Array:
-    tokens = vocabulary.take(ids.flatten())
+def _spellings(listing: bytes) -> pa.Array:
+    by_id = {rank: token for token, rank in parse_ranks(listing).items()}
+    return pa.array(map(by_id.get, range(max(by_id) + 1)), pa.large_binary())
+
+
+def _spelled(ids: pa.ListArray, spellings: pa.Array) -> pa.Array:
+    tokens = spellings.take(ids.flatten())
     if tokens.null_count:
         raise ValueError("Some ids are null or not in the vocabulary.")
     data, token_offsets = flat_bytes(tokens)

@@ -15,19 +15,19 @@ from pyspark.sql import functions as F
 
 from kerbside.llm.batches import portions
 from kerbside.llm.corpus import keyed_texts
-from kerbside.llm.tokenizing import broadcast_vocabulary, library_encoder, load_tokenizer
+from kerbside.llm.tokenizing import Vocabulary, library_encoder
 from kerbside.session import materialize
 
-# Lengths are below 2^31, so there are at most 2^16 bands of at most 2^15 lengths each.
-_BAND_BITS = 15
+# Lengths are summed in bands of 2^8. T tokens fill at most sqrt(T / 2^7) bands: under a million for 100 trillion.
+_BAND_BITS = 8
 
 
 def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """``doc_id`` and ``n_tokens`` of every row, by a ``tokenizer.json``. A null or empty text has 0 tokens."""
-    definition = broadcast_vocabulary(docs.sparkSession, tokenizer_path)
+    vocabulary = Vocabulary(docs.sparkSession, tokenizer_path)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = library_encoder(load_tokenizer(definition.value))
+        encoder = vocabulary.built(library_encoder)
         for batch in portions(batches):
             lengths = encoder(batch["text"]).value_lengths().cast(pa.int64())
             yield pa.record_batch({"doc_id": batch["doc_id"], "n_tokens": lengths})

@@ -18,11 +18,12 @@ from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from kerbside.llm.batches import portions
 from kerbside.llm.corpus import DOC_KEY, keyed_texts
 from kerbside.llm.seekable_frames import FrameReader, FrameWriter
-from kerbside.llm.tokenizing import Encoder, broadcast_vocabulary, library_encoder, load_tokenizer
+from kerbside.llm.tokenizing import Encoder, Vocabulary, library_encoder
 from kerbside.operators.rows import shuffle_partitions
 from kerbside.session import materialize, ship_with_tasks
 from kerbside.sources.files import exists, qualified
@@ -49,13 +50,12 @@ def write_token_files(
     spark = docs.sparkSession
     if exists(spark, f"{folder}/manifest"):
         raise FileExistsError(f"{folder} already holds a store of token files.")
-    definition = broadcast_vocabulary(spark, tokenizer_path)
+    vocabulary = Vocabulary(spark, tokenizer_path)
+    id_bytes = 2 if max(end_id, *Tokenizer.from_file(tokenizer_path).get_vocab().values()) < 1 << 16 else 4
     target = qualified(spark, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = load_tokenizer(definition.value)
-        id_bytes = 2 if max(end_id, *tokenizer.get_vocab().values()) < 1 << 16 else 4
-        documents = _encoded(batches, library_encoder(tokenizer), end_id)
+        documents = _encoded(batches, vocabulary.built(library_encoder), end_id)
         files, root = fs.FileSystem.from_uri(target)
         for number, first in enumerate(documents):
             # Names sort in document order, because the partitions are ranges.

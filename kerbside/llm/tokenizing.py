@@ -6,10 +6,11 @@ import os
 from array import array
 from collections.abc import Callable, Iterable, Sequence
 from pathlib import Path
+from string import ascii_letters, punctuation
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer, pre_tokenizers
 
@@ -18,6 +19,7 @@ from kerbside.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+T = TypeVar("T")
 Encoder = Callable[[pa.Array], pa.ListArray]
 
 MAX_VOCABULARY_BYTES = 64 << 20
@@ -33,31 +35,52 @@ def vocabulary_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def broadcast_vocabulary(spark: SparkSession, path: str) -> Broadcast[bytes]:
-    """Send a vocabulary file of the submitting machine to the executors, which therefore need no copy of their own."""
-    if os.path.getsize(path) > MAX_VOCABULARY_BYTES:
-        raise ValueError(f"{path} is too large for a vocabulary; the limit is {MAX_VOCABULARY_BYTES} bytes.")
-    return spark.sparkContext.broadcast(Path(path).read_bytes())
+class Vocabulary:
+    """A vocabulary file of the submitting machine, broadcast so that the executors need no copy of their own."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        if os.path.getsize(path) > MAX_VOCABULARY_BYTES:
+            raise ValueError(f"{path} is too large for a vocabulary; the limit is {MAX_VOCABULARY_BYTES} bytes.")
+        self._shared = spark.sparkContext.broadcast((Path(path).read_bytes(), {}))
+
+    def built(self, build: Callable[[bytes], T]) -> T:
+        """What ``build`` makes of the file. A Python worker keeps that, with the broadcast, for its later tasks."""
+        content, products = self._shared.value
+        if build.__name__ not in products:
+            products[build.__name__] = build(content)
+        return products[build.__name__]
+
+
+def _among(members: bytes) -> np.ndarray:
+    """For each value of a byte, whether it is one of these."""
+    return np.isin(np.arange(256), list(members))
 
 
 class WordwiseEncoder:
     """Encodes texts word by word and remembers the words, in at most :data:`CACHE_BYTES` of memory.
 
-    Texts are cut before each space that has a visible character after it. The split pattern of byte-level BPE always
-    starts a new piece there, so the ids are those of the whole text. No cut is made before a byte of ``joined``.
+    Texts are cut before a space that has a visible character after it, between a letter and a punctuation mark, and
+    between a sentence's line break and the next word. The split pattern of byte-level BPE always starts a new piece in
+    these places, so the ids are those of the whole text. No cut is made in or just before one of ``specials``.
     """
 
-    def __init__(self, encode_words: Callable[[list[str]], Iterable[Sequence[int]]], joined: bytes = b"") -> None:
+    def __init__(
+        self, encode_words: Callable[[list[str]], Iterable[Sequence[int]]], specials: Sequence[str] = ()
+    ) -> None:
         self._encode_words = encode_words
-        self._opens_word = ~np.isin(np.arange(256), list(_BLANK_LEADS + joined))
+        self._opens_word = ~_among(_BLANK_LEADS + bytes(special.encode()[0] for special in specials))
+        self._ends_word = _among(f"{punctuation}\n".encode()) & ~_among("".join(specials).encode())
         self._known: dict[str, bytes] = {}
         self._known_bytes = 0
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
         data, offsets = flat_bytes(texts)
+        opens = self._opens_word[data]
         cuts = np.zeros(len(data) + 1, bool)
-        cuts[:-2] = (data[:-1] == ord(" ")) & self._opens_word[data[1:]]
+        cuts[:-2] = (data[:-1] == ord(" ")) & opens[1:]
         cuts[offsets - 1] = False  # What follows a text's last byte belongs to another text.
+        cuts[1:-1] |= _among(ascii_letters.encode())[data[:-1]] & self._ends_word[data[1:]]
+        cuts[2:-1] |= (data[:-2] == ord(".")) & (data[1:-1] == ord("\n")) & opens[2:]
         cuts[offsets] = True
         starts = np.flatnonzero(cuts)
         words = pa.LargeStringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), pa.py_buffer(data))
@@ -77,17 +100,13 @@ class WordwiseEncoder:
         return pa.array(packed, pa.large_binary())
 
 
-def load_tokenizer(definition: bytes) -> Tokenizer:
-    """The tokenizer that a ``tokenizer.json`` describes, set never to cut or pad, and to stay on its task's core."""
+def library_encoder(definition: bytes) -> Encoder:
+    """Encodes by a ``tokenizer.json``, with nothing cut, padded or added; word by word where that gives the same."""
+    # Spark already runs one task per core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_buffer(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    return tokenizer
-
-
-def library_encoder(tokenizer: Tokenizer) -> Encoder:
-    """Encodes as ``tokenizer.encode(text, add_special_tokens=False)`` does; word by word where that is the same."""
 
     def encode(texts: list[str]) -> list[list[int]]:
         return [encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -99,8 +118,8 @@ def library_encoder(tokenizer: Tokenizer) -> Encoder:
         and isinstance(splitter, pre_tokenizers.ByteLevel)
         and splitter.use_regex
         and not splitter.add_prefix_space
-        and not any(token.rstrip or " " in token.content for token in added)
+        and not any(token.lstrip or token.rstrip or {" ", "\n"} & set(token.content) for token in added)
     )
     if splits_at_words:
-        return WordwiseEncoder(encode, joined=bytes(token.content.encode()[0] for token in added))
+        return WordwiseEncoder(encode, [token.content for token in added])
     return lambda texts: pa.array(encode(texts.to_pylist()), pa.list_(pa.int32()))

@@ -12,15 +12,14 @@ from kerbside.llm.tokenizing import vocabulary_path
 from tests.llm import plain
 from tests.llm.documents import ODD_ROWS, bag, documents
 
-FRAGMENTS = [*"  \n\t\r\x0b\x1c\x85\xa0  　\x00aé漢🚇1²'!<", "'s", "'ll", "the", "aaaa", "<|endoftext|>"]
+FRAGMENTS = [*"  \n\t\r\x0b\x1c\x85\xa0  　\x00aé漢🚇1²'!<", ".\n", "'s", "'ll", "the", "aaaa", "<|endoftext|>"]
 TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join), max_size=6)
 
 
 @pytest.fixture(scope="module")
 def encoders():
-    ranks = byte_pairs.parse_ranks(Path(vocabulary_path(RANKS_FILE)).read_bytes())
-    tokenizer = tokenizing.load_tokenizer(Path(vocabulary_path(TOKENIZER_FILE)).read_bytes())
-    return byte_pairs.rank_encoder(ranks), tokenizing.library_encoder(tokenizer)
+    listing, definition = (Path(vocabulary_path(name)).read_bytes() for name in (RANKS_FILE, TOKENIZER_FILE))
+    return byte_pairs.rank_encoder(listing), tokenizing.library_encoder(definition)
 
 
 @pytest.mark.parametrize("name", [RANKS_FILE, "byte_bpe_multi_50k.tiktoken"])
@@ -70,4 +69,4 @@ def test_null_ids_decode_to_nothing_and_unknown_ones_fail(spark):
 def test_an_oversized_vocabulary_is_not_broadcast(spark, monkeypatch):
     monkeypatch.setattr(tokenizing, "MAX_VOCABULARY_BYTES", 10)
     with pytest.raises(ValueError, match="too large"):
-        tokenizing.broadcast_vocabulary(spark, vocabulary_path(RANKS_FILE))
+        tokenizing.Vocabulary(spark, vocabulary_path(RANKS_FILE))
