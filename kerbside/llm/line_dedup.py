@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from kerbside.functions.evaluation import using
 from kerbside.llm.batches import portions
 from kerbside.llm.corpus import DOC_KEY, DOC_KEY_FIELD, covered, indices, keyed_texts, texts_of, with_findings
+from kerbside.llm.shingles import Similarity, with_shingles
 from kerbside.operators.rows import salted_join
 from kerbside.session import materialize, ship_with_tasks
 
@@ -28,6 +29,8 @@ ship_with_tasks(__name__)
 
 _BASE = 0x9E3779B97F4A7C15
 _MODULUS = 2**61 - 1
+_SKETCH_SHINGLES = 64
+_COPY_SHARE = 0.75
 
 
 @dataclass(frozen=True)
@@ -99,11 +102,12 @@ def fingerprint_chunks(docs: DataFrame, chunking: Chunking) -> DataFrame:
     return texts.mapInArrow(chunk, schema).select(DOC_KEY, F.inline("chunks"))
 
 
-def repeated_chunks(docs: DataFrame, chunks: DataFrame) -> DataFrame:
+def repeated_chunks(docs: DataFrame, chunks: DataFrame, spare_copies: bool = False) -> DataFrame:
     """Of the given chunks, those whose very bytes occur earlier, as an array ``spans`` for each ``doc_key``."""
     chunks = materialize(chunks)
-    shared = chunks.groupBy("fingerprint").count().where(F.col("count") > 1).select("fingerprint")
-    suspects = materialize(_spans_by_document(salted_join(chunks, shared, ["fingerprint"]), "spans"))
+    counted = chunks.groupBy("fingerprint").agg(F.count("*").alias("count"), F.min(DOC_KEY).alias("source"))
+    shared = salted_join(chunks, counted.where(F.col("count") > 1), ["fingerprint"])
+    suspects = materialize(_spans_by_document(_not_in_copies(docs, shared) if spare_copies else shared, "spans"))
 
     def contents(lines: Column) -> Column:
         def with_content(span: Column) -> Column:
@@ -123,16 +127,31 @@ def _spans_by_document(chunks: DataFrame, name: str) -> DataFrame:
     return chunks.groupBy(DOC_KEY).agg(F.collect_set(F.struct("start", "length")).alias(name))
 
 
+def _not_in_copies(docs: DataFrame, shared: DataFrame) -> DataFrame:
+    """Leave out the chunks of a document that resembles, as a whole, the ``source`` in which they first occur."""
+    shared = materialize(shared)
+    sets = with_shingles(texts_of(docs, materialize(shared.select(DOC_KEY).distinct())), Similarity())
+    # The least hashes of two sets have about as much in common as the sets themselves (Broder, 1997).
+    sketches = materialize(sets.select(DOC_KEY, F.slice("shingles", 1, _SKETCH_SHINGLES).alias("own")).distinct())
+    pairs = shared.where(F.col(DOC_KEY) != F.col("source")).select(DOC_KEY, "source").distinct()
+    compared = salted_join(pairs, sketches.toDF("source", "other"), ["source"]).join(sketches, DOC_KEY)
+    in_common = F.size(F.array_intersect("own", "other")) / F.greatest(F.size("own"), F.size("other"))
+    return shared.join(compared.where(in_common >= _COPY_SHARE), [DOC_KEY, "source"], "left_anti")
+
+
 def remove_repeated_lines(
-    docs: DataFrame, chunking: Chunking = Chunking(), count_as: str = "n_lines_removed"
+    docs: DataFrame, chunking: Chunking = Chunking(), count_as: str = "n_lines_removed", spare_copies: bool = False
 ) -> DataFrame:
     """Every row with its repeated chunks taken out of ``text``, and the number of lines that went in ``count_as``.
 
     The first occurrence, by document order and then position, stays, so no line disappears from the corpus altogether.
     Other texts, null and empty ones among them, are returned unchanged. A text that repeats others in full comes back
     blank. Rows with the same id and text are one document and are not repeats of each other.
+
+    A near copy is cut down to its edited lines, and then no longer resembles its original. So if near duplicates are
+    removed afterwards, set ``spare_copies``: a document then keeps what it shares with one that it mostly consists of.
     """
-    repeats = materialize(repeated_chunks(docs, fingerprint_chunks(docs, chunking)))
+    repeats = materialize(repeated_chunks(docs, fingerprint_chunks(docs, chunking), spare_copies))
     rows, found = with_findings(docs, repeats.select(DOC_KEY, covered(F.col("spans")).alias("lines")))
     removed = F.col(found)["lines"]
 

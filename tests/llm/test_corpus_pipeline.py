@@ -8,7 +8,7 @@ from tests.llm import plain
 from tests.llm.documents import CLASHING, ODD_ROWS, bag, edited, prose, write_corpus
 from tests.support import side_by_side
 
-ARTICLE, FOOTER, QUESTION = prose(1, 300), prose(2, 60, 12), prose(3, 20)
+ARTICLE, FOOTER, QUESTION = prose(1, 600, 60), prose(2, 60, 12), prose(3, 20)
 ROWS = [
     (1, ARTICLE),
     (2, prose(4, 80).upper()),
@@ -17,6 +17,7 @@ ROWS = [
     (5, f"{prose(5, 70)}\n{FOOTER}"),
     (6, f"{prose(6, 70)}\n{FOOTER}"),
     (7, f"{prose(7, 70)} {QUESTION}"),
+    (8, FOOTER),
     *ODD_ROWS,
 ]
 

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from kerbside.llm import line_dedup
 from kerbside.llm.line_dedup import Chunking
-from tests.llm.documents import CLASHING, ODD_ROWS, bag, documents, prose
+from tests.llm.documents import CLASHING, ODD_ROWS, bag, documents, edited, prose
 
 
 def one_after_another(rows, chunking):
@@ -53,6 +53,14 @@ def test_a_copy_comes_back_blank_and_a_null_id_is_never_the_original(spark):
     assert bag(cleaned(spark, [(None, text), (8, text), (5, text)])) == bag([(None, "", 8), (8, "", 8), (5, text, 0)])
 
 
+def test_copies_can_be_spared_while_passages_still_go(spark):
+    article, passage = prose(1, 600, 60), prose(2, 60)
+    kept = [(1, passage), (2, article), (3, article), (4, edited(article, 3, 1)), (5, prose(3, 90))]
+    rows = [(doc_id, text if doc_id == 1 else f"{text}\n{passage}") for doc_id, text in kept]
+    spared = line_dedup.remove_repeated_lines(documents(spark, [*rows, *ODD_ROWS]), spare_copies=True)
+    assert bag(spared.select("doc_id", "text")) == bag([*kept, *ODD_ROWS])
+
+
 def test_boundaries_move_with_their_lines():
     chunking, hashes = Chunking(window=3), [random.Random(n).getrandbits(64) for n in range(300)]
     marks = chunking.boundaries(hashes)
