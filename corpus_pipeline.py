@@ -28,10 +28,12 @@ def drop_junk(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take repeated blocks of lines out of the texts, and drop the documents that lose all their words by that.
 
+    Copies and near copies of whole documents are left for the next stage, which could not recognize their stubs.
     ``n_chars``, if there is such a column, is counted again for the texts that change.
     """
     removed = spare_name(docs, "removed")
-    cleaned = line_dedup.remove_repeated_lines(docs, count_as=removed).withColumn("text", once(F.col("text")))
+    cleaned = line_dedup.remove_repeated_lines(docs, count_as=removed, spare_copies=True)
+    cleaned = cleaned.withColumn("text", once(F.col("text")))
     changed = F.col(removed) > 0
     if "n_chars" in docs.columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
