@@ -150,3 +150,17 @@ def pseudonymized_texts(spark: SparkSession, input_dir: str) -> DataFrame:
     return pii.pseudonymize(read_documents(spark, input_dir), key).select(
         "doc_id", "text", F.size("entities").cast("bigint").alias("n_entities"), "entities"
     )
+
+
+JOBS = (
+    quality_verdicts,
+    secret_spans,
+    token_length_histogram,
+    byte_pair_round_trip,
+    benchmark_overlap,
+    similar_document_groups,
+    shard_places,
+    texts_without_repeats,
+    token_file_round_trip,
+    pseudonymized_texts,
+)

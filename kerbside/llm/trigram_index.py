@@ -63,9 +63,9 @@ def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for segment in portions(batches, size=SEGMENT_BYTES, max_rows=SEGMENT_DOCUMENTS):
         data, offsets = flat_bytes(pc.ascii_lower(segment["text"]))
         owner = np.repeat(np.arange(segment.num_rows, dtype=np.uint8), np.diff(offsets))
-        wide = data.astype(np.uint32)
-        pairs = wide[:-2] << 24 | wide[1:-1] << 16 | wide[2:] << 8 | owner[2:]
-        pairs = sorted_distinct(pairs[owner[:-2] == owner[2:]])
+        # A text longer than a segment is read in overlapping stretches.
+        stretches = (slice(at, at + SEGMENT_BYTES + 2) for at in range(0, len(data) + 1, SEGMENT_BYTES))
+        pairs = sorted_distinct(np.concatenate([_postings(data[part], owner[part]) for part in stretches]))
         trigrams = (pairs >> 8).astype(np.int32)
         starts = np.flatnonzero(run_starts(trigrams))
         places = as_lists(np.append(starts, len(pairs)), (pairs & 0xFF).astype(np.int16))
@@ -77,6 +77,12 @@ def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def _postings(data: np.ndarray, owner: np.ndarray) -> np.ndarray:
+    wide = data.astype(np.uint32)
+    pairs = wide[:-2] << 24 | wide[1:-1] << 16 | wide[2:] << 8 | owner[2:]
+    return sorted_distinct(pairs[owner[:-2] == owner[2:]])
+
+
 def matching_places(query: Query, postings: Column) -> Column:
     """The places of the documents of a segment for which a query other than :data:`ANY_TEXT` holds."""
     if isinstance(query, bytes):

@@ -9,20 +9,13 @@ import numpy as np
 import pytest
 
 from kerbside.llm import jobs
+from kerbside.llm.__main__ import main
+from kerbside.llm.jobs import JOBS
 from tests.llm import plain
 from tests.llm.documents import ODD_ROWS, bag, read_texts, write_corpus
 from tests.support import side_by_side
 
 NATIVE = [jobs.quality_verdicts, jobs.benchmark_overlap, jobs.shard_places, jobs.pseudonymized_texts]
-JOBS = [
-    jobs.similar_document_groups,
-    *NATIVE,
-    jobs.secret_spans,
-    jobs.token_length_histogram,
-    jobs.byte_pair_round_trip,
-    jobs.texts_without_repeats,
-    jobs.token_file_round_trip,
-]
 
 
 def digest(text):
@@ -136,3 +129,8 @@ def test_built_in_functions_do_all_the_work(spark, small_tables, monkeypatch, jo
     frames.append(job(spark, small_tables))
     plans = "".join(frame._jdf.queryExecution().executedPlan().toString() for frame in frames)
     assert not re.search("Python|InPandas|InArrow|Cartesian|NestedLoop", plans)
+
+
+def test_the_command_line_stores_a_result(spark, small_tables, tmp_path):
+    main(["secret_spans", "--input", small_tables, "--save-as", str(tmp_path / "spans")])
+    assert spark.read.parquet(str(tmp_path / "spans")).count() == len(read_texts(small_tables))

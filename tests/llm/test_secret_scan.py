@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 
 from kerbside.llm import secret_scan
 from kerbside.llm.secret_scan import BASE_RULES, DEFAULT_RULES, SecretRule
-from kerbside.llm.trigram_index import ANY_TEXT, AllOf, AnyOf, build_index, trigram_query
+from kerbside.llm.trigram_index import ANY_TEXT, SEGMENT_BYTES, AllOf, AnyOf, build_index, trigram_query
 from tests.llm import plain
 from tests.llm.documents import ODD_ROWS, bag, documents, prose
 
@@ -31,7 +31,8 @@ def holds(query, text):
 
 
 def test_spans_equal_a_full_scan(spark):
-    rows = [*ODD_ROWS, *enumerate(TEXTS * 60)]
+    across_stretches = [" " * (SEGMENT_BYTES - cut) + "token=12345678" for cut in range(1, 4)]
+    rows = [*ODD_ROWS, *enumerate(TEXTS * 60 + across_stretches)]
     found = secret_scan.find_secrets(documents(spark, rows, partitions=1), BASE_RULES)
     assert bag(found) == bag((doc_id, plain.base_secrets(text)) for doc_id, text in rows)
 
