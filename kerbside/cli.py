@@ -1,4 +1,4 @@
-"""Command line: ``python -m kerbside run --input DIR --lake DIR [JOB]`` and ``python -m kerbside list``."""
+"""Command line: ``python -m kerbside`` with ``run --input DIR --lake DIR [JOB]``, ``list`` or ``land-export``."""
 
 from __future__ import annotations
 
@@ -8,11 +8,12 @@ import inspect
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame
 
 from kerbside import plans, streaming
+from kerbside.plans.exports import land_csv_export
 from kerbside.session import build_session
 from kerbside.sources.lake import INPUT_FORMAT_SETTING
 from kerbside.streaming.relays import CONSUMER, PRODUCER
@@ -59,6 +60,13 @@ def _parser(jobs: Sequence[str]) -> argparse.ArgumentParser:
     run.add_argument("--model-dir", help="for pretrained scoring: folder with model.onnx and tokenizer.json")
     run.add_argument("--files-per-batch", type=int, help="for streams: most input files in a micro-batch")
     run.add_argument("--every", help='for streams: keep running, with a micro-batch every so often ("1 minute")')
+    export = commands.add_parser("land-export", help="land a CSV export of any layout as the snapshot of a day")
+    export.add_argument("path", help="CSV file, or folder of files with the same header")
+    export.add_argument("--name", required=True, help="name of the landing table")
+    export.add_argument("--lake", required=True, help="folder for the zones")
+    export.add_argument("--master", help="Spark master, unless spark-submit sets it")
+    export.add_argument("--ingest-date", type=date.fromisoformat, default=datetime.now(UTC).date())
+    export.add_argument("--separator", default=";")
     return parser
 
 
@@ -71,6 +79,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
         for name, job in sorted(jobs.items()):
             print(f"{name:30} {inspect.getdoc(job).splitlines()[0]}")
         return
+    if options.command == "land-export":
+        where = options.path, options.lake, options.name, options.ingest_date
+        land_csv_export(build_session(options.master), *where, options.separator).show(25, truncate=40)
+        return
 
     job = jobs[options.job]
     parameters = inspect.signature(job).parameters

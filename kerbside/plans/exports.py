@@ -5,12 +5,27 @@ from __future__ import annotations
 from collections.abc import Mapping
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.operators import columns
+from kerbside.operators.rows import split_rejects
+from kerbside.sources.files import read_delimited
 from kerbside.sources.lake import Table
 
 
+def land_csv_export(
+    spark: SparkSession, path: str, lake_dir: str, name: str, ingest_date: date, separator: str = ";"
+) -> DataFrame:
+    """Land CSV files with one header as a day's snapshot of ``landing/exports/<name>``; bad lines go to quarantine."""
+    header = spark.read.csv(path, sep=separator, header=True).columns
+    placeholders = ", ".join(f"cell_{number} string" for number in range(len(header)))
+    lines, rejected = split_rejects(read_delimited(spark, path, placeholders, separator))
+    Table(spark, f"{lake_dir}/quarantine/exports/{name}/ingest_date={ingest_date}").write(
+        rejected.select("error", "raw")
+    )
+    return land_export(lines.drop("raw").toDF(*header), f"{lake_dir}/landing/exports/{name}", ingest_date)
+
+
 def land_export(export: DataFrame, path: str, ingest_date: date, headers: Mapping[str, str] | None = None) -> DataFrame:
     """Store a table of any layout below ``path`` as the snapshot of a day, and return it.
 

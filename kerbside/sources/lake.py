@@ -330,8 +330,7 @@ class Lake:
             if not loaded.isEmpty():
                 pending = pending.join(loaded, key, "left_anti")
         yield pending, batch_id
-        seen_files.append(new_files, batch_id)
-        ledger.append(pending, batch_id)
+        append_together(batch_id, (seen_files, new_files), (ledger, pending))
 
 
 def append_together(batch_id: int, *outputs: tuple[BatchTable | AssetTable, DataFrame]) -> None:

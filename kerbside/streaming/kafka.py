@@ -27,6 +27,11 @@ def as_deliveries(records: DataFrame, feed: str) -> DataFrame:
     )
 
 
+def as_messages(deliveries: DataFrame) -> DataFrame:
+    """Deliveries that each hold one incident message, for ``Intake(source=...)`` of the incident relay's consumer."""
+    return deliveries.select("payload_id", F.lit(0).alias("item_index"), F.col("body").alias("value"))
+
+
 def topic_writer(servers: str, topic: str) -> Callable[[DataFrame], None]:
     """A ``forward`` for the publishing jobs. Kafka receives a batch again if it is retried."""
     options = {"kafka.bootstrap.servers": servers, "topic": topic}

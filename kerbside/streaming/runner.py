@@ -123,7 +123,7 @@ def run_in_order(
 
 
 def _key_ranges(backlog: DataFrame, key: str) -> list[Row]:
-    """A row for each new file. Spark's file stream already holds their list on the driver."""
+    """A row for each new file. Spark's file stream already holds their list in memory."""
     return backlog.groupBy("path", "file_size").agg(F.min(key).alias("least"), F.max(key).alias("greatest")).collect()
 
 

@@ -7,7 +7,7 @@ import pytest
 
 from kerbside.cli import find_jobs
 from kerbside.sources.lake import Lake
-from kerbside.streaming import landing, live, publishing, relays
+from kerbside.streaming import kafka, landing, live, publishing, relays
 from kerbside.streaming.runner import Intake
 from tests.plain import feeds, social
 from tests.support import assert_same_rows, collect, deliver, png, read_rows, run_statement, side_by_side, utc
@@ -124,3 +124,18 @@ def test_the_consumer_of_incidents_needs_only_the_topic(spark, tables, input_dir
     assert_same_rows(landed, timed)
     reasons = spark.read.parquet(f"{lake_dir}/quarantine/relayed/road_incidents").groupBy("error").count()
     assert dict(reasons.collect()) == {"Undecodable message": 1, "Missing timestamp": len(published) - len(timed)}
+
+
+def test_records_of_a_broker_can_feed_the_consumers(spark, input_dir, lake_dir, tmp_path):
+    layout = "offset bigint, partition int, timestamp timestamp, key binary, value binary"
+    message = json.dumps({"id": 7, "uri": "u", "timestamp": "2025-03-01T00:00:00Z"}).encode()
+    spark.createDataFrame([(n, 0, None, None, message) for n in (2, 1)], layout).write.parquet(str(tmp_path / "broker"))
+    deliveries = kafka.as_deliveries(spark.readStream.schema(layout).parquet(str(tmp_path / "broker")), "post_message")
+    deliver(input_dir, "stored_files", [])
+    places = spark, str(input_dir), lake_dir
+
+    incidents = relays.incident_feed_relay(*places, Intake(source=kafka.as_messages(deliveries)), "consumer")
+    posts = landing.post_stream_landing(*places, Intake(source=deliveries))
+
+    assert incidents.select("id", "year_month").collect() == [(7, "2025-03")] * 2
+    assert posts.select("payload_id", "uri").collect() == [(kafka.MAX_TOPIC_PARTITIONS, "u")]

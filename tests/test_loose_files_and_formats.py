@@ -61,6 +61,14 @@ def test_the_command_line_profiles_a_folder_of_images(spark, input_dir, lake_dir
     ).collect() == [("a", "5x6")]
 
 
+def test_the_command_line_lands_an_export_of_any_layout(spark, input_dir, lake_dir):
+    drop(input_dir, {"export.csv": "Line Name;Error (min)\nR2;4\nR3;1;2\n"})
+    cli.main(["land-export", str(input_dir), "--name", "delays", "--lake", lake_dir, "--ingest-date", "2025-03-01"])
+    landed = [{"line_name": "R2", "error_min": "4", "ingest_date": date(2025, 3, 1)}]
+    assert collect(spark.read.parquet(f"{lake_dir}/landing/exports/delays")) == landed
+    assert spark.read.parquet(f"{lake_dir}/quarantine/exports/delays").first().raw == "R3;1;2"
+
+
 @pytest.mark.parametrize(
     ("job", "table"), [(rail.top_stations, "passenger_volume"), (live.stream_route_changes, "route_polls")]
 )
