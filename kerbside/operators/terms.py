@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import json
 import os
-from collections import defaultdict
 from collections.abc import Sequence
 from itertools import groupby, pairwise
 
@@ -43,25 +42,22 @@ class TermLists:
         entry = {"term": cleaned, "needle": needle, "source": F.when(kind == "mute", F.lower("source"))}
         self._terms = term_lists.withColumns(entry).select(kind, *_ENTRY).where(F.isnotnull("needle"))
         head = self._terms.head(max_inline + 1)
-        self._sources = defaultdict(lambda: defaultdict(set)) if len(head) <= max_inline else None
-        for list_name, _, found, source in head if self._sources is not None else ():
-            self._sources[list_name][found].add(source)
+        self._inline = set(head) if len(head) <= max_inline else None
 
     def find(self, posts: DataFrame, list_name: str, text: str) -> DataFrame:
         """Add a column named after the list, with its distinct entries whose needle occurs in column ``text``.
 
         Posts are unique by ``uri``.
         """
-        if self._sources is None:
+        if self._inline is None:
             return self._find_by_join(posts, list_name, text)
-        sources = self._sources[list_name]
-        needles = _needles_in(F.col(text), sorted(sources))
+        rules = [{"needle": needle, "source": source} for kind, _, needle, source in self._inline if kind == list_name]
+        needles = _needles_in(F.col(text), sorted({rule["needle"] for rule in rules}))
         if list_name == "mute":
-            rules = [{"needle": needle, "source": source} for needle in sources for source in sources[needle]]
-            broken = F.filter(
-                F.from_json(F.lit(json.dumps(rules)), _ENTRIES), lambda rule: F.col(text).contains(rule.needle)
-            )
-            return posts.withColumn(list_name, F.when(F.size(needles) > 0, broken).otherwise(F.array().cast(_ENTRIES)))
+            # A mute rule's source cannot be told from its needle, so it is looked up for the few posts with a hit.
+            listed = F.from_json(F.lit(json.dumps(rules)), _ENTRIES)
+            hit = F.filter(listed, lambda rule: F.col(text).contains(rule["needle"]))
+            return posts.withColumn(list_name, F.when(F.size(needles) > 0, hit).otherwise(F.array().cast(_ENTRIES)))
 
         def entry(needle: Column) -> Column:
             term = F.translate(needle, "<>", "")

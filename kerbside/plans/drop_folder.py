@@ -19,6 +19,7 @@ from kerbside.sources import files, sheets
 from kerbside.sources.lake import Lake
 
 _SOURCE = "file_name string, ingest_date date"
+_IMAGE_FIELDS = f"image_format string, image_dimensions string, {schemas.IMAGE}"
 _REJECTED_FILE = "file_name string, error string"
 _REJECTED_LINE = "file_name string, item_index int, error string, raw string"
 
@@ -29,6 +30,10 @@ def _parse_text(parse: Callable[[DataFrame], DataFrame], loose: DataFrame) -> Da
     return parse(deliveries).withColumnRenamed("payload_id", "file_name")
 
 
+_parse_counts = partial(_parse_text, sheets.parse_passenger_files)
+_parse_sheets = partial(_parse_text, sheets.parse_indicator_sheets)
+
+
 def _parse_archives(loose: DataFrame) -> DataFrame:
     return boundary_records(loose.withColumn("address", F.col("file_name"))).withColumnRenamed("address", "file_name")
 
@@ -38,25 +43,16 @@ def _parse_images(loose: DataFrame) -> DataFrame:
     return media.measure(loose).withColumns(verdict).withColumnRenamed("content", "image_binary")
 
 
-def _landing(dataset: str, parse: Callable[[DataFrame], DataFrame], fields: str, rejects: str) -> FileLanding:
-    return FileLanding(f"dropped/{dataset}", "file_name", parse, f"{_SOURCE}, {fields}", rejects)
+def _subfolder(name: str, parse: Callable[[DataFrame], DataFrame], fields: str, rejects: str) -> dict[str, FileLanding]:
+    return {name: FileLanding(f"dropped/{name}", "file_name", parse, f"{_SOURCE}, {fields}", rejects)}
 
 
-SUBFOLDERS = {
-    name: _landing(name, *how)
-    for name, how in {
-        "passenger_volume": (
-            partial(_parse_text, sheets.parse_passenger_files), schemas.PASSENGER_COUNT, _REJECTED_LINE
-        ),
-        "environmental_indicators": (
-            partial(_parse_text, sheets.parse_indicator_sheets),
-            schemas.INDICATOR_YEAR,
-            _REJECTED_LINE,
-        ),
-        "admin_boundaries": (_parse_archives, f"record_no int, {BOUNDARY_FIELDS}", _REJECTED_FILE),
-        "images": (_parse_images, f"image_format string, image_dimensions string, {schemas.IMAGE}", _REJECTED_FILE),
-    }.items()
-}
+SUBFOLDERS = (
+    _subfolder("passenger_volume", _parse_counts, schemas.PASSENGER_COUNT, _REJECTED_LINE)
+    | _subfolder("environmental_indicators", _parse_sheets, schemas.INDICATOR_YEAR, _REJECTED_LINE)
+    | _subfolder("admin_boundaries", _parse_archives, f"record_no int, {BOUNDARY_FIELDS}", _REJECTED_FILE)
+    | _subfolder("images", _parse_images, _IMAGE_FIELDS, _REJECTED_FILE)
+)
 
 
 def drop_folder_landing(
@@ -86,10 +82,8 @@ def _land_new_files(lake: Lake, subfolder: str, day: date) -> None:
     batch_id = ledger.finished_batches()
     loose = files.read_loose_files(lake.spark, folder)
     if batch_id > 0:
-        new_names = [
-            name for (name,) in only_new(loose.select("file_name"), ledger.before(batch_id), "file_name").collect()
-        ]
-        if not new_names:
+        unknown = only_new(loose.select("file_name"), ledger.before(batch_id), "file_name")
+        if not (new_names := [name for (name,) in unknown.collect()]):
             return
         loose = files.read_loose_files(lake.spark, folder, new_names)
     facts = {

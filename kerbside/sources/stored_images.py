@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from kerbside.operators import media
 from kerbside.operators.rows import narrowed_to, salted_lookup
+from kerbside.session import concurrently
 from kerbside.sources.lake import Lake
 
 SIZES = "address string, saved_at timestamp, size_bytes bigint"
@@ -29,11 +30,14 @@ class StoredImages:
         self._describe = media.with_size if sizes_only else media.measure
         self.index = lake.batch_table(f"control/image_index/{job}", SIZES if sizes_only else MEASURES)
 
-    def attach_measures(self, rows: DataFrame, url: str, identity: Sequence[str]) -> DataFrame:
-        """Add the columns of the index, which is first brought up to date."""
+    def _measure_new_files(self) -> None:
         stored = self._lake.source("stored_files")
         for new_files, batch_id in self._lake.new_load(f"image_index/{self._job}", stored, "address"):
             self.index.append(self._describe(new_files), batch_id)
+
+    def attach_measures(self, rows: DataFrame, url: str, identity: Sequence[str]) -> DataFrame:
+        """Add the columns of the index, which is brought up to date while the rows are being worked out."""
+        concurrently(self._lake.spark, [self._measure_new_files, rows.count])
         measures = narrowed_to(self.index.read().withColumnRenamed("address", url), rows, [url])
         return salted_lookup(rows, measures, [url], identity)
 
