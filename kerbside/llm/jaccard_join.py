@@ -107,13 +107,16 @@ def _open_sketches(profiles: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("unshared"))
     )
     identity = ["fingerprint", "parts"]
-    still_open = materialize(
+    undecided = (
         sketches.drop("signatures")
         .join(unshared, "owner", "left")
         .where(F.zeroifnull("unshared") <= F.col("tolerance"))
         .select(identity)
         .distinct()
     )
+    still_open = materialize(undecided)
+    # This was by far the largest shuffle, and its files would otherwise stay until the next garbage collection.
+    undecided.rdd.cleanShuffleDependencies()
     return narrowed_to(sketches.drop("owner"), still_open, identity).distinct().join(still_open, identity, "left_semi")
 
 
