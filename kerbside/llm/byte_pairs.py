@@ -21,6 +21,9 @@ ship_with_tasks(__name__)
 # The published pattern that cuts a text into the pieces within which bytes may merge.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+_ENCODED = "doc_id bigint, ids array<int>"
+_DECODED = f"{_ENCODED}, decoded binary"
+
 _POSITION_BITS = 32
 _NO_PAIR = 1 << 62
 
@@ -92,27 +95,37 @@ def encode(docs: DataFrame, ranks_path: str) -> DataFrame:
     counts as a letter follows the Unicode version of the ``regex`` package, which may be newer than another encoder's.
     """
     vocabulary = Vocabulary(docs.sparkSession, ranks_path)
-
-    def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = vocabulary.built(rank_encoder)
-        for batch in portions(batches):
-            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": encoder(batch["text"])})
-
-    return keyed_texts(docs).select("doc_id", "text").mapInArrow(encode_batches, "doc_id bigint, ids array<int>")
+    return _texts(docs).mapInArrow(lambda batches: _encoded(batches, vocabulary), _ENCODED)
 
 
 def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:
     """``doc_id``, ``ids`` and the ``decoded`` bytes of every row. Null ids count as none; an unknown id is an error."""
     vocabulary = Vocabulary(encoded.sparkSession, ranks_path)
-
-    def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        spellings = vocabulary.built(_spellings)
-        for batch in portions(batches, "ids", size=1 << 19):
-            yield batch.append_column("decoded", _spelled(batch["ids"], spellings))
-
     ids = F.coalesce(F.col("ids").cast("array<int>"), F.array().cast("array<int>"))
     rows = encoded.select(F.col("doc_id").cast("bigint"), ids.alias("ids"))
-    return rows.mapInArrow(decode_batches, "doc_id bigint, ids array<int>, decoded binary")
+    return rows.mapInArrow(lambda batches: _decoded(batches, vocabulary), _DECODED)
+
+
+def encode_and_decode(docs: DataFrame, ranks_path: str) -> DataFrame:
+    """:func:`decode` of :func:`encode`, with one Python worker for each task instead of two."""
+    vocabulary = Vocabulary(docs.sparkSession, ranks_path)
+    return _texts(docs).mapInArrow(lambda batches: _decoded(_encoded(batches, vocabulary), vocabulary), _DECODED)
+
+
+def _texts(docs: DataFrame) -> DataFrame:
+    return keyed_texts(docs).select("doc_id", "text")
+
+
+def _encoded(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) -> Iterator[pa.RecordBatch]:
+    encoder = vocabulary.built(rank_encoder)
+    for batch in portions(batches):
+        yield pa.record_batch({"doc_id": batch["doc_id"], "ids": encoder(batch["text"])})
+
+
+def _decoded(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) -> Iterator[pa.RecordBatch]:
+    spellings = vocabulary.built(_spellings)
+    for batch in portions(batches, "ids", size=1 << 19):
+        yield batch.append_column("decoded", _spelled(batch["ids"], spellings))
 
 
 def _spellings(listing: bytes) -> pa.Array:

@@ -90,7 +90,7 @@ def token_length_histogram(spark: SparkSession, input_dir: str, tokenizer_dir: s
 def byte_pair_round_trip(spark: SparkSession, input_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the bytes that they decode to."""
     ranks = vocabulary_path(RANKS_FILE, tokenizer_dir)
-    return byte_pairs.decode(byte_pairs.encode(read_documents(spark, input_dir), ranks), ranks).select(
+    return byte_pairs.encode_and_decode(read_documents(spark, input_dir), ranks).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),

@@ -29,7 +29,7 @@ def test_ids_equal_the_library_and_decode_to_the_text(spark, name):
     expected = (
         (n, plain.rank_encoding(name).encode_ordinary(text or ""), (text or "").encode()) for n, text in ODD_ROWS
     )
-    assert bag(decoded) == bag(expected)
+    assert bag(decoded) == bag(byte_pairs.encode_and_decode(documents(spark, ODD_ROWS), ranks)) == bag(expected)
 
 
 @settings(max_examples=500, deadline=None, database=None)
