@@ -53,8 +53,7 @@ def drop_benchmark_quotes(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``doc_id``, ``n_tokens`` and ``ids`` of every document, with a digest of the bytes that the ids decode to."""
-    ranks = vocabulary_path(RANKS_FILE)
-    return byte_pairs.decode(byte_pairs.encode(docs, ranks), ranks).select(
+    return byte_pairs.encode_and_decode(docs, vocabulary_path(RANKS_FILE)).select(
         "doc_id", F.size("ids").cast("bigint").alias("n_tokens"), "ids", F.sha2("decoded", 256).alias("decoded_sha256")
     )
 
