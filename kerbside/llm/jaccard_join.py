@@ -76,7 +76,7 @@ def _grouped(docs: DataFrame, similarity: Similarity, block_shingles: int) -> Da
         .agg(F.min(DOC_KEY).alias(DOC_KEY), F.min("doc_id").alias("least_id"), F.count("*").alias("copies"))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    members = materialize(_rarest_signatures(_open_sketches(profiles).join(sets, "fingerprint")))
+    members = _settled(_rarest_signatures(_open_sketches(profiles).join(sets, "fingerprint")))
     guests = materialize(_meetings(members, block_shingles).join(sets.select("node", DOC_KEY, "copies"), "node"))
     texts = texts_of(docs, guests).select("node", "copies", "block", "others", "text")
     linked = materialize(_traverse(with_shingles(texts, similarity), similarity.percent))
@@ -90,6 +90,13 @@ def _grouped(docs: DataFrame, similarity: Similarity, block_shingles: int) -> Da
     )
 
 
+def _settled(frame: DataFrame) -> DataFrame:
+    """Materialize a frame and release its large shuffles, whose files would stay until the next garbage collection."""
+    stored = materialize(frame)
+    frame.rdd.cleanShuffleDependencies()
+    return stored
+
+
 def _open_sketches(profiles: DataFrame) -> DataFrame:
     """The distinct sketches that may have a partner: at most ``tolerance`` of their signatures are theirs alone."""
     sketches = profiles.select("row", "fingerprint", F.posexplode("sketches").alias("place", "sketch")).select(
@@ -107,16 +114,13 @@ def _open_sketches(profiles: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("unshared"))
     )
     identity = ["fingerprint", "parts"]
-    undecided = (
+    still_open = _settled(
         sketches.drop("signatures")
         .join(unshared, "owner", "left")
         .where(F.zeroifnull("unshared") <= F.col("tolerance"))
         .select(identity)
         .distinct()
     )
-    still_open = materialize(undecided)
-    # This was by far the largest shuffle, and its files would otherwise stay until the next garbage collection.
-    undecided.rdd.cleanShuffleDependencies()
     return narrowed_to(sketches.drop("owner"), still_open, identity).distinct().join(still_open, identity, "left_semi")
 
 
@@ -126,7 +130,7 @@ def _rarest_signatures(sketches: DataFrame) -> DataFrame:
     The rarest signature that two similar sets share can only be preceded by spoiled ones, so both sets keep it.
     """
     facts = ["node", "n_shingles", "tolerance", "parts"]
-    stored = materialize(sketches.select(*facts, "signatures"))
+    stored = _settled(sketches.select(*facts, "signatures"))
     entries = stored.select(*facts, F.explode("signatures").alias("signature"))
     shared = (
         entries.groupBy("signature")
