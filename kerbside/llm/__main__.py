@@ -14,7 +14,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     jobs = {job.__name__: job for job in JOBS}
     parser = argparse.ArgumentParser(prog="kerbside.llm", description="Prepare a text corpus for training.")
     parser.add_argument("job", choices=jobs)
-    parser.add_argument("--input", required=True, help="folder of documents.parquet and benchmark.parquet")
+    parser.add_argument("--input", required=True, help="folder of the tables documents, benchmark and, if any, labels")
     parser.add_argument("--save-as", required=True, help="new Parquet folder for the result")
     parser.add_argument("--master", help="Spark master, unless spark-submit sets it")
     options = parser.parse_args(arguments)

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.llm import (
+    blocklist,
     byte_pairs,
     decontamination,
     jaccard_join,
@@ -25,6 +26,7 @@ from kerbside.llm.corpus import whole_text
 from kerbside.llm.shingles import Similarity
 from kerbside.llm.tokenizing import vocabulary_path
 from kerbside.session import fresh_dir, materialize
+from kerbside.sources.files import exists
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -47,6 +49,13 @@ def read_benchmark(spark: SparkSession, input_dir: str) -> DataFrame:
     return spark.read.parquet(f"{input_dir}/benchmark.parquet")
 
 
+def corpus_rules(docs: DataFrame, input_dir: str) -> tuple[quality_rules.Rule, ...]:
+    """The usual quality rules, and one against the abuse that the folder's ``labels``, if any, show in ``docs``."""
+    spark, labels = docs.sparkSession, f"{input_dir}/labels.parquet"
+    stems = blocklist.learn_stems(docs, spark.read.parquet(labels)) if exists(spark, labels) else []
+    return *quality_rules.DEFAULT_RULES, quality_rules.abuse_rule(stems)
+
+
 def quality_verdicts(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each document's basic counts, whether it is too short or repetitive by them, and whether all rules keep it."""
     report = [
@@ -58,7 +67,8 @@ def quality_verdicts(spark: SparkSession, input_dir: str) -> DataFrame:
     ]
     columns = {measure: measure.__name__ for measure in report}
     base_failed = quality_rules.TOO_SHORT.broken(columns) | quality_rules.REPEATED_PHRASES.broken(columns)
-    return quality_rules.judge(read_documents(spark, input_dir), report=report).select(
+    docs = read_documents(spark, input_dir)
+    return quality_rules.judge(docs, corpus_rules(docs, input_dir), report).select(
         "doc_id", *columns.values(), base_failed.alias("base_failed"), "kept"
     )
 
