@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from kerbside.functions.evaluation import once
 from kerbside.llm import byte_pairs, decontamination, jaccard_join, line_dedup, quality_rules
 from kerbside.llm.corpus import spare_name
-from kerbside.llm.jobs import RANKS_FILE, read_benchmark, read_documents
+from kerbside.llm.jobs import RANKS_FILE, corpus_rules, read_benchmark, read_documents
 from kerbside.llm.shingles import Similarity
 from kerbside.llm.text_measures import WORD
 from kerbside.llm.tokenizing import vocabulary_path
@@ -22,7 +22,7 @@ from kerbside.session import fresh_dir, scratch_dir
 
 def drop_junk(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that break no quality rule. Null and empty texts are too short, and go."""
-    return quality_rules.drop_rejected(docs)
+    return quality_rules.drop_rejected(docs, corpus_rules(docs, sf_dir))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
