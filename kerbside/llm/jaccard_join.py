@@ -10,11 +10,14 @@ would prune nothing near its root, where every bit is set, so the sets are first
    each brings only the sets that have one.
 
 A task traverses the trees of one meeting and returns a row per set, never per pair. Nothing is capped. Counting the
-links within a group of near copies takes time in the square of its size, which is spread over its meetings.
+links within a group of near copies takes time in the square of its size, which is spread over its meetings. Removing
+near duplicates needs only the groups, and takes time in proportion to the size of such a crowd.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -35,6 +38,14 @@ BLOCK_SHINGLES = 1 << 18
 _BLOCK_SETS = 1024
 # Even at a similarity of one percent, a set has fewer sketches than this.
 _SKETCHES_PER_ROW = 16
+# While a signature's holders fill at most this many blocks, letting all meet is cheaper than looking for a crowd.
+_FEW_BLOCKS = 8
+_NO_CROWD = -1
+
+# Finds the links at the meetings that some encounters (``node``, ``block``, ``other``) bring about.
+Traversal = Callable[[DataFrame], DataFrame]
+# Chooses the meetings, given the rarest signatures, the size of a block and the traversal.
+Linking = Callable[[DataFrame, int, Traversal], DataFrame]
 
 
 def similar_groups(
@@ -45,7 +56,8 @@ def similar_groups(
     ``component_id`` is the least id that can be reached through links, and null only if no row there has an id. A null
     or blank text links with nothing. Repeated rows link with each other, and rows that share only an id do not.
     """
-    return _grouped(docs, similarity, block_shingles).select("doc_id", "n_shingles", "component_id", "n_links")
+    grouped = _grouped(docs, similarity, block_shingles, _all_links)
+    return grouped.select("doc_id", "n_shingles", "component_id", "n_links")
 
 
 def drop_near_duplicates(
@@ -56,7 +68,7 @@ def drop_near_duplicates(
     Of rows with the same id and text only one stays, which is chosen by a hash of their other columns.
     """
     verdicts = materialize(
-        _grouped(docs, similarity, block_shingles)
+        _grouped(docs, similarity, block_shingles, _connecting_links)
         .groupBy(DOC_KEY, (F.col(DOC_KEY) == F.col("first_key")).alias("is_first"))
         .count()
         .where(~F.col("is_first") | (F.col("count") > 1))
@@ -68,7 +80,7 @@ def drop_near_duplicates(
     return filter_documents(docs, verdicts, keep_listed=False).union(one_of_each)
 
 
-def _grouped(docs: DataFrame, similarity: Similarity, block_shingles: int) -> DataFrame:
+def _grouped(docs: DataFrame, similarity: Similarity, block_shingles: int, linking: Linking) -> DataFrame:
     profiles = materialize(profile_documents(docs, similarity).withColumn("row", F.monotonically_increasing_id()))
     sets = materialize(
         profiles.where(F.col("n_shingles") > 0)
@@ -77,9 +89,14 @@ def _grouped(docs: DataFrame, similarity: Similarity, block_shingles: int) -> Da
         .withColumn("node", F.monotonically_increasing_id())
     )
     members = _settled(_rarest_signatures(_open_sketches(profiles).join(sets, "fingerprint")))
-    guests = materialize(_meetings(members, block_shingles).join(sets.select("node", DOC_KEY, "copies"), "node"))
-    texts = texts_of(docs, guests).select("node", "copies", "block", "others", "text")
-    linked = materialize(_traverse(with_shingles(texts, similarity), similarity.percent))
+
+    def traverse(encounters: DataFrame) -> DataFrame:
+        meetings = encounters.groupBy("node", "block").agg(F.collect_set("other").alias("others"))
+        guests = materialize(meetings.join(sets.select("node", DOC_KEY, "copies"), "node"))
+        texts = texts_of(docs, guests).select("node", "copies", "block", "others", "text")
+        return materialize(_traverse(with_shingles(texts, similarity), similarity.percent))
+
+    linked = linking(members, block_shingles, traverse)
     rows = salted_lookup(profiles.drop("sketches", "row"), _label_sets(sets, linked), ["fingerprint"], [DOC_KEY])
     return rows.withColumns(
         {
@@ -147,18 +164,83 @@ def _rarest_signatures(sketches: DataFrame) -> DataFrame:
     )
 
 
-def _meetings(members: DataFrame, block_shingles: int) -> DataFrame:
-    """For each ``node``, its ``block`` and the ``others`` that hold one of its signatures, its own block included."""
+def _all_links(members: DataFrame, block_shingles: int, traverse: Traversal) -> DataFrame:
+    """Every link, once."""
+    return traverse(_encounters(_placed(members, _homes(members, block_shingles), block_shingles)))
+
+
+def _connecting_links(members: DataFrame, block_shingles: int, traverse: Traversal) -> DataFrame:
+    """Enough links to give the very groups that all links give.
+
+    The many blocks that hold a common signature first meet only one of them, its hub. A group that this connects and
+    that overflows a block is a *crowd*. It gets blocks of its own, which meet all others as usual, but not each other.
+    """
+    homes = _homes(members, block_shingles)
+    placed = _placed(members, homes, block_shingles)
+    spokes = materialize(_spokes(placed, block_shingles))
+    if spokes.isEmpty():
+        return traverse(_encounters(placed))
+    crowds = materialize(_crowds(traverse(salted_join(placed, spokes, ["signature", "block"])), homes, block_shingles))
+    moved = homes.join(crowds, "node", "left").withColumns(
+        {"home": F.coalesce("root", "home"), "crowd": F.coalesce("root", "crowd")}
+    )
+    rest = traverse(_encounters_across_crowds(_placed(members, materialize(moved), block_shingles)))
+    return rest.unionByName(crowds, allowMissingColumns=True)
+
+
+def _homes(members: DataFrame, block_shingles: int) -> DataFrame:
+    """For each ``node``, the ``home`` whose blocks it is dealt into, its ``weight`` there, and no ``crowd``."""
     weight = F.greatest(F.max("n_shingles"), F.lit(block_shingles // _BLOCK_SETS))
-    homes = materialize(members.groupBy("node").agg(F.min("leader").alias("home"), weight.alias("weight")))
-    splits = homes.groupBy("home").agg(F.ceil(F.sum("weight") / block_shingles).alias("splits"))
-    blocks = salted_lookup(homes, splits, ["home"], ["node"]).select(
-        "node", F.xxhash64("home", F.pmod(F.xxhash64("node"), F.col("splits"))).alias("block")
+    homes = members.groupBy("node").agg(F.min("leader").alias("home"), weight.alias("weight"))
+    return materialize(homes.withColumn("crowd", F.lit(_NO_CROWD).cast("bigint")))
+
+
+def _placed(members: DataFrame, homes: DataFrame, block_shingles: int) -> DataFrame:
+    """Each ``node`` and ``signature``, with the node's ``weight``, ``crowd`` and ``block``."""
+    address = ["crowd", "home"]
+    splits = homes.groupBy(address).agg(F.ceil(F.sum("weight") / block_shingles).alias("splits"))
+    blocks = salted_lookup(homes, splits, address, ["node"]).select(
+        "node", "weight", "crowd", F.xxhash64(*address, F.pmod(F.xxhash64("node"), F.col("splits"))).alias("block")
+    )
+    return materialize(members.select("node", "signature").join(blocks, "node"))
+
+
+def _encounters(placed: DataFrame) -> DataFrame:
+    """Each node with every ``other`` block that holds one of its signatures, its own block included."""
+    return salted_join(placed, placed.select("signature", F.col("block").alias("other")).distinct(), ["signature"])
+
+
+def _encounters_across_crowds(placed: DataFrame) -> DataFrame:
+    """The encounters less those within a crowd, which are left out before its blocks are listed."""
+    present = placed.select("signature", "crowd", "block").distinct().toDF("signature", "other_crowd", "other")
+    facing = salted_join(placed, present.drop("other").distinct(), ["signature"])
+    apart = facing.where((F.col("crowd") == _NO_CROWD) | (F.col("crowd") != F.col("other_crowd")))
+    return salted_join(materialize(apart), present, ["signature", "other_crowd"])
+
+
+def _spokes(placed: DataFrame, block_shingles: int) -> DataFrame:
+    """Every ``block`` that holds a very common ``signature``, paired with the first such as ``other``, and back."""
+    present = placed.groupBy("signature", "block").agg(F.sum("weight").alias("weight"))
+    # All signatures rank the blocks alike, so those of one crowd choose the same hub.
+    hubs = (
+        present.groupBy("signature")
+        .agg(F.sum("weight").alias("total"), F.min("block").alias("hub"))
+        .where(F.col("total") > _FEW_BLOCKS * block_shingles)
     )
-    placed = materialize(members.select("node", "signature").join(blocks, "node"))
-    present = placed.select("signature", F.col("block").alias("other")).distinct()
-    encounters = salted_join(placed, present, ["signature"])
-    return encounters.groupBy("node", "block").agg(F.collect_set("other").alias("others"))
+    ends = (("block", "hub"), ("hub", "block"))
+    both_ways = F.array(*(F.struct(F.col(one).alias("block"), F.col(other).alias("other")) for one, other in ends))
+    return salted_join(present, hubs, ["signature"]).select("signature", F.inline(both_ways))
+
+
+def _crowds(linked: DataFrame, homes: DataFrame, block_shingles: int) -> DataFrame:
+    """``node`` and ``root`` for the members of the connected groups that weigh more than a block."""
+    grouped = homes.join(_roots(linked), "node", "left").withColumn("root", F.coalesce("root", "node"))
+    heavy = grouped.groupBy("root").agg(F.sum("weight").alias("total")).where(F.col("total") > block_shingles)
+    return salted_join(grouped.select("node", "root"), heavy, ["root"]).select("node", "root")
+
+
+def _roots(linked: DataFrame) -> DataFrame:
+    return least_connected(linked.where(F.col("node") != F.col("root")).select("node", "root"))
 
 
 def _traverse(guests: DataFrame, percent: int) -> DataFrame:
@@ -204,10 +286,9 @@ def _united(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 def _label_sets(sets: DataFrame, linked: DataFrame) -> DataFrame:
     """For each ``fingerprint``: ``n_links``, and the ``first_key`` and ``component_id`` of its connected group."""
-    roots = least_connected(linked.where(F.col("node") != F.col("root")).select("node", "root"))
     links = linked.groupBy("node").agg(F.sum("links").alias("links"))
     labelled = materialize(
-        sets.join(links.join(roots, "node", "left"), "node", "left").withColumns(
+        sets.join(links.join(_roots(linked), "node", "left"), "node", "left").withColumns(
             {"root": F.coalesce("root", "node"), "n_links": F.col("copies") - 1 + F.coalesce("links", F.lit(0))}
         )
     )

@@ -3,6 +3,7 @@ from itertools import combinations, product
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from kerbside.llm import jaccard_join, signature_tree
 from kerbside.llm.shingles import Similarity
@@ -38,6 +39,28 @@ def test_one_row_of_each_group_stays(spark):
     assert bag(jaccard_join.drop_near_duplicates(docs)) == bag({row for row in docs.collect() if row[:2] not in gone})
 
 
+def test_sparing_the_meetings_within_a_crowd_changes_no_group(spark):
+    similarity, rows = Similarity(), crowded_corpus()[len(ODD_ROWS) :]
+    firsts = {component for _, _, component, _ in plain.similar_groups(rows, similarity.words, similarity.percent)}
+    kept = jaccard_join.drop_near_duplicates(documents(spark, rows), similarity, block_shingles=500)
+    assert sorted(row.doc_id for row in kept.collect()) == sorted(firsts)
+
+
+def test_a_crowd_of_near_copies_is_removed_with_a_few_meetings_each(spark, monkeypatch):
+    visits, traverse = [], jaccard_join._traverse
+
+    def counted(guests, percent):
+        visits.append(guests.select(F.explode("others")).count())
+        return traverse(guests, percent)
+
+    monkeypatch.setattr(jaccard_join, "_traverse", counted)
+    rows = [(n, edited(prose(1, 200), 1, n)) for n in range(3_000)]
+    # The copies fill a hundred blocks.
+    kept = jaccard_join.drop_near_duplicates(documents(spark, rows), block_shingles=6_000)
+    assert [row.doc_id for row in kept.collect()] == [0]
+    assert sum(visits) < 10 * len(rows)
+
+
 @pytest.mark.parametrize("percent", [50, 80, 90, 100])
 def test_the_most_different_partner_spoils_no_more_than_is_tolerated(percent):
     similarity, chance = Similarity(percent=percent), np.random.default_rng(percent)
