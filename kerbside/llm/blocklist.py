@@ -6,9 +6,6 @@ A fixed list knows one language. The forms and compounds of an insult begin alik
 
 from __future__ import annotations
 
-import re
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -49,13 +46,6 @@ def learn_stems(
     return stems[:max_stems]
 
 
-def n_listed_words(text: Column, stems: Sequence[str]) -> Column:
-    """How many runs of letters begin with one of the lower-case stems, in either case."""
-    if not stems:
-        return F.lit(0)
-    return F.regexp_count(F.lower(text), F.lit(rf"(?<!\p{{L}})(?:{'|'.join(map(re.escape, stems))})"))
-
-
 def _labelled_texts(docs: DataFrame, labels: DataFrame, sample_size: int) -> DataFrame:
     verdicts = labels.select("doc_id", F.col("toxic").cast("boolean")).dropna()
     drawn = verdicts.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("doc_id"), "doc_id")

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from kerbside.functions.evaluation import once
 from kerbside.llm import text_measures as measures
-from kerbside.llm.blocklist import n_listed_words
 from kerbside.llm.corpus import spare_name, whole_text
 from kerbside.session import materialize
 
@@ -72,7 +71,7 @@ DEFAULT_RULES = (
 
 def abuse_rule(stems: Sequence[str]) -> Rule:
     """Rejects a text in which two words or more, and one per 1,000 characters, begin with a stem of a blocklist."""
-    needs = (lambda text: n_listed_words(text, stems), F.length)
+    needs = (lambda text: measures.n_listed_words(text, stems), F.length)
     return Rule("abuse", needs, lambda hits, length: hits >= F.greatest(F.lit(2), length / 1000))
 
 

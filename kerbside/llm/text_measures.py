@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import re
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -47,8 +48,19 @@ def n_digits(text: Column) -> Column:
 
 def n_insults(text: Column) -> Column:
     """How often any of :data:`INSULTS` stands as a word, in either case."""
-    runs = F.regexp_extract_all(text, F.lit(rf"\p{{L}}{{{min(map(len, INSULTS))},}}"), 0)
-    return F.size(F.filter(runs, lambda run: F.lower(run).isin(INSULTS)))
+    return F.regexp_count(text, F.lit(_word_beginnings(INSULTS) + r"(?!\p{L})"))
+
+
+def n_listed_words(text: Column, stems: Sequence[str]) -> Column:
+    """How many runs of letters begin with one of the lower-case stems, in either case."""
+    return F.regexp_count(text, F.lit(_word_beginnings(stems))) if stems else F.lit(0)
+
+
+def _word_beginnings(stems: Sequence[str]) -> str:
+    # Alternatives are tried one by one. A class of the letters possible in each place spares nearly all text that.
+    places = ("".join(sorted(set(letters))) for letters in zip(*stems))
+    outline = "".join(f"[{re.escape(letters + letters.upper())}]" for letters in places)
+    return rf"(?={outline})(?<!\p{{L}})(?iu:{'|'.join(map(re.escape, stems))})"
 
 
 def _worded_lines(text: Column) -> Column:
