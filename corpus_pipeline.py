@@ -19,6 +19,8 @@ from kerbside.llm.text_measures import WORD
 from kerbside.llm.tokenizing import vocabulary_path
 from kerbside.session import fresh_dir, scratch_dir
 
+NEAR_DUPLICATES = Similarity(words=5, percent=80)
+
 
 def drop_junk(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that break no quality rule. Null and empty texts are too short, and go."""
@@ -28,11 +30,11 @@ def drop_junk(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take repeated blocks of lines out of the texts, and drop the documents that lose all their words by that.
 
-    Copies and near copies of whole documents are left for the next stage, which could not recognize their stubs.
+    Copies and near copies that the next stage is sure to link are left for it, as it could not recognize their stubs.
     ``n_chars``, if there is such a column, is counted again for the texts that change.
     """
     removed = spare_name(docs, "removed")
-    cleaned = line_dedup.remove_repeated_lines(docs, count_as=removed, spare_copies=True)
+    cleaned = line_dedup.remove_repeated_lines(docs, count_as=removed, spare_copies=True, similarity=NEAR_DUPLICATES)
     cleaned = cleaned.withColumn("text", once(F.col("text")))
     changed = F.col(removed) > 0
     if "n_chars" in docs.columns:
@@ -43,7 +45,7 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group that is linked by sharing 80 percent of its five-word shingles."""
-    return jaccard_join.drop_near_duplicates(docs, Similarity(words=5, percent=80))
+    return jaccard_join.drop_near_duplicates(docs, NEAR_DUPLICATES)
 
 
 def drop_benchmark_quotes(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -15,12 +15,21 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbside.functions.evaluation import using
 from kerbside.llm.batches import portions
-from kerbside.llm.corpus import DOC_KEY, DOC_KEY_FIELD, covered, indices, keyed_texts, texts_of, with_findings
+from kerbside.llm.corpus import (
+    DOC_KEY,
+    DOC_KEY_FIELD,
+    covered,
+    filter_documents,
+    indices,
+    keyed_texts,
+    texts_of,
+    with_findings,
+)
 from kerbside.llm.shingles import Similarity, with_shingles
 from kerbside.operators.rows import salted_join
 from kerbside.session import materialize, ship_with_tasks
@@ -29,8 +38,7 @@ ship_with_tasks(__name__)
 
 _BASE = 0x9E3779B97F4A7C15
 _MODULUS = 2**61 - 1
-_SKETCH_SHINGLES = 64
-_COPY_SHARE = 0.75
+_PAIR = [DOC_KEY, "source"]
 
 
 @dataclass(frozen=True)
@@ -102,12 +110,20 @@ def fingerprint_chunks(docs: DataFrame, chunking: Chunking) -> DataFrame:
     return texts.mapInArrow(chunk, schema).select(DOC_KEY, F.inline("chunks"))
 
 
-def repeated_chunks(docs: DataFrame, chunks: DataFrame, spare_copies: bool = False) -> DataFrame:
-    """Of the given chunks, those whose very bytes occur earlier, as an array ``spans`` for each ``doc_key``."""
+def repeated_chunks(docs: DataFrame, chunks: DataFrame, with_sources: bool = False) -> DataFrame:
+    """Of the given chunks, those whose very bytes occur earlier, as an array ``spans`` for each ``doc_key``.
+
+    ``with_sources`` gives a span a ``source``: its own document if it occurs earlier there, else the first to hold it.
+    """
     chunks = materialize(chunks)
     counted = chunks.groupBy("fingerprint").agg(F.count("*").alias("count"), F.min(DOC_KEY).alias("source"))
     shared = salted_join(chunks, counted.where(F.col("count") > 1), ["fingerprint"])
-    suspects = materialize(_spans_by_document(_not_in_copies(docs, shared) if spare_copies else shared, "spans"))
+    fields = ["start", "length"]
+    if with_sources:
+        again = F.col("start") > F.min("start").over(Window.partitionBy(DOC_KEY, "fingerprint"))
+        source = F.when(again, F.col(DOC_KEY)).otherwise(F.col("source"))
+        shared, fields = shared.repartition(DOC_KEY).withColumn("source", source), [*fields, "source"]
+    suspects = materialize(_spans_by_document(shared, fields, "spans"))
 
     def contents(lines: Column) -> Column:
         def with_content(span: Column) -> Column:
@@ -117,30 +133,79 @@ def repeated_chunks(docs: DataFrame, chunks: DataFrame, spare_copies: bool = Fal
 
     fetched = texts_of(docs, suspects).select(DOC_KEY, F.inline(using(F.split("text", "\n"), contents)))
     # Grouping by content is the byte comparison. It is reduced in each task, so a very common chunk is no hot key.
-    firsts = fetched.groupBy("content").agg(F.min(F.struct(DOC_KEY, "start", "length")).alias("first"))
-    originals = _spans_by_document(firsts.select("first.*"), "originals")
+    firsts = fetched.groupBy("content").agg(F.min(F.struct(DOC_KEY, *fields)).alias("first"))
+    originals = _spans_by_document(firsts.select("first.*"), fields, "originals")
     repeats = F.coalesce(F.array_except("spans", "originals"), F.col("spans"))
     return suspects.join(originals, DOC_KEY, "left").select(DOC_KEY, repeats.alias("spans")).where(F.size("spans") > 0)
 
 
-def _spans_by_document(chunks: DataFrame, name: str) -> DataFrame:
-    return chunks.groupBy(DOC_KEY).agg(F.collect_set(F.struct("start", "length")).alias(name))
+def _spans_by_document(chunks: DataFrame, fields: list[str], name: str) -> DataFrame:
+    return chunks.groupBy(DOC_KEY).agg(F.collect_set(F.struct(*fields)).alias(name))
+
+
+def _not_in_copies(docs: DataFrame, repeats: DataFrame, similarity: Similarity) -> DataFrame:
+    """Leave out the spans of a document that is similar to their ``source``, both before and after all others go."""
+    sources = repeats.select(DOC_KEY, F.explode(F.array_distinct("spans.source")).alias("source"))
+    pairs = _close_in_size(docs, sources.where(F.col(DOC_KEY) != F.col("source")), similarity)
+    copies = materialize(pairs.join(_dissimilar(pairs, _paired_texts(docs, pairs), similarity), _PAIR, "left_anti"))
+    uncut = materialize(_paired_texts(docs, copies).join(repeats, DOC_KEY, "left"))
+    # A document that is no longer spared loses lines, which can part it from its own copies in turn.
+    while True:
+        cut = _sparing(uncut, copies).select(DOC_KEY, _text_without(covered(F.col("spans"))).alias("text"))
+        parted = materialize(_dissimilar(copies, cut, similarity))
+        if not parted.count():
+            return _sparing(repeats, copies).where(F.size("spans") > 0)
+        copies = materialize(copies.join(parted, _PAIR, "left_anti"))
+
+
+def _paired_texts(docs: DataFrame, pairs: DataFrame) -> DataFrame:
+    keys = materialize(pairs.select(F.explode(F.array(*_PAIR)).alias(DOC_KEY)).distinct())
+    return keyed_texts(filter_documents(docs, keys, keep_listed=True)).select(DOC_KEY, "text")
+
+
+def _close_in_size(docs: DataFrame, pairs: DataFrame, similarity: Similarity) -> DataFrame:
+    """The pairs that could be similar: two sets share at most the smaller, and their union is at least the larger."""
+    sets = with_shingles(_paired_texts(docs, pairs), similarity)
+    sizes = materialize(sets.select(DOC_KEY, F.size("shingles").cast("bigint").alias("own")).distinct())
+    compared = salted_join(pairs, sizes.toDF("source", "other"), ["source"]).join(sizes, DOC_KEY)
+    close = F.least("own", "other") * 100 >= F.greatest("own", "other") * similarity.percent
+    return materialize(compared.where(close).select(*_PAIR))
+
+
+def _dissimilar(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The pairs whose ``texts`` are not similar, judged by their whole sets of shingles."""
+    sets = materialize(with_shingles(texts.dropDuplicates([DOC_KEY]), similarity))
+    compared = salted_join(pairs, sets.toDF("source", "other"), ["source"]).join(sets.hint("merge"), DOC_KEY)
+    common = F.size(F.array_intersect("shingles", "other")).cast("bigint")
+    total = F.size("shingles").cast("bigint") + F.size("other")
+    # The union holds total - common shingles.
+    similar = (total > 0) & (common * (100 + similarity.percent) >= total * similarity.percent)
+    return compared.where(~similar).select(*_PAIR)
+
 
+def _sparing(rows: DataFrame, copies: DataFrame) -> DataFrame:
+    """The rows, each without the ``spans`` whose source it is paired with in ``copies``."""
+    spared = copies.groupBy(DOC_KEY).agg(F.collect_list("source").alias("spared"))
+    others = F.filter("spans", lambda span: F.col("spared").isNull() | ~F.array_contains("spared", span["source"]))
+    return rows.join(spared, DOC_KEY, "left").withColumn("spans", others).drop("spared")
 
-def _not_in_copies(docs: DataFrame, shared: DataFrame) -> DataFrame:
-    """Leave out the chunks of a document that resembles, as a whole, the ``source`` in which they first occur."""
-    shared = materialize(shared)
-    sets = with_shingles(texts_of(docs, materialize(shared.select(DOC_KEY).distinct())), Similarity())
-    # The least hashes of two sets have about as much in common as the sets themselves (Broder, 1997).
-    sketches = materialize(sets.select(DOC_KEY, F.slice("shingles", 1, _SKETCH_SHINGLES).alias("own")).distinct())
-    pairs = shared.where(F.col(DOC_KEY) != F.col("source")).select(DOC_KEY, "source").distinct()
-    compared = salted_join(pairs, sketches.toDF("source", "other"), ["source"]).join(sketches, DOC_KEY)
-    in_common = F.size(F.array_intersect("own", "other")) / F.greatest(F.size("own"), F.size("other"))
-    return shared.join(compared.where(in_common >= _COPY_SHARE), [DOC_KEY, "source"], "left_anti")
+
+def _text_without(removed: Column) -> Column:
+    """``text`` without the lines of the given numbers, or unchanged if that array is null."""
+
+    def remainder(lines: Column) -> Column:
+        staying = F.array_except(indices(F.size(lines)), removed)
+        return F.array_join(F.transform(staying, lambda number: F.get(lines, number)), "\n")
+
+    return F.when(removed.isNull(), F.col("text")).otherwise(using(F.split("text", "\n"), remainder))
 
 
 def remove_repeated_lines(
-    docs: DataFrame, chunking: Chunking = Chunking(), count_as: str = "n_lines_removed", spare_copies: bool = False
+    docs: DataFrame,
+    chunking: Chunking = Chunking(),
+    count_as: str = "n_lines_removed",
+    spare_copies: bool = False,
+    similarity: Similarity = Similarity(),
 ) -> DataFrame:
     """Every row with its repeated chunks taken out of ``text``, and the number of lines that went in ``count_as``.
 
@@ -149,16 +214,13 @@ def remove_repeated_lines(
     blank. Rows with the same id and text are one document and are not repeats of each other.
 
     A near copy is cut down to its edited lines, and then no longer resembles its original. So if near duplicates are
-    removed afterwards, set ``spare_copies``: a document then keeps what it shares with one that it mostly consists of.
+    removed afterwards, set ``spare_copies`` and give their ``similarity``. A document then keeps what first occurs in a
+    similar one, provided that the two texts returned are similar too, so that only one of them will stay.
     """
-    repeats = materialize(repeated_chunks(docs, fingerprint_chunks(docs, chunking), spare_copies))
+    repeats = materialize(repeated_chunks(docs, fingerprint_chunks(docs, chunking), with_sources=spare_copies))
+    if spare_copies:
+        repeats = materialize(_not_in_copies(docs, repeats, similarity))
     rows, found = with_findings(docs, repeats.select(DOC_KEY, covered(F.col("spans")).alias("lines")))
     removed = F.col(found)["lines"]
-
-    def remainder(lines: Column) -> Column:
-        staying = F.array_except(indices(F.size(lines)), removed)
-        return F.array_join(F.transform(staying, lambda number: F.get(lines, number)), "\n")
-
-    text = F.when(removed.isNull(), F.col("text")).otherwise(using(F.split("text", "\n"), remainder))
     n_removed = F.coalesce(F.array_size(removed), F.lit(0)).cast("bigint")
-    return rows.withColumns({"text": text, count_as: n_removed}).drop(found)
+    return rows.withColumns({"text": _text_without(removed), count_as: n_removed}).drop(found)

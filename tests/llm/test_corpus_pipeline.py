@@ -36,6 +36,15 @@ def test_every_stage_takes_effect(spark, folder):
     assert bag(corpus_pipeline.run(spark, folder)) == bag(expected)
 
 
+def test_a_passage_is_encoded_once_if_its_documents_are_not_quite_near_duplicates(spark, tmp_path):
+    first, ending = f"{ARTICLE}\n{prose(8, 120, 60)}", prose(9, 120, 60)
+    rows = [(1, first), (2, f"{ARTICLE}\n{ending}")]
+    a, b = (plain.shingles(text, 5) for _, text in rows)
+    assert 0.69 < len(a & b) / len(a | b) < 0.72
+    expected = [(n, plain.rank_encoding().encode_ordinary(text)) for n, text in [(1, first), (2, ending)]]
+    assert bag(corpus_pipeline.run(spark, write_corpus(tmp_path, rows)).select("doc_id", "ids")) == bag(expected)
+
+
 def test_each_stage_takes_odd_rows_and_passes_other_columns_on(spark, folder):
     docs, stages = read_documents(spark, folder), dict(corpus_pipeline.STAGES[:-1])
     for name, outcome in side_by_side(lambda name: stages[name](spark, docs, folder), stages).items():

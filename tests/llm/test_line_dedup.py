@@ -61,6 +61,30 @@ def test_copies_can_be_spared_while_passages_still_go(spark):
     assert bag(spared.select("doc_id", "text")) == bag([*kept, *ODD_ROWS])
 
 
+def sparing_copies(spark, rows):
+    return line_dedup.remove_repeated_lines(documents(spark, rows), spare_copies=True).select("doc_id", "text")
+
+
+def test_a_copy_is_spared_from_exactly_the_similarity_on_but_not_its_own_repeats(spark):
+    # The article has 400 shingles, and every further word adds one.
+    article, enough, too_much = prose(1, 404, 101), prose(2, 100), prose(3, 101)
+    kept = [(1, article), (2, f"{article}\n{enough}")]
+    rows = [*kept, (3, f"{article}\n{too_much}"), (4, f"{article}\n{article}")]
+    assert bag(sparing_copies(spark, rows)) == bag([*kept, (3, too_much), (4, article)])
+
+
+def test_a_copy_is_spared_only_if_the_returned_texts_are_similar(spark):
+    footer, body, own, more, end = prose(1, 600, 60), prose(2, 300, 60), prose(3, 30), prose(4, 60), prose(5, 30)
+    # Losing the footer parts 3 and 4 from 2. Losing the body as well then parts 4 from 3.
+    rows = [
+        (1, footer),
+        (2, f"{footer}\n{body}\n{own}"),
+        (3, f"{footer}\n{body}\n{more}"),
+        (4, f"{footer}\n{body}\n{more}\n{end}"),
+    ]
+    assert bag(sparing_copies(spark, rows)) == bag([(1, footer), (2, f"{body}\n{own}"), (3, more), (4, end)])
+
+
 def test_boundaries_move_with_their_lines():
     chunking, hashes = Chunking(window=3), [random.Random(n).getrandbits(64) for n in range(300)]
     marks = chunking.boundaries(hashes)
