@@ -22,28 +22,32 @@ _SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end
 
 @dataclass(frozen=True)
 class SecretRule:
-    """A Python pattern with ASCII classes. The secret is ``group`` of a match, if it has ``min_length`` characters."""
+    """A Python pattern with ASCII classes. The secret is ``group`` of a match, if it has ``min_length`` characters.
+
+    With ``length_group``, it is that group which must have so many.
+    """
 
     kind: str
     pattern: str
     group: int = 0
     min_length: int = 1
+    length_group: int | None = None
 
     def spans(self, text: str) -> Iterator[tuple[int, int]]:
         """The secrets among the leftmost matches that do not overlap. A match that is too short uses up its text."""
+        measured = self.group if self.length_group is None else self.length_group
         for match in re.finditer(self.pattern, text, re.ASCII):
-            start, end = match.span(self.group)
-            if end - start >= self.min_length:
-                yield start, end
+            if match.end(measured) - match.start(measured) >= self.min_length:
+                yield match.span(self.group)
 
 
-# Values assigned to a telling name, cloud access key ids, and long hexadecimal strings.
+# Telling names with the values assigned to them, cloud access key ids, and long hexadecimal strings.
 BASE_RULES = (
     SecretRule(
         "assign",
         r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
-        group=2,
         min_length=8,
+        length_group=2,
     ),
     SecretRule("access", r"AKIA[A-Z0-9]+", min_length=16),
     SecretRule("hex", r"[0-9a-f]{32,}"),

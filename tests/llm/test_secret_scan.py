@@ -37,6 +37,17 @@ def test_spans_equal_a_full_scan(spark):
     assert bag(found) == bag((doc_id, plain.base_secrets(text)) for doc_id, text in rows)
 
 
+def test_an_assignment_spans_name_and_value_but_is_judged_by_its_value(spark):
+    texts = ['🚇 Token = "12345678"', "password=1234567", f"api_key:{HEX}", f"secret=AKIA{'X' * 12}", "x://me:pw@host"]
+    assert dict(secret_scan.find_secrets(documents(spark, enumerate(texts))).collect()) == {
+        0: [("assign", 2, 19)],
+        1: [],
+        2: [("assign", 0, 40), ("hex", 8, 40)],
+        3: [("assign", 0, 23), ("access", 7, 23)],
+        4: [("url_password", 7, 9)],
+    }
+
+
 def test_published_formats_are_found(spark):
     examples = {
         "private_key": "-----BEGIN EXAMPLE PRIVATE KEY-----\nbWFkZSB1cA==\n-----END EXAMPLE PRIVATE KEY-----",
