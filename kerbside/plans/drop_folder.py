@@ -14,7 +14,7 @@ from kerbside.functions.times import utc_day, utc_midnight
 from kerbside.operators import media
 from kerbside.operators.rows import only_new, union_tagged
 from kerbside.plans.file_loads import BOUNDARY_FIELDS, FileLanding, boundary_records
-from kerbside.session import concurrently
+from kerbside.session import concurrently, tuned
 from kerbside.sources import files, sheets
 from kerbside.sources.lake import Lake
 
@@ -23,6 +23,9 @@ _IMAGE_FIELDS = f"image_format string, image_dimensions string, {schemas.IMAGE}"
 _REJECTED_FILE = "file_name string, error string"
 _REJECTED_LINE = "file_name string, item_index int, error string, raw string"
 
+# By default Spark counts 4 MB extra for each file, so a task takes 32 at most, however small. This makes it 2,048.
+_MANY_FILES_PER_TASK = {"spark.sql.files.openCostInBytes": "64k"}
+
 
 def _parse_text(parse: Callable[[DataFrame], DataFrame], loose: DataFrame) -> DataFrame:
     body = F.make_valid_utf8(F.col("content").cast("string"))
@@ -65,12 +68,13 @@ def drop_folder_landing(
     """
     lake = Lake(spark, input_dir, lake_dir)
     day = ingest_date or datetime.now(UTC).date()
-    concurrently(spark, (partial(_land_new_files, lake, name, day) for name in SUBFOLDERS))
+    with tuned(spark, _MANY_FILES_PER_TASK):
+        concurrently(spark, (partial(_land_new_files, lake, name, day) for name in SUBFOLDERS))
     loads = {
         name: landing.audit(lake).read().select(F.col("source_url").alias("file_name"), "file_size_bytes", "row_count")
         for name, landing in SUBFOLDERS.items()
     }
-    dimensions = SUBFOLDERS["images"].landing(lake).read().select("file_name", "image_dimensions")
+    dimensions = SUBFOLDERS["images"].landing(lake).read().select("file_name", "image_dimensions").hint("merge")
     return union_tagged(loads | {"images": loads["images"].join(dimensions, "file_name", "left")}, "dataset")
 
 

@@ -105,6 +105,22 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
+@contextmanager
+def tuned(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings for a while. The session's other threads see them too, so they must not affect any result."""
+    before = {name: old for name, new in settings.items() if (old := spark.conf.get(name, None)) != new}
+    try:
+        for name in before:
+            spark.conf.set(name, settings[name])
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions side by side. All of them finish before the first failure is raised."""
     actions = [inheritable_thread_target(spark)(action) for action in actions]

@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from kerbside.session import materialize
+
 log = logging.getLogger(__name__)
 
 T = TypeVar("T")
@@ -86,11 +88,11 @@ def read_loose_files(spark: SparkSession, folder: str, names: Sequence[str] | No
     blobs = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(list(map(literal_path, paths)))
     name = F.substr("path", F.lit(len(root.toString()) + 2))
     filled = blobs.select(name.alias("file_name"), F.col("length").alias("file_size_bytes"), "content")
-    # Spark lists the empty files too, but gives them no row.
+    # Spark lists the empty files too, but gives them no row. They are picked out once, without a broadcast of names.
     depth = len(root.toUri().getPath()) + 1
     listed = pa.array([unquote(urlsplit(uri).path)[depth:] for uri in blobs.inputFiles()], pa.string())
     every_name = spark.createDataFrame(pa.table({"file_name": listed}))
-    empty = every_name.join(filled.select("file_name"), "file_name", "left_anti")
+    empty = materialize(every_name.join(filled.select("file_name").hint("merge"), "file_name", "left_anti"))
     return filled.unionByName(empty.withColumns({"file_size_bytes": F.lit(0), "content": F.lit(b"")}))
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from kerbside import cli
 from kerbside.functions.times import utc_month
 from kerbside.plans import compaction, drop_folder, rail
+from kerbside.plans.file_loads import FileLanding
 from kerbside.sources.lake import INPUT_FORMAT_SETTING, Table
 from kerbside.streaming import live
 from tests.support import assert_same_rows, collect, jpeg, png, run_statement, settings
@@ -52,6 +53,25 @@ def test_every_loose_file_lands_once_and_is_accounted_for(spark, input_dir, lake
     assert spark.read.parquet(f"{lake_dir}/landing/dropped/images").first().image_binary == png(3, 4)
 
 
+def test_small_loose_files_share_their_tasks(spark, input_dir, lake_dir, monkeypatch):
+    drop(input_dir, {f"images/{width}.jpg": png(width, 1) if width else b"" for width in range(640)})
+    land, tasks = FileLanding.land, []
+
+    def counted_land(landing, lake, loose, batch_id):
+        tasks.append(loose.rdd.getNumPartitions())
+        land(landing, lake, loose, batch_id)
+
+    monkeypatch.setattr(FileLanding, "land", counted_land)
+    with settings(spark, {"spark.sql.files.minPartitionNum": "1"}):
+        loads = drop_folder.drop_folder_landing(spark, str(input_dir), lake_dir)
+
+    landed = [("images", f"{width}.jpg", 33, 1, f"{width}x1") for width in range(1, 640)]
+    assert sorted(loads.collect()) == sorted([("images", "0.jpg", 0, 0, None), *landed])
+    # One for the files with content and one for the empty file.
+    assert tasks == [2]
+    assert spark.conf.get("spark.sql.files.openCostInBytes", None) is None
+
+
 def test_the_command_line_profiles_a_folder_of_images(spark, input_dir, lake_dir, tmp_path):
     drop(input_dir, {"a.jpg": jpeg(5, 6), "notes.txt": "no image"})
     places = ["--input", str(input_dir), "--lake", lake_dir, "--save-as", str(tmp_path / "profiles")]
