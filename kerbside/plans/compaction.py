@@ -38,7 +38,8 @@ def compact(source: DataFrame, target: Table, target_file_bytes: int = TARGET_FI
     names = F.lit([name or "" for name in sizes]).cast("array<string>")
     place = F.array_position(names, F.coalesce(F.col(split_by).cast("string"), F.lit(""))).cast("int") - 1
     share = F.pmod(_row_hash(source), F.get(F.lit(counts).cast("array<int>"), place))
-    target.write(source.repartitionById(max(firsts[-1], 1), (F.get(F.lit(firsts), place) + share).cast("int")))
+    task = (F.get(F.lit(firsts), place) + share).cast("int")
+    target.write_unsorted(source.repartitionById(max(firsts[-1], 1), task))
 
     rewritten = files.read_table(target.spark, target.path, target.file_format, source.schema)
     after = materialize(_census(rewritten, split_by))

@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from kerbside.operators.rows import last_per_key, narrowed_to, spread_for_writing
 from kerbside.schemas import INPUT_TABLES, column_names
-from kerbside.session import concurrently, fresh_dir, materialize
+from kerbside.session import concurrently, fresh_dir, materialize, tuned
 from kerbside.sources import files
 
 log = logging.getLogger(__name__)
@@ -28,6 +28,9 @@ INPUT_FORMAT_SETTING = "spark.kerbside.input.format"
 
 _FILE = "path string, length bigint, modified bigint"
 
+# A task keeps a file open for each partition that it meets, and sorts the rest of its rows only once it has this many.
+_OPEN_FILES_PER_TASK = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
+
 
 @dataclass(frozen=True)
 class Source:
@@ -95,6 +98,11 @@ class Table:
         """Make ``rows`` the table's content."""
         self._writer(rows, "static").save(self.path)
 
+    def write_unsorted(self, rows: DataFrame) -> None:
+        """:meth:`write` for tasks that each hold few partitions: rows stream to their files, not through a sort."""
+        with tuned(self.spark, _OPEN_FILES_PER_TASK):
+            self.write(rows)
+
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` fall into and leave the others alone."""
         self._writer(rows, "dynamic").save(self.path)

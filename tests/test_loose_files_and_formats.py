@@ -116,6 +116,23 @@ def test_compaction_keeps_every_row_and_can_be_repeated(spark, small_tables, sca
         assert_same_rows(spark.read.orc(f"{lake_dir}/compacted/road_incidents.orc"), collect(scattered))
 
 
+def test_compaction_does_not_sort_the_rows_of_a_file(spark, input_dir, lake_dir, monkeypatch):
+    landed = spark.range(100, numPartitions=4).withColumn("year_month", F.expr("concat('2025-0', id % 2 + 1)"))
+    source = Table(spark, str(input_dir), split_by=["year_month"]).replace(landed)
+    target = Table(spark, lake_dir, split_by=["year_month"], file_format="orc")
+    write, plans = Table.write, []
+
+    def explained_write(table, rows):
+        write(table, rows)
+        plans.extend(spark.sql("EXPLAIN INSERT INTO {new} SELECT * FROM {rows}", new=table.read(), rows=rows).first())
+
+    monkeypatch.setattr(Table, "write", explained_write)
+    assert sorted(compaction.compact(source, target).collect()) == [("2025-01", 4, 1), ("2025-02", 4, 1)]
+    (plan,) = plans
+    assert "WriteFiles" in plan
+    assert "Sort [" not in plan
+
+
 def test_a_compaction_that_changes_rows_is_refused(spark, scattered, input_dir, lake_dir, monkeypatch):
     write = Table.write
     monkeypatch.setattr(Table, "write", lambda table, rows: write(table, rows.fillna("")))
